@@ -1,0 +1,47 @@
+"""Joins that keep a large side from being shuffled when the other side proves to be small."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbflow.sources.scratch import checkpointed
+
+# The most rows that are broadcast. Such rows are keys or short records, under 200 MB in all.
+BROADCAST_ROWS_SETTING = "spark.kerbflow.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute and count a lookup, and mark it for broadcast only if it is within the limit.
+
+    Spark cannot guess the size of an aggregate, and finds it out only after it has begun to
+    shuffle the other side. A larger lookup is joined by shuffle, where adaptive execution splits
+    the partitions of hot keys.
+    """
+    lookup = checkpointed(lookup)
+    return F.broadcast(lookup) if lookup.count() <= _broadcast_limit(lookup) else lookup
+
+
+def stored_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in ``batch``.
+
+    Ids rise over time, so the batch's key range lets Parquet statistics skip most of the table.
+    ``batch`` is read twice and should be cheap to read.
+    """
+    keys = batch.select(key)
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    if count == 0:
+        return stored.limit(0)
+    if count <= _broadcast_limit(batch):
+        keys = F.broadcast(keys)
+    else:
+        keys = keys.distinct()
+    return stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+
+
+def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` a large table lacks."""
+    return batch.join(stored_matches(stored.select(key), batch, key), key, "left_anti")

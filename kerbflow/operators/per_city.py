@@ -1,0 +1,16 @@
+"""Running a small NumPy solver once per city, on rows that Spark has reduced to a bounded number."""
+
+from pyspark.sql import DataFrame, GroupedData
+
+# With several tasks per core, two cities seldom have to wait for each other in the same task.
+TASKS_PER_CORE = 8
+
+
+def spread_groups(frame: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys``, with the groups spread over the whole cluster.
+
+    The groups are small but slow to solve. Adaptive execution looks only at their size, and would
+    pack them all into one task.
+    """
+    tasks = TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(tasks, *keys).groupBy(*keys)

@@ -1,0 +1,81 @@
+"""Ranking and numbering that never sort a whole group, or the whole table, in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbflow.sources.scratch import checkpointed
+
+
+def first_rows(frame: DataFrame, order: Sequence[Column | str], limit: int | None) -> DataFrame:
+    """The frame in the given order, cut to ``limit`` rows unless that is ``None``."""
+    ordered = frame.orderBy(*order)
+    return ordered if limit is None else ordered.limit(limit)
+
+
+def top_per_group(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """Each group's first ``limit`` rows, with their ``position`` from 1.
+
+    Spark applies a limit on ``row_number`` before the shuffle too, so each input partition sends
+    at most ``limit`` rows of even the hottest group.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn("position", position).where(F.col("position") <= limit)
+
+
+def first_per_key(frame: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """One row per key: the first in the given order."""
+    return top_per_group(frame, [key], order, 1).drop("position")
+
+
+def numbered(frame: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number the rows ``after + 1``, ``after + 2`` and so on, in an order that has no ties.
+
+    Each range of the order is numbered by its own task, and only the ranges' sizes are collected.
+    """
+    ranges = checkpointed(
+        frame.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    )
+    shifts, following = {0: 0}, after + 1
+    sizes = ranges.groupBy("_range").agg(F.min("_row"), F.count("_row")).collect()
+    for index, first_row, size in sorted(sizes):
+        shifts[index] = following - first_row
+        following += size
+    if following > 2**63:
+        raise OverflowError(f"too few numbers are left after {after}")
+    listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts) + 1))
+    return ranges.withColumn(name, F.expr(f"_row + array({listed})[_range]")).drop("_range", "_row")
+
+
+def with_rank_spans(counts: DataFrame, group: str, value: str, band: Column) -> DataFrame:
+    """Place each distinct value in its group's sorted order.
+
+    ``counts`` has one row per group and value, with the number of ``copies``. The copies take the
+    ranks from ``first_rank``, counted from 0, among ``group_size`` in all. ``band`` must never fall
+    as the value rises: values are ranked within their band, and only the bands' totals are added
+    up across the group.
+    """
+    banded = counts.withColumn("_band", band)
+    whole_group = Window.partitionBy(group)
+    bands = (
+        banded.groupBy(group, "_band")
+        .agg(F.sum("copies").alias("copies"))
+        .select(
+            group,
+            "_band",
+            (F.sum("copies").over(whole_group.orderBy("_band")) - F.col("copies")).alias("_before"),
+            F.sum("copies").over(whole_group).alias("group_size"),
+        )
+    )
+    in_band = F.sum("copies").over(Window.partitionBy(group, "_band").orderBy(value))
+    return (
+        banded.withColumn("first_rank", in_band - F.col("copies"))
+        .join(bands, [group, "_band"])
+        .withColumn("first_rank", F.col("first_rank") + F.col("_before"))
+        .drop("_band", "_before")
+    )

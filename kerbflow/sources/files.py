@@ -1,0 +1,76 @@
+"""Small file operations on any file system that Spark can reach (HDFS, object stores, disk)."""
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path`` and the path's handle in it."""
+    handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
+
+
+def unique_name(label: str) -> str:
+    """A file or folder name that no other run uses."""
+    return f"{label}-{uuid4().hex[:16]}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same from any working directory."""
+    system, handle = locate(spark, path)
+    return system.makeQualified(handle).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, handle = locate(spark, path)
+    return system.exists(handle)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, handle = locate(spark, path)
+    return system.isFile(handle)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is absent."""
+    system, handle = locate(spark, folder)
+    if not system.exists(handle):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(handle))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist yet."""
+    system, source_handle = locate(spark, source)
+    _, target_handle = locate(spark, target)
+    if system.exists(target_handle):
+        raise FileExistsError(target)
+    system.mkdirs(target_handle.getParent())
+    if not system.rename(source_handle, target_handle):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, handle = locate(spark, path)
+    stream = system.open(handle)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all."""
+    draft = f"{path}.{unique_name('draft')}"
+    system, handle = locate(spark, draft)
+    stream = system.create(handle, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)

@@ -1,0 +1,63 @@
+"""Intermediate results on shared storage, where they outlive the executors that computed them."""
+
+import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbflow.session import is_local
+from kerbflow.sources import files
+
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    active = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or active
+    if root is None:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="kerbflow-")
+    if active is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute the frame once and cut its lineage."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new shared folder that lasts until the application ends."""
+    folder = f"{shared_root(spark).rstrip('/')}/{files.unique_name(label)}"
+    system, handle = files.locate(spark, folder)
+    system.mkdirs(handle)
+    system.deleteOnExit(handle)
+    return folder
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function that parks a frame as Parquet until the block ends.
+
+    Unlike a checkpoint, a staged frame is read column by column and tells the optimiser its true
+    size, which pays for wide rows that several steps use.
+    """
+    folder = scratch_folder(spark, "staging")
+
+    def stage(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{files.unique_name('rows')}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        system, handle = files.locate(spark, folder)
+        system.delete(handle, True)
+        system.cancelDeleteOnExit(handle)
