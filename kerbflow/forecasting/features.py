@@ -4,17 +4,21 @@ Features are built on hourly series, not on rides. A series has at most 8,784 ro
 busy its city is, so a window per city stays small, and the cities spread over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.csv_fields import NUMBER
 from kerbflow.functions.measures import without_noise
-from kerbflow.functions.times import is_weekend, plus_hours
+from kerbflow.functions.times import plus_hours
 from kerbflow.operators.demand import fill_gaps
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.schemas import TEXT
 
-# How many hours back the lags look, and how many hours the rolling statistics cover.
+# How many hours back the lags look, and how many hours the rolling statistics cover. Each span is a
+# multiple of the one before.
 LAGS = (1, 2, 3, 24, 48, 168)
 ROLLING_SPANS = (3, 24, 168)
 HISTORY_HOURS = max(*LAGS, *ROLLING_SPANS)
@@ -48,40 +52,45 @@ def with_target(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("y", count.cast("double")).fillna(0.0, "y")
 
 
-def calendar_features() -> dict[str, Column]:
-    """The features that follow from ``hour_bucket`` alone; Monday is day 0."""
-    hour, weekday = F.hour("hour_bucket"), F.weekday("hour_bucket")
-    turns = [hour * 2 * F.pi() / 24, weekday * 2 * F.pi() / 7]
-    waves = [without_noise(wave(turn)) for turn in turns for wave in (F.sin, F.cos)]
-    weekend = is_weekend("hour_bucket").cast("int")
-    return dict(zip(CALENDAR_FEATURES, [hour, weekday, weekend, *waves], strict=True))
+def _waves(position: str, period: int) -> list[str]:
+    """The sine and cosine of a position in a cycle, looked up among their few possible values."""
+    angles = [2 * math.pi * step / period for step in range(period)]
+    tables = [[round(wave(angle), 15) + 0.0 for angle in angles] for wave in (math.sin, math.cos)]
+    return [f"get(array({', '.join(f'{value}D' for value in table)}), {position})" for table in tables]
+
+
+def with_calendar(hours: DataFrame) -> DataFrame:
+    """Add the features that follow from ``hour_bucket`` alone; Monday is day 0."""
+    values = ["hour(hour_bucket)", "weekday(hour_bucket)", "int(day_of_week >= 5)"]
+    values += _waves("hour_of_day", 24) + _waves("day_of_week", 7)
+    named = [f"{value} AS {name}" for name, value in zip(CALENDAR_FEATURES, values, strict=True)]
+    return hours.selectExpr("*", *named)
 
 
-def _with_rolling_moments(series: DataFrame) -> DataFrame:
-    """Add ``mean_<n>`` and population ``variance_<n>`` of the n previous rows, null unless all exist.
+def _with_rolling(series: DataFrame, span: int, block: int) -> DataFrame:
+    """Add the mean and deviation of the ``span`` previous rows, null unless they all exist.
 
-    Spark recomputes a sliding frame for every row, which for a week costs 168 steps. Instead, each
-    span is pooled from back-to-back blocks of the span before it: a week from seven days, a day
-    from eight 3-hour blocks. Unlike running sums of squares, this loses no precision.
+    Spark recomputes a sliding frame for every row, which for a week takes 168 steps. Instead, the
+    span is pooled from the ``mean`` and population ``variance`` of back-to-back blocks: a week
+    from seven days, a day from eight 3-hour blocks. Unlike running sums of squares, this loses no
+    precision. The two columns are left describing the span, ready for the next longer one.
     """
-    series = series.selectExpr("*", f"lag(y) {_IN_SERIES} AS mean_1")
-    block = 1
-    for span in ROLLING_SPANS:
-        offsets = range(0, span, block)
-        means = [f"mean_{block}_{offset}" for offset in offsets]
-        variances = [f"lag(variance_{block}, {offset}) {_IN_SERIES}" for offset in offsets]
-        between = " + ".join(f"pow({mean} - mean_{span}, 2)" for mean in means)
-        series = series.selectExpr(
-            "*",
-            *[f"lag(mean_{block}, {at}) {_IN_SERIES} AS {mean}" for at, mean in zip(offsets, means)],
-            f"{' + '.join(variances) if block > 1 else '0'} AS within_{span}",
-        ).selectExpr(
-            f"* EXCEPT ({', '.join(means)})",
-            f"({' + '.join(means)}) / {len(means)} AS mean_{span}",
-            f"(within_{span} + {between}) / {len(means)} AS variance_{span}",
-        )
-        block = span
-    return series
+    offsets = range(0, span, block)
+    means = [f"mean_{offset}" for offset in offsets]
+    within = " + ".join(f"lag(variance, {offset}) {_IN_SERIES}" for offset in offsets)
+    between = " + ".join(f"pow({mean} - mean, 2)" for mean in means)
+    blocks = series.selectExpr(
+        "* EXCEPT (mean, variance)",
+        *[f"lag(mean, {offset}) {_IN_SERIES} AS mean_{offset}" for offset in offsets],
+        f"{within} AS variance_within",
+    )
+    pooled = blocks.selectExpr(
+        f"* EXCEPT ({', '.join(means)}, variance_within)",
+        f"({' + '.join(means)}) / {len(means)} AS mean",
+        f"(variance_within + {between}) / {len(means)} AS variance",
+    )
+    figures = {"mean": F.col("mean"), "std": F.expr(f"sqrt(variance * {span / (span - 1)}D)")}
+    return pooled.withColumns({f"rolling_{f}_{span}h": without_noise(figures[f]) for f in figures})
 
 
 def with_features(series: DataFrame) -> DataFrame:
@@ -89,14 +98,11 @@ def with_features(series: DataFrame) -> DataFrame:
 
     Lags and spans count rows, whatever the clock gaps, and never include the row itself.
     """
-    features = calendar_features()
-    features.update({f"lag_{hours}h": F.col(f"back_{hours}") for hours in LAGS})
-    for span in ROLLING_SPANS:
-        deviation = F.expr(f"sqrt(variance_{span} * {span} / {span - 1})")
-        features[f"rolling_mean_{span}h"] = without_noise(F.col(f"mean_{span}"))
-        features[f"rolling_std_{span}h"] = without_noise(deviation)
-    lagged = series.selectExpr("*", *[f"lag(y, {n}) {_IN_SERIES} AS back_{n}" for n in LAGS])
-    return _with_rolling_moments(lagged).withColumns(features).select(*series.columns, *FEATURES)
+    lags = [f"lag(y, {hours}) {_IN_SERIES} AS lag_{hours}h" for hours in LAGS]
+    rows = series.selectExpr("*", *lags).selectExpr("*", "lag_1h AS mean", "0D AS variance")
+    for block, span in pairwise((1, *ROLLING_SPANS)):
+        rows = _with_rolling(rows, span, block)
+    return with_calendar(rows).selectExpr(*series.columns, *FEATURES)
 
 
 def feature_frame(hourly: DataFrame) -> DataFrame:
@@ -104,10 +110,12 @@ def feature_frame(hourly: DataFrame) -> DataFrame:
 
     A row with a null or NaN feature or measure is dropped, but still feeds the rows after it.
     """
+    # The weekly deviation is a number only if all features are. Testing them all in one predicate
+    # would make Spark's constraint inference double its work with each feature.
     return (
         with_features(with_target(hourly))
+        .dropna(subset=[*MEASURES, f"rolling_std_{HISTORY_HOURS}h"])
         .selectExpr("city", "hour_bucket", "y AS ride_requests", *MEASURES, *FEATURES, "y")
-        .dropna()
     )
 
 
@@ -141,14 +149,10 @@ def next_hour_features(hourly: DataFrame) -> DataFrame:
         for span in ROLLING_SPANS
         for figure in ("avg", "stddev_samp")
     ]
-    return (
-        latest.groupBy("city")
-        .agg(
-            F.count("y").alias("rows"),
-            plus_hours(F.max("hour_bucket"), 1).alias("hour_bucket"),
-            *[value.alias(name) for name, value in zip(HISTORY_FEATURES, history, strict=True)],
-        )
-        .where(F.col("rows") == HISTORY_HOURS)
-        .withColumns(calendar_features())
-        .select("city", "hour_bucket", *FEATURES)
+    coming = latest.groupBy("city").agg(
+        F.count("y").alias("rows"),
+        plus_hours(F.max("hour_bucket"), 1).alias("hour_bucket"),
+        *[value.alias(name) for name, value in zip(HISTORY_FEATURES, history, strict=True)],
     )
+    coming = coming.where(F.col("rows") == HISTORY_HOURS)
+    return with_calendar(coming).select("city", "hour_bucket", *FEATURES)

@@ -14,7 +14,7 @@ from kerbflow.forecasting.features import (
     HISTORY_HOURS,
     LAGS,
     ROLLING_SPANS,
-    calendar_features,
+    with_calendar,
 )
 from kerbflow.forecasting.models import ensemble_of
 from kerbflow.functions.times import plus_hours
@@ -59,9 +59,9 @@ def forecast_from(
         origins.select("city", "origin", steps.alias("step"))
         .withColumn("hour_bucket", plus_hours("origin", F.col("step") - 1))
         .join(series.select("city", "hour_bucket", "y"), ["city", "hour_bucket"], "left")
-        .withColumns({"y": F.expr("if(step < 1, zeroifnull(y), NULL)"), **calendar_features()})
+        .withColumn("y", F.expr("if(step < 1, zeroifnull(y), NULL)"))
     )
-    paired = timelines.groupBy("city").cogroup(models.groupBy("city"))
+    paired = with_calendar(timelines).groupBy("city").cogroup(models.groupBy("city"))
     return paired.applyInPandas(_roll_forward, FORECAST)
 
 

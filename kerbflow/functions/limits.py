@@ -1,5 +1,7 @@
 """The limits that a ride must keep to be stored, as a list of the faults it has."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,17 +23,22 @@ def limit_checks(column: str, value: str) -> dict[str, str]:
     return checks
 
 
-def first_fault(column: str, text: str, checks: dict[str, str]) -> str:
-    """SQL for the entry of the first check that fails; null if none does."""
-    cases = [f"WHEN {broken} THEN {fault(column, rule, text)}" for rule, broken in checks.items()]
-    return f"CASE {' '.join(cases)} END"
+def fault_list(columns: Sequence[tuple[str, str, dict[str, str]]]) -> str:
+    """SQL for the ``faults`` array: of each (name, text, checks), the first check that fails."""
+    entries, conditions = [], []
+    for name, text, checks in columns:
+        if checks:
+            cases = [f"WHEN {broken} THEN {fault(name, rule, text)}" for rule, broken in checks.items()]
+            entries.append(f"CASE {' '.join(cases)} END")
+            conditions.extend(checks.values())
+    # Most rows have no fault, and are spared building the entries.
+    return f"if({' OR '.join(conditions)}, array_compact(array({', '.join(entries)})), array())"
 
 
 def ride_faults() -> Column:
     """The ``faults`` of a typed ride record: empty if it may be stored."""
-    checks = {name: limit_checks(name, name) for name in RIDES.names}
-    entries = [first_fault(name, name, checks[name]) for name in checks if checks[name]]
-    return F.expr(f"array_compact(array({', '.join(entries)})) AS faults")
+    columns = [(name, name, limit_checks(name, name)) for name in RIDES.names]
+    return F.expr(f"{fault_list(columns)} AS faults")
 
 
 def is_valid() -> Column:

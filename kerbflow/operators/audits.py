@@ -11,6 +11,7 @@ from kerbflow.functions.measures import COMPLETED, fares, has_status, ride_count
 from kerbflow.functions.times import request_hour
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.schemas import FARE, RIDES
+from kerbflow.sources.scratch import checkpointed
 
 # Upstream systems price in floating point and may be off by a cent.
 FARE_TOLERANCE = Decimal("0.01")
@@ -44,11 +45,10 @@ def double_loaded_rides(rides: DataFrame) -> DataFrame:
     in full, so a chance collision of fingerprints reports nothing.
     """
     content = [name for name in RIDES.names if name != "ride_id"]
-    marked = rides.select(
-        "ride_id", F.struct(*content).alias("ride"), F.xxhash64(*content).alias("fingerprint")
-    )
+    marked = rides.withColumn("fingerprint", F.xxhash64(*content))
     shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
     suspects = marked.join(broadcast_if_small(shared), "fingerprint", "left_semi")
+    suspects = checkpointed(suspects.select("ride_id", F.struct(*content).alias("ride")))
     groups = suspects.groupBy("ride").agg(
         F.min("ride_id").alias("original_ride_id"), ride_count("copies")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from kerbflow.functions import csv_fields
-from kerbflow.functions.limits import fault, first_fault, is_valid, limit_checks
+from kerbflow.functions.limits import fault, fault_list, is_valid, limit_checks
 from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.operators.spread import spread_rows
 from kerbflow.schemas import OPTIONAL_COLUMNS, RIDE_FILE, TEXT, WALL_CLOCK
 
 # Identifies a line, and is the order in which lines are loaded.
@@ -62,22 +63,30 @@ def header_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def _text(column: str) -> str:
+    return f"texts[{RIDE_FILE.names.index(column)}]"
+
+
+def _in_header(column: str) -> str:
+    return f"places[{RIDE_FILE.names.index(column)}] >= 0"
+
+
 def _field_texts(lines: DataFrame) -> DataFrame:
-    """The data lines with ``malformed``, and each column's header place and ``<column>_text``."""
-    columns = RIDE_FILE.names
+    """The data lines with the file columns' ``places`` in the header, and their ``texts``.
+
+    ``texts`` is null for a malformed line.
+    """
+    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in RIDE_FILE.names)
     layouts = file_headers(lines).selectExpr(
-        "file_name",
-        "header_line_no",
-        "array_size(names) AS width",
-        *[f"int(array_position(names, '{name}')) - 1 AS {name}_place" for name in columns],
+        "file_name", "header_line_no", "array_size(names) AS width", f"array({places}) AS places"
     )
-    texts = {name: csv_fields.field_or_null(f"get(fields, {name}_place)") for name in columns}
+    texts = f"transform(places, place -> {csv_fields.field_or_null('get(fields, place)')})"
     return (
-        lines.join(broadcast_if_small(layouts), "file_name")
+        spread_rows(lines)
+        .join(broadcast_if_small(layouts), "file_name")
         .where("line_no > header_line_no AND line_text != ''")
         .selectExpr("*", f"{csv_fields.split_fields('line_text')} AS fields")
-        .selectExpr("*", "(array_size(fields) <= width) IS NOT TRUE AS malformed")
-        .selectExpr("*", *[f"if(malformed, NULL, {texts[name]}) AS {name}_text" for name in columns])
+        .selectExpr("* EXCEPT (fields)", f"if(array_size(fields) <= width, {texts}, NULL) AS texts")
     )
 
 
@@ -87,57 +96,55 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     Unknown columns are dropped, and absent ones are null. A line is ``malformed``, and has no
     fields, if it or its header is badly quoted or if it has more fields than the header.
     """
-    texts = [f"{name}_text AS {name}" for name in RIDE_FILE.names]
-    return _field_texts(lines).selectExpr(*LINE, "malformed", *texts)
+    texts = [f"{_text(name)} AS {name}" for name in RIDE_FILE.names]
+    return _field_texts(lines).selectExpr(*LINE, "texts IS NULL AS malformed", *texts)
 
 
 def _value(column: StructField) -> str:
-    value = csv_fields.typed(f"{column.name}_text", column.dataType)
+    value = csv_fields.typed(_text(column.name), column.dataType)
     if column.name in DEFAULTS:
-        value = f"if({column.name}_place < 0, {DEFAULTS[column.name]}, {value})"
+        value = f"if({_in_header(column.name)}, {value}, {DEFAULTS[column.name]})"
     return f"{value} AS {column.name}"
 
 
-def _field_fault(column: StructField) -> str:
-    name, text = column.name, f"{column.name}_text"
+def _checks(column: StructField) -> dict[str, str]:
+    """Each rule of the column, with the SQL condition under which a line breaks it."""
+    name, text = column.name, _text(column.name)
     checks = limit_checks(name, text)
     if name == "ride_id":
         # A file may leave the whole column out, and is then given ids by the loader.
-        checks["missing"] += " AND ride_id_place >= 0"
+        checks["missing"] += f" AND {_in_header(name)}"
     unconverted = f"{name} IS NULL AND {text} IS NOT NULL"
     if column.dataType not in (TEXT, WALL_CLOCK):
         readable = csv_fields.is_readable(text, column.dataType)
         checks["out_of_range"] = f"{unconverted} AND {readable}"
     if column.dataType != TEXT:
         checks["bad_format"] = unconverted
-    return first_fault(name, text, checks)
+    return checks
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its typed file columns and its ``faults``, of which a valid one has none.
+    """Every data line with its typed file columns and its ``faults``; a valid line has none.
 
     An invalid line keeps its ``line_text``, and a valid one without an id gets a ``line_hash`` by
     which it can be recognised later.
     """
-    faults = f"""if(
-        malformed,
-        array({fault("*", "malformed", "line_text")}),
-        array_compact(array({", ".join(map(_field_fault, RIDE_FILE))}))
-    ) AS faults"""
-    columns = [*LINE, *RIDE_FILE.names]
-    return (
+    field_faults = fault_list([(c.name, _text(c.name), _checks(c)) for c in RIDE_FILE])
+    faults = f"if(texts IS NULL, array({fault('*', 'malformed', 'line_text')}), {field_faults})"
+    checked = (
         _field_texts(lines)
         .selectExpr("*", *map(_value, RIDE_FILE))
-        # Filters are not pushed through a generator. Without this one, a filter on the faults
-        # would be rewritten in terms of the raw text, and split the line again for every check.
-        .selectExpr(f"inline(array(struct({', '.join(columns)}, line_text, {faults})))")
         .selectExpr(
-            *columns,
-            "faults",
+            *LINE,
+            *RIDE_FILE.names,
+            f"{faults} AS faults",
             "if(array_size(faults) > 0, line_text, NULL) AS line_text",
             "if(ride_id IS NULL, xxhash64(line_text), NULL) AS line_hash",
         )
     )
+    # Filters are not pushed through a generator. Without this one, a filter on the faults would be
+    # rewritten in terms of the raw text, and split the line again for every check.
+    return checked.selectExpr("inline(array(struct(*)))")
 
 
 def valid_rides(checked: DataFrame) -> DataFrame:

@@ -1,0 +1,22 @@
+"""Spreading work that costs far more than its size suggests.
+
+Spark sizes tasks by bytes. That starves the cluster when few bytes need much computing, as when
+text is parsed or a model is fitted.
+"""
+
+from pyspark.sql import DataFrame, GroupedData
+
+# With several tasks per core, two groups seldom have to wait for each other in the same task.
+TASKS_PER_CORE = 8
+
+
+def spread_rows(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores. A larger one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_groups(frame: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys`` in many tasks, which adaptive execution will not merge for being small."""
+    tasks = TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(tasks, *keys).groupBy(*keys)

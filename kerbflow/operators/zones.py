@@ -5,28 +5,41 @@ exact passes over all pickups until every centre is close to the mean of its own
 usually takes one. Centres stay in a DataFrame throughout.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import PICKUP_REACH, near_centre, pickup_cell
 from kerbflow.functions.measures import ride_count
 from kerbflow.operators.joins import broadcast_if_small
-from kerbflow.operators.per_city import spread_groups
+from kerbflow.operators.spread import spread_groups
 from kerbflow.sources.scratch import checkpointed
 
 SEED = 42
+AXES = ("lat", "lng")
 
-# Shifts a coordinate in millionths of a degree above zero, so that two pack into one bigint.
+# Lifts a coordinate in millionths of a degree above zero, so that two pack into one bigint.
 _OFFSET = 2**30
 
 
-def _grid_centres(zones: int, cells: pd.DataFrame) -> pd.DataFrame:
+def _pickups(rides: DataFrame, cities: DataFrame) -> DataFrame:
+    """The pickups inside the service areas, in degrees and in whole millionths of a degree."""
+    served = rides.join(cities, "city").where(near_centre("pickup", PICKUP_REACH))
+    degrees = [F.col(f"pickup_{axis}").cast("double").alias(axis) for axis in AXES]
+    return served.select("city", *pickup_cell(), *degrees).selectExpr(
+        "*", *[f"bigint(rint({axis} * 1e6)) AS micro_{axis}" for axis in AXES]
+    )
+
+
+def _count_and_mean() -> list[Column]:
+    # Whole numbers add up to the same sum in any order, which keeps the zones repeatable.
+    return [ride_count("rides"), *[F.expr(f"avg(micro_{axis}) / 1e6 AS {axis}") for axis in AXES]]
+
+
+def _grid_centres(cells: pd.DataFrame, zones: int) -> pd.DataFrame:
     """Weighted k-means over one city's grid cells, seeded as in k-means++."""
-    cells = cells.sort_values(["lat", "lng"])
+    cells = cells.sort_values(list(AXES))
     points, weights = (cells["lat"] + 1j * cells["lng"]).to_numpy(), cells["rides"].to_numpy(float)
     random = np.random.default_rng(SEED)
     centres, odds = np.empty(0, complex), weights
@@ -35,57 +48,40 @@ def _grid_centres(zones: int, cells: pd.DataFrame) -> pd.DataFrame:
         odds = weights * np.abs(points[:, None] - centres).min(axis=1) ** 2
     spread = np.inf
     while True:
-        distances = np.abs(points[:, None] - centres)
-        previous, spread = spread, weights @ distances.min(axis=1) ** 2
+        nearest = np.abs(points[:, None] - centres).argmin(axis=1)
+        previous, spread = spread, weights @ np.abs(points - centres[nearest]) ** 2
         if spread >= previous * (1 - 1e-6):
             break
-        _, zone = np.unique(distances.argmin(axis=1), return_inverse=True)
+        _, zone = np.unique(nearest, return_inverse=True)
         lat, lng = (np.bincount(zone, weights * axis) for axis in (points.real, points.imag))
         centres = (lat + 1j * lng) / np.bincount(zone, weights)
     return pd.DataFrame({"city": cells["city"].iloc[0], "lat": centres.real, "lng": centres.imag})
 
 
 def _assign(pickups: DataFrame, centres: DataFrame, zones: int) -> DataFrame:
-    """One exact pass: for each centre that is nearest to some rides, their count, mean and extremes."""
-    per_city = centres.groupBy("city").agg(
-        F.array_sort(F.collect_set(F.struct("lat", "lng"))).alias("centres")
+    """One exact pass: the count, mean and extreme points of the rides nearest to each centre."""
+    slots = range(zones)
+    per_city = (
+        centres.groupBy("city")
+        .agg(F.array_sort(F.collect_set(F.struct(*AXES))).alias("sorted"))
+        .selectExpr("city", *[f"get(sorted, {i}).{a} AS {a}_{i}" for i in slots for a in AXES])
     )
-    per_city = per_city.selectExpr(
-        "city",
-        *[f"get(centres, {i}).{axis} AS {axis}_{i}" for i in range(zones) for axis in ("lat", "lng")],
-    )
-    distances = [
-        f"(lat - lat_{i}) * (lat - lat_{i}) + (lng - lng_{i}) * (lng - lng_{i}) AS distance_{i}"
-        for i in range(zones)
-    ]
-    shortest = f"least({', '.join(f'distance_{i}' for i in range(zones))}, NULL) AS shortest"
+    distances = [f"pow(lat - lat_{i}, 2) + pow(lng - lng_{i}, 2) AS distance_{i}" for i in slots]
+    shortest = f"least({', '.join(f'distance_{i}' for i in slots)}, NULL) AS shortest"
 
     def nearest(axis: str) -> str:
-        cases = " ".join(f"WHEN distance_{i} THEN {axis}_{i}" for i in range(zones))
+        cases = " ".join(f"WHEN distance_{i} THEN {axis}_{i}" for i in slots)
         return f"CASE shortest {cases} END AS centre_{axis}"
 
-    packed = " + ".join(
-        f"shiftleft(bigint(pickup_{axis} * 1000000) + {_OFFSET}, {bits})"
-        for axis, bits in (("lat", 31), ("lng", 0))
-    )
+    point = F.expr(f"shiftleft(micro_lat + {_OFFSET}, 31) + micro_lng + {_OFFSET}")
     return (
-        pickups.selectExpr("*", "double(pickup_lat) AS lat", "double(pickup_lng) AS lng")
-        .join(broadcast_if_small(per_city), "city")
-        .selectExpr("*", *distances)
-        .selectExpr("*", shortest)
-        .selectExpr("*", nearest("lat"), nearest("lng"), f"{packed} AS point")
+        pickups.join(broadcast_if_small(per_city), "city")
+        .selectExpr("*", *distances, shortest, *map(nearest, AXES))
         .groupBy("city", "centre_lat", "centre_lng")
-        .agg(*_count_and_mean(), F.min("point").alias("lowest"), F.max("point").alias("highest"))
+        .agg(*_count_and_mean(), F.min(point).alias("lowest"), F.max(point).alias("highest"))
     )
 
 
-def _count_and_mean() -> list:
-    means = [
-        (F.sum(f"pickup_{axis}").cast("double") / ride_count()).alias(axis) for axis in ("lat", "lng")
-    ]
-    return [ride_count("rides"), *means]
-
-
 def _extra_centres(found: DataFrame, zones: int) -> DataFrame:
     """For cities with too few zones, an outermost point of zones that hold several points."""
     city = Window.partitionBy("city")
@@ -113,14 +109,10 @@ def pickup_zones(
     """
     if zones < 1 or tolerance <= 0:
         raise ValueError("zones and tolerance must be positive")
-    pickups = (
-        rides.join(cities, "city")
-        .where(near_centre("pickup", PICKUP_REACH))
-        .select("city", "pickup_lat", "pickup_lng")
-    )
-    cells = pickups.groupBy("city", *pickup_cell()).agg(*_count_and_mean())
-    centres = spread_groups(cells.select("city", "lat", "lng", "rides"), "city").applyInPandas(
-        partial(_grid_centres, zones), "city string, lat double, lng double"
+    pickups = _pickups(rides, cities)
+    cells = pickups.groupBy("city", "lat_bucket", "lng_bucket").agg(*_count_and_mean())
+    centres = spread_groups(cells.select("city", *AXES, "rides"), "city").applyInPandas(
+        lambda grid: _grid_centres(grid, zones), "city string, lat double, lng double"
     )
     # Every pass lowers the sum of squared distances, so the loop ends.
     while True:
@@ -129,7 +121,7 @@ def pickup_zones(
         adrift = found.where(f"hypot(lat - centre_lat, lng - centre_lng) > {tolerance}")
         if adrift.select("city").union(extra.select("city")).isEmpty():
             break
-        centres = found.select("city", "lat", "lng").union(extra)
+        centres = found.select("city", *AXES).union(extra)
     city = Window.partitionBy("city")
     return found.select(
         "city",

@@ -76,12 +76,14 @@ def sort_out_lines(store: RideStore, checked: DataFrame, stage: Stage) -> DataFr
 
 def append_riders(store: RideStore, arrivals: DataFrame) -> None:
     """Add the riders of new rides that the rider table lacks."""
-    store.riders.append(derive_riders(unseen(arrivals, store.riders.read(), "rider_id")))
+    riders = derive_riders(arrivals)
+    store.riders.append(riders.join(store.riders.read(), "rider_id", "left_anti"))
 
 
 def append_drivers(store: RideStore, arrivals: DataFrame) -> None:
     """Add the drivers of new rides that the driver table lacks, each from their first line."""
-    store.drivers.append(derive_drivers(unseen(arrivals, store.drivers.read(), "driver_id"), LINE))
+    drivers = derive_drivers(arrivals, LINE)
+    store.drivers.append(drivers.join(store.drivers.read(), "driver_id", "left_anti"))
 
 
 def append_dimensions(store: RideStore, arrivals: DataFrame) -> None:

@@ -8,6 +8,18 @@ from kerbflow.queries import fragments as sql
 from kerbflow.sources.dataset import read_table
 
 
+def operating_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities with rides, and since when and until when each has had them."""
+    return demand.operating_cities(read_table(spark, data_dir, "rides"))
+
+
+OPERATING_CITIES_SQL = """
+SELECT city, count(*) AS total_rides, min(request_ts) AS first_request_ts,
+    max(request_ts) AS last_request_ts
+FROM rides GROUP BY city ORDER BY city
+"""
+
+
 def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All, completed and cancelled rides per city and hour of day, over all history."""
     return demand.demand_patterns(read_table(spark, data_dir, "rides"))

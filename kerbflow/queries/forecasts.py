@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.forecasting import baselines, features, models, recursive
-from kerbflow.forecasting.holdout import with_holdout
+from kerbflow.forecasting.holdout import error_summary, with_holdout
 from kerbflow.forecasting.registry import ModelRegistry
 from kerbflow.operators.demand import hourly_demand
 from kerbflow.operators.joins import unseen
@@ -157,11 +157,7 @@ WHERE held_out GROUP BY city, baseline
 def autoregressive_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a ridge regression on the lags for every town, and return its holdout errors."""
     towns = read_table(spark, data_dir, "town_demand")
-    rows = training.split_rows(towns)
-    fits = baselines.fit_autoregression(rows)
-    saved = Table(spark, scratch_folder(spark, "autoregression"), fits.schema)
-    saved.replace(fits)
-    return baselines.autoregression_metrics(rows, saved.read())
+    return training.benchmark_autoregression(towns, scratch_folder(spark, "autoregression"))
 
 
 def train_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +168,12 @@ def train_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("city", "run_name", "n_features", "train_hours", "test_hours", "mae", "mape")
 
 
+def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every city, and list its holdout errors in the short form that ends a training run."""
+    runs = training.train_models(checkpointed(_ride_hours(spark, data_dir)), _scratch_registry(spark))
+    return error_summary(runs)
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out hour predicted one step ahead, beside its actual demand."""
     rows = training.split_rows(_ride_hours(spark, data_dir))

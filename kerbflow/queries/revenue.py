@@ -7,6 +7,17 @@ from kerbflow.queries import fragments as sql
 from kerbflow.sources.dataset import read_table
 
 
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and revenue per day and city."""
+    return revenue.daily_revenue(read_table(spark, data_dir, "rides"))
+
+
+DAILY_REVENUE_SQL = f"""
+SELECT {sql.DAY} AS day, city, count(*) AS total_rides, {sql.REVENUE} AS revenue
+FROM rides GROUP BY 1, 2
+"""
+
+
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per city with its day-over-day growth."""
     return revenue.revenue_trend(read_table(spark, data_dir, "rides"))

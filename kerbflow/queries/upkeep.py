@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.dimensions import derive_drivers, derive_riders
 from kerbflow.operators.filters import in_city, recent
+from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.plans.rollup import rebuild_hourly_demand, refresh_hourly_demand
 from kerbflow.plans.upkeep import apply_corrections, refresh_driver_ratings
 from kerbflow.queries import REPORT_TIME
@@ -86,7 +87,7 @@ def ride_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir, "rides")
     applied = apply_corrections(store, read_table(spark, data_dir, "ride_updates"))
     merged = store.rides.read().select(*RIDES.names)
-    return merged.join(applied, "ride_id", "left").fillna("kept", "outcome")
+    return merged.join(broadcast_if_small(applied), "ride_id", "left").fillna("kept", "outcome")
 
 
 MERGED_RIDES_SQL = f"""

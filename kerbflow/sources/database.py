@@ -141,15 +141,21 @@ class RideDatabase:
             connection.close()
 
 
+def configured_database(spark: SparkSession) -> RideDatabase | None:
+    """The database named in the session's ``spark.kerbflow.jdbc.url``, if any."""
+    url = spark.conf.get(URL_SETTING, None)
+    return RideDatabase(spark, url) if url else None
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[RideDatabase]:
-    """The database named in the session's ``spark.kerbflow.jdbc.url``.
+    """The session's configured database.
 
     A local session that names none gets a new in-memory Derby database for the length of the
     block. That needs no server, but only this process can see it, so a cluster cannot use it.
     """
-    if url := spark.conf.get(URL_SETTING, None):
-        yield RideDatabase(spark, url)
+    if database := configured_database(spark):
+        yield database
         return
     if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")

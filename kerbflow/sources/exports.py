@@ -1,4 +1,4 @@
-"""CSV and JSON folders for other systems, written in parallel and readable without loss.
+"""Folders of files for other systems, written in parallel and readable without loss.
 
 An export is written beside its target and renamed into place, so clients never see half of one and
 a failed export leaves the earlier one as it was. The earlier one is kept under ``_superseded``.
@@ -24,7 +24,8 @@ CSV_DIALECT = {
 JSON_DIALECT = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> str:
+def publish(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> str:
+    """Run a prepared write as the export ``folder/name``, and return that path."""
     target, attempt = f"{folder}/{name}", files.unique_name(name)
     writer.save(f"{folder}/_drafts/{attempt}")
     if files.exists(spark, target):
@@ -36,7 +37,7 @@ def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str, name: st
 def write_ride_csv(rides: DataFrame, folder: str) -> str:
     """Publish the rides as headed CSV files in ``folder/rides``, and return that path."""
     writer = rides.select(*RIDE_FILE.names).write.format("csv")
-    return _publish(rides.sparkSession, writer.options(emptyValue="", **CSV_DIALECT), folder, "rides")
+    return publish(rides.sparkSession, writer.options(emptyValue="", **CSV_DIALECT), folder, "rides")
 
 
 def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +49,7 @@ def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_json(report: DataFrame, folder: str, name: str) -> str:
     """Publish a report as one JSON object per line in ``folder/name``, and return that path."""
     writer = report.write.format("json").options(**JSON_DIALECT)
-    return _publish(report.sparkSession, writer, folder, name)
+    return publish(report.sparkSession, writer, folder, name)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -69,7 +70,7 @@ def write_json_by_city(report: DataFrame, folder: str, name: str) -> str:
     """Publish a report with each city's records in ``folder/name/city_key=<key>``."""
     keyed = report.withColumn("city_key", city_key(F.col("city")))
     writer = keyed.write.format("json").options(**JSON_DIALECT).partitionBy("city_key")
-    return _publish(report.sparkSession, writer, folder, name)
+    return publish(report.sparkSession, writer, folder, name)
 
 
 def read_json_by_city(

@@ -44,7 +44,7 @@ class RideStore:
         self.bad_records = self._add("bad_records", record(schemas.RIDE_FEED, faults=FAULTS))
         self.bad_updates = self._add("bad_updates", record(schemas.RIDE_UPDATES, faults=FAULTS))
 
-    def create(self, **origins: str) -> "RideStore":
+    def create(self, **origins: str | None) -> "RideStore":
         """Create the main tables that are absent, empty or from the Parquet data named for them."""
         if unknown := sorted({*origins} - {*MAIN_TABLES}):
             raise ValueError(f"the store has no main table named {', '.join(unknown)}")
@@ -52,6 +52,12 @@ class RideStore:
             self.tables[name].create(origins.get(name))
         return self
 
+    def sql(self, statement: str, **values) -> DataFrame:
+        """Run Spark SQL over the main tables, binding ``values`` to markers such as ``:city``."""
+        for name in MAIN_TABLES:
+            self.tables[name].read().createOrReplaceTempView(name)
+        return self.spark.sql(statement, args=values)
+
     def versions(self) -> dict[str, int]:
         """The current version of each main table, to pass to :meth:`growth_since` later."""
         return {name: self.tables[name].version().number for name in MAIN_TABLES}

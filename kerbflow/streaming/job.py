@@ -1,9 +1,11 @@
 """What all streaming jobs share: how they start, and how a batch reaches its table exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.sources.scratch import staging
@@ -20,6 +22,22 @@ STATE_SETTINGS = {
 
 Sink = Callable[[DataFrame, int], None]
 
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks, for a starting query to copy."""
+    with _STARTING:
+        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -34,16 +52,8 @@ class LiveJob:
         """Resume from the checkpoint. Run a batch ``every`` so often, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.sink)
-        # A query copies the session's settings when it starts; those that the user chose stand.
-        conf = self.updates.sparkSession.conf
-        lent = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-        try:
-            for name in lent:
-                conf.set(name, STATE_SETTINGS[name])
+        with _state_settings(self.updates.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
-        finally:
-            for name in lent:
-                conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""
