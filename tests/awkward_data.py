@@ -10,8 +10,8 @@ from kerbflow.schemas import RIDE_FILE, RIDES
 from kerbflow.sources.dataset import TABLES
 from tests.builders import driver, line_rows, write_parquet
 
-CITIES = ["Kelvorra", "Kelvorra ", "kelvorra", "Nuvéllo", "Nuvéllo", "O'Hare, \"Top\"/1"]
-RARE_CITIES = ["\U0001f695" * 50, "～", "All", "NA", "100% =x", "back\\slash"]
+CITIES = ["Kelvorra", "Kelvorra ", "kelvorra", "Nuvéllo", "Nuve\u0301llo", "O'Hare, \"Top\"/1"]
+RARE_CITIES = ["\U0001f695" * 50, "\uff5e", "All", "NA", "100% =x", "back\\slash"]
 
 # Lookback cutoffs, and the nights on which clocks change in North America.
 MOMENTS = [REPORT_TIME - timedelta(days=days) for days in (0, 7, 14, 30)] + [
@@ -25,7 +25,7 @@ OFFSETS = [timedelta(microseconds=step) for step in (0, -1, 1)] + [
 # Deliberately corrupted field texts.
 ODD_FIELDS = [
     *["", "NA", "NULL", "NaN", '"NA"', '""', "na", " ", "x" * 21, "\U0001f695" * 20, 'a"b', '"a'],
-    *["7.0", "7.5", " 7 ", "+7", "-0", "7.", ".5", "1e2", "٧", "\t7", "007", "0x1", '"1,5"'],
+    *["7.0", "7.5", " 7 ", "+7", "-0", "7.", ".5", "1e2", "\u0667", "\t7", "007", "0x1", '"1,5"'],
     *["9.994", "9.995", "-9.995", "0.05", "999.9999995", "9" * 19, "1." + "4" * 50, "9" * 50],
     *["2026-02-30 10:00:00", "2026-03-08T02:30:00.123456", "2026-03-08 24:00:00", "2026-03-08"],
     *["2026-03-08 10:00:60", "2026-03-08 10:00:00.1234567", " 2026-03-08 10:00:00", '"a""b"'],
@@ -89,7 +89,7 @@ def random_csv_files(chance: random.Random, files: int) -> dict[str, list[str]]:
         shapes = [fields[:-1], fields[:5], [*fields, ""], [], columns] if corrupt else []
         return ",".join(chance.choice([fields] * 30 + shapes))
 
-    made = {"empty header": ["", "1"], "open quote": ['ride_id,"city', "1,a"], "only mark": ["﻿"]}
+    made = {"empty header.csv": ["", "1"], "open quote.csv": ['ride_id,"city', "1,a"], "only mark.csv": ["\ufeff"]}
     for number in range(files):
         columns = list(RIDE_FILE.names)
         if chance.random() < 0.4:
@@ -99,7 +99,7 @@ def random_csv_files(chance: random.Random, files: int) -> dict[str, list[str]]:
         if chance.random() < 0.3:
             chance.shuffle(columns)
         corrupt = number % 3 > 0
-        header = chance.choice(["", "", "﻿"]) + ",".join(map(field, columns))
+        header = chance.choice(["", "", "\ufeff"]) + ",".join(map(field, columns))
         body = [line(columns, corrupt) for _ in range(chance.randrange(60 if corrupt else 12))]
         made[f"{chance.choice(['a', 'B', 'é'])} {number}.csv"] = [header, *body]
     return made
