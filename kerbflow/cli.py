@@ -21,7 +21,6 @@ from kerbflow.plans import load, publish, training, upkeep
 from kerbflow.plans.daily import load_and_retrain
 from kerbflow.plans.fallback import first_available
 from kerbflow.plans.rollup import rebuild_hourly_demand, refresh_hourly_demand
-from kerbflow.session import session_builder
 from kerbflow.sources import exports
 from kerbflow.sources.database import configured_database
 from kerbflow.sources.dataset import watch_parquet
@@ -31,6 +30,7 @@ from kerbflow.streaming import monitors
 from kerbflow.streaming.ingest import feed_ingest, file_ingest
 from kerbflow.streaming.revenue import live_revenue_trend
 from kerbflow.streaming.shifts import live_shifts
+from kerbflow.support.session import session_builder
 
 log = logging.getLogger(__name__)
 

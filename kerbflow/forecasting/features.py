@@ -14,8 +14,8 @@ from kerbflow.functions.csv_fields import NUMBER
 from kerbflow.functions.measures import without_noise
 from kerbflow.functions.times import plus_hours
 from kerbflow.operators.demand import fill_gaps
-from kerbflow.operators.ranking import top_per_group
 from kerbflow.schemas import TEXT
+from kerbflow.support.ranking import top_per_group
 
 # How many hours back the lags look, and how many hours the rolling statistics cover. Each span is a
 # multiple of the one before.

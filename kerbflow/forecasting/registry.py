@@ -9,8 +9,8 @@ from pyspark.sql.types import TimestampType
 from kerbflow.forecasting.features import FEATURES
 from kerbflow.forecasting.models import MODEL, SETTINGS, IncompatibleModelError
 from kerbflow.schemas import BIGINT, DOUBLE, INT, TEXT, record
-from kerbflow.sources.files import unique_name
 from kerbflow.sources.table import Table
+from kerbflow.support.files import unique_name
 
 # Whether a model's lags count the hours with rides, or all clock hours. The features have the same
 # names either way, so a city's two models are kept apart.

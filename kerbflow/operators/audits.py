@@ -9,9 +9,9 @@ from kerbflow.functions import pricing
 from kerbflow.functions.grid import DROP_REACH, PICKUP_REACH, near_centre
 from kerbflow.functions.measures import COMPLETED, fares, has_status, ride_count
 from kerbflow.functions.times import request_hour
-from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.schemas import FARE, RIDES
-from kerbflow.sources.scratch import checkpointed
+from kerbflow.support.joins import broadcast_if_small
+from kerbflow.support.scratch import checkpointed
 
 # Upstream systems price in floating point and may be off by a cent.
 FARE_TOLERANCE = Decimal("0.01")

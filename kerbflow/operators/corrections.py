@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.limits import is_valid, ride_faults
-from kerbflow.operators.ranking import first_per_key
+from kerbflow.support.ranking import first_per_key
 
 
 def split_by_limits(records: DataFrame) -> tuple[DataFrame, DataFrame]:

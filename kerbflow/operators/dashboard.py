@@ -13,9 +13,9 @@ from kerbflow.functions.measures import or_zero
 from kerbflow.operators.drivers import driver_totals, scorecard_rows, top_earners_first
 from kerbflow.operators.filters import recent
 from kerbflow.operators.hotspots import busiest_first, cell_demand
-from kerbflow.operators.ranking import top_per_group
 from kerbflow.operators.revenue import daily_revenue
 from kerbflow.operators.surge import hourly_surge
+from kerbflow.support.ranking import top_per_group
 
 
 def _fraction(percentage: str) -> Column:

@@ -10,7 +10,7 @@ from kerbflow.functions.grid import CELL, pickup_cell
 from kerbflow.functions.measures import NO_DRIVER, has_status, ride_count
 from kerbflow.functions.times import seconds_between, wall_clock
 from kerbflow.operators.filters import completed, in_city, lookback_start, recent
-from kerbflow.operators.ranking import first_rows, top_per_group
+from kerbflow.support.ranking import first_rows, top_per_group
 
 
 def cell_demand(rides: DataFrame, half_even: bool = False) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.joins import stored_matches
-from kerbflow.operators.ranking import first_per_key, numbered
 from kerbflow.operators.ride_lines import LINE, lines_per_file, valid_rides
 from kerbflow.schemas import RIDE_FILE
-from kerbflow.sources.scratch import checkpointed
+from kerbflow.support.joins import stored_matches
+from kerbflow.support.ranking import first_per_key, numbered
+from kerbflow.support.scratch import checkpointed
 
 
 def with_id(rides: DataFrame) -> DataFrame:

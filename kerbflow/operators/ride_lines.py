@@ -10,9 +10,9 @@ from pyspark.sql.types import StructField
 
 from kerbflow.functions import csv_fields
 from kerbflow.functions.limits import fault, fault_list, is_valid, limit_checks
-from kerbflow.operators.joins import broadcast_if_small
-from kerbflow.operators.spread import spread_rows
 from kerbflow.schemas import OPTIONAL_COLUMNS, RIDE_FILE, TEXT, WALL_CLOCK
+from kerbflow.support.joins import broadcast_if_small
+from kerbflow.support.spread import spread_rows
 
 # Identifies a line, and is the order in which lines are loaded.
 LINE = ["file_name", "line_no"]

@@ -19,8 +19,8 @@ from kerbflow.functions.measures import (
 )
 from kerbflow.functions.times import plus_hours, request_hour
 from kerbflow.operators.filters import in_city
-from kerbflow.operators.ranking import first_rows
 from kerbflow.schemas import MONEY
+from kerbflow.support.ranking import first_rows
 
 # A period whose unrounded mean surge is strictly above this counts as high.
 HIGH_SURGE = Decimal("1.2")

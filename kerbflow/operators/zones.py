@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import PICKUP_REACH, near_centre, pickup_cell
 from kerbflow.functions.measures import ride_count
-from kerbflow.operators.joins import broadcast_if_small
-from kerbflow.operators.spread import spread_groups
-from kerbflow.sources.scratch import checkpointed
+from kerbflow.support.joins import broadcast_if_small
+from kerbflow.support.scratch import checkpointed
+from kerbflow.support.spread import spread_groups
 
 SEED = 42
 AXES = ("lat", "lng")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.operators.ride_keys import first_lines
 from kerbflow.operators.ride_lines import check_lines, valid_rides
 from kerbflow.schemas import RIDES
-from kerbflow.sources import files
 from kerbflow.sources.database import RideDatabase
 from kerbflow.sources.dataset import no_rows
 from kerbflow.sources.ride_files import read_lines
 from kerbflow.sources.store import RideStore
+from kerbflow.support import files
 
 log = logging.getLogger(__name__)
 

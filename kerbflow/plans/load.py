@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators import ride_keys
 from kerbflow.operators.dimensions import derive_drivers, derive_riders
-from kerbflow.operators.joins import broadcast_if_small, unseen
-from kerbflow.operators.ranking import first_per_key, numbered
 from kerbflow.operators.ride_lines import LINE, check_lines, invalid_lines, valid_rides
 from kerbflow.plans.rollup import refresh_hourly_demand
 from kerbflow.schemas import ISSUED_ID_FLOOR
-from kerbflow.session import run_together
-from kerbflow.sources import files
 from kerbflow.sources.ride_files import read_lines
-from kerbflow.sources.scratch import Stage, checkpointed, staging
 from kerbflow.sources.store import RideStore
+from kerbflow.support import files
+from kerbflow.support.joins import broadcast_if_small, unseen
+from kerbflow.support.ranking import first_per_key, numbered
+from kerbflow.support.scratch import Stage, checkpointed, staging
+from kerbflow.support.session import run_together
 
 log = logging.getLogger(__name__)
 

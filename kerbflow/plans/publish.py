@@ -11,8 +11,8 @@ from kerbflow.operators.drivers import driver_performance
 from kerbflow.operators.hotspots import demand_hotspots
 from kerbflow.operators.revenue import revenue_trend
 from kerbflow.operators.surge import surge_analysis
-from kerbflow.session import run_together
 from kerbflow.sources import exports
+from kerbflow.support.session import run_together
 
 
 def served_reports(

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.corrections import latest_per_ride, newer_than, split_by_limits
 from kerbflow.operators.dimensions import refreshed_drivers
-from kerbflow.operators.joins import stored_matches
-from kerbflow.session import run_together
-from kerbflow.sources.scratch import checkpointed
 from kerbflow.sources.store import RideStore
+from kerbflow.support.joins import stored_matches
+from kerbflow.support.scratch import checkpointed
+from kerbflow.support.session import run_together
 
 
 def apply_corrections(store: RideStore, updates: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from kerbflow.operators import estimates
 from kerbflow.operators.hotspots import busy_cells
 from kerbflow.queries import fragments as sql
 from kerbflow.sources.dataset import read_table, read_tables
-from kerbflow.sources.scratch import scratch_folder
 from kerbflow.sources.table import Table
+from kerbflow.support.scratch import scratch_folder
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from kerbflow.forecasting import baselines, features, models, recursive
 from kerbflow.forecasting.holdout import error_summary, with_holdout
 from kerbflow.forecasting.registry import ModelRegistry
 from kerbflow.operators.demand import hourly_demand
-from kerbflow.operators.joins import unseen
 from kerbflow.plans import training
 from kerbflow.plans.daily import load_and_retrain
 from kerbflow.plans.rollup import rebuild_hourly_demand
@@ -15,8 +14,9 @@ from kerbflow.queries import fragments as sql
 from kerbflow.queries.demand import HOURLY_DEMAND_FILLED_SQL
 from kerbflow.queries.workspace import scratch_store
 from kerbflow.sources.dataset import read_table, read_tables, table_path
-from kerbflow.sources.scratch import checkpointed, scratch_folder
 from kerbflow.sources.table import Table
+from kerbflow.support.joins import unseen
+from kerbflow.support.scratch import checkpointed, scratch_folder
 
 FEATURE_COLUMNS = ", ".join(features.FEATURES)
 

@@ -8,11 +8,11 @@ from kerbflow.queries.workspace import scratch_store
 from kerbflow.schemas import RIDES
 from kerbflow.sources.dataset import read_table, table_path, watch_table
 from kerbflow.sources.ride_files import watch_lines
-from kerbflow.sources.scratch import scratch_folder
 from kerbflow.streaming import monitors
 from kerbflow.streaming.ingest import feed_ingest, file_ingest
 from kerbflow.streaming.revenue import live_revenue_trend
 from kerbflow.streaming.shifts import live_shifts
+from kerbflow.support.scratch import scratch_folder
 
 FEED_RIDES_SQL = "SELECT DISTINCT * FROM ride_feed"
 PLACED_FEED_RIDES_SQL = f"{FEED_RIDES_SQL} WHERE city IS NOT NULL AND request_ts IS NOT NULL"

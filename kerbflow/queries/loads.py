@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.operators.joins import unseen
 from kerbflow.operators.ride_keys import first_lines
 from kerbflow.operators.ride_lines import LINE, check_lines, valid_rides
 from kerbflow.plans import load
+from kerbflow.plans.rollup import rebuild_hourly_demand
 from kerbflow.queries import fragments as sql
 from kerbflow.queries.ride_files import (
     FILE_COLUMNS,
@@ -16,11 +16,11 @@ from kerbflow.queries.ride_files import (
     RIDE_CSV_TYPED_SQL,
 )
 from kerbflow.queries.workspace import log_report, scratch_store
-from kerbflow.plans.rollup import rebuild_hourly_demand
 from kerbflow.schemas import HOURLY_DEMAND
 from kerbflow.sources.dataset import read_table, table_path
-from kerbflow.sources.scratch import staging
 from kerbflow.sources.store import RideStore
+from kerbflow.support.joins import unseen
+from kerbflow.support.scratch import staging
 
 
 def etl_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from kerbflow.queries.workspace import scratch_store
 from kerbflow.sources import exports
 from kerbflow.sources.database import session_database
 from kerbflow.sources.dataset import read_table, read_tables, table_path
-from kerbflow.sources.scratch import checkpointed, scratch_folder
+from kerbflow.support.scratch import checkpointed, scratch_folder
 
 
 def ride_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from kerbflow.plans.load import quarantine_lines
 from kerbflow.queries.workspace import log_report, scratch_store
 from kerbflow.schemas import BIGINT, OPTIONAL_COLUMNS, RIDE_FILE, TEXT, TEXT_LIMITS, WALL_CLOCK
 from kerbflow.sources.dataset import read_table
-from kerbflow.sources.scratch import checkpointed
+from kerbflow.support.scratch import checkpointed
 
 FILE_COLUMNS = ", ".join(RIDE_FILE.names)
 

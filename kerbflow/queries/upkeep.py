@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.dimensions import derive_drivers, derive_riders
 from kerbflow.operators.filters import in_city, recent
-from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.plans.rollup import rebuild_hourly_demand, refresh_hourly_demand
 from kerbflow.plans.upkeep import apply_corrections, refresh_driver_ratings
 from kerbflow.queries import REPORT_TIME
@@ -12,6 +11,7 @@ from kerbflow.queries import fragments as sql
 from kerbflow.queries.workspace import scratch_store
 from kerbflow.schemas import HOURLY_DEMAND, RIDES
 from kerbflow.sources.dataset import read_table
+from kerbflow.support.joins import broadcast_if_small
 
 LOOKBACK_CITY = "Kelvorra"
 

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.sources.dataset import table_path
-from kerbflow.sources.scratch import scratch_folder
 from kerbflow.sources.store import RideStore
+from kerbflow.support.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -18,10 +18,10 @@ from pyspark.sql.types import StructField
 
 from kerbflow.functions.times import seconds_between, wall_clock
 from kerbflow.operators.filters import EVERY_CITY, lookback_start, recent
-from kerbflow.operators.joins import unseen
 from kerbflow.schemas import ISSUED_ID_FLOOR, OPTIONAL_COLUMNS, RIDES, TEXT_LIMITS, WALL_CLOCK
-from kerbflow.session import is_local
-from kerbflow.sources.files import unique_name
+from kerbflow.support.files import unique_name
+from kerbflow.support.joins import unseen
+from kerbflow.support.session import is_local
 
 log = logging.getLogger(__name__)
 

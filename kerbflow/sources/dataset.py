@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbflow import schemas
-from kerbflow.sources import files
+from kerbflow.support import files
 
 TABLES = {
     "rides": schemas.RIDES,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.schemas import RIDE_FILE, TEXT, record
-from kerbflow.sources import files
+from kerbflow.support import files
 
 # Inner quotes are doubled and outer spaces kept, as the loader expects; Spark's defaults do neither.
 CSV_DIALECT = {

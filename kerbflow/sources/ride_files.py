@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.schemas import CSV_LINES
-from kerbflow.sources import files
 from kerbflow.sources.dataset import watch_parquet
-from kerbflow.sources.scratch import checkpointed
+from kerbflow.support import files
+from kerbflow.support.joins import broadcast_if_small
+from kerbflow.support.scratch import checkpointed
 
 
 def _is_archive(path: str) -> bool:

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from kerbflow.functions.times import plus_hours
 from kerbflow.schemas import DATE, WALL_CLOCK, record
-from kerbflow.sources import files
 from kerbflow.sources.dataset import no_rows
+from kerbflow.support import files
 
 PARTITION = "request_date"
 

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 
 from kerbflow.functions.measures import ride_count
 from kerbflow.operators.corrections import split_by_limits
-from kerbflow.operators.joins import unseen
 from kerbflow.operators.ride_lines import check_lines, lines_per_file
 from kerbflow.plans.load import append_dimensions, sort_out_lines
-from kerbflow.session import run_together
 from kerbflow.sources.ride_files import with_line_numbers
-from kerbflow.sources.scratch import staging
 from kerbflow.sources.store import RideStore
 from kerbflow.sources.table import Table
 from kerbflow.streaming.job import LiveJob
+from kerbflow.support.joins import unseen
+from kerbflow.support.scratch import staging
+from kerbflow.support.session import run_together
 
 
 def _append_unseen(table: Table, records: DataFrame) -> None:

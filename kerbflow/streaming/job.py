@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.sources.scratch import staging
 from kerbflow.sources.table import Table
+from kerbflow.support.scratch import staging
 
 # A ride may come again, or for the first time, after any delay, so no watermark may expire state.
 # RocksDB keeps it on disk instead of the heap, and its changelog uploads only what a batch changed.

@@ -16,13 +16,13 @@ from kerbflow.functions.times import hour_of_day, period_start, request_hour, se
 from kerbflow.operators.demand import hourly_demand, usual_demand
 from kerbflow.operators.drivers import driver_totals, scorecard_rows
 from kerbflow.operators.hotspots import busiest_first
-from kerbflow.operators.joins import unseen
-from kerbflow.operators.ranking import top_per_group
 from kerbflow.operators.surge import HIGH_SURGE, surge_by_period
 from kerbflow.schemas import BIGINT, DOUBLE, FLAG, HOURLY_DEMAND, INT, TEXT, WALL_CLOCK, record
 from kerbflow.sources.dataset import no_rows
 from kerbflow.sources.table import Table
 from kerbflow.streaming.job import LiveJob, maintain
+from kerbflow.support.joins import unseen
+from kerbflow.support.ranking import top_per_group
 
 LATE_AFTER_SECONDS = 2 * 3600
 

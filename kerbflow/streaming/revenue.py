@@ -7,11 +7,11 @@ from pyspark.sql.types import DecimalType
 from kerbflow.functions.measures import COMPLETED, has_status
 from kerbflow.functions.times import midnight
 from kerbflow.operators.corrections import latest_per_ride, split_by_limits
-from kerbflow.operators.joins import stored_matches
 from kerbflow.operators.revenue import with_growth
 from kerbflow.schemas import BIGINT, FARE, MONEY, TEXT, WALL_CLOCK, record
 from kerbflow.sources.table import Table
 from kerbflow.streaming.job import LiveJob, maintain
+from kerbflow.support.joins import stored_matches
 
 # What one version of a ride adds to the trend. ``fare`` is null unless the ride was completed, and
 # the last three are null for the ride as it was before any correction.

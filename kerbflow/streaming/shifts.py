@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.shifts import join_pieces, longest_break, shift_pieces
 from kerbflow.schemas import BIGINT, MONEY, WALL_CLOCK, record
-from kerbflow.sources.scratch import staging
 from kerbflow.sources.table import PARTITION, Table
 from kerbflow.streaming.job import LiveJob, maintain
 from kerbflow.streaming.monitors import first_deliveries
+from kerbflow.support.scratch import staging
 
 SHIFTS = record(
     driver_id=BIGINT,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.sources.scratch import checkpointed
+from kerbflow.support.scratch import checkpointed
 
 # The most rows that are broadcast. Such rows are keys or short records, under 200 MB in all.
 BROADCAST_ROWS_SETTING = "spark.kerbflow.broadcastRows"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.sources.scratch import checkpointed
+from kerbflow.support.scratch import checkpointed
 
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], limit: int | None) -> DataFrame:

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.session import is_local
-from kerbflow.sources import files
+from kerbflow.support import files
+from kerbflow.support.session import is_local
 
 Stage = Callable[[DataFrame], DataFrame]
 

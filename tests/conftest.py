@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from kerbflow.session import session_builder
+from kerbflow.support.session import session_builder
 from tests.awkward_data import write_awkward_dataset
 
 

@@ -2,7 +2,7 @@
 
 from unittest import mock
 
-from kerbflow.sources import files
+from kerbflow.support import files
 
 
 class Crash(Exception):

@@ -7,7 +7,7 @@ import pytest
 
 from kerbflow.queries import forecasts
 from kerbflow.queries.loads import DAILY_LOAD_ROLLUP_SQL
-from kerbflow.session import run_together
+from kerbflow.support.session import run_together
 from tests.compare import connect
 
 QUERIES = (

@@ -6,9 +6,9 @@ from datetime import datetime
 import pytest
 
 from kerbflow.operators.demand import demand_by_hour
-from kerbflow.operators.joins import BROADCAST_ROWS_SETTING
 from kerbflow.queries import demand, drivers, forecasts, places, revenue, ride_files, surge
 from kerbflow.sources.store import RideStore
+from kerbflow.support.joins import BROADCAST_ROWS_SETTING
 from tests.builders import frame, ride
 
 

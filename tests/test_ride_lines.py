@@ -5,10 +5,10 @@ import gzip
 import pytest
 
 from kerbflow.operators import ride_lines
-from kerbflow.operators.joins import BROADCAST_ROWS_SETTING
 from kerbflow.schemas import RIDE_FILE
 from kerbflow.sources.dataset import read_table
 from kerbflow.sources.ride_files import read_lines
+from kerbflow.support.joins import BROADCAST_ROWS_SETTING
 from tests.builders import HEADER, csv_file, lines_frame, ride, sorted_tuples, tuples, write_files
 
 # (column, field as written, typed value or broken rule)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.schemas import RIDES
-from kerbflow.sources import scratch
 from kerbflow.sources.table import Table
+from kerbflow.support import scratch
 from tests.builders import frame, ride, sorted_tuples, write_parquet
 
 
