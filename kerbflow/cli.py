@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -23,11 +23,12 @@ from kerbflow.plans.fallback import first_available
 from kerbflow.plans.rollup import rebuild_hourly_demand, refresh_hourly_demand
 from kerbflow.sources import exports
 from kerbflow.sources.database import configured_database
-from kerbflow.sources.dataset import watch_parquet
+from kerbflow.sources.dataset import BATCH_BYTES, watch_parquet
 from kerbflow.sources.ride_files import read_lines, watch_lines
 from kerbflow.sources.store import RideStore
 from kerbflow.streaming import monitors
 from kerbflow.streaming.ingest import feed_ingest, file_ingest
+from kerbflow.streaming.job import rides_at_first_start
 from kerbflow.streaming.revenue import live_revenue_trend
 from kerbflow.streaming.shifts import live_shifts
 from kerbflow.support.session import session_builder
@@ -136,9 +137,12 @@ def run_rate_drivers(store: RideStore, args: Namespace) -> DataFrame:
     return upkeep.refresh_driver_ratings(store, as_of=args.as_of).groupBy("changed").count()
 
 
-def run_compact(store: RideStore, args: Namespace) -> None:
-    """Rewrite the given days' rides as few large files."""
-    upkeep.compact_rides(store, [day.isoformat() for day in args.days])
+def run_compact(store: RideStore, _args: Namespace) -> None:
+    """Merge the small files that many loads or stream batches have left."""
+    for table in store.tables.values():
+        # The rides follow the correction log write by write, and would apply it all again.
+        if table is not store.corrections:
+            table.compact()
 
 
 def run_superseded(store: RideStore, _args: Namespace) -> None:
@@ -161,8 +165,8 @@ def run_report(store: RideStore, args: Namespace) -> DataFrame | None:
 
     inputs = {
         "rides": lambda: source.rides,
-        "drivers": store.drivers.read,
-        "riders": store.riders.read,
+        "drivers": lambda: source.drivers,
+        "riders": lambda: source.riders,
         "cities": cities,
     }
     given = {name: vars(args)[name] for name in REPORT_OPTIONS if vars(args)[name] is not None}
@@ -214,16 +218,15 @@ def run_daily(store: RideStore, args: Namespace) -> DataFrame:
 
 def run_stream(store: RideStore, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --every, until it is stopped."""
-    spark, batch = store.spark, args.files_per_batch
+    spark, batch, path = store.spark, args.batch_bytes, f"{store.path}/live/{args.name}"
     inputs = {
         "lines": lambda: watch_lines(spark, args.input, batch),
         "feed": lambda: watch_parquet(spark, args.input, schemas.RIDE_FEED, batch),
         "updates": lambda: watch_parquet(spark, args.input, schemas.RIDE_UPDATES, batch),
         "store": lambda: store,
-        "rides": store.rides.read,
-        "history": store.rides.read,
+        "history": lambda: rides_at_first_start(store, path),
         "drivers": store.drivers.read,
-        "path": lambda: f"{store.path}/live/{args.name}",
+        "path": lambda: path,
     }
     _call(_by_name(STREAMS)[args.name], inputs).start(args.every).awaitTermination()
 
@@ -258,7 +261,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(run_correct, "input")
     add(run_refresh).add_argument("--full", action="store_true", help="recompute every day")
     add(run_rate_drivers, "--as-of")
-    add(run_compact).add_argument("days", nargs="+", type=date.fromisoformat)
+    add(run_compact)
     add(run_superseded)
 
     report = add(run_report, "--city", "--as-of")
@@ -285,7 +288,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_by_name(STREAMS))
     stream.add_argument("input", help="the folder to watch")
     stream.add_argument("--every", help="the time between batches, such as '30 seconds'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
     return parser
 
 

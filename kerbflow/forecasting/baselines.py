@@ -16,13 +16,13 @@ LAG_FEATURES = tuple(f"lag_{hours}h" for hours in LAGS)
 
 
 def naive_metrics(rows: DataFrame) -> DataFrame:
-    """Each city's holdout errors when it repeats the last hour, day or week, or the training mean."""
+    """Each city's holdout errors of repeating the last hour, day or week, or the training mean."""
     train_mean = F.avg(F.when(~F.col("held_out"), F.col("y"))).over(Window.partitionBy("city"))
     forecasts = ", ".join(f"'{name}', {name}" for name in NAIVE_FORECASTS)
     return (
         rows.withColumn("train_mean", train_mean)
         .where("held_out")
-        .selectExpr("city", "y", f"stack({len(NAIVE_FORECASTS)}, {forecasts}) AS (baseline, prediction)")
+        .selectExpr("city", "y", f"explode(map({forecasts})) AS (baseline, prediction)")
         .groupBy("city", "baseline")
         .agg(F.count("y").alias("test_hours"), *error_measures())
         .withColumn("mape_text", percent_text(F.col("mape")))

@@ -4,8 +4,8 @@ Features are built on hourly series, not on rides. A series has at most 8,784 ro
 busy its city is, so a window per city stays small, and the cities spread over the cluster.
 """
 
-import math
 from itertools import pairwise
+from math import cos, sin, tau
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,9 +54,9 @@ def with_target(hourly: DataFrame) -> DataFrame:
 
 def _waves(position: str, period: int) -> list[str]:
     """The sine and cosine of a position in a cycle, looked up among their few possible values."""
-    angles = [2 * math.pi * step / period for step in range(period)]
-    tables = [[round(wave(angle), 15) + 0.0 for angle in angles] for wave in (math.sin, math.cos)]
-    return [f"get(array({', '.join(f'{value}D' for value in table)}), {position})" for table in tables]
+    angles = [tau * step / period for step in range(period)]
+    tables = [", ".join(f"{wave(angle):z.15f}D" for angle in angles) for wave in (sin, cos)]
+    return [f"get(array({table}), {position})" for table in tables]
 
 
 def with_calendar(hours: DataFrame) -> DataFrame:

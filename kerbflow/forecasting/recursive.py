@@ -18,10 +18,9 @@ from kerbflow.forecasting.features import (
 )
 from kerbflow.forecasting.models import ensemble_of
 from kerbflow.functions.times import plus_hours
+from kerbflow.schemas import DOUBLE, INT, TEXT, WALL_CLOCK, record
 
-FORECAST = (
-    "city string, origin timestamp_ntz, step int, hour_bucket timestamp_ntz, prediction double"
-)
+FORECAST = record(city=TEXT, origin=WALL_CLOCK, step=INT, hour_bucket=WALL_CLOCK, prediction=DOUBLE)
 
 
 def history_features(history: np.ndarray) -> np.ndarray:
@@ -44,7 +43,7 @@ def _roll_forward(timeline: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         features = np.hstack([calendar[:, hour], history_features(demand[:, :hour])])
         demand[:, hour] = np.maximum(ensemble.predict(features), 0)
     timeline = timeline.assign(prediction=demand.ravel())
-    return timeline.loc[timeline["step"] > 0, ["city", "origin", "step", "hour_bucket", "prediction"]]
+    return timeline.loc[timeline["step"] > 0, FORECAST.names]
 
 
 def forecast_from(

@@ -1,0 +1,67 @@
+"""Fitting one series with Spark ML, which spreads its rows over the cluster.
+
+This is the way for a series that is too long for one task. It takes minutes where a task takes
+seconds, and gives a model of the same form, so that scoring and forecasting need not tell the two
+apart.
+"""
+
+import math
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbflow.forecasting.boosting import BoostingSettings, Ensemble
+from kerbflow.forecasting.features import FEATURES
+from kerbflow.support.scratch import scratch_folder, shared_root
+
+
+def fit_regressor(rows: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
+    """Spark ML's nearest match for the settings; it grows by level and samples per node."""
+    regressor = GBTRegressor(
+        labelCol="y",
+        maxIter=settings.trees,
+        stepSize=settings.learning_rate,
+        maxDepth=math.ceil(math.log2(settings.leaves)),
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=settings.bins,
+        seed=settings.seed,
+    )
+    # Boosting cuts its lineage every few trees, provided that there is a checkpoint folder.
+    shared_root(rows.sparkSession)
+    single_precision = rows.selectExpr("y", *[f"float({name}) AS {name}" for name in FEATURES])
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return regressor.fit(assembler.transform(single_precision.hint("rebalance")))
+
+
+def as_ensemble(spark: SparkSession, model: GBTRegressionModel) -> Ensemble:
+    """The model's trees, taken from its saved node table since Python has no other view of them."""
+    folder = scratch_folder(spark, "spark-ml")
+    model.save(f"{folder}/model")
+    nodes = (
+        spark.read.parquet(f"{folder}/model/data")
+        .selectExpr("treeID AS tree", "nodeData.*")
+        .selectExpr(
+            "tree",
+            "id",
+            "greatest(split.featureIndex, 0) AS feature",
+            "zeroifnull(get(split.leftCategoriesOrThreshold, 0)) AS threshold",
+            "greatest(leftChild - id, 0) AS left",
+            "greatest(rightChild - id, 0) AS right",
+            "prediction AS value",
+        )
+        .toPandas()
+        .sort_values(["tree", "id"])
+    )
+    nodes["value"] *= np.array(model.treeWeights)[nodes["tree"]]
+    roots = np.flatnonzero(nodes["id"] == 0)
+    return Ensemble(roots, *(nodes[part].to_numpy() for part in Ensemble._fields[1:]))
+
+
+def fit(rows: DataFrame, settings: BoostingSettings) -> tuple[Ensemble, np.ndarray]:
+    """Fit an ensemble to feature rows, and return it with the importance of each feature."""
+    model = fit_regressor(rows, settings)
+    return as_ensemble(rows.sparkSession, model), model.featureImportances.toArray()

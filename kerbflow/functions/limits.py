@@ -10,7 +10,7 @@ from kerbflow.schemas import OPTIONAL_COLUMNS, RIDES, TEXT_LIMITS
 
 def fault(column: str, rule: str, text: str) -> str:
     """SQL for one entry of a ``faults`` array; ``text`` is the SQL of the offending value."""
-    return f"named_struct('column_name', '{column}', 'rule', '{rule}', 'field_text', string({text}))"
+    return f"struct('{column}' AS column_name, '{rule}' AS rule, string({text}) AS field_text)"
 
 
 def limit_checks(column: str, value: str) -> dict[str, str]:
@@ -27,8 +27,8 @@ def fault_list(columns: Sequence[tuple[str, str, dict[str, str]]]) -> str:
     """SQL for the ``faults`` array: of each (name, text, checks), the first check that fails."""
     entries, conditions = [], []
     for name, text, checks in columns:
-        if checks:
-            cases = [f"WHEN {broken} THEN {fault(name, rule, text)}" for rule, broken in checks.items()]
+        cases = [f"WHEN {broken} THEN {fault(name, rule, text)}" for rule, broken in checks.items()]
+        if cases:
             entries.append(f"CASE {' '.join(cases)} END")
             conditions.extend(checks.values())
     # Most rows have no fault, and are spared building the entries.

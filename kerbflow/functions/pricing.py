@@ -49,10 +49,7 @@ def demand_multiplier(time: str = "request_ts") -> Column:
 def surge_band(multiplier: Column) -> Column:
     """The surge allowed at a demand multiplier, as a struct of ``band_low`` and ``band_high``."""
     bands = [
-        F.when(
-            multiplier > Decimal(above),
-            F.struct(F.lit(Decimal(low)).alias("band_low"), F.lit(Decimal(high)).alias("band_high")),
-        )
+        F.when(multiplier > Decimal(above), F.expr(f"({low} AS band_low, {high} AS band_high)"))
         for above, low, high in SURGE_BANDS
     ]
     return F.coalesce(*bands)

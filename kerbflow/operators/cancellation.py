@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.measures import CANCELLED, ride_count, status_count, without_noise
+from kerbflow.schemas import BIGINT, DOUBLE, TEXT, record
+
+FIT = record(city=TEXT, total_rides=BIGINT, cancelled_rides=BIGINT, intercept=DOUBLE, slope=DOUBLE)
 
 MAX_NEWTON_STEPS = 200
 
@@ -60,15 +63,8 @@ def cancellation_model(rides: DataFrame) -> DataFrame:
     overlap = (F.min(cancelled).over(city) < F.max(other).over(city)) & (
         F.max(cancelled).over(city) > F.min(other).over(city)
     )
-    fits = (
-        levels.withColumn("overlap", overlap)
-        .where("overlap")
-        .groupBy("city")
-        .applyInPandas(
-            _fit_city,
-            "city string, total_rides bigint, cancelled_rides bigint, intercept double, slope double",
-        )
-    )
+    fittable = levels.withColumn("overlap", overlap).where("overlap")
+    fits = fittable.groupBy("city").applyInPandas(_fit_city, FIT)
     figures = {
         "intercept": F.col("intercept"),
         "slope": F.col("slope"),

@@ -22,7 +22,7 @@ def _with_anchors(cells: pd.DataFrame) -> pd.DataFrame:
             unvisited -= frontier
             anchors.update(dict.fromkeys(frontier, start))
             steps = product(frontier, (-1, 0, 1), (-1, 0, 1))
-            frontier = {(row + up, column + right) for (row, column), up, right in steps} & unvisited
+            frontier = {(row + up, column + east) for (row, column), up, east in steps} & unvisited
     anchor_row, anchor_column = zip(*(anchors[place] for place in places))
     return cells.assign(anchor_row=anchor_row, anchor_column=anchor_column)
 

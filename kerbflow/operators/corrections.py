@@ -14,7 +14,7 @@ def split_by_limits(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def latest_per_ride(updates: DataFrame) -> DataFrame:
-    """Each ride's latest version by ``updated_ts``, then ``update_id``; one without them is oldest."""
+    """Each ride's latest version by ``updated_ts``, then ``update_id``; nulls are oldest."""
     latest_first = [F.desc_nulls_last("updated_ts"), F.desc_nulls_last("update_id")]
     return first_per_key(updates, "ride_id", latest_first)
 

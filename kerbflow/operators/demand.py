@@ -62,8 +62,9 @@ def fill_gaps(hourly: DataFrame) -> DataFrame:
 
 def operating_cities(rides: DataFrame) -> DataFrame:
     """The cities with rides, each with its number of rides and its first and last request."""
-    span = [F.min("request_ts").alias("first_request_ts"), F.max("request_ts").alias("last_request_ts")]
-    return rides.groupBy("city").agg(ride_count(), *span).orderBy("city")
+    first = F.min("request_ts").alias("first_request_ts")
+    last = F.max("request_ts").alias("last_request_ts")
+    return rides.groupBy("city").agg(ride_count(), first, last).orderBy("city")
 
 
 def day_profile(rides: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def derive_riders(rides: DataFrame) -> DataFrame:
 
 
 def derive_drivers(rides: DataFrame, load_order: Sequence[str] = ("ride_id",)) -> DataFrame:
-    """One row per driver named in the rides, with the city and vehicle of their first loaded ride."""
+    """One row per driver in the rides, with the city and vehicle of their first loaded ride."""
     first_ride = F.min_by(F.struct("city", "vehicle_type"), F.struct(*load_order))
     return (
         rides.where("driver_id IS NOT NULL")

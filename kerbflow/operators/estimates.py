@@ -1,4 +1,4 @@
-"""Distinct counts and quantiles from mergeable sketches, whose size does not grow with the rides."""
+"""Distinct counts and quantiles from mergeable sketches of bounded size."""
 
 from collections.abc import Sequence
 

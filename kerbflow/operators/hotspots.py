@@ -37,7 +37,7 @@ def demand_hotspots(
 
 
 def busy_cells(rides: DataFrame, share: Decimal) -> DataFrame:
-    """The cells that hold at least ``share`` of their city's rides: ``1 / share`` a city at most."""
+    """The cells with at least ``share`` of their city's rides: at most ``1 / share`` per city."""
     cells = cell_demand(rides)
     cities = cells.groupBy("city").agg(F.sum("demand_count").alias("city_rides"))
     return cells.join(cities, "city").where(

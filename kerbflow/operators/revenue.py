@@ -63,7 +63,7 @@ def revenue_by_city(rides: DataFrame) -> DataFrame:
 
 
 def revenue_breakdown(rides: DataFrame) -> DataFrame:
-    """Revenue by city, vehicle and payment type with subtotals; ``level`` counts the keys in use."""
+    """Revenue by city, vehicle and payment, with subtotals; ``level`` counts the keys used."""
     keys = ("city", "vehicle_type", "payment_type")
     # A rollup copies each input row once per level, so it runs on the finest totals, not on rides.
     finest = (

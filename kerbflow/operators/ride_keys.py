@@ -1,11 +1,13 @@
 """Keeping ``ride_id`` unique when files repeat ids, or bring none."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.ride_lines import LINE, lines_per_file, valid_rides
 from kerbflow.schemas import RIDE_FILE
-from kerbflow.support.joins import stored_matches
+from kerbflow.support.joins import broadcast_if_small, stored_matches, taken_keys
 from kerbflow.support.ranking import first_per_key, numbered
 from kerbflow.support.scratch import checkpointed
 
@@ -25,11 +27,16 @@ def first_lines(rides: DataFrame) -> DataFrame:
     return first_per_key(with_id(rides), "ride_id", LINE).unionByName(without_id(rides))
 
 
+def unstored_lines(rides: DataFrame, stored: DataFrame) -> DataFrame:
+    """The :func:`first_lines` whose id is not stored yet."""
+    taken = taken_keys(stored, rides, "ride_id")
+    firsts = first_per_key(with_id(rides), "ride_id", LINE).join(taken, "ride_id", "left_anti")
+    return firsts.unionByName(without_id(rides))
+
+
 def highest_id(*tables: DataFrame, floor: int = 0) -> int:
     """The highest ``ride_id`` in any of the tables, or ``floor`` if none is above that."""
-    ids = tables[0].select("ride_id")
-    for table in tables[1:]:
-        ids = ids.union(table.select("ride_id"))
+    ids = reduce(DataFrame.union, [table.select("ride_id") for table in tables])
     (highest,) = ids.where(F.col("ride_id") > floor).agg(F.max("ride_id")).first()
     return floor if highest is None else highest
 
@@ -92,6 +99,12 @@ def _outrun_files(claims: DataFrame) -> DataFrame:
         claims = contested.join(losers, "file_name", "left_anti").drop("leader")
 
 
+def lines_of_loaded_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The lines of the files whose ``outcome`` is ``loaded``."""
+    loaded = verdicts.where("outcome = 'loaded'").select("file_name")
+    return lines.join(broadcast_if_small(loaded), "file_name", "left_semi")
+
+
 def whole_file_verdicts(lines: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``outcome`` of offering each file whole, in name order.
 
@@ -99,9 +112,9 @@ def whole_file_verdicts(lines: DataFrame, checked: DataFrame, stored: DataFrame)
     is stored, or belongs to an earlier file that was accepted, and otherwise ``loaded``.
     """
     ids = with_id(valid_rides(checked)).select("file_name", "ride_id")
-    twice = ids.groupBy("file_name", "ride_id").count().where("count > 1")
-    known = ids.join(stored_matches(stored.select("ride_id"), ids, "ride_id"), "ride_id")
-    clashing = twice.select("file_name").union(known.select("file_name")).distinct()
+    uses = ids.groupBy("ride_id", "file_name").count()
+    known = uses.join(taken_keys(stored, ids, "ride_id"), "ride_id", "left_semi")
+    clashing = uses.where("count > 1").union(known).select("file_name").distinct()
 
     def refuse(files: DataFrame, refused: DataFrame) -> DataFrame:
         marked = files.join(refused.withColumn("refused", F.lit(True)), "file_name", "left")
@@ -112,7 +125,7 @@ def whole_file_verdicts(lines: DataFrame, checked: DataFrame, stored: DataFrame)
         "*", "if(invalid_lines > 0, 'invalid', 'loaded') AS outcome"
     )
     files = checkpointed(refuse(files, clashing))
-    claims = ids.join(files.where("outcome = 'loaded'"), "file_name", "left_semi")
+    claims = lines_of_loaded_files(ids, files)
     return refuse(files, _outrun_files(claims)).selectExpr(
         "*", "if(outcome = 'loaded', data_lines, 0) AS rides_loaded"
     )

@@ -148,7 +148,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_rides(checked: DataFrame) -> DataFrame:
-    """The valid lines of :func:`check_lines`. Those of a file without ids have a null ``ride_id``."""
+    """The valid lines of :func:`check_lines`. In a file without ids, ``ride_id`` is null."""
     return checked.where(is_valid()).drop("faults", "line_text")
 
 

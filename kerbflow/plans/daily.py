@@ -28,11 +28,7 @@ def load_and_retrain(
         .agg(F.sum("ride_requests").alias("stored_rides"), F.max("hour_bucket").alias("last_hour"))
     )
     added = store.rides.written_since(before).groupBy("city").agg(ride_count("new_rides"))
-    return (
-        runs.join(stored, "city")
-        .join(added, "city", "left")
-        .fillna(0, "new_rides")
-        .select(
-            "city", "stored_rides", "new_rides", "last_hour", "train_hours", "test_hours", "mae", "mape"
-        )
+    report = runs.join(stored, "city").join(added, "city", "left").fillna(0, "new_rides")
+    return report.select(
+        "city", "stored_rides", "new_rides", "last_hour", "train_hours", "test_hours", "mae", "mape"
     )

@@ -1,13 +1,15 @@
 """Answering from the ride files when the store is unavailable."""
 
 import logging
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Literal, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.operators.dimensions import derive_drivers, derive_riders
 from kerbflow.operators.ride_keys import first_lines
-from kerbflow.operators.ride_lines import check_lines, valid_rides
+from kerbflow.operators.ride_lines import LINE, check_lines, valid_rides
 from kerbflow.schemas import RIDES
 from kerbflow.sources.database import RideDatabase
 from kerbflow.sources.dataset import no_rows
@@ -19,21 +21,17 @@ log = logging.getLogger(__name__)
 
 
 class RideSource(NamedTuple):
-    """Rides, and where they come from: ``database``, ``store``, ``csv`` or ``none``."""
+    """The tables that reports read, and where they come from."""
 
-    name: str
+    name: Literal["database", "store", "csv", "none"]
     rides: DataFrame
+    drivers: DataFrame
+    riders: DataFrame
 
 
-def _stored_rides(spark: SparkSession, path: str) -> DataFrame | None:
-    table = RideStore(spark, path).rides
-    return table.read() if table.exists() else None
-
-
-def _file_rides(spark: SparkSession, path: str) -> DataFrame | None:
-    if not files.exists(spark, path):
-        return None
-    return first_lines(valid_rides(check_lines(read_lines(spark, path)))).to(RIDES)
+def _from_rides(name: str, rides: DataFrame, order: Sequence[str] = ("ride_id",)) -> RideSource:
+    """A source that has only rides, with the dimensions that loading them would give."""
+    return RideSource(name, rides.to(RIDES), derive_drivers(rides, order), derive_riders(rides))
 
 
 def _is_reachable(spark: SparkSession, path: str) -> bool:
@@ -50,20 +48,24 @@ def first_available(
     files_path: str | None = None,
     database: RideDatabase | None = None,
 ) -> RideSource:
-    """The rides of the database, else of the store, else of the files, else none.
+    """The tables of the database, else of the store, else of the files, else none.
 
     A source is passed over only if it is absent or cannot be reached. Any other failure is raised,
     so that damaged data is never hidden behind different figures. Sources are never mixed.
     """
     if database is not None:
         if database.is_available():
-            return RideSource("database", database.read_rides())
+            return _from_rides("database", database.read_rides())
         log.warning("The database is unavailable")
-    for name, path, read in (("store", store_path, _stored_rides), ("csv", files_path, _file_rides)):
-        if path is None:
-            continue
-        rides = read(spark, path) if _is_reachable(spark, path) else None
-        if rides is not None:
-            return RideSource(name, rides)
-        log.warning("The %s source at %s is unavailable", name, path)
-    return RideSource("none", no_rows(spark, RIDES))
+    if store_path is not None:
+        store = RideStore(spark, store_path)
+        if _is_reachable(spark, store_path) and store.rides.exists():
+            tables = (store.rides, store.drivers, store.riders)
+            return RideSource("store", *(table.read() for table in tables))
+        log.warning("The store at %s is unavailable", store_path)
+    if files_path is not None:
+        if _is_reachable(spark, files_path):
+            lines = read_lines(spark, files_path)
+            return _from_rides("csv", first_lines(valid_rides(check_lines(lines))), LINE)
+        log.warning("There are no ride files at %s", files_path)
+    return _from_rides("none", no_rows(spark, RIDES))

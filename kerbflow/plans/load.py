@@ -19,8 +19,7 @@ from kerbflow.schemas import ISSUED_ID_FLOOR
 from kerbflow.sources.ride_files import read_lines
 from kerbflow.sources.store import RideStore
 from kerbflow.support import files
-from kerbflow.support.joins import broadcast_if_small, unseen
-from kerbflow.support.ranking import first_per_key, numbered
+from kerbflow.support.ranking import numbered
 from kerbflow.support.scratch import Stage, checkpointed, staging
 from kerbflow.support.session import run_together
 
@@ -51,27 +50,31 @@ def _issue_ids(store: RideStore, rides: DataFrame) -> None:
         store.issued_ids.append(numbered(waiting, LINE, "ride_id", after=highest))
 
 
-def _with_issued_ids(store: RideStore, lines: DataFrame) -> DataFrame:
+def _recall_ids(store: RideStore, lines: DataFrame) -> DataFrame:
+    """The lines without an id of their own, with the one issued to them if there is one."""
     lacking = ride_keys.without_id(lines).drop("ride_id")
-    recalled = lacking.join(store.issued_ids.read(), LINE_IDENTITY, "left")
-    return ride_keys.with_id(lines).unionByName(recalled)
+    return lacking.join(store.issued_ids.read(), LINE_IDENTITY, "left")
 
 
-def new_rides(store: RideStore, rides: DataFrame) -> DataFrame:
-    """The valid lines that the store lacks, one per id, with ids issued to those that had none."""
-    _issue_ids(store, rides)
-    arrivals = unseen(_with_issued_ids(store, rides), store.rides.read(), "ride_id")
-    return first_per_key(arrivals, "ride_id", LINE)
+def _with_issued_ids(store: RideStore, lines: DataFrame) -> DataFrame:
+    return ride_keys.with_id(lines).unionByName(_recall_ids(store, lines))
 
 
 def sort_out_lines(store: RideStore, checked: DataFrame, stage: Stage) -> DataFrame:
     """Quarantine the invalid lines and return the new rides, staged for the writes that follow."""
-    _, arrivals = run_together(
-        store.spark,
-        partial(quarantine_lines, store, checked),
-        lambda: stage(new_rides(store, valid_rides(checked))),
-    )
-    return arrivals
+    rides, stored = valid_rides(checked), store.rides.read()
+
+    def new_with_own_id() -> DataFrame:
+        return stage(ride_keys.unstored_lines(ride_keys.with_id(rides), stored))
+
+    def new_with_issued_id() -> DataFrame:
+        _issue_ids(store, rides)
+        loaded = stored.where(f"ride_id > {ISSUED_ID_FLOOR}")
+        return stage(_recall_ids(store, rides).join(loaded, "ride_id", "left_anti"))
+
+    quarantine = partial(quarantine_lines, store, checked)
+    own, issued, _ = run_together(store.spark, new_with_own_id, new_with_issued_id, quarantine)
+    return own.unionByName(issued)
 
 
 def append_riders(store: RideStore, arrivals: DataFrame) -> None:
@@ -134,8 +137,7 @@ def load_whole_files(store: RideStore, lines: DataFrame) -> DataFrame:
                 lines, _with_issued_ids(store, checked), store.rides.read()
             )
         )
-        accepted = broadcast_if_small(verdicts.where("outcome = 'loaded'").select("file_name"))
-        rides = valid_rides(checked).join(accepted, "file_name", "left_semi")
+        rides = ride_keys.lines_of_loaded_files(valid_rides(checked), verdicts)
         _issue_ids(store, rides)
         arrivals = _with_issued_ids(store, rides)
         append_dimensions(store, arrivals)

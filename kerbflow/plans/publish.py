@@ -47,7 +47,7 @@ def export_reports(
 
 
 def export_by_city(panel: DataFrame, folder: str, name: str) -> DataFrame:
-    """Publish a dashboard panel so that a client can fetch one city; return the records as written."""
+    """Publish a panel so that a client can fetch one city, and return the records as written."""
     path = exports.write_json_by_city(panel, folder, name)
     return exports.read_json_by_city(panel.sparkSession, path, panel.schema)
 

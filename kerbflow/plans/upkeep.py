@@ -1,6 +1,5 @@
-"""Changing rows that are stored already: ride corrections, driver ratings and compaction."""
+"""Changing rows that are stored already: ride corrections and driver ratings."""
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,8 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.operators.corrections import latest_per_ride, newer_than, split_by_limits
 from kerbflow.operators.dimensions import refreshed_drivers
 from kerbflow.sources.store import RideStore
-from kerbflow.support.joins import stored_matches
-from kerbflow.support.scratch import checkpointed
+from kerbflow.support.joins import broadcast_if_small, stored_matches
 from kerbflow.support.session import run_together
 
 
@@ -35,7 +33,7 @@ def apply_corrections(store: RideStore, updates: DataFrame) -> DataFrame:
 
     logged = store.corrections.version().number
     backlog = store.corrections.written_since(store.rides.progress("corrections_version"))
-    replaced = checkpointed(
+    replaced = broadcast_if_small(
         stored_matches(store.rides.read(), backlog, "ride_id").select("ride_id", "request_ts")
     )
     pending = latest_per_ride(backlog)
@@ -49,7 +47,7 @@ def apply_corrections(store: RideStore, updates: DataFrame) -> DataFrame:
 def refresh_driver_ratings(
     store: RideStore, active_days: int = 30, as_of: datetime | None = None
 ) -> DataFrame:
-    """Update the stored drivers from the stored rides; return them, marking those that ``changed``."""
+    """Update the stored drivers from their rides, and return them with a ``changed`` flag."""
     before = store.drivers.read()
     store.drivers.replace(refreshed_drivers(before, store.rides.read(), active_days, as_of))
     standing = F.struct("rating", "is_active")
@@ -59,8 +57,3 @@ def refresh_driver_ratings(
         .withColumn("changed", standing != F.col("before"))
         .drop("before")
     )
-
-
-def compact_rides(store: RideStore, days: Collection[str]) -> None:
-    """Rewrite the given days' rides as few large files, after many small appends."""
-    store.rides.replace_days(store.rides.read(days), days)

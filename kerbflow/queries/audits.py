@@ -16,7 +16,8 @@ ORPHAN_RIDE_KEYS_SQL = f"""
 SELECT role, person_id, count(*) AS total_rides, min(request_ts) AS first_request_ts,
     max(request_ts) AS last_request_ts, {sql.REVENUE} AS revenue
 FROM (
-    SELECT 'driver' AS role, driver_id AS person_id, * FROM rides ANTI JOIN drivers USING (driver_id)
+    SELECT 'driver' AS role, driver_id AS person_id, *
+    FROM rides ANTI JOIN drivers USING (driver_id)
     UNION ALL
     SELECT 'rider', rider_id, * FROM rides ANTI JOIN riders USING (rider_id)
 )

@@ -136,7 +136,8 @@ GROUP BY city, hourly_rows
 
 def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's holdout errors of four naive forecasts, as a yardstick for the models."""
-    return baselines.naive_metrics(with_holdout(features.feature_frame(_ride_hours(spark, data_dir))))
+    rows = with_holdout(features.feature_frame(_ride_hours(spark, data_dir)))
+    return baselines.naive_metrics(rows)
 
 
 CITY_SERIES_SQL = f"SELECT *, ride_requests::DOUBLE AS y FROM ({sql.hourly_rollup('rides')})"
@@ -170,8 +171,8 @@ def train_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train every city, and list its holdout errors in the short form that ends a training run."""
-    runs = training.train_models(checkpointed(_ride_hours(spark, data_dir)), _scratch_registry(spark))
-    return error_summary(runs)
+    hourly = checkpointed(_ride_hours(spark, data_dir))
+    return error_summary(training.train_models(hourly, _scratch_registry(spark)))
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to each city's forecaster."""
-    rows = with_holdout(features.feature_frame(_ride_hours(spark, data_dir)))
+    rows = training.split_rows(_ride_hours(spark, data_dir))
     return models.feature_importances(training.fit_before_holdout(rows))
 
 
@@ -212,7 +213,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     needed = ["ride_id", "city", "request_ts", "surge_multiplier", "final_fare", "ride_status"]
     live = feed.dropna(subset=["city", "request_ts"]).select(*needed)
-    all_rides = rides.select(*needed).union(unseen(live, rides, "ride_id").distinct())
+    all_rides = rides.select(*needed).union(unseen(live, rides, "ride_id"))
     last_hours = stored_hours.groupBy("city").agg(F.max("hour_bucket").alias("last_hour"))
     registry = ModelRegistry(spark, models_path)
     return training.score_new_hours(hourly_demand(all_rides), last_hours, registry)

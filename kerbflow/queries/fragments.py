@@ -46,7 +46,7 @@ def quotient(dividend: str, divisor: str, precision: int, places: int) -> str:
 
     It is worked out in integers, because DuckDB divides decimals in floating point.
     """
-    top, bottom = (f"CAST(CAST({side} AS DECIMAL(30,2)) * 100 AS HUGEINT)" for side in (dividend, divisor))
+    top, bottom = (f"(({side})::DECIMAL(30,2) * 100)::HUGEINT" for side in (dividend, divisor))
     units = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     signed = f"CAST(sign({top}) * sign({bottom}) * ({units}) AS DECIMAL(30,0))"
     return f"CAST({signed} * {10**-places:.{places}f} AS DECIMAL({precision},{places}))"

@@ -58,7 +58,8 @@ FEED_HOURLY_DEMAND_SQL = sql.hourly_rollup(f"({PLACED_FEED_RIDES_SQL})")
 
 def stream_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and growth, kept current while corrections stream in."""
-    updates, rides = watch_table(spark, data_dir, "ride_updates"), read_table(spark, data_dir, "rides")
+    updates = watch_table(spark, data_dir, "ride_updates")
+    rides = read_table(spark, data_dir, "rides")
     trend = live_revenue_trend(updates, rides, scratch_folder(spark, "live")).catch_up()
     return trend.drop("total_rides", "completed_rides")
 
@@ -95,14 +96,17 @@ FROM (
     FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM ({PLACED_FEED_RIDES_SQL}))
     WHERE pickup_lat IS NOT NULL AND pickup_lng IS NOT NULL GROUP BY 1, 2, 3, 4
 )
-WINDOW busiest AS (PARTITION BY city, window_start ORDER BY demand_count DESC, lat_bucket, lng_bucket)
+WINDOW busiest AS (
+    PARTITION BY city, window_start ORDER BY demand_count DESC, lat_bucket, lng_bucket
+)
 QUALIFY position <= 5
 """
 
 
 def stream_driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered driver's running scorecard over the live feed."""
-    feed, drivers = watch_table(spark, data_dir, "ride_feed"), read_table(spark, data_dir, "drivers")
+    feed = watch_table(spark, data_dir, "ride_feed")
+    drivers = read_table(spark, data_dir, "drivers")
     return monitors.live_scorecard(feed, drivers, scratch_folder(spark, "live")).catch_up()
 
 
@@ -116,7 +120,9 @@ def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DRIVER_SHIFTS_SQL = f"""
-WITH driven AS ({FEED_RIDES_SQL} WHERE driver_id IS NOT NULL AND request_ts IS NOT NULL), starts AS (
+WITH driven AS (
+    {FEED_RIDES_SQL} WHERE driver_id IS NOT NULL AND request_ts IS NOT NULL
+), starts AS (
     SELECT driver_id, request_ts AS shift_start FROM driven
     QUALIFY coalesce(
         request_ts > lag(request_ts) OVER (PARTITION BY driver_id ORDER BY request_ts)
@@ -159,7 +165,8 @@ SELECT city, hour_bucket, ride_requests, past_rides / past_dates AS expected_req
     coalesce(2 * ride_requests * past_dates > 3 * past_rides, false) AS is_spike
 FROM (
     SELECT live.*, nullif(count(DISTINCT past.hour_bucket::DATE), 0) AS past_dates,
-        sum(if(hour(past.hour_bucket) = hour(live.hour_bucket), past.ride_requests, 0)) AS past_rides
+        sum(if(hour(past.hour_bucket) = hour(live.hour_bucket), past.ride_requests, 0))
+            AS past_rides
     FROM (
         SELECT city, {sql.HOUR} AS hour_bucket, count(*) AS ride_requests
         FROM ({PLACED_FEED_RIDES_SQL}) ANTI JOIN rides USING (ride_id) GROUP BY 1, 2

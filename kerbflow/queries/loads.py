@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.operators.ride_keys import first_lines
+from kerbflow.operators.ride_keys import unstored_lines
 from kerbflow.operators.ride_lines import LINE, check_lines, valid_rides
 from kerbflow.plans import load
 from kerbflow.plans.rollup import rebuild_hourly_demand
@@ -19,7 +19,6 @@ from kerbflow.queries.workspace import log_report, scratch_store
 from kerbflow.schemas import HOURLY_DEMAND
 from kerbflow.sources.dataset import read_table, table_path
 from kerbflow.sources.store import RideStore
-from kerbflow.support.joins import unseen
 from kerbflow.support.scratch import staging
 
 
@@ -120,7 +119,7 @@ def driver_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = valid_rides(check_lines(read_table(spark, data_dir, "ride_csv_lines")))
     with staging(spark) as stage:
         rides = stage(rides.select(*LINE, "ride_id", "driver_id", "city", "vehicle_type"))
-        load.append_drivers(store, first_lines(unseen(rides, store.rides.read(), "ride_id")))
+        load.append_drivers(store, unstored_lines(rides, store.rides.read()))
     known = store.drivers.read(version=before).withColumn("is_new", F.lit(False))
     return known.union(store.drivers.written_since(before).withColumn("is_new", F.lit(True)))
 

@@ -54,8 +54,8 @@ UNION ALL BY NAME SELECT 'demand_hotspots' AS report, * FROM ({DEMAND_HOTSPOTS_S
 
 def csv_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with the store available, then with only the files, then with neither."""
-    store, ride_files = scratch_store(spark, data_dir, "rides"), table_path(data_dir, "ride_csv_lines")
-    absent = f"{store.path}/absent"
+    store = scratch_store(spark, data_dir, "rides")
+    ride_files, absent = table_path(data_dir, "ride_csv_lines"), f"{store.path}/absent"
 
     def report(store_path: str, files_path: str) -> DataFrame:
         source = first_available(spark, store_path, files_path)
@@ -75,12 +75,14 @@ GROUP BY 1, 2, 3
 """
 
 
-def database_demand_report(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
-    """Append the rides to a relational table, and report the last 30 days' demand from it."""
+def database_demand_report(
+    spark: SparkSession, data_dir: str, city: str | None = None, days: int | None = 30
+) -> DataFrame:
+    """Append the rides to a relational table, and report recent demand by hour from it."""
     with session_database(spark) as database:
         database.create_table()
         database.append_rides(read_table(spark, data_dir, "rides"))
-        return checkpointed(day_profile(database.read_rides(city, days=30, as_of=REPORT_TIME)))
+        return checkpointed(day_profile(database.read_rides(city, days, REPORT_TIME)))
 
 
 RECENT_DAY_PROFILE_SQL = f"""

@@ -73,7 +73,8 @@ def _rule_sql(column: StructField) -> str:
 
 CHECKED_LINES_SQL = f"""
 SELECT *, CASE
-    WHEN malformed THEN [struct_pack(column_name := '*', rule := 'malformed', field_text := line_text)]
+    WHEN malformed
+    THEN [struct_pack(column_name := '*', rule := 'malformed', field_text := line_text)]
     ELSE list_filter([{", ".join(map(_rule_sql, RIDE_FILE))}], lambda fault: fault.rule IS NOT NULL)
 END AS faults
 FROM ({SCANNED_LINES_SQL})
@@ -144,8 +145,8 @@ FROM (
 def ride_id_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial ids, after every stored and incoming one, for the rides of files that bring none."""
     rides = ride_lines.valid_rides(_checked_lines(spark, data_dir))
-    rides = checkpointed(rides.select(*ride_lines.LINE, "ride_id", "city", "request_ts", "final_fare"))
-    return ride_keys.assign_ids(rides, read_table(spark, data_dir, "rides"))
+    rides = rides.select(*ride_lines.LINE, "ride_id", "city", "request_ts", "final_fare")
+    return ride_keys.assign_ids(checkpointed(rides), read_table(spark, data_dir, "rides"))
 
 
 RIDE_ID_ASSIGNMENT_SQL = f"""

@@ -77,7 +77,8 @@ def ride_store_lookback(spark: SparkSession, data_dir: str, city: str = LOOKBACK
 
 
 RECENT_CITY_RIDES_SQL = f"""
-SELECT ride_id, request_ts::DATE AS request_date, request_ts, city, driver_id, ride_status, final_fare
+SELECT ride_id, request_ts::DATE AS request_date, request_ts, city, driver_id, ride_status,
+    final_fare
 FROM rides WHERE city = '{LOOKBACK_CITY}' AND request_ts >= {sql.days_back(7)}
 """
 

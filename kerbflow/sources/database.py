@@ -20,7 +20,7 @@ from kerbflow.functions.times import seconds_between, wall_clock
 from kerbflow.operators.filters import EVERY_CITY, lookback_start, recent
 from kerbflow.schemas import ISSUED_ID_FLOOR, OPTIONAL_COLUMNS, RIDES, TEXT_LIMITS, WALL_CLOCK
 from kerbflow.support.files import unique_name
-from kerbflow.support.joins import unseen
+from kerbflow.support.joins import taken_keys
 from kerbflow.support.session import is_local
 
 log = logging.getLogger(__name__)
@@ -63,12 +63,13 @@ class RideDatabase:
         """Insert the rides whose id the table lacks.
 
         Each task inserts in one transaction. If its executor is lost just after the commit, the
-        repeated task breaks the primary key; the append then starts over with what is still missing.
+        repeated task breaks the primary key; the append then starts over with what is missing.
         """
         for attempt in range(1, APPEND_ATTEMPTS + 1):
             missing = rides.select(*RIDES.names)
             if self._id_range() is not None:
-                missing = unseen(missing, self.read_rides(), "ride_id")
+                taken = taken_keys(self.read_rides(), rides, "ride_id")
+                missing = missing.join(taken, "ride_id", "left_anti")
             writer = missing.write.options(
                 batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections
             )

@@ -1,6 +1,7 @@
 """A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kerbflow import schemas
@@ -17,6 +18,9 @@ TABLES = {
     "town_demand": schemas.TOWN_DEMAND,
 }
 
+# A backlog is worked off in batches of this many bytes, so that a failure does not undo all of it.
+BATCH_BYTES = 64 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies."""
@@ -33,13 +37,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes about ``batch_bytes`` at a time, or else all."""
+    reader = spark.readStream
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
+
+
 def watch_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, or of a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, batch_bytes).schema(schema)
     if files.is_file(spark, path):
         # The file source takes only folders and patterns, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")

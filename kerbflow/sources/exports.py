@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from kerbflow.schemas import RIDE_FILE, TEXT, record
 from kerbflow.support import files
 
-# Inner quotes are doubled and outer spaces kept, as the loader expects; Spark's defaults do neither.
+# Unlike Spark's defaults, and as the loader expects, quotes are doubled and outer spaces kept.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -36,8 +36,8 @@ def publish(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str
 
 def write_ride_csv(rides: DataFrame, folder: str) -> str:
     """Publish the rides as headed CSV files in ``folder/rides``, and return that path."""
-    writer = rides.select(*RIDE_FILE.names).write.format("csv")
-    return publish(rides.sparkSession, writer.options(emptyValue="", **CSV_DIALECT), folder, "rides")
+    writer = rides.select(*RIDE_FILE.names).write.options(emptyValue="", **CSV_DIALECT)
+    return publish(rides.sparkSession, writer.format("csv"), folder, "rides")
 
 
 def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:

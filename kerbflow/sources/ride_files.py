@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from kerbflow.schemas import CSV_LINES
-from kerbflow.sources.dataset import watch_parquet
+from kerbflow.sources.dataset import BATCH_BYTES, stream_reader, watch_parquet
 from kerbflow.support import files
 from kerbflow.support.joins import broadcast_if_small
 from kerbflow.support.scratch import checkpointed
@@ -66,15 +66,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_line_numbers(_raw_text(spark, spark.read, path))
 
 
-def watch_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the lines arriving at ``path``; pass each batch to :func:`with_line_numbers`.
 
     Every batch holds whole CSV files. An archive may spread a file over several of its parts, so
     all that has arrived in it forms one batch.
     """
     if _is_archive(path):
-        return watch_parquet(spark, path, CSV_LINES)
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _raw_text(spark, reader, path)
+        return watch_parquet(spark, path, CSV_LINES, batch_bytes=None)
+    return _raw_text(spark, stream_reader(spark, batch_bytes), path)

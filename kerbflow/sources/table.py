@@ -13,6 +13,7 @@ moves on, and lost tasks recompute the same rows. Each table must have one write
 
 import dataclasses
 import json
+from collections import Counter
 from collections.abc import Collection, Sequence
 from functools import reduce
 
@@ -166,6 +167,14 @@ class Table:
             days = self.days_of(rows) if stale is None else self.days_of(rows, stale)
             self.replace_days(merged(self.read(days)), days, **progress)
 
+    def compact(self) -> None:
+        """Rewrite what many small appends have left as few large files, changing no row."""
+        folders = self.version().folders
+        if self._dated_by is None and len(folders) > 1:
+            self.replace(self.read().hint("rebalance"))
+        elif days := [day for day, writes in Counter(map(_day_of, folders)).items() if writes > 1]:
+            self.replace_days(self.read(days), days)
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 

@@ -22,12 +22,11 @@ from kerbflow.support.session import run_together
 
 
 def _append_unseen(table: Table, records: DataFrame) -> None:
-    # Deliveries of the same ride are equal in every column.
-    table.append(unseen(records, table.read(), "ride_id").distinct())
+    table.append(unseen(records, table.read(), "ride_id"))
 
 
 def feed_ingest(feed: DataFrame, store: RideStore) -> LiveJob:
-    """Append each ride of the feed once, however late, and quarantine records that break a limit."""
+    """Append each ride of the feed once, however late; quarantine records that break a limit."""
 
     def sink(batch: DataFrame, _number: int) -> None:
         with staging(store.spark) as stage:

@@ -8,8 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.sources.store import RideStore
 from kerbflow.sources.table import Table
+from kerbflow.support import files
 from kerbflow.support.scratch import staging
+from kerbflow.support.session import is_local
 
 # A ride may come again, or for the first time, after any delay, so no watermark may expire state.
 # RocksDB keeps it on disk instead of the heap, and its changelog uploads only what a batch changed.
@@ -28,10 +31,14 @@ _STARTING = threading.Lock()
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it lacks, for a starting query to copy."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition opens a database of its own, and Spark's 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        lent = [name for name in settings if spark.conf.get(name, None) is None]
         for name in lent:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -49,7 +56,7 @@ class LiveJob:
     checkpoint: str
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Run a batch ``every`` so often, or else stop once caught up."""
+        """Resume from the checkpoint, and run a batch ``every`` so often or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.sink)
         with _state_settings(self.updates.sparkSession):
@@ -76,3 +83,15 @@ def maintain(table: Table, updates: DataFrame, apply: Sink) -> LiveJob:
                 apply(changes, number)
 
     return LiveJob(updates, sink, table, f"{table.path}/_checkpoint")
+
+
+def rides_at_first_start(store: RideStore, job_path: str) -> DataFrame:
+    """The store's rides as they were when the job at ``job_path`` was first started.
+
+    A job that builds on the stored history must see the same history after every restart, even if
+    the rides it has counted meanwhile have been loaded into the store too.
+    """
+    pin = f"{job_path}/_rides_version"
+    if not files.exists(store.spark, pin):
+        files.create_text(store.spark, pin, str(store.rides.version().number))
+    return store.rides.read(version=int(files.read_text(store.spark, pin)))

@@ -4,7 +4,6 @@ The feed delivers a ride at least once. Spark's state remembers the ids and the
 emits only the rows that a batch changed; these are merged into the days that they belong to.
 """
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -18,18 +17,16 @@ from kerbflow.operators.drivers import driver_totals, scorecard_rows
 from kerbflow.operators.hotspots import busiest_first
 from kerbflow.operators.surge import HIGH_SURGE, surge_by_period
 from kerbflow.schemas import BIGINT, DOUBLE, FLAG, HOURLY_DEMAND, INT, TEXT, WALL_CLOCK, record
-from kerbflow.sources.dataset import no_rows
 from kerbflow.sources.table import Table
+from kerbflow.streaming.feed import first_deliveries
 from kerbflow.streaming.job import LiveJob, maintain
-from kerbflow.support.joins import unseen
+from kerbflow.support.joins import taken_keys
 from kerbflow.support.ranking import top_per_group
 
 LATE_AFTER_SECONDS = 2 * 3600
 
-
-def first_deliveries(feed: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
-    """Each ride once, without those that have a null in a ``needed`` column."""
-    return feed.dropna(subset=["ride_id", *needed]).dropDuplicates(["ride_id"])
+PLACE_AND_TIME = ("city", "request_ts")
+OUTCOME = ("surge_multiplier", "final_fare", "ride_status")
 
 
 def live_hourly_demand(feed: DataFrame, path: str) -> LiveJob:
@@ -39,7 +36,8 @@ def live_hourly_demand(feed: DataFrame, path: str) -> LiveJob:
     def apply(changed: DataFrame, batch: int) -> None:
         table.merge(changed, ["city", "hour_bucket"], batch=batch)
 
-    return maintain(table, hourly_demand(first_deliveries(feed, ["city", "request_ts"])), apply)
+    rides = first_deliveries(feed, PLACE_AND_TIME, OUTCOME)
+    return maintain(table, hourly_demand(rides), apply)
 
 
 def surge_alerts(feed: DataFrame, path: str, threshold: Decimal = HIGH_SURGE) -> LiveJob:
@@ -47,10 +45,8 @@ def surge_alerts(feed: DataFrame, path: str, threshold: Decimal = HIGH_SURGE) ->
 
     An alert is withdrawn when later rides bring the mean back down.
     """
-    quarters = surge_by_period(
-        first_deliveries(feed, ["city", "request_ts"]),
-        period_start("15 minutes").alias("window_start"),
-    )
+    rides = first_deliveries(feed, PLACE_AND_TIME, OUTCOME)
+    quarters = surge_by_period(rides, period_start("15 minutes").alias("window_start"))
 
     def alerts(changed: DataFrame) -> DataFrame:
         return changed.where(F.col("avg_surge") > threshold).selectExpr(
@@ -75,7 +71,7 @@ def live_hotspots(feed: DataFrame, path: str, limit: int = 5) -> LiveJob:
     window = ["city", "window_start"]
     start = F.window("request_ts", "60 minutes", "15 minutes")["start"].alias("window_start")
     counts = (
-        first_deliveries(feed, ["city", "request_ts", "pickup_lat", "pickup_lng"])
+        first_deliveries(feed, [*PLACE_AND_TIME, "pickup_lat", "pickup_lng"])
         .groupBy("city", start, *pickup_cell())
         .agg(ride_count("demand_count"))
     )
@@ -98,18 +94,20 @@ def live_hotspots(feed: DataFrame, path: str, limit: int = 5) -> LiveJob:
 
 
 def live_scorecard(feed: DataFrame, drivers: DataFrame, path: str) -> LiveJob:
-    """Every registered driver's scorecard over the feed's rides, idle drivers included."""
-    totals = driver_totals(first_deliveries(feed, ["driver_id"]))
-    idle = scorecard_rows(drivers, no_rows(feed.sparkSession, totals.schema.toNullable()))
-    table = Table(feed.sparkSession, path, idle.schema)
-    if not table.exists():
-        table.append(idle)
+    """Every registered driver's scorecard over the feed's rides, idle drivers included.
+
+    Totals are kept for unknown drivers too, so one who is registered later has all their rides.
+    """
+    rides = first_deliveries(feed, ["driver_id"], ["driver_rating", "final_fare", "ride_status"])
+    running = driver_totals(rides)
+    totals = Table(feed.sparkSession, f"{path}/_totals", running.schema)
+    table = Table(feed.sparkSession, path, scorecard_rows(drivers, totals.read()).schema)
 
     def apply(changed: DataFrame, batch: int) -> None:
-        busy = scorecard_rows(drivers, changed).where("total_rides > 0")
-        table.merge(busy, ["driver_id"], stale=changed, batch=batch)
+        totals.merge(changed, ["driver_id"])
+        table.replace(scorecard_rows(drivers, totals.read()), batch=batch)
 
-    return maintain(table, totals, apply)
+    return maintain(table, running, apply)
 
 
 def feed_health(feed: DataFrame, path: str) -> LiveJob:
@@ -123,7 +121,7 @@ def feed_health(feed: DataFrame, path: str) -> LiveJob:
     # A delivery is told from a ride by its null id, and is null in all that is counted per ride.
     deliveries = records.select("sent_ts")
     figures = (
-        first_deliveries(records)
+        first_deliveries(records, ["sent_ts"], ["delay", "incomplete"])
         .unionByName(deliveries, allowMissingColumns=True)
         .groupBy(period_start("1 hour", "sent_ts").alias("sent_hour"))
         .agg(
@@ -179,10 +177,11 @@ def demand_monitor(
         if not usual.exists():
             usual.append(profile)
         days = table.days_of(rides)
-        added = unseen(rides, history, "ride_id").selectExpr(*hour, "1L AS ride_requests")
+        added = rides.join(taken_keys(history, rides, "ride_id"), "ride_id", "left_anti")
+        added = added.selectExpr(*hour, "1L AS ride_requests")
         counts = table.read(days).select(*added.columns).union(added)
         counts = counts.groupBy(*hour).agg(F.sum("ride_requests").alias("ride_requests"))
         table.replace_days(compared(counts), days, batch=batch)
 
-    rides = first_deliveries(feed, ["city", "request_ts"]).select("ride_id", "city", request_hour())
+    rides = first_deliveries(feed, PLACE_AND_TIME).select("ride_id", "city", request_hour())
     return maintain(table, rides, apply)

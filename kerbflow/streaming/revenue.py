@@ -59,8 +59,8 @@ def _trend(entries: DataFrame) -> DataFrame:
     return with_growth(totals.where("total_rides > 0"))
 
 
-def live_revenue_trend(updates: DataFrame, rides: DataFrame, path: str) -> LiveJob:
-    """The revenue trend of ``rides`` with each ride's latest valid update applied.
+def live_revenue_trend(updates: DataFrame, history: DataFrame, path: str) -> LiveJob:
+    """The revenue trend of the rides in ``history`` with each ride's latest valid update applied.
 
     The rides are summed up once. Each batch then takes back what its rides' former versions added
     and adds what their latest versions do, so it touches only those rides and the daily totals.
@@ -68,12 +68,12 @@ def live_revenue_trend(updates: DataFrame, rides: DataFrame, path: str) -> LiveJ
     trend = Table(updates.sparkSession, path, TREND)
     received = Table(updates.sparkSession, f"{path}/_received", VERSIONS)
     if not trend.exists():
-        trend.append(_trend(_entries(_versions(rides), 1)))
+        trend.append(_trend(_entries(_versions(history), 1)))
 
     def apply(incoming: DataFrame, batch: int) -> None:
         if batch > received.progress("batch", -1):
             received.append(incoming.withColumn("batch", F.lit(batch)), batch=batch)
-        earlier = _versions(rides).union(received.read().where(F.col("batch") < batch))
+        earlier = _versions(history).union(received.read().where(F.col("batch") < batch))
         former = latest_per_ride(stored_matches(earlier, incoming, "ride_id"))
         latest = latest_per_ride(former.unionByName(incoming))
         changes = _entries(former, -1).union(_entries(latest, 1))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kerbflow.operators.shifts import join_pieces, longest_break, shift_pieces
 from kerbflow.schemas import BIGINT, MONEY, WALL_CLOCK, record
 from kerbflow.sources.table import PARTITION, Table
+from kerbflow.streaming.feed import first_deliveries
 from kerbflow.streaming.job import LiveJob, maintain
-from kerbflow.streaming.monitors import first_deliveries
 from kerbflow.support.scratch import staging
 
 SHIFTS = record(
@@ -53,5 +53,5 @@ def live_shifts(feed: DataFrame, path: str) -> LiveJob:
             joined = stage(join_pieces(touched.unionByName(pieces)))
             table.merge(joined, ["driver_id", "shift_start"], stale=touched, batch=batch)
 
-    rides = first_deliveries(feed, ["driver_id", "request_ts"])
-    return maintain(table, rides.select("driver_id", "request_ts", "ride_status", "final_fare"), apply)
+    rides = first_deliveries(feed, ["driver_id", "request_ts"], ["ride_status", "final_fare"])
+    return maintain(table, rides, apply)

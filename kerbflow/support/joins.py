@@ -25,23 +25,35 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= _broadcast_limit(lookup) else lookup
 
 
-def stored_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose ``key`` occurs in ``batch``.
+def _within_range(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """The stored rows in the batch's key range, and whether its keys are few enough to broadcast.
 
-    Ids rise over time, so the batch's key range lets Parquet statistics skip most of the table.
-    ``batch`` is read twice and should be cheap to read.
+    Ids rise over time, so the range lets Parquet statistics skip most of a large table.
     """
+    count, lowest, highest = batch.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
+    return stored.where(F.col(key).between(lowest, highest)), count <= _broadcast_limit(batch)
+
+
+def stored_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in ``batch``, which is read twice."""
+    nearby, few = _within_range(stored, batch, key)
     keys = batch.select(key)
-    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    if count == 0:
-        return stored.limit(0)
-    if count <= _broadcast_limit(batch):
-        keys = F.broadcast(keys)
-    else:
-        keys = keys.distinct()
-    return stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+    return nearby.join(F.broadcast(keys) if few else keys.distinct(), key, "left_semi")
+
+
+def taken_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """What to anti-join rows of ``batch`` with, to drop those whose unique ``key`` is stored.
+
+    For a small batch these are just its stored keys, broadcast, and neither side is shuffled. For a
+    large one they are all stored keys in its range; reduce the batch to one row per key before the
+    join, so that the copies of a hot key do not meet in one task.
+    """
+    nearby, few = _within_range(stored.select(key), batch, key)
+    if not few:
+        return nearby
+    return F.broadcast(nearby.join(F.broadcast(batch.select(key)), key, "left_semi"))
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key`` a large table lacks."""
-    return batch.join(stored_matches(stored.select(key), batch, key), key, "left_anti")
+    """One row of ``batch`` for each ``key`` that a large table lacks; rows of a key are copies."""
+    return batch.dropDuplicates([key]).join(taken_keys(stored, batch, key), key, "left_anti")

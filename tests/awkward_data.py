@@ -12,6 +12,7 @@ from tests.builders import driver, line_rows, write_parquet
 
 CITIES = ["Kelvorra", "Kelvorra ", "kelvorra", "Nuvéllo", "Nuve\u0301llo", "O'Hare, \"Top\"/1"]
 RARE_CITIES = ["\U0001f695" * 50, "\uff5e", "All", "NA", "100% =x", "back\\slash"]
+STATUSES = ["completed"] * 5 + ["cancelled", "no_driver", "Completed", "completed "]
 
 # Lookback cutoffs, and the nights on which clocks change in North America.
 MOMENTS = [REPORT_TIME - timedelta(days=days) for days in (0, 7, 14, 30)] + [
@@ -58,7 +59,7 @@ def random_ride(chance: random.Random, ride_id: int) -> dict:
         "final_fare": pick(["0", "0", "108", "108.01", "-108", "0.01", "999999.99"]),
         "payment_type": pick([None, "card", ' "a", b ', "line\r\nbreak"]),
         "vehicle_type": pick(["van", "van ", "\U0001f695" * 20]),
-        "ride_status": pick(["completed"] * 5 + ["cancelled", "no_driver", "Completed", "completed "]),
+        "ride_status": pick(STATUSES),
         "rider_rating": pick([None, "5"]),
         "driver_rating": pick([None, "4.5", "4.6", "1", "-9.9"]),
     }
@@ -69,7 +70,8 @@ def _random_record(chance: random.Random, ride_id: int) -> dict:
     if chance.random() < 0.25:
         record[chance.choice(RIDES.names[1:])] = None
     if chance.random() < 0.05:
-        record[chance.choice(["city", "payment_type", "ride_status"])] = "x" * chance.choice([21, 51])
+        long_text = "x" * chance.choice([21, 51])
+        record[chance.choice(["city", "payment_type", "ride_status"])] = long_text
     return record
 
 
@@ -89,11 +91,16 @@ def random_csv_files(chance: random.Random, files: int) -> dict[str, list[str]]:
         shapes = [fields[:-1], fields[:5], [*fields, ""], [], columns] if corrupt else []
         return ",".join(chance.choice([fields] * 30 + shapes))
 
-    made = {"empty header.csv": ["", "1"], "open quote.csv": ['ride_id,"city', "1,a"], "only mark.csv": ["\ufeff"]}
+    made = {
+        "empty header.csv": ["", "1"],
+        "open quote.csv": ['ride_id,"city', "1,a"],
+        "only mark.csv": ["\ufeff"],
+    }
     for number in range(files):
         columns = list(RIDE_FILE.names)
         if chance.random() < 0.4:
-            columns.remove(chance.choice(["ride_id", "ride_id", "surge_multiplier", "rider_id", "city"]))
+            left_out = ["ride_id", "ride_id", "surge_multiplier", "rider_id", "city"]
+            columns.remove(chance.choice(left_out))
         if chance.random() < 0.3:
             columns.insert(chance.randrange(17), chance.choice(["notes", "NA", "City", "city", ""]))
         if chance.random() < 0.3:
@@ -149,7 +156,9 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
             {"rider_id": rider_id, "rider_name": "R", "city": "X", "signup_date": date(2025, 2, 2)}
             for rider_id in range(5, 50)
         ],
-        "cities": [{"city": city, "centre_lat": 0, "centre_lng": 0} for city in CITIES[::2] + ["NA"]],
+        "cities": [
+            {"city": city, "centre_lat": 0, "centre_lng": 0} for city in CITIES[::2] + ["NA"]
+        ],
         "ride_csv_lines": line_rows(random_csv_files(chance, 45)),
         "ride_feed": feed + chance.choices(feed, k=150) + feed[:1] * 300,
         "ride_updates": [

@@ -65,7 +65,9 @@ def _arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = schemas.RIDES) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict], schema: StructType = schemas.RIDES
+) -> DataFrame:
     """A DataFrame of the rows. Times and decimals may be texts, and absent columns are null."""
     return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
@@ -79,7 +81,7 @@ def write_parquet(path: Path, rows: Iterable[dict], schema: StructType = schemas
 
 def csv_file(rides: Iterable[dict], columns: Sequence[str] = schemas.RIDE_FILE.names) -> list[str]:
     """The lines of a ride file with these columns. Values are written as given, without quoting."""
-    fields = [["" if row.get(name) is None else str(row[name]) for name in columns] for row in rides]
+    fields = [["" if row.get(c) is None else str(row[c]) for c in columns] for row in rides]
     return [",".join(line) for line in [columns, *fields]]
 
 

@@ -33,7 +33,8 @@ def test_from_files_to_forecast(run, tmp_path):
     assert "|Avon|6|2026-01-1105:00:00|1.0|" in run("forecast", tmp_path / "out", "--hours", 6)
 
     updates = [update(1, "2026-02-01 00:00:00", 0, city="Bree")]
-    assert "|updated|1|" in run("correct", write_parquet(tmp_path / "u.parquet", updates, RIDE_UPDATES))
+    corrections = write_parquet(tmp_path / "updates.parquet", updates, RIDE_UPDATES)
+    assert "|updated|1|" in run("correct", corrections)
     statement = "SELECT sum(ride_requests) FROM hourly_demand WHERE city = :city"
     assert "|239|" in run("sql", statement, "--value", "city=Avon")
 

@@ -50,9 +50,11 @@ def test_an_export_replaces_the_earlier_one_unless_it_fails(spark, tmp_path):
 
 def test_reports_are_plain_json_with_nulls_and_zoneless_times(spark, tmp_path):
     rides = frame(spark, [ride(1), ride(2, city="Bree")])
-    written = export_reports(rides, frame(spark, [driver(1)], DRIVERS), str(tmp_path), "Bree", AS_OF)
+    drivers = frame(spark, [driver(1)], DRIVERS)
+    written = export_reports(rides, drivers, str(tmp_path), "Bree", AS_OF)
+    midnight = "2026-01-05T00:00:00.000000"
     assert records(tmp_path / "revenue_trend") == [
-        {"day": "2026-01-05T00:00:00.000000", "city": "Bree", "revenue": 135, "pct_growth_dod": None}
+        {"day": midnight, "city": "Bree", "revenue": 135, "pct_growth_dod": None}
     ]
     assert [report.count() for report in written.values()] == [1, 1, 0, 1, 1]
 

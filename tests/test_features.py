@@ -33,7 +33,8 @@ def test_a_dropped_row_feeds_later_lags_but_an_absent_hour_does_not(spark):
     del hours[190]
     by_rows = {row.y: row.lag_1h for row in feature_rows(spark, hours)}
     assert (len(by_rows), by_rows[181], by_rows[191]) == (30, 180, 189)
-    by_clock = {row.y: row.lag_1h for row in feature_rows(spark, hours, features.clock_feature_frame)}
+    clock_rows = feature_rows(spark, hours, features.clock_feature_frame)
+    by_clock = {row.y: row.lag_1h for row in clock_rows}
     assert (len(by_clock), by_clock[181], by_clock[191]) == (32, 180, 0)
 
 

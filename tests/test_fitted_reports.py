@@ -73,8 +73,8 @@ def test_pickups_within_one_grid_cell_still_get_all_their_zones(spark):
 
 
 def test_the_cancellation_model_has_a_vanishing_gradient(spark, data_dir):
-    surges = """SELECT city, surge_multiplier::DOUBLE AS surge, ride_status = 'cancelled' AS cancelled
-        FROM rides WHERE surge_multiplier IS NOT NULL"""
+    surges = """SELECT city, surge_multiplier::DOUBLE AS surge,
+        ride_status = 'cancelled' AS cancelled FROM rides WHERE surge_multiplier IS NOT NULL"""
     rides = connect(data_dir).execute(surges).df()
     fits = {fit.city: fit for fit in surge.cancellation_model(spark, data_dir).collect()}
     for city, own in rides.groupby("city"):
@@ -88,7 +88,7 @@ def test_the_cancellation_model_has_a_vanishing_gradient(spark, data_dir):
 
 def test_a_steep_cancellation_model_is_fitted_exactly(spark):
     outcomes = {"9.98": ["cancelled"] + ["completed"] * 99, "9.99": ["cancelled"] * 99 + ["x"]}
-    rows = [ride(1, surge_multiplier=s, ride_status=status) for s in outcomes for status in outcomes[s]]
+    rows = [ride(1, surge_multiplier=s, ride_status=end) for s in outcomes for end in outcomes[s]]
     (fit,) = cancellation_model(frame(spark, rows)).collect()
     assert fit.slope == pytest.approx(200 * np.log(99))
     assert (fit.p_at_1, fit.p_at_2) == (0, 0)

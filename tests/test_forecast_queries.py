@@ -83,7 +83,8 @@ def test_the_backtest_has_fourteen_origins_and_beats_the_training_mean(results,
 def test_saved_models_beat_a_constant_on_the_week_after_training(results):
     for _, city in results[forecasts.saved_model_scoring].groupby("city"):
         assert str(city["hour_bucket"].min()) >= "2026-04-06"
-        assert (city["y"] - city["prediction"]).abs().mean() < (city["y"] - city["y"].mean()).abs().mean()
+        y = city["y"]
+        assert (y - city["prediction"]).abs().mean() < (y - y.mean()).abs().mean()
 
 
 def test_tuning_keeps_the_lowest_error_of_each_city(results, mean_forecast):

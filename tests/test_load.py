@@ -63,7 +63,8 @@ def test_a_load_reports_what_each_table_gained(loaded):
 def test_stored_rides_and_first_lines_win(loaded):
     store, _, _ = loaded
     ids = [1, 2, 9, ISSUED_ID_FLOOR + 1, ISSUED_ID_FLOOR + 2]
-    assert sorted_tuples(store.rides.read(), "ride_id", "final_fare") == [(n, "135.00") for n in ids]
+    fares = sorted_tuples(store.rides.read(), "ride_id", "final_fare")
+    assert fares == [(ride_id, "135.00") for ride_id in ids]
 
 
 def test_a_new_driver_comes_from_the_first_loaded_line(loaded):

@@ -16,7 +16,7 @@ from kerbflow.sources.ride_files import watch_lines
 from kerbflow.sources.store import RideStore
 from kerbflow.streaming import monitors
 from kerbflow.streaming.ingest import feed_ingest, file_ingest
-from kerbflow.streaming.job import STATE_SETTINGS, LiveJob
+from kerbflow.streaming.job import STATE_SETTINGS, LiveJob, rides_at_first_start
 from kerbflow.streaming.revenue import live_revenue_trend
 from kerbflow.streaming.shifts import live_shifts
 from tests.builders import csv_file, frame, ride, sorted_tuples, update, write_files, write_parquet
@@ -93,7 +93,7 @@ def test_the_feed_is_stored_or_quarantined_exactly_once(spark, awkward_dir, tmp_
     store = RideStore(spark, str(tmp_path / "store")).create(rides=table_path(awkward_dir, "rides"))
     run_in_three_parts(
         thirds(awkward_dir, "ride_feed", inbox),
-        lambda: feed_ingest(watch_parquet(spark, str(inbox), RIDE_FEED), RideStore(spark, store.path)),
+        lambda: feed_ingest(watch_parquet(spark, str(inbox), RIDE_FEED), store),
     )
     added = store.rides.written_since(1).select(*RIDES.names)
     assert_matches_sql(added, live.NEW_FEED_RIDES_SQL, awkward_dir)
@@ -136,6 +136,14 @@ def test_a_correction_counts_once_if_the_trend_fails_to_commit(spark, tmp_path):
     assert sorted_tuples(job.catch_up(), "day", "revenue") == [("2026-01-06 00:00:00", "135.00")]
 
 
+def test_a_job_keeps_the_history_of_its_first_start(spark, tmp_path):
+    store = RideStore(spark, str(tmp_path / "store"))
+    for ride_id in (1, 2):
+        store.rides.append(frame(spark, [ride(ride_id)]))
+        history = rides_at_first_start(store, str(tmp_path / "job"))
+        assert sorted_tuples(history, "ride_id") == [(1,)]
+
+
 def after_each_delivery(spark, tmp_path, job, deliveries, *columns: str) -> list[list[tuple]]:
     """The job's table after each delivery, all within one run of the stream."""
     (tmp_path / "inbox").mkdir()

@@ -75,6 +75,16 @@ def test_another_handle_sees_new_rows_and_their_progress(spark, table):
     assert (other.progress("batch"), ids(other.written_since(1))) == (7, [4])
 
 
+@pytest.mark.parametrize("dated_by, files", [("request_ts", 2), (None, 1)])
+def test_compaction_keeps_rows_and_progress_in_fewer_files(spark, tmp_path, dated_by, files):
+    table = Table(spark, str(tmp_path), RIDES, dated_by)
+    for ride_id, day in enumerate((1, 1, 2)):
+        table.append(frame(spark, [on_day(ride_id, day)]), batch=ride_id)
+    table.compact()
+    assert (ids(table.read()), table.progress("batch")) == ([0, 1, 2], 2)
+    assert len(table.read().inputFiles()) == files
+
+
 def test_superseded_writes_are_listed_but_kept(spark, tmp_path):
     table = Table(spark, str(tmp_path), RIDES)
     for ride_id in (1, 2):

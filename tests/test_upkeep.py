@@ -1,4 +1,4 @@
-"""Corrections, the incremental rollup, driver ratings and compaction."""
+"""Corrections, the incremental rollup and driver ratings."""
 
 from datetime import datetime
 
@@ -6,7 +6,7 @@ import pytest
 
 from kerbflow.operators.demand import hourly_demand
 from kerbflow.plans.rollup import refresh_hourly_demand
-from kerbflow.plans.upkeep import apply_corrections, compact_rides, refresh_driver_ratings
+from kerbflow.plans.upkeep import apply_corrections, refresh_driver_ratings
 from kerbflow.schemas import DRIVERS, HOURLY_DEMAND, RIDE_UPDATES
 from kerbflow.sources.store import RideStore
 from tests.builders import driver, frame, ride, sorted_tuples, update
@@ -19,7 +19,8 @@ EARLY, LATE = "2026-02-01 10:00:00", "2026-02-01 11:00:00"
 def store(spark, tmp_path):
     """Rides 1 to 3, each on that day of January."""
     store = RideStore(spark, str(tmp_path))
-    store.rides.append(frame(spark, [ride(n, request_ts=f"2026-01-0{n} 08:00:00") for n in (1, 2, 3)]))
+    rides = [ride(number, request_ts=f"2026-01-0{number} 08:00:00") for number in (1, 2, 3)]
+    store.rides.append(frame(spark, rides))
     return store
 
 
@@ -71,11 +72,3 @@ def test_a_second_rating_refresh_changes_nothing(spark, store):
             (1, "4.0", True, changed),
             (2, None, False, False),
         ]
-
-
-def test_compaction_keeps_the_rides_in_fewer_files(spark, store):
-    store.rides.append(frame(spark, [ride(4, request_ts="2026-01-01 09:00:00")]))
-    before = sorted_tuples(store.rides.read())
-    compact_rides(store, ["2026-01-01"])
-    assert sorted_tuples(store.rides.read()) == before
-    assert len(store.rides.read(["2026-01-01"]).inputFiles()) == 1
