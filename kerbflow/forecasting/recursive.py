@@ -19,6 +19,7 @@ from kerbflow.forecasting.features import (
 from kerbflow.forecasting.models import ensemble_of
 from kerbflow.functions.times import plus_hours
 from kerbflow.schemas import DOUBLE, INT, TEXT, WALL_CLOCK, record
+from kerbflow.support.spread import spread_pairs
 
 FORECAST = record(city=TEXT, origin=WALL_CLOCK, step=INT, hour_bucket=WALL_CLOCK, prediction=DOUBLE)
 
@@ -60,7 +61,7 @@ def forecast_from(
         .join(series.select("city", "hour_bucket", "y"), ["city", "hour_bucket"], "left")
         .withColumn("y", F.expr("if(step < 1, zeroifnull(y), NULL)"))
     )
-    paired = with_calendar(timelines).groupBy("city").cogroup(models.groupBy("city"))
+    paired = spread_pairs(with_calendar(timelines), models, "city")
     return paired.applyInPandas(_roll_forward, FORECAST)
 
 

@@ -19,6 +19,8 @@ def refresh_hourly_demand(store: RideStore) -> None:
     """
     rolled_up = store.rides.version(store.hourly_demand.progress("rides_version"))
     latest = store.rides.version()
+    if rolled_up.number == latest.number:
+        return
     if rolled_up.number == 0 or rolled_up.origin != latest.origin:
         rebuild_hourly_demand(store)
     elif days := store.rides.days_changed_since(rolled_up.number):

@@ -4,19 +4,30 @@ Spark sizes tasks by bytes. That starves the cluster when few bytes need much co
 text is parsed or a model is fitted.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 
-# With several tasks per core, two groups seldom have to wait for each other in the same task.
+# With several tasks per core, a slow group holds up few others.
 TASKS_PER_CORE = 8
 
 
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_rows(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores. A larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(_cores(scan)) if scan.rdd.getNumPartitions() < _cores(scan) else scan
 
 
 def spread_groups(frame: DataFrame, *keys: str) -> GroupedData:
-    """Group by ``keys`` in many tasks, which adaptive execution will not merge for being small."""
-    tasks = TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(tasks, *keys).groupBy(*keys)
+    """Group by ``keys`` in many tasks, which adaptive execution will not merge for being small.
+
+    Key ranges balance a few groups better than hashes, which often put two into one task.
+    """
+    return frame.repartitionByRange(TASKS_PER_CORE * _cores(frame), *keys).groupBy(*keys)
+
+
+def spread_pairs(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    """Pair the groups of two frames by ``keys``, in as many tasks as there are cores."""
+    left, right = (side.repartition(_cores(side), *keys).groupBy(*keys) for side in (left, right))
+    return left.cogroup(right)
