@@ -17,18 +17,17 @@ from kerbflow.operators.cancellation import cancellation_model
 from kerbflow.operators.clusters import pickup_clusters
 from kerbflow.operators.shifts import driver_shifts
 from kerbflow.operators.zones import pickup_zones
-from kerbflow.plans import load, publish, training, upkeep
+from kerbflow.plans import housekeeping, load, publish, training, upkeep
 from kerbflow.plans.daily import load_and_retrain
 from kerbflow.plans.fallback import first_available
 from kerbflow.plans.rollup import rebuild_hourly_demand, refresh_hourly_demand
 from kerbflow.sources import exports
-from kerbflow.sources.database import configured_database
+from kerbflow.sources.database import URL_SETTING, configured_database
 from kerbflow.sources.dataset import BATCH_BYTES, watch_parquet
 from kerbflow.sources.ride_files import read_lines, watch_lines
 from kerbflow.sources.store import RideStore
 from kerbflow.streaming import monitors
 from kerbflow.streaming.ingest import feed_ingest, file_ingest
-from kerbflow.streaming.job import rides_at_first_start
 from kerbflow.streaming.revenue import live_revenue_trend
 from kerbflow.streaming.shifts import live_shifts
 from kerbflow.support.session import session_builder
@@ -119,6 +118,18 @@ def run_load(store: RideStore, args: Namespace) -> DataFrame:
     return outcomes.orderBy("file_name")
 
 
+def run_database(store: RideStore, args: Namespace) -> None:
+    """Copy the rides that one side lacks between the store and spark.kerbflow.jdbc.url."""
+    database = configured_database(store.spark)
+    if database is None:
+        raise SystemExit(f"{URL_SETTING} is not set")
+    if args.direction == "import":
+        load.load_rides(store, database.read_rides())
+    else:
+        database.create_table()
+        database.append_rides(store.rides.read())
+
+
 def run_correct(store: RideStore, args: Namespace) -> DataFrame:
     """Merge a Parquet table of ride corrections into the rides and the rollup."""
     updates = store.spark.read.schema(schemas.RIDE_UPDATES).parquet(args.input)
@@ -139,17 +150,13 @@ def run_rate_drivers(store: RideStore, args: Namespace) -> DataFrame:
 
 def run_compact(store: RideStore, _args: Namespace) -> None:
     """Merge the small files that many loads or stream batches have left."""
-    for table in store.tables.values():
-        # The rides follow the correction log write by write, and would apply it all again.
-        if table is not store.corrections:
-            table.compact()
+    housekeeping.compact_store(store)
 
 
-def run_superseded(store: RideStore, _args: Namespace) -> None:
-    """List the folders that no table's latest version uses."""
-    for table in store.tables.values():
-        for folder in table.superseded_writes():
-            print(folder)
+def run_unused(store: RideStore, _args: Namespace) -> None:
+    """List the data folders that no table needs any more."""
+    for folder in housekeeping.unused_folders(store.spark, store.path):
+        print(folder)
 
 
 def run_report(store: RideStore, args: Namespace) -> DataFrame | None:
@@ -218,15 +225,15 @@ def run_daily(store: RideStore, args: Namespace) -> DataFrame:
 
 def run_stream(store: RideStore, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --every, until it is stopped."""
-    spark, batch, path = store.spark, args.batch_bytes, f"{store.path}/live/{args.name}"
+    spark, rides, batch = store.spark, store.rides, args.batch_bytes
     inputs = {
         "lines": lambda: watch_lines(spark, args.input, batch),
         "feed": lambda: watch_parquet(spark, args.input, schemas.RIDE_FEED, batch),
         "updates": lambda: watch_parquet(spark, args.input, schemas.RIDE_UPDATES, batch),
         "store": lambda: store,
-        "history": lambda: rides_at_first_start(store, path),
+        "history": lambda: rides.read(version=housekeeping.pinned_version(rides, args.name)),
         "drivers": store.drivers.read,
-        "path": lambda: path,
+        "path": lambda: f"{store.path}/live/{args.name}",
     }
     _call(_by_name(STREAMS)[args.name], inputs).start(args.every).awaitTermination()
 
@@ -258,11 +265,12 @@ def build_parser() -> argparse.ArgumentParser:
     for table in ("rides", "drivers", "riders"):
         init.add_argument(f"--{table}", help=f"Parquet data that the {table} table starts from")
     add(run_load, "input").add_argument("--strict", action="store_true")
+    add(run_database).add_argument("direction", choices=("import", "export"))
     add(run_correct, "input")
     add(run_refresh).add_argument("--full", action="store_true", help="recompute every day")
     add(run_rate_drivers, "--as-of")
     add(run_compact)
-    add(run_superseded)
+    add(run_unused)
 
     report = add(run_report, "--city", "--as-of")
     report.add_argument("name", choices=_by_name(REPORTS))

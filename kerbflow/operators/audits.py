@@ -10,7 +10,7 @@ from kerbflow.functions.grid import DROP_REACH, PICKUP_REACH, near_centre
 from kerbflow.functions.measures import COMPLETED, fares, has_status, ride_count
 from kerbflow.functions.times import request_hour
 from kerbflow.schemas import FARE, RIDES
-from kerbflow.support.joins import broadcast_if_small
+from kerbflow.support.joins import join_lookup
 from kerbflow.support.scratch import checkpointed
 
 # Upstream systems price in floating point and may be off by a cent.
@@ -47,14 +47,14 @@ def double_loaded_rides(rides: DataFrame) -> DataFrame:
     content = [name for name in RIDES.names if name != "ride_id"]
     marked = rides.withColumn("fingerprint", F.xxhash64(*content))
     shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    suspects = marked.join(broadcast_if_small(shared), "fingerprint", "left_semi")
+    suspects = join_lookup(marked, shared, ["fingerprint"], "left_semi")
     suspects = checkpointed(suspects.select("ride_id", F.struct(*content).alias("ride")))
     groups = suspects.groupBy("ride").agg(
         F.min("ride_id").alias("original_ride_id"), ride_count("copies")
     )
     excess = F.when(has_status(COMPLETED), F.col("final_fare")).otherwise(0).cast(FARE)
     return (
-        suspects.join(groups, "ride")
+        join_lookup(suspects, groups, ["ride"])
         .where(F.col("ride_id") > F.col("original_ride_id"))
         .select("ride_id", "original_ride_id", "copies", "ride.*")
         .withColumn("excess_revenue", excess)
@@ -71,7 +71,7 @@ def service_area_audit(rides: DataFrame, cities: DataFrame) -> DataFrame:
 
     at_origin = (F.col("pickup_lat") == 0) & (F.col("pickup_lng") == 0)
     return (
-        rides.join(cities, "city", "left")
+        join_lookup(rides, cities, ["city"], "left")
         .groupBy("city")
         .agg(
             known.alias("known_city"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.ride_lines import LINE, lines_per_file, valid_rides
 from kerbflow.schemas import RIDE_FILE
-from kerbflow.support.joins import broadcast_if_small, stored_matches, taken_keys
+from kerbflow.support.joins import join_lookup, stored_matches, taken_keys
 from kerbflow.support.ranking import first_per_key, numbered
 from kerbflow.support.scratch import checkpointed
 
@@ -102,7 +102,7 @@ def _outrun_files(claims: DataFrame) -> DataFrame:
 def lines_of_loaded_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The lines of the files whose ``outcome`` is ``loaded``."""
     loaded = verdicts.where("outcome = 'loaded'").select("file_name")
-    return lines.join(broadcast_if_small(loaded), "file_name", "left_semi")
+    return join_lookup(lines, loaded, ["file_name"], "left_semi")
 
 
 def whole_file_verdicts(lines: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 from kerbflow.functions import csv_fields
 from kerbflow.functions.limits import fault, fault_list, is_valid, limit_checks
 from kerbflow.schemas import OPTIONAL_COLUMNS, RIDE_FILE, TEXT, WALL_CLOCK
-from kerbflow.support.joins import broadcast_if_small
+from kerbflow.support.joins import join_lookup
 from kerbflow.support.spread import spread_rows
 
 # Identifies a line, and is the order in which lines are loaded.
@@ -82,8 +82,7 @@ def _field_texts(lines: DataFrame) -> DataFrame:
     )
     texts = f"transform(places, place -> {csv_fields.field_or_null('get(fields, place)')})"
     return (
-        spread_rows(lines)
-        .join(broadcast_if_small(layouts), "file_name")
+        join_lookup(spread_rows(lines), layouts, ["file_name"])
         .where("line_no > header_line_no AND line_text != ''")
         .selectExpr("*", f"{csv_fields.split_fields('line_text')} AS fields")
         .selectExpr("* EXCEPT (fields)", f"if(array_size(fields) <= width, {texts}, NULL) AS texts")

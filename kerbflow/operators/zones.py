@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.grid import PICKUP_REACH, near_centre, pickup_cell
 from kerbflow.functions.measures import ride_count
-from kerbflow.support.joins import broadcast_if_small
+from kerbflow.support.joins import join_lookup
 from kerbflow.support.scratch import checkpointed
 from kerbflow.support.spread import spread_groups
 
@@ -25,7 +25,7 @@ _OFFSET = 2**30
 
 def _pickups(rides: DataFrame, cities: DataFrame) -> DataFrame:
     """The pickups inside the service areas, in degrees and in whole millionths of a degree."""
-    served = rides.join(cities, "city").where(near_centre("pickup", PICKUP_REACH))
+    served = join_lookup(rides, cities, ["city"]).where(near_centre("pickup", PICKUP_REACH))
     degrees = [F.col(f"pickup_{axis}").cast("double").alias(axis) for axis in AXES]
     return served.select("city", *pickup_cell(), *degrees).selectExpr(
         "*", *[f"bigint(rint({axis} * 1e6)) AS micro_{axis}" for axis in AXES]
@@ -75,7 +75,7 @@ def _assign(pickups: DataFrame, centres: DataFrame, zones: int) -> DataFrame:
 
     point = F.expr(f"shiftleft(micro_lat + {_OFFSET}, 31) + micro_lng + {_OFFSET}")
     return (
-        pickups.join(broadcast_if_small(per_city), "city")
+        join_lookup(pickups, per_city, ["city"])
         .selectExpr("*", *distances, shortest, *map(nearest, AXES))
         .groupBy("city", "centre_lat", "centre_lng")
         .agg(*_count_and_mean(), F.min(point).alias("lowest"), F.max(point).alias("highest"))

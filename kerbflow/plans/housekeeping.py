@@ -1,0 +1,64 @@
+"""Keeping a store's folders few, and telling which of them are no longer needed."""
+
+from collections import Counter
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from kerbflow.sources.store import RideStore
+from kerbflow.sources.table import Table, day_of
+from kerbflow.support import files
+
+
+def compact_table(table: Table) -> None:
+    """Rewrite what many small appends have left as few large files, changing no row."""
+    folders = table.version().folders
+    if table.dated_by is None:
+        if len(folders) > 1:
+            table.replace(table.read().hint("rebalance"))
+    elif days := [day for day, writes in Counter(map(day_of, folders)).items() if writes > 1]:
+        table.replace_days(table.read(days), days)
+
+
+def compact_store(store: RideStore) -> None:
+    """Compact every table but the correction log, which the rides follow write by write."""
+    for table in store.tables.values():
+        if table is not store.corrections:
+            compact_table(table)
+
+
+def pinned_version(table: Table, reader: str) -> int:
+    """The table's version when ``reader`` first asked, whose folders then never count as unused.
+
+    A stream that builds on the stored rides must see the same history after every restart, even if
+    the rides that it has counted meanwhile have been loaded into the store too.
+    """
+    pin = f"{table.path}/_pins/{reader}.pin"
+    if not files.exists(table.spark, pin):
+        files.create_text(table.spark, pin, str(table.version().number))
+    return int(files.read_text(table.spark, pin))
+
+
+def _unused_in(table: Table) -> Iterator[str]:
+    latest = table.version()
+    pins = files.child_names(table.spark, f"{table.path}/_pins")
+    readers = [name.removesuffix(".pin") for name in pins if name.endswith(".pin")]
+    versions = [latest, *(table.version(pinned_version(table, reader)) for reader in readers)]
+    needed = {folder for version in versions for folder in version.folders}
+    for write in files.child_names(table.spark, table.path):
+        # A write for the next version may be under way.
+        if write.startswith("write=") and not write.startswith(f"write=v{latest.number + 1}-"):
+            folders = table.day_folders(write) or [write]
+            yield from (f"{table.path}/{folder}" for folder in folders if folder not in needed)
+
+
+def unused_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """The data folders of all tables under ``root`` that a retention policy may expire."""
+    children = files.child_names(spark, root)
+    if "_versions" in children:
+        yield from _unused_in(Table(spark, root, StructType()))
+    for child in children:
+        internal = child.startswith(("write=", "_versions", "_checkpoint"))
+        if not internal and not files.is_file(spark, f"{root}/{child}"):
+            yield from unused_folders(spark, f"{root}/{child}")

@@ -6,6 +6,7 @@ finished by running it again, and running a finished load again changes nothing.
 """
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 from typing import Literal
 
@@ -19,6 +20,7 @@ from kerbflow.schemas import ISSUED_ID_FLOOR
 from kerbflow.sources.ride_files import read_lines
 from kerbflow.sources.store import RideStore
 from kerbflow.support import files
+from kerbflow.support.joins import taken_keys
 from kerbflow.support.ranking import numbered
 from kerbflow.support.scratch import Stage, checkpointed, staging
 from kerbflow.support.session import run_together
@@ -83,16 +85,31 @@ def append_riders(store: RideStore, arrivals: DataFrame) -> None:
     store.riders.append(riders.join(store.riders.read(), "rider_id", "left_anti"))
 
 
-def append_drivers(store: RideStore, arrivals: DataFrame) -> None:
-    """Add the drivers of new rides that the driver table lacks, each from their first line."""
-    drivers = derive_drivers(arrivals, LINE)
+def append_drivers(store: RideStore, arrivals: DataFrame, order: Sequence[str] = LINE) -> None:
+    """Add the drivers of new rides that the driver table lacks, each from their first ride."""
+    drivers = derive_drivers(arrivals, order)
     store.drivers.append(drivers.join(store.drivers.read(), "driver_id", "left_anti"))
 
 
-def append_dimensions(store: RideStore, arrivals: DataFrame) -> None:
+def append_dimensions(store: RideStore, arrivals: DataFrame, order: Sequence[str] = LINE) -> None:
     """Add the unknown riders and drivers of new rides."""
-    steps = (partial(append, store, arrivals) for append in (append_riders, append_drivers))
-    run_together(store.spark, *steps)
+    run_together(
+        store.spark,
+        partial(append_riders, store, arrivals),
+        partial(append_drivers, store, arrivals, order),
+    )
+
+
+def load_rides(store: RideStore, rides: DataFrame) -> None:
+    """Load typed rides from a source that enforces their key and limits, such as a database."""
+    store.create()
+    with staging(store.spark) as stage:
+        rides = stage(rides)
+        taken = taken_keys(store.rides.read(), rides, "ride_id")
+        arrivals = rides.join(taken, "ride_id", "left_anti")
+        append_dimensions(store, arrivals, ["ride_id"])
+        store.rides.append(arrivals)
+    refresh_hourly_demand(store)
 
 
 def load_lines(store: RideStore, lines: DataFrame, until: LastStep = "rollup") -> None:

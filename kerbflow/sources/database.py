@@ -1,6 +1,7 @@
 """The ride table in a relational database, reached over JDBC.
 
-The database's JDBC jar must be on the class path of the application and of its executors.
+The database's JDBC jar must be on the class path of the application and of its executors. JDBC
+passes times through the JVM's default zone, so run the JVMs in UTC, which has no clock changes.
 """
 
 import logging
@@ -19,8 +20,9 @@ from pyspark.sql.types import StructField
 from kerbflow.functions.times import seconds_between, wall_clock
 from kerbflow.operators.filters import EVERY_CITY, lookback_start, recent
 from kerbflow.schemas import ISSUED_ID_FLOOR, OPTIONAL_COLUMNS, RIDES, TEXT_LIMITS, WALL_CLOCK
-from kerbflow.support.files import unique_name
+from kerbflow.support.files import qualified
 from kerbflow.support.joins import taken_keys
+from kerbflow.support.scratch import scratch_folder
 from kerbflow.support.session import is_local
 
 log = logging.getLogger(__name__)
@@ -152,24 +154,26 @@ def configured_database(spark: SparkSession) -> RideDatabase | None:
 def session_database(spark: SparkSession) -> Iterator[RideDatabase]:
     """The session's configured database.
 
-    A local session that names none gets a new in-memory Derby database for the length of the
-    block. That needs no server, but only this process can see it, so a cluster cannot use it.
+    A local session that names none gets a new embedded Derby database in a scratch folder, for the
+    length of the block. That needs no server, but only this process can see it, so a cluster cannot
+    use it.
     """
     if database := configured_database(spark):
         yield database
         return
-    if not is_local(spark):
+    scheme, _, folder = qualified(spark, scratch_folder(spark, "derby")).partition(":")
+    if not is_local(spark) or scheme != "file":
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     java = spark._jvm.java
     # Keeps Derby from leaving a log file in the working directory.
     java.lang.System.getProperties().putIfAbsent(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    url = f"jdbc:derby:memory:{unique_name('rides')}"
+    url = f"jdbc:derby:{folder}/rides"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
         yield RideDatabase(spark, url)
     finally:
-        # Derby reports even a successful drop as an exception.
+        # Derby reports even a successful shutdown as an exception.
         with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+            java.sql.DriverManager.getConnection(f"{url};shutdown=true")

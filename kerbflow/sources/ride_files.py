@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from kerbflow.schemas import CSV_LINES
 from kerbflow.sources.dataset import BATCH_BYTES, stream_reader, watch_parquet
 from kerbflow.support import files
-from kerbflow.support.joins import broadcast_if_small
+from kerbflow.support.joins import join_lookup
 from kerbflow.support.scratch import checkpointed
 
 
@@ -54,7 +54,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
         .agg(F.count("row").alias("lines"), F.max("row").alias("last_row"))
         .select(*split, (lines_so_far - F.col("last_row")).alias("shift"))
     )
-    return placed.join(broadcast_if_small(shifts), split).select(
+    return join_lookup(placed, shifts, split).select(
         "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
     )
 

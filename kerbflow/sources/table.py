@@ -13,11 +13,10 @@ moves on, and lost tasks recompute the same rows. Each table must have one write
 
 import dataclasses
 import json
-from collections import Counter
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,7 +41,8 @@ class Version:
     progress: dict[str, int] = dataclasses.field(default_factory=dict)
 
 
-def _day_of(folder: str) -> str:
+def day_of(folder: str) -> str:
+    """The day that a folder of a dated table holds."""
     return folder.rpartition("=")[2]
 
 
@@ -64,7 +64,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema.toNullable()
-        self._dated_by = dated_by
+        self.dated_by = dated_by
         self._small_days = small_days
         self._latest: Version | None = None
 
@@ -102,7 +102,7 @@ class Table:
     def read(self, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the given days and version; by default all rows of the latest."""
         state = self.version(version)
-        rows = self._read([f for f in state.folders if days is None or _day_of(f) in days])
+        rows = self._read([f for f in state.folders if days is None or day_of(f) in days])
         return rows if state.origin is None else rows.unionByName(self._read_origin(state, days))
 
     def written_since(self, version: int) -> DataFrame:
@@ -113,18 +113,17 @@ class Table:
         """The days that gained, lost or changed rows after the given version."""
         old, new = self.version(version), self.version()
         rewritten = {*new.origin_days_replaced} - {*old.origin_days_replaced}
-        return rewritten | {_day_of(folder) for folder in {*old.folders} ^ {*new.folders}}
+        return rewritten | {day_of(folder) for folder in {*old.folders} ^ {*new.folders}}
 
     def days_of(self, *frames: DataFrame) -> set[str]:
         """The days under which the rows of these frames belong."""
-        dates = [frame.select(F.col(self._dated_by).cast(DATE)) for frame in frames]
+        dates = [frame.select(F.col(self.dated_by).cast(DATE)) for frame in frames]
         return {date.isoformat() for (date,) in reduce(DataFrame.union, dates).distinct().collect()}
 
-    def superseded_writes(self) -> list[str]:
-        """The folders that the latest version no longer uses, for a retention policy to expire."""
-        current = {folder.partition("/")[0] for folder in self.version().folders}
-        names = files.child_names(self.spark, self.path)
-        return [f"{self.path}/{n}" for n in names if n.startswith("write=") and n not in current]
+    def day_folders(self, write: str) -> list[str]:
+        """The folder of each day that a write has rows for."""
+        children = files.child_names(self.spark, f"{self.path}/{write}")
+        return [f"{write}/{child}" for child in children if child.startswith(f"{PARTITION}=")]
 
     def append(self, rows: DataFrame, **progress: int) -> None:
         """Add the rows."""
@@ -140,7 +139,7 @@ class Table:
     def replace_days(self, rows: DataFrame, days: Collection[str], **progress: int) -> None:
         """Make ``rows`` the content of the given days, leaving the files of other days alone."""
         base = self.version()
-        kept = [folder for folder in base.folders if _day_of(folder) not in days]
+        kept = [folder for folder in base.folders if day_of(folder) not in days]
         replaced = sorted({*base.origin_days_replaced, *days}) if base.origin else ()
         folders = [*kept, *self._write(rows, base)]
         self._commit(base, progress, folders=folders, origin_days_replaced=replaced)
@@ -161,20 +160,12 @@ class Table:
 
         if not self.exists():
             self.append(rows, **progress)
-        elif self._dated_by is None:
+        elif self.dated_by is None:
             self.replace(merged(self.read()), **progress)
         else:
             days = self.days_of(rows) if stale is None else self.days_of(rows, stale)
             self.replace_days(merged(self.read(days)), days, **progress)
 
-    def compact(self) -> None:
-        """Rewrite what many small appends have left as few large files, changing no row."""
-        folders = self.version().folders
-        if self._dated_by is None and len(folders) > 1:
-            self.replace(self.read().hint("rebalance"))
-        elif days := [day for day, writes in Counter(map(_day_of, folders)).items() if writes > 1]:
-            self.replace_days(self.read(days), days)
-
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
@@ -188,24 +179,23 @@ class Table:
 
     def _write(self, rows: DataFrame, base: Version) -> list[str]:
         name = files.unique_name(f"write=v{base.number + 1}")
-        target = f"{self.path}/{name}"
-        rows = rows.to(self.schema)
-        if self._dated_by is None:
-            rows.write.parquet(target)
-            return [name]
+        self._writer(rows.to(self.schema)).parquet(f"{self.path}/{name}")
+        return self.day_folders(name) if self.dated_by else [name]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.dated_by is None:
+            return rows.write
         rows = self._with_date(rows)
         if self._small_days:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, PARTITION)
         else:
             # Rebalancing gathers each day into few files, and splits a day too large for one task.
             rows = rows.hint("rebalance", PARTITION)
-        order = [column for column in (PARTITION, "city", self._dated_by) if column in rows.columns]
-        rows.sortWithinPartitions(*order).write.partitionBy(PARTITION).parquet(target)
-        children = files.child_names(self.spark, target)
-        return [f"{name}/{child}" for child in children if child.startswith(f"{PARTITION}=")]
+        order = [column for column in (PARTITION, "city", self.dated_by) if column in rows.columns]
+        return rows.sortWithinPartitions(*order).write.partitionBy(PARTITION)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = record(self.schema, **{PARTITION: DATE}) if self._dated_by else self.schema
+        schema = record(self.schema, **{PARTITION: DATE}) if self.dated_by else self.schema
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -213,7 +203,7 @@ class Table:
 
     def _read_origin(self, state: Version, days: Collection[str] | None) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(state.origin).to(self.schema)
-        if self._dated_by is None:
+        if self.dated_by is None:
             return rows
         rows = self._with_date(rows)
         if days is None:
@@ -222,11 +212,11 @@ class Table:
         if wanted:
             # The range reaches the Parquet scan, which a list of derived dates cannot.
             first, last = (F.lit(day).cast(WALL_CLOCK) for day in (wanted[0], wanted[-1]))
-            rows = rows.where(F.col(self._dated_by).between(first, plus_hours(last, 24)))
+            rows = rows.where(F.col(self.dated_by).between(first, plus_hours(last, 24)))
         return rows.where(_date_in(wanted))
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, F.col(self._dated_by).cast(DATE))
+        return rows.withColumn(PARTITION, F.col(self.dated_by).cast(DATE))
 
 
 def _date_in(days: Collection[str]) -> str:

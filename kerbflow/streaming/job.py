@@ -8,9 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.sources.store import RideStore
 from kerbflow.sources.table import Table
-from kerbflow.support import files
 from kerbflow.support.scratch import staging
 from kerbflow.support.session import is_local
 
@@ -83,15 +81,3 @@ def maintain(table: Table, updates: DataFrame, apply: Sink) -> LiveJob:
                 apply(changes, number)
 
     return LiveJob(updates, sink, table, f"{table.path}/_checkpoint")
-
-
-def rides_at_first_start(store: RideStore, job_path: str) -> DataFrame:
-    """The store's rides as they were when the job at ``job_path`` was first started.
-
-    A job that builds on the stored history must see the same history after every restart, even if
-    the rides it has counted meanwhile have been loaded into the store too.
-    """
-    pin = f"{job_path}/_rides_version"
-    if not files.exists(store.spark, pin):
-        files.create_text(store.spark, pin, str(store.rides.version().number))
-    return store.rides.read(version=int(files.read_text(store.spark, pin)))

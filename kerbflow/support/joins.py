@@ -9,20 +9,44 @@ from kerbflow.support.scratch import checkpointed
 BROADCAST_ROWS_SETTING = "spark.kerbflow.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# With this many keys kept out of a shuffle, none in it holds a thousandth of the rows.
+HOT_KEYS = 1000
+
 
 def _broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute and count a lookup, and mark it for broadcast only if it is within the limit.
+def _counted(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The computed lookup, and whether it may be broadcast.
 
-    Spark cannot guess the size of an aggregate, and finds it out only after it has begun to
-    shuffle the other side. A larger lookup is joined by shuffle, where adaptive execution splits
-    the partitions of hot keys.
+    Spark cannot guess the size of an aggregate, and would find it out only after it has begun to
+    shuffle the other side of the join.
     """
     lookup = checkpointed(lookup)
-    return F.broadcast(lookup) if lookup.count() <= _broadcast_limit(lookup) else lookup
+    return lookup, lookup.count() <= _broadcast_limit(lookup)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a side of a join on unique keys for broadcast, if it is within the limit."""
+    lookup, small = _counted(lookup)
+    return F.broadcast(lookup) if small else lookup
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which any share may have the same key, to a lookup with one row per key.
+
+    A small lookup is broadcast. Of a larger one only the rows for the most frequent keys are, and
+    the rest is joined by shuffle.
+    """
+    lookup, small = _counted(lookup)
+    if small:
+        return rows.join(F.broadcast(lookup), on, how)
+    frequent = rows.groupBy(on).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(on)
+    frequent = F.broadcast(checkpointed(frequent))
+    hot_lookup = F.broadcast(lookup.join(frequent, on, "left_semi"))
+    hot = rows.join(frequent, on, "left_semi").join(hot_lookup, on, how)
+    return hot.unionByName(rows.join(frequent, on, "left_anti").join(lookup, on, how))
 
 
 def _within_range(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, bool]:

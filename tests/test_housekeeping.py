@@ -1,0 +1,39 @@
+"""Compaction, and finding the folders that may be expired."""
+
+import shutil
+
+import pytest
+
+from kerbflow.plans.housekeeping import compact_table, pinned_version, unused_folders
+from kerbflow.schemas import RIDES
+from kerbflow.sources.table import Table
+from tests.builders import frame, ride, sorted_tuples
+
+
+def rides_on(spark, *days: int):
+    return frame(spark, [ride(day, request_ts=f"2026-01-0{day} 12:00:00") for day in days])
+
+
+@pytest.mark.parametrize("dated_by, files", [("request_ts", 2), (None, 1)])
+def test_compaction_keeps_rows_and_progress_in_fewer_files(spark, tmp_path, dated_by, files):
+    table = Table(spark, str(tmp_path), RIDES, dated_by)
+    for batch, day in enumerate((1, 1, 2)):
+        table.append(rides_on(spark, day), batch=batch)
+    before = sorted_tuples(table.read())
+    compact_table(table)
+    assert (sorted_tuples(table.read()), table.progress("batch")) == (before, 2)
+    assert len(table.read().inputFiles()) == files
+
+
+def test_expiring_unused_folders_harms_neither_the_latest_nor_a_pinned_version(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "live" / "rides"), RIDES, "request_ts")
+    table.append(rides_on(spark, 1, 2))
+    table.replace_days(rides_on(spark, 1, 1), ["2026-01-01"])
+    assert pinned_version(table, "monitor") == 2
+    table.replace(rides_on(spark, 3))
+    assert pinned_version(table, "monitor") == 2
+
+    (unused,) = unused_folders(spark, str(tmp_path))
+    shutil.rmtree(unused)
+    assert sorted_tuples(table.read(version=2), "ride_id") == [(1,), (1,), (2,)]
+    assert sorted_tuples(table.read(), "ride_id") == [(3,)]

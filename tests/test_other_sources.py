@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from kerbflow.plans.fallback import first_available
+from kerbflow.plans.load import load_rides
 from kerbflow.schemas import RIDES
 from kerbflow.sources.database import RideDatabase, session_database
 from kerbflow.sources.store import RideStore
@@ -37,6 +38,17 @@ def test_filters_are_exact_values(spark, database):
         assert sorted_tuples(found, "ride_id") == [(number,)]
 
 
+def test_a_store_takes_over_the_rides_that_only_the_database_has(spark, tmp_path, database):
+    store = RideStore(spark, str(tmp_path))
+    store.rides.append(frame(spark, [ride(1)]))
+    database.create_table()
+    database.append_rides(frame(spark, [ride(1, city="X"), ride(3), ride(2, city="Bree")]))
+    load_rides(store, database.read_rides())
+    requests = sorted_tuples(store.hourly_demand.read(), "city", "ride_requests")
+    assert requests == [("Avon", 2), ("Bree", 1)]
+    assert sorted_tuples(store.drivers.read(), "driver_id", "city") == [(1, "Bree")]
+
+
 def test_a_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="not a table name"):
         RideDatabase(spark, "jdbc:none", table="rides; SELECT 1")

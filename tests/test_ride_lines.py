@@ -1,9 +1,12 @@
 """Reading, splitting, typing and judging ride files. All corrupted lines here are made up."""
 
+import csv
 import gzip
+from itertools import product
 
 import pytest
 
+from kerbflow.functions.csv_fields import split_fields
 from kerbflow.operators import ride_lines
 from kerbflow.schemas import RIDE_FILE
 from kerbflow.sources.dataset import read_table
@@ -65,6 +68,23 @@ def test_a_field_is_typed_or_refused(judged_fields, column, text, expected):
     assert ([fault.rule for fault in line["faults"]] or [line[column]]) == [expected]
 
 
+def split_by_hand(line: str) -> list[str] | None:
+    """The fields that the standard CSV reader finds, if writing them back can give the line."""
+    (fields,) = csv.reader([line])
+
+    def spellings(field: str) -> list[str]:
+        quoted = '"' + field.replace('"', '""') + '"'
+        return [quoted] if '"' in field or "," in field else [quoted, field]
+
+    return fields if line in map(",".join, product(*map(spellings, fields))) else None
+
+
+def test_every_short_line_is_split_as_by_hand(spark):
+    lines = ["".join(marks) for size in range(1, 9) for marks in product('a",', repeat=size)]
+    found = lines_frame(spark, {"a": lines}).selectExpr("line_text", split_fields("line_text"))
+    assert dict(found.collect()) == {line: split_by_hand(line) for line in lines}
+
+
 def test_column_order_extra_columns_and_a_byte_order_mark_do_not_matter(spark):
     note = '"' + 'long, ""quoted"" note ' * 3000 + '"'
     files = {

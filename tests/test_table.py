@@ -1,13 +1,10 @@
 """Tables change atomically, by whole days, and without touching earlier files."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.schemas import RIDES
 from kerbflow.sources.table import Table
-from kerbflow.support import scratch
 from tests.builders import frame, ride, sorted_tuples, write_parquet
 
 
@@ -73,29 +70,3 @@ def test_another_handle_sees_new_rows_and_their_progress(spark, table):
     table.append(frame(spark, [on_day(4, 1)]), batch=7)
     table.append(frame(spark, []))
     assert (other.progress("batch"), ids(other.written_since(1))) == (7, [4])
-
-
-@pytest.mark.parametrize("dated_by, files", [("request_ts", 2), (None, 1)])
-def test_compaction_keeps_rows_and_progress_in_fewer_files(spark, tmp_path, dated_by, files):
-    table = Table(spark, str(tmp_path), RIDES, dated_by)
-    for ride_id, day in enumerate((1, 1, 2)):
-        table.append(frame(spark, [on_day(ride_id, day)]), batch=ride_id)
-    table.compact()
-    assert (ids(table.read()), table.progress("batch")) == ([0, 1, 2], 2)
-    assert len(table.read().inputFiles()) == files
-
-
-def test_superseded_writes_are_listed_but_kept(spark, tmp_path):
-    table = Table(spark, str(tmp_path), RIDES)
-    for ride_id in (1, 2):
-        table.replace(frame(spark, [ride(ride_id)]))
-    (superseded,) = table.superseded_writes()
-    assert ids(spark.read.parquet(superseded)) == [1]
-
-
-def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
-    with scratch.staging(spark) as stage:
-        file = stage(spark.range(1)).inputFiles()[0].removeprefix("file://")
-        assert Path(file).is_relative_to(scratch.shared_root(spark).removeprefix("file:"))
-        assert Path(file).exists()
-    assert not Path(file).exists()
