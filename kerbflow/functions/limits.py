@@ -1,6 +1,7 @@
-"""The limits that a ride must keep to be stored, as a list of the faults it has."""
+"""The limits that a ride must keep to be stored, and the list of faults of one that does not."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,37 +9,48 @@ from pyspark.sql import functions as F
 from kerbflow.schemas import OPTIONAL_COLUMNS, RIDES, TEXT_LIMITS
 
 
-def fault(column: str, rule: str, text: str) -> str:
-    """SQL for one entry of a ``faults`` array; ``text`` is the SQL of the offending value."""
-    return f"struct('{column}' AS column_name, '{rule}' AS rule, string({text}) AS field_text)"
+class ColumnRules(NamedTuple):
+    """A column, the SQL of its value as received, and the SQL condition that breaks each rule."""
 
+    column: str
+    received: str
+    broken: dict[str, str]
 
-def limit_checks(column: str, value: str) -> dict[str, str]:
-    """Each limit of the column by name, with the SQL condition under which ``value`` breaks it."""
-    checks = {}
+
+def limit_rules(column: str, received: str) -> ColumnRules:
+    """The rules that hold for the column whatever its source."""
+    broken = {}
     if column not in OPTIONAL_COLUMNS:
-        checks["missing"] = f"{value} IS NULL"
+        broken["missing"] = f"{received} IS NULL"
     if column in TEXT_LIMITS:
-        checks["too_long"] = f"length({value}) > {TEXT_LIMITS[column]}"
-    return checks
-
-
-def fault_list(columns: Sequence[tuple[str, str, dict[str, str]]]) -> str:
-    """SQL for the ``faults`` array: of each (name, text, checks), the first check that fails."""
-    entries, conditions = [], []
-    for name, text, checks in columns:
-        cases = [f"WHEN {broken} THEN {fault(name, rule, text)}" for rule, broken in checks.items()]
-        if cases:
-            entries.append(f"CASE {' '.join(cases)} END")
-            conditions.extend(checks.values())
-    # Most rows have no fault, and are spared building the entries.
-    return f"if({' OR '.join(conditions)}, array_compact(array({', '.join(entries)})), array())"
+        broken["too_long"] = f"length({received}) > {TEXT_LIMITS[column]}"
+    return ColumnRules(column, received, broken)
+
+
+RECORD_RULES = [limit_rules(name, name) for name in RIDES.names]
+
+
+def fault(column: str, rule: str, received: str) -> str:
+    """SQL for one entry of a ``faults`` array."""
+    return f"struct('{column}' AS column_name, '{rule}' AS rule, string({received}) AS field_text)"
 
 
-def ride_faults() -> Column:
-    """The ``faults`` of a typed ride record: empty if it may be stored."""
-    columns = [(name, name, limit_checks(name, name)) for name in RIDES.names]
-    return F.expr(f"{fault_list(columns)} AS faults")
+def any_broken(rules: Sequence[ColumnRules]) -> str:
+    """SQL for whether a row breaks any of the rules."""
+    conditions = [condition for column in rules for condition in column.broken.values()]
+    return f"({' OR '.join(conditions)}) IS TRUE"
+
+
+def fault_list(rules: Sequence[ColumnRules]) -> str:
+    """SQL for a row's ``faults``: the first rule that each column breaks."""
+
+    def first_fault(column: str, received: str, broken: dict[str, str]) -> str:
+        cases = [f"WHEN {broken[rule]} THEN {fault(column, rule, received)}" for rule in broken]
+        return f"CASE {' '.join(cases)} END"
+
+    entries = [first_fault(*column) for column in rules if column.broken]
+    # Most rows have no fault, and are spared building the entries.
+    return f"if({any_broken(rules)}, array_compact(array({', '.join(entries)})), array())"
 
 
 def is_valid() -> Column:

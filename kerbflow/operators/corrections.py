@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.limits import is_valid, ride_faults
+from kerbflow.functions.limits import RECORD_RULES, any_broken, fault_list
 from kerbflow.support.ranking import first_per_key
 
 
 def split_by_limits(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The typed ride records that may be stored, and the others with their ``faults``."""
-    checked = records.select("*", ride_faults())
-    return checked.where(is_valid()).drop("faults"), checked.where(~is_valid())
+    broken = F.expr(any_broken(RECORD_RULES))
+    faults = F.expr(fault_list(RECORD_RULES))
+    return records.where(~broken), records.where(broken).withColumn("faults", faults)
 
 
 def latest_per_ride(updates: DataFrame) -> DataFrame:

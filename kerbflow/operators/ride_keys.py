@@ -5,11 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.ride_lines import LINE, lines_per_file, valid_rides
+from kerbflow.operators.ride_lines import LINE
 from kerbflow.schemas import RIDE_FILE
-from kerbflow.support.joins import join_lookup, stored_matches, taken_keys
-from kerbflow.support.ranking import first_per_key, numbered
-from kerbflow.support.scratch import checkpointed
+from kerbflow.support.joins import stored_matches, taken_keys
+from kerbflow.support.ranking import first_per_key, numbered, top_per_group
 
 
 def with_id(rides: DataFrame) -> DataFrame:
@@ -24,7 +23,9 @@ def without_id(rides: DataFrame) -> DataFrame:
 
 def first_lines(rides: DataFrame) -> DataFrame:
     """Each id's first line in load order, and every line without an id."""
-    return first_per_key(with_id(rides), "ride_id", LINE).unionByName(without_id(rides))
+    alone = F.when(F.col("ride_id").isNull(), F.struct(*LINE))
+    firsts = top_per_group(rides.withColumn("alone", alone), ["ride_id", "alone"], LINE, 1)
+    return firsts.drop("alone", "position")
 
 
 def unstored_lines(rides: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,60 +73,3 @@ def key_conflicts(rides: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .where("stored OR file_lines > 1")
     )
-
-
-def _outrun_files(claims: DataFrame) -> DataFrame:
-    """The files that lose when files take their ids in name order, each all or nothing.
-
-    ``claims`` pairs each file with its ids. A file that loses frees its ids for later files, so
-    the outcome is settled in passes: a file that comes first for all of its ids wins, and all that
-    share an id with it lose. Every pass settles at least the earliest file of each chain of
-    overlaps, and only ids that are still contested go into the next.
-    """
-    losers = claims.select("file_name").limit(0)
-    while True:
-        leaders = (
-            claims.groupBy("ride_id")
-            .agg(F.min("file_name").alias("leader"), F.count("file_name").alias("claimants"))
-            .where("claimants > 1")
-        )
-        contested = checkpointed(claims.join(leaders, "ride_id").drop("claimants"))
-        if contested.isEmpty():
-            return losers
-        waiting = contested.where("file_name != leader").select("file_name", "leader").distinct()
-        unsettled = waiting.select(F.col("file_name").alias("leader"))
-        beaten = waiting.join(unsettled, "leader", "left_anti").select("file_name")
-        losers = checkpointed(losers.union(beaten).distinct())
-        claims = contested.join(losers, "file_name", "left_anti").drop("leader")
-
-
-def lines_of_loaded_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The lines of the files whose ``outcome`` is ``loaded``."""
-    loaded = verdicts.where("outcome = 'loaded'").select("file_name")
-    return join_lookup(lines, loaded, ["file_name"], "left_semi")
-
-
-def whole_file_verdicts(lines: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``outcome`` of offering each file whole, in name order.
-
-    It is ``invalid`` if any line is, otherwise ``repeated_key`` if an id comes twice in the file,
-    is stored, or belongs to an earlier file that was accepted, and otherwise ``loaded``.
-    """
-    ids = with_id(valid_rides(checked)).select("file_name", "ride_id")
-    uses = ids.groupBy("ride_id", "file_name").count()
-    known = uses.join(taken_keys(stored, ids, "ride_id"), "ride_id", "left_semi")
-    clashing = uses.where("count > 1").union(known).select("file_name").distinct()
-
-    def refuse(files: DataFrame, refused: DataFrame) -> DataFrame:
-        marked = files.join(refused.withColumn("refused", F.lit(True)), "file_name", "left")
-        outcome = F.expr("if(outcome = 'loaded' AND refused, 'repeated_key', outcome)")
-        return marked.withColumn("outcome", outcome).drop("refused")
-
-    files = lines_per_file(lines, checked).selectExpr(
-        "*", "if(invalid_lines > 0, 'invalid', 'loaded') AS outcome"
-    )
-    files = checkpointed(refuse(files, clashing))
-    claims = lines_of_loaded_files(ids, files)
-    return refuse(files, _outrun_files(claims)).selectExpr(
-        "*", "if(outcome = 'loaded', data_lines, 0) AS rides_loaded"
-    )

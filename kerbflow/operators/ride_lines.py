@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from kerbflow.functions import csv_fields
-from kerbflow.functions.limits import fault, fault_list, is_valid, limit_checks
+from kerbflow.functions.limits import ColumnRules, fault, fault_list, is_valid, limit_rules
 from kerbflow.schemas import OPTIONAL_COLUMNS, RIDE_FILE, TEXT, WALL_CLOCK
 from kerbflow.support.joins import join_lookup
 from kerbflow.support.spread import spread_rows
@@ -106,20 +106,20 @@ def _value(column: StructField) -> str:
     return f"{value} AS {column.name}"
 
 
-def _checks(column: StructField) -> dict[str, str]:
-    """Each rule of the column, with the SQL condition under which a line breaks it."""
+def _rules(column: StructField) -> ColumnRules:
+    """The column's limits, and the rules for converting its text."""
     name, text = column.name, _text(column.name)
-    checks = limit_checks(name, text)
+    rules = limit_rules(name, text)
     if name == "ride_id":
         # A file may leave the whole column out, and is then given ids by the loader.
-        checks["missing"] += f" AND {_in_header(name)}"
+        rules.broken["missing"] += f" AND {_in_header(name)}"
     unconverted = f"{name} IS NULL AND {text} IS NOT NULL"
     if column.dataType not in (TEXT, WALL_CLOCK):
         readable = csv_fields.is_readable(text, column.dataType)
-        checks["out_of_range"] = f"{unconverted} AND {readable}"
+        rules.broken["out_of_range"] = f"{unconverted} AND {readable}"
     if column.dataType != TEXT:
-        checks["bad_format"] = unconverted
-    return checks
+        rules.broken["bad_format"] = unconverted
+    return rules
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     An invalid line keeps its ``line_text``, and a valid one without an id gets a ``line_hash`` by
     which it can be recognised later.
     """
-    field_faults = fault_list([(c.name, _text(c.name), _checks(c)) for c in RIDE_FILE])
+    field_faults = fault_list([_rules(column) for column in RIDE_FILE])
     faults = f"if(texts IS NULL, array({fault('*', 'malformed', 'line_text')}), {field_faults})"
     checked = (
         _field_texts(lines)

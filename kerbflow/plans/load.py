@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.operators import ride_keys
 from kerbflow.operators.dimensions import derive_drivers, derive_riders
 from kerbflow.operators.ride_lines import LINE, check_lines, invalid_lines, valid_rides
+from kerbflow.operators.whole_files import lines_of_loaded_files, whole_file_verdicts
 from kerbflow.plans.rollup import refresh_hourly_demand
 from kerbflow.schemas import ISSUED_ID_FLOOR
 from kerbflow.sources.ride_files import read_lines
@@ -149,12 +150,9 @@ def load_whole_files(store: RideStore, lines: DataFrame) -> DataFrame:
     store.create()
     with staging(store.spark) as stage:
         checked = stage(check_lines(lines))
-        verdicts = checkpointed(
-            ride_keys.whole_file_verdicts(
-                lines, _with_issued_ids(store, checked), store.rides.read()
-            )
-        )
-        rides = ride_keys.lines_of_loaded_files(valid_rides(checked), verdicts)
+        offered = _with_issued_ids(store, checked)
+        verdicts = checkpointed(whole_file_verdicts(lines, offered, store.rides.read()))
+        rides = lines_of_loaded_files(valid_rides(checked), verdicts)
         _issue_ids(store, rides)
         arrivals = _with_issued_ids(store, rides)
         append_dimensions(store, arrivals)

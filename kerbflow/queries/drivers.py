@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.operators import drivers
+from kerbflow.operators import drivers, shifts
 from kerbflow.queries import fragments as sql
 from kerbflow.sources.dataset import read_table, read_tables
 
@@ -82,3 +82,11 @@ SELECT city, count(*) AS driver_count,
     count(*) FILTER (NOT inside) AS outliers, max(earnings) AS max_earnings
 FROM judged GROUP BY city, box
 """
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's stored rides grouped into shifts, split by breaks of over two hours."""
+    return shifts.driver_shifts(read_table(spark, data_dir, "rides"))
+
+
+DRIVER_SHIFTS_SQL = sql.shifts("rides")

@@ -18,7 +18,7 @@ from kerbflow.sources.table import Table
 from kerbflow.support.joins import unseen
 from kerbflow.support.scratch import checkpointed, scratch_folder
 
-FEATURE_COLUMNS = ", ".join(features.FEATURES)
+RUN_COLUMNS = ("city", "run_name", "n_features", "train_hours", "test_hours", "mae", "mape")
 
 TOWN_SERIES_SQL = r"""
 SELECT *, CASE
@@ -29,46 +29,6 @@ FROM town_demand
 """
 
 
-def _features_sql(series: str) -> str:
-    """Every row of a series with ``y``, with all its features."""
-    lags = [f"lag(y, {hours}) OVER series AS lag_{hours}h" for hours in features.LAGS]
-    rolling = [
-        f"""CASE WHEN row_number() OVER series > {hours}
-            THEN {function}(y) OVER (series ROWS BETWEEN {hours} PRECEDING AND 1 PRECEDING)
-        END AS rolling_{figure}_{hours}h"""
-        for hours in features.ROLLING_SPANS
-        for figure, function in (("mean", "avg"), ("std", "stddev_samp"))
-    ]
-    return f"""
-SELECT *, hour(hour_bucket)::INT AS hour_of_day, (isodow(hour_bucket) - 1)::INT AS day_of_week,
-    (day_of_week > 4)::INT AS is_weekend,
-    sin(radians(hour_of_day * 15)) AS hour_sin, cos(radians(hour_of_day * 15)) AS hour_cos,
-    sin(radians(day_of_week * 360 / 7)) AS dow_sin, cos(radians(day_of_week * 360 / 7)) AS dow_cos,
-    {", ".join(lags + rolling)}
-FROM ({series})
-WINDOW series AS (PARTITION BY city ORDER BY hour_bucket)
-"""
-
-
-def _feature_frame_sql(series: str) -> str:
-    return f"""
-SELECT city, hour_bucket, y AS ride_requests, completed_rides, avg_surge, revenue,
-    {FEATURE_COLUMNS}, y
-FROM ({_features_sql(series)})
-WHERE lag_168h IS NOT NULL AND completed_rides IS NOT NULL
-    AND NOT isnan(avg_surge::DOUBLE) AND NOT isnan(revenue::DOUBLE)
-"""
-
-
-def _holdout_sql(rows: str) -> str:
-    return f"""
-SELECT *, count(*) OVER (PARTITION BY city) AS n,
-    row_number() OVER (PARTITION BY city ORDER BY hour_bucket) > n - if(n > 436, 336, n // 5)
-        AS held_out
-FROM ({rows})
-"""
-
-
 def _ride_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_demand(read_table(spark, data_dir, "rides"))
 
@@ -85,7 +45,7 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_frame(towns)
 
 
-FEATURE_FRAME_SQL = _feature_frame_sql(TOWN_SERIES_SQL)
+FEATURE_FRAME_SQL = sql.feature_frame(TOWN_SERIES_SQL)
 
 
 def clock_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +54,8 @@ def clock_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLOCK_FEATURE_FRAME_SQL = f"""
-SELECT city, hour_bucket, {FEATURE_COLUMNS}, y
-FROM ({_features_sql(f"SELECT *, ride_requests::DOUBLE AS y FROM ({HOURLY_DEMAND_FILLED_SQL})")})
+SELECT city, hour_bucket, {sql.FEATURE_COLUMNS}, y
+FROM ({sql.with_features(sql.demand_series(HOURLY_DEMAND_FILLED_SQL))})
 WHERE lag_168h IS NOT NULL
 """
 
@@ -111,7 +71,7 @@ UNION ALL SELECT city, max(hour_bucket) + INTERVAL 1 HOUR, NULL FROM town_demand
 """
 
 NEXT_HOUR_FEATURES_SQL = f"""
-SELECT city, hour_bucket, {FEATURE_COLUMNS} FROM ({_features_sql(EXTENDED_TOWN_SERIES_SQL)})
+SELECT city, hour_bucket, {sql.FEATURE_COLUMNS} FROM ({sql.with_features(EXTENDED_TOWN_SERIES_SQL)})
 WHERE y IS NULL AND lag_168h IS NOT NULL
 """
 
@@ -129,7 +89,7 @@ SELECT city, hourly_rows, count(n) AS feature_rows, count(n) >= 48 AS trainable,
     max(hour_bucket) FILTER (n >= 48 AND NOT held_out) AS last_train_hour,
     min(hour_bucket) FILTER (n >= 48 AND held_out) AS first_test_hour
 FROM (SELECT city, count(*) AS hourly_rows FROM town_demand GROUP BY city)
-LEFT JOIN ({_holdout_sql(FEATURE_FRAME_SQL)}) USING (city)
+LEFT JOIN ({sql.with_holdout(FEATURE_FRAME_SQL)}) USING (city)
 GROUP BY city, hourly_rows
 """
 
@@ -140,7 +100,7 @@ def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.naive_metrics(rows)
 
 
-CITY_SERIES_SQL = f"SELECT *, ride_requests::DOUBLE AS y FROM ({sql.hourly_rollup('rides')})"
+CITY_FEATURE_FRAME_SQL = sql.feature_frame(sql.demand_series(sql.hourly_rollup("rides")))
 
 NAIVE_FORECAST_ERRORS_SQL = f"""
 SELECT city, baseline, count(*) AS test_hours, avg(abs(y - prediction)) AS mae,
@@ -149,7 +109,7 @@ SELECT city, baseline, count(*) AS test_hours, avg(abs(y - prediction)) AS mae,
 FROM (
     SELECT city, y, held_out, lag_1h, lag_24h, lag_168h,
         avg(y) FILTER (NOT held_out) OVER (PARTITION BY city) AS train_mean
-    FROM ({_holdout_sql(_feature_frame_sql(CITY_SERIES_SQL))}) WHERE n >= 48
+    FROM ({sql.with_holdout(CITY_FEATURE_FRAME_SQL)}) WHERE n >= 48
 ) UNPIVOT (prediction FOR baseline IN (lag_1h, lag_24h, lag_168h, train_mean))
 WHERE held_out GROUP BY city, baseline
 """
@@ -166,7 +126,13 @@ def train_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir, "rides")
     rebuild_hourly_demand(store)
     runs = training.train_from_store(spark, store.path, scratch_folder(spark, "models"))
-    return runs.select("city", "run_name", "n_features", "train_hours", "test_hours", "mae", "mape")
+    return runs.select(*RUN_COLUMNS)
+
+
+def train_town_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate, save and log the same forecaster for every town, from its hourly figures."""
+    towns = read_table(spark, data_dir, "town_demand")
+    return training.train_models(towns, _scratch_registry(spark)).select(*RUN_COLUMNS)
 
 
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Pieces that the ``*_SQL`` statements of several queries share, in DuckDB's dialect."""
 
+from kerbflow.forecasting.features import FEATURES, LAGS, ROLLING_SPANS
 from kerbflow.queries import REPORT_TIME
 from kerbflow.schemas import RIDES
 
@@ -10,6 +11,7 @@ CELL = (
     "CAST(round(pickup_lng, 3) AS DECIMAL(7,3)) AS lng_bucket"
 )
 RIDE_COLUMNS = ", ".join(RIDES.names)
+FEATURE_COLUMNS = ", ".join(FEATURES)
 
 COMPLETED = "count(*) FILTER (ride_status = 'completed')"
 CANCELLED = "count(*) FILTER (ride_status = 'cancelled')"
@@ -89,3 +91,70 @@ FROM drivers d LEFT JOIN {rides} r ON r.driver_id = d.driver_id
 GROUP BY 1, 2, 3
 ORDER BY total_earnings DESC NULLS LAST, d.driver_id
 """
+
+
+def shifts(rides: str) -> str:
+    """The drivers' shifts in a table or subquery of rides."""
+    return f"""
+WITH driven AS (
+    SELECT * FROM {rides} WHERE driver_id IS NOT NULL AND request_ts IS NOT NULL
+), starts AS (
+    SELECT driver_id, request_ts AS shift_start FROM driven
+    QUALIFY coalesce(
+        request_ts > lag(request_ts) OVER (PARTITION BY driver_id ORDER BY request_ts)
+            + INTERVAL 120 MINUTE,
+        true
+    )
+)
+SELECT d.driver_id, shift_start, max(request_ts) AS shift_end, count(*) AS total_rides,
+    {COMPLETED} AS completed_rides, coalesce({REVENUE}, 0) AS earnings
+FROM driven d ASOF JOIN starts s ON d.driver_id = s.driver_id AND request_ts >= shift_start
+GROUP BY 1, 2
+"""
+
+
+def demand_series(hourly: str) -> str:
+    """An hourly rollup with its requests as ``y``."""
+    return f"SELECT *, ride_requests::DOUBLE AS y FROM ({hourly})"
+
+
+def with_features(series: str) -> str:
+    """Every row of a series with ``y``, with all its features."""
+    lags = [f"lag(y, {hours}) OVER series AS lag_{hours}h" for hours in LAGS]
+    rolling = [
+        f"""CASE WHEN row_number() OVER series > {hours}
+            THEN {function}(y) OVER (series ROWS BETWEEN {hours} PRECEDING AND 1 PRECEDING)
+        END AS rolling_{figure}_{hours}h"""
+        for hours in ROLLING_SPANS
+        for figure, function in (("mean", "avg"), ("std", "stddev_samp"))
+    ]
+    return f"""
+SELECT *, hour(hour_bucket)::INT AS hour_of_day, (isodow(hour_bucket) - 1)::INT AS day_of_week,
+    (day_of_week > 4)::INT AS is_weekend,
+    sin(radians(hour_of_day * 15)) AS hour_sin, cos(radians(hour_of_day * 15)) AS hour_cos,
+    sin(radians(day_of_week * 360 / 7)) AS dow_sin, cos(radians(day_of_week * 360 / 7)) AS dow_cos,
+    {", ".join(lags + rolling)}
+FROM ({series})
+WINDOW series AS (PARTITION BY city ORDER BY hour_bucket)
+"""
+
+
+def feature_frame(series: str) -> str:
+    """The rows of a series with ``y`` that have all features and measures."""
+    return f"""
+SELECT city, hour_bucket, y AS ride_requests, completed_rides, avg_surge, revenue,
+    {FEATURE_COLUMNS}, y
+FROM ({with_features(series)})
+WHERE lag_168h IS NOT NULL AND completed_rides IS NOT NULL
+    AND NOT isnan(avg_surge::DOUBLE) AND NOT isnan(revenue::DOUBLE)
+"""
+
+
+def with_holdout(rows: str) -> str:
+    """Feature rows with their city's number of rows ``n``, and whether they are ``held_out``."""
+    return f"""
+SELECT *, count(*) OVER (PARTITION BY city) AS n,
+    row_number() OVER (PARTITION BY city ORDER BY hour_bucket) > n - if(n > 436, 336, n // 5)
+        AS held_out
+FROM ({rows})
+"""

@@ -119,22 +119,7 @@ def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_shifts(feed, scratch_folder(spark, "live")).catch_up()
 
 
-DRIVER_SHIFTS_SQL = f"""
-WITH driven AS (
-    {FEED_RIDES_SQL} WHERE driver_id IS NOT NULL AND request_ts IS NOT NULL
-), starts AS (
-    SELECT driver_id, request_ts AS shift_start FROM driven
-    QUALIFY coalesce(
-        request_ts > lag(request_ts) OVER (PARTITION BY driver_id ORDER BY request_ts)
-            + INTERVAL 120 MINUTE,
-        true
-    )
-)
-SELECT d.driver_id, shift_start, max(request_ts) AS shift_end, count(*) AS total_rides,
-    {sql.COMPLETED} AS completed_rides, coalesce({sql.REVENUE}, 0) AS earnings
-FROM driven d ASOF JOIN starts s ON d.driver_id = s.driver_id AND request_ts >= shift_start
-GROUP BY 1, 2
-"""
+FEED_SHIFTS_SQL = sql.shifts(f"({FEED_RIDES_SQL})")
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from kerbflow.queries import forecasts
+from kerbflow.queries import fragments as sql
+from kerbflow.queries.live import PLACED_FEED_RIDES_SQL
 from kerbflow.queries.loads import DAILY_LOAD_ROLLUP_SQL
 from kerbflow.support.session import run_together
-from tests.compare import connect
+from tests.compare import assert_same_rows, connect
 
 QUERIES = (
     forecasts.train_city_models,
@@ -35,7 +37,7 @@ def results(spark, data_root):
 @pytest.fixture(scope="module")
 def by_city(data_root):
     connection = connect(f"{data_root}/sf0.1")
-    return lambda sql: connection.execute(sql).df().set_index("city").sort_index()
+    return lambda statement: connection.execute(statement).df().set_index("city").sort_index()
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +82,29 @@ def test_the_backtest_has_fourteen_origins_and_beats_the_training_mean(results,
     assert (steps["mae"].groupby("city").mean() < full["mae"]).all()
 
 
+def test_the_backtest_scores_the_naive_forecast_on_the_same_hours(results, by_city):
+    expected = by_city(
+        f"""SELECT city, hour(hour_bucket) + 1, count(*), avg(abs(y - lag_168h)) FROM (
+            FROM ({sql.with_holdout(forecasts.CLOCK_FEATURE_FRAME_SQL)}) WHERE held_out AND n >= 48
+            QUALIFY count(*) OVER (PARTITION BY city, hour_bucket::DATE) = 24
+        ) GROUP BY 1, 2"""
+    )
+    found = results[forecasts.forecast_backtest][["step", "origins", "naive_mae"]]
+    assert_same_rows(found.itertuples(), expected.itertuples())
+
+
+def test_saved_models_score_every_feature_row_after_training(results, by_city, mean_forecast):
+    rides = f"""(FROM rides UNION ALL
+        SELECT {sql.RIDE_COLUMNS} FROM ({PLACED_FEED_RIDES_SQL}) ANTI JOIN rides USING (ride_id))"""
+    expected = by_city(
+        f"""SELECT city, hour_bucket, y
+        FROM ({sql.feature_frame(sql.demand_series(sql.hourly_rollup(rides)))}) hours
+        WHERE hour_bucket > (SELECT max(request_ts) FROM rides WHERE city = hours.city)"""
+    )
+    found = results[forecasts.saved_model_scoring][["hour_bucket", "y"]]
+    assert_same_rows(found.itertuples(), expected.loc[mean_forecast.index].itertuples())
+
+
 def test_saved_models_beat_a_constant_on_the_week_after_training(results):
     for _, city in results[forecasts.saved_model_scoring].groupby("city"):
         assert str(city["hour_bucket"].min()) >= "2026-04-06"
@@ -102,3 +127,15 @@ def test_the_daily_run_trains_on_old_and_new_rides(results, by_city):
         FROM ({DAILY_LOAD_ROLLUP_SQL}) hours GROUP BY city"""
     ).loc[runs.index]
     assert len(runs) >= 7 and (runs[expected.columns] == expected).all(axis=None)
+    rows = sql.with_holdout(sql.feature_frame(sql.demand_series(DAILY_LOAD_ROLLUP_SQL)))
+    sizes = by_city(f"SELECT city, max(n) FROM ({rows}) WHERE n >= 48 GROUP BY city")
+    assert_same_rows((runs["train_hours"] + runs["test_hours"]).items(), sizes.itertuples())
+
+
+def test_town_models_beat_the_linear_benchmark_overall(spark, sample_dir):
+    boosted, linear = (
+        dict(query(spark, sample_dir).select("city", "mae").collect())
+        for query in (forecasts.train_town_models, forecasts.autoregressive_benchmark)
+    )
+    assert boosted.keys() == linear.keys()
+    assert sum(boosted.values()) < sum(linear.values())

@@ -68,8 +68,18 @@ def test_a_line_is_split_only_once(spark, sample_dir, plan_of):
     assert plan_of(ride_files.ride_csv_typed(spark, sample_dir)).count("split(line_text") == 1
 
 
-def test_headers_are_broadcast_only_within_the_limit(spark, sample_dir, plan_of, setting):
+def test_beyond_the_limit_only_the_largest_files_get_broadcast_headers(
+    spark, sample_dir, plan_of, setting
+):
+    def header_joins() -> list[str]:
+        plan = plan_of(ride_files.ride_csv_scan(spark, sample_dir))
+        return re.findall(r"(\w+Join) .* (Inner|LeftAnti)", plan)
+
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert "Broadcast" in plan_of(ride_files.ride_csv_scan(spark, sample_dir))
+    assert header_joins() == [("BroadcastHashJoin", "Inner")]
     setting(BROADCAST_ROWS_SETTING, 5)
-    assert "Broadcast" not in plan_of(ride_files.ride_csv_scan(spark, sample_dir))
+    assert header_joins() == [
+        ("BroadcastHashJoin", "Inner"),
+        ("SortMergeJoin", "Inner"),
+        ("BroadcastHashJoin", "LeftAnti"),
+    ]

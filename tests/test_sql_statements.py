@@ -78,6 +78,7 @@ STATEMENTS = {
     drivers.driver_city_performance: drivers.DRIVER_CITY_PERFORMANCE_SQL,
     drivers.rating_histogram: drivers.RATING_HISTOGRAM_SQL,
     drivers.earnings_spread: drivers.EARNINGS_SPREAD_SQL,
+    drivers.driver_shifts: drivers.DRIVER_SHIFTS_SQL,
     places.demand_hotspots: places.DEMAND_HOTSPOTS_SQL,
     places.hotspots_all_time: places.HOTSPOTS_ALL_TIME_SQL,
     places.hotspot_weekly_change: places.HOTSPOT_WEEKLY_CHANGE_SQL,
@@ -95,7 +96,7 @@ STATEMENTS = {
     live.stream_surge_alerts: live.SURGE_ALERTS_SQL,
     live.stream_live_hotspots: live.SLIDING_HOTSPOTS_SQL,
     live.stream_driver_scorecard: live.FEED_SCORECARD_SQL,
-    live.stream_driver_shifts: live.DRIVER_SHIFTS_SQL,
+    live.stream_driver_shifts: live.FEED_SHIFTS_SQL,
     live.stream_feed_lateness: live.FEED_HEALTH_SQL,
     live.stream_demand_monitor: live.DEMAND_SPIKES_SQL,
     estimates.approx_hotspots: estimates.NOTABLE_CELLS_SQL,

@@ -31,7 +31,7 @@ JOBS = {
     monitors.feed_health: ("ride_feed", [], live.FEED_HEALTH_SQL),
     monitors.live_scorecard: ("ride_feed", ["drivers"], live.FEED_SCORECARD_SQL),
     monitors.demand_monitor: ("ride_feed", ["rides"], live.DEMAND_SPIKES_SQL),
-    live_shifts: ("ride_feed", [], live.DRIVER_SHIFTS_SQL),
+    live_shifts: ("ride_feed", [], live.FEED_SHIFTS_SQL),
     live_revenue_trend: ("ride_updates", ["rides"], live.CORRECTED_REVENUE_TREND_SQL),
 }
 
