@@ -212,6 +212,8 @@ def run_train(store: RideStore, args: Namespace) -> DataFrame:
 def run_forecast(store: RideStore, args: Namespace) -> DataFrame:
     """Publish the coming hours' demand from the models trained with --lags clock."""
     registry = ModelRegistry(store.spark, _registry_path(store, args))
+    if registry.load("clock").isEmpty():
+        raise SystemExit("there is no model to forecast from; run train with --lags clock first")
     hourly = store.hourly_demand.read()
     forecast = training.publish_forecast(hourly, registry, args.output, args.city, args.hours)
     return forecast.orderBy("city", "step")
@@ -248,7 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--city": {"help": "only this city"},
         "--as-of": {"type": datetime.fromisoformat, "help": "count back from this time, not now"},
         "--models": {"help": "where models are kept; by default in the store"},
-        "--lags": {"choices": ("rows", "clock"), "default": "rows", "help": "what lags count"},
+        "--lags": {"choices": ("rows", "clock"), "default": "clock", "help": "what lags count"},
     }
 
     def add(run: Callable, *shared: str) -> argparse.ArgumentParser:

@@ -27,7 +27,7 @@ def test_from_files_to_forecast(run, tmp_path):
     total = "|Avon|32400.00|"
 
     assert total in run("report", "revenue_by_city", "--files", inbox)
-    assert "|Avon|240|240|" in run("daily", inbox, "--lags", "clock")
+    assert "|Avon|240|240|" in run("daily", inbox)
     assert total in run("report", "revenue_by_city")
     assert "|Driver_1|Avon|240|" in run("report", "driver_performance", "--top-n", 1)
     assert "|Avon|6|2026-01-1105:00:00|1.0|" in run("forecast", tmp_path / "out", "--hours", 6)
@@ -45,6 +45,12 @@ def test_from_files_to_forecast(run, tmp_path):
     assert sum(map(len, exported)) == 241
 
 
+def test_no_forecast_is_published_without_a_model(run, tmp_path):
+    with pytest.raises(SystemExit, match="no model"):
+        run("forecast", tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_an_option_that_a_report_lacks_is_refused(run):
     with pytest.raises(SystemExit, match="revenue_by_city takes no --top-n"):
         run("report", "revenue_by_city", "--top-n", 3)
