@@ -5,7 +5,7 @@ busy its city is, so a window per city stays small, and the cities spread over t
 """
 
 from itertools import pairwise
-from math import cos, sin, tau
+from math import cos, inf, sin, tau
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,11 +110,12 @@ def feature_frame(hourly: DataFrame) -> DataFrame:
 
     A row with a null or NaN feature or measure is dropped, but still feeds the rows after it.
     """
-    # The weekly deviation is a number only if all features are. Testing them all in one predicate
-    # would make Spark's constraint inference double its work with each feature.
+    # All features are numbers if the weekly mean is finite. Testing them all in one predicate would
+    # make Spark's constraint inference double its work with each feature.
     return (
         with_features(with_target(hourly))
-        .dropna(subset=[*MEASURES, f"rolling_std_{HISTORY_HOURS}h"])
+        .where(F.abs(f"rolling_mean_{HISTORY_HOURS}h") < inf)
+        .dropna(subset=MEASURES)
         .selectExpr("city", "hour_bucket", "y AS ride_requests", *MEASURES, *FEATURES, "y")
     )
 

@@ -20,28 +20,38 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+STATE_PARTITIONS_SETTING = "spark.kerbflow.statePartitions"
 
 Sink = Callable[[DataFrame, int], None]
 
 _STARTING = threading.Lock()
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """How many databases the state is spread over; on one machine, more than cores only cost."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    return spark.conf.get(STATE_PARTITIONS_SETTING, str(partitions))
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it lacks, for a starting query to copy."""
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Each partition opens a database of its own, and Spark's 200 are too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        lent = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in lent:
-            spark.conf.set(name, settings[name])
+        lent = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        lent["spark.sql.shuffle.partitions"] = _state_partitions(spark)
+        earlier = {name: spark.conf.get(name, None) for name in lent}
         try:
+            for name, value in lent.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in lent:
-                spark.conf.unset(name)
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
