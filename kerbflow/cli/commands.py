@@ -1,102 +1,33 @@
-"""The command line: one subcommand for each job, all working on the store named by ``--store``."""
+"""What each subcommand does. A DataFrame that one returns is printed."""
 
-import argparse
-import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from kerbflow import schemas
+from kerbflow.cli import catalog
+from kerbflow.forecasting.baselines import naive_metrics
 from kerbflow.forecasting.holdout import error_summary
+from kerbflow.forecasting.models import feature_importances
 from kerbflow.forecasting.registry import ModelRegistry
-from kerbflow.operators import audits, demand, drivers, estimates, hotspots, revenue, surge
-from kerbflow.operators.cancellation import cancellation_model
-from kerbflow.operators.clusters import pickup_clusters
-from kerbflow.operators.shifts import driver_shifts
-from kerbflow.operators.zones import pickup_zones
+from kerbflow.operators import ride_lines
 from kerbflow.plans import housekeeping, load, publish, training, upkeep
 from kerbflow.plans.daily import load_and_retrain
 from kerbflow.plans.fallback import first_available
 from kerbflow.plans.rollup import rebuild_hourly_demand, refresh_hourly_demand
 from kerbflow.sources import exports
 from kerbflow.sources.database import URL_SETTING, configured_database
-from kerbflow.sources.dataset import BATCH_BYTES, watch_parquet
+from kerbflow.sources.dataset import watch_parquet
 from kerbflow.sources.ride_files import read_lines, watch_lines
 from kerbflow.sources.store import RideStore
-from kerbflow.streaming import monitors
-from kerbflow.streaming.ingest import feed_ingest, file_ingest
-from kerbflow.streaming.revenue import live_revenue_trend
-from kerbflow.streaming.shifts import live_shifts
-from kerbflow.support.session import session_builder
 
 log = logging.getLogger(__name__)
 
-REPORTS = (
-    demand.operating_cities,
-    demand.demand_patterns,
-    demand.demand_by_hour,
-    demand.daily_demand,
-    demand.rush_hours,
-    surge.surge_analysis,
-    surge.surge_detail,
-    surge.high_surge_hours,
-    surge.surge_episodes,
-    surge.surge_cancel_correlation,
-    surge.cancel_rate_by_surge,
-    cancellation_model,
-    revenue.revenue_trend,
-    revenue.completed_revenue_trend,
-    revenue.revenue_by_city,
-    revenue.revenue_breakdown,
-    revenue.platform_kpis,
-    drivers.driver_performance,
-    drivers.driver_city_performance,
-    drivers.rating_histogram,
-    drivers.earnings_spread,
-    driver_shifts,
-    hotspots.demand_hotspots,
-    hotspots.hotspot_weekly_change,
-    hotspots.trip_flows,
-    pickup_clusters,
-    pickup_zones,
-    audits.orphan_ride_keys,
-    audits.double_loaded_rides,
-    audits.service_area_audit,
-    audits.demand_bands,
-    audits.surge_band_audit,
-    audits.fare_audit,
-    estimates.daily_active_users,
-    estimates.earnings_quartiles,
-    estimates.ride_quantiles,
-)
-STREAMS = (
-    file_ingest,
-    feed_ingest,
-    monitors.live_hourly_demand,
-    monitors.surge_alerts,
-    monitors.live_hotspots,
-    monitors.live_scorecard,
-    monitors.feed_health,
-    monitors.demand_monitor,
-    live_shifts,
-    live_revenue_trend,
-)
-REPORT_OPTIONS = ("city", "days", "as_of", "top_n", "limit")
-
-
-def _by_name(jobs: Sequence[Callable]) -> dict[str, Callable]:
-    return {job.__name__: job for job in jobs}
-
-
-def _call(job: Callable, inputs: dict[str, Callable], **options):
-    """Call a job with the inputs that its parameters name, opening no others."""
-    parameters = inspect.signature(job).parameters
-    if unknown := [name for name in options if name not in parameters]:
-        raise SystemExit(f"{job.__name__} takes no --{unknown[0].replace('_', '-')}")
-    return job(**{name: inputs[name]() for name in parameters if name in inputs}, **options)
+REPORT_OPTIONS = ("city", "days", "as_of", "top_n", "limit", "week_start", "half_even")
+
+# A bound that was lifted, as opposed to one that was left at the report's default.
+UNLIMITED = object()
 
 
 def _registry_path(store: RideStore, args: Namespace) -> str:
@@ -109,6 +40,13 @@ def run_init(store: RideStore, args: Namespace) -> None:
     refresh_hourly_demand(store)
 
 
+def run_check(store: RideStore, args: Namespace) -> DataFrame:
+    """Show each ride file's header drift and number of invalid lines, loading nothing."""
+    lines = read_lines(store.spark, args.input)
+    counts = ride_lines.lines_per_file(lines, ride_lines.check_lines(lines)).drop("data_lines")
+    return ride_lines.header_drift(lines).join(counts, "file_name").orderBy("file_name")
+
+
 def run_load(store: RideStore, args: Namespace) -> DataFrame:
     """Load ride files, quarantining bad lines or, with --strict, refusing bad files."""
     if not args.strict:
@@ -177,7 +115,8 @@ def run_report(store: RideStore, args: Namespace) -> DataFrame | None:
         "cities": cities,
     }
     given = {name: vars(args)[name] for name in REPORT_OPTIONS if vars(args)[name] is not None}
-    report = _call(_by_name(REPORTS)[args.name], inputs, **given)
+    options = {name: None if value is UNLIMITED else value for name, value in given.items()}
+    report = catalog.call(catalog.REPORTS[args.name], inputs, **options)
     if args.output is None:
         return report
     log.info("Wrote %s", exports.write_json(report, args.output, args.name))
@@ -191,6 +130,8 @@ def run_sql(store: RideStore, args: Namespace) -> DataFrame:
 
 def run_export(store: RideStore, args: Namespace) -> None:
     """Publish the rides as CSV, or the served reports or dashboard panels as JSON."""
+    if args.city is not None and args.what != "reports":
+        raise SystemExit("only the reports can be exported for one --city")
     rides = store.rides.read()
     if args.what == "rides":
         exports.write_ride_csv(rides, args.output)
@@ -209,6 +150,21 @@ def run_train(store: RideStore, args: Namespace) -> DataFrame:
     return error_summary(training.train_models(hourly, registry, args.lags))
 
 
+def run_evaluate(store: RideStore, args: Namespace) -> DataFrame:
+    """Show the run log, feature importances, naive baselines or a backtest of the forecast."""
+    hourly = store.hourly_demand.read()
+    registry = ModelRegistry(store.spark, _registry_path(store, args))
+    match args.what:
+        case "runs":
+            return registry.runs.read().orderBy(["logged_at", "city"], ascending=[False, True])
+        case "importances":
+            return feature_importances(registry.load(args.lags)).orderBy("city", "position")
+        case "baselines":
+            return naive_metrics(training.split_rows(hourly, args.lags)).orderBy("city", "mae")
+        case _:
+            return training.backtest_forecast(hourly).orderBy("city", "step")
+
+
 def run_forecast(store: RideStore, args: Namespace) -> DataFrame:
     """Publish the coming hours' demand from the models trained with --lags clock."""
     registry = ModelRegistry(store.spark, _registry_path(store, args))
@@ -237,76 +193,4 @@ def run_stream(store: RideStore, args: Namespace) -> None:
         "drivers": store.drivers.read,
         "path": lambda: f"{store.path}/live/{args.name}",
     }
-    _call(_by_name(STREAMS)[args.name], inputs).start(args.every).awaitTermination()
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="kerbflow", description="Ride analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    options = {
-        "input": {"help": "where the input lies"},
-        "output": {"help": "the folder to publish in"},
-        "--city": {"help": "only this city"},
-        "--as-of": {"type": datetime.fromisoformat, "help": "count back from this time, not now"},
-        "--models": {"help": "where models are kept; by default in the store"},
-        "--lags": {"choices": ("rows", "clock"), "default": "clock", "help": "what lags count"},
-    }
-
-    def add(run: Callable, *shared: str) -> argparse.ArgumentParser:
-        name = run.__name__.removeprefix("run_").replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        command.add_argument("--store", required=True, help="the folder of the ride store")
-        command.add_argument("--show", type=int, default=50, help="how many result rows to print")
-        for option in shared:
-            command.add_argument(option, **options[option])
-        return command
-
-    init = add(run_init)
-    for table in ("rides", "drivers", "riders"):
-        init.add_argument(f"--{table}", help=f"Parquet data that the {table} table starts from")
-    add(run_load, "input").add_argument("--strict", action="store_true")
-    add(run_database).add_argument("direction", choices=("import", "export"))
-    add(run_correct, "input")
-    add(run_refresh).add_argument("--full", action="store_true", help="recompute every day")
-    add(run_rate_drivers, "--as-of")
-    add(run_compact)
-    add(run_unused)
-
-    report = add(run_report, "--city", "--as-of")
-    report.add_argument("name", choices=_by_name(REPORTS))
-    for number in ("--days", "--top-n", "--limit"):
-        report.add_argument(number, type=int)
-    report.add_argument("--files", help="ride files to answer from if the store is unavailable")
-    report.add_argument("--cities", help="the Parquet table of service areas")
-    report.add_argument("--output", help="write all rows as JSON to this folder")
-
-    sql = add(run_sql)
-    sql.add_argument("statement")
-    sql.add_argument("--value", action="append", default=[], metavar="NAME=VALUE")
-
-    export = add(run_export, "--city", "--as-of")
-    export.add_argument("what", choices=("rides", "reports", "dashboard"))
-    export.add_argument("output", **options["output"])
-
-    add(run_train, "--models", "--lags").add_argument("--tune", action="store_true")
-    add(run_forecast, "output", "--models", "--city").add_argument("--hours", type=int, default=24)
-    add(run_daily, "input", "--models", "--lags")
-
-    stream = add(run_stream)
-    stream.add_argument("name", choices=_by_name(STREAMS))
-    stream.add_argument("input", help="the folder to watch")
-    stream.add_argument("--every", help="the time between batches, such as '30 seconds'")
-    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one subcommand, and print the first rows of its result if it has one."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("kerbflow").setLevel(logging.INFO)
-    result = args.run(RideStore(session_builder().getOrCreate(), args.store), args)
-    if result is not None:
-        result.show(args.show, truncate=False)
+    catalog.call(catalog.STREAMS[args.name], inputs).start(args.every).awaitTermination()

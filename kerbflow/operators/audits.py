@@ -100,7 +100,7 @@ def demand_bands(rides: DataFrame) -> DataFrame:
 
 
 def surge_band_audit(rides: DataFrame) -> DataFrame:
-    """Judge each ride's surge against the band allowed for its hour and weekday."""
+    """Check each ride's surge against the band allowed for its hour and weekday."""
     surge = F.col("surge_multiplier")
     verdict = (
         F.when(surge.isNull(), "missing")

@@ -46,10 +46,10 @@ def export_reports(
     return dict(zip(reports, written))
 
 
-def export_by_city(panel: DataFrame, folder: str, name: str) -> DataFrame:
-    """Publish a panel so that a client can fetch one city, and return the records as written."""
-    path = exports.write_json_by_city(panel, folder, name)
-    return exports.read_json_by_city(panel.sparkSession, path, panel.schema)
+def export_by_city(panel: DataFrame, folder: str, name: str, city: str | None = None) -> DataFrame:
+    """Publish a panel, or one city's part of it, by city; return the records as written."""
+    path = exports.write_json_by_city(panel, folder, name, city)
+    return exports.read_json_by_city(panel.sparkSession, path, panel.schema, city)
 
 
 def export_dashboard(

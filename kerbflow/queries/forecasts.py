@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.forecasting import baselines, features, models, recursive
+from kerbflow.forecasting import baselines, features, models
 from kerbflow.forecasting.holdout import error_summary, with_holdout
 from kerbflow.forecasting.registry import ModelRegistry
 from kerbflow.operators.demand import hourly_demand
@@ -166,9 +166,7 @@ def demand_forecast(
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of the 24-hour forecast grows with each step, over all held-out midnights."""
-    hourly = checkpointed(_ride_hours(spark, data_dir))
-    rows = training.split_rows(hourly, lags="clock")
-    return recursive.backtest(features.with_target(hourly), rows, training.fit_before_holdout(rows))
+    return training.backtest_forecast(checkpointed(_ride_hours(spark, data_dir)))
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ An export is written beside its target and renamed into place, so clients never
 a failed export leaves the earlier one as it was. The earlier one is kept under ``_superseded``.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from hashlib import md5
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,27 +59,28 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(mode="FAILFAST", **JSON_DIALECT).json(path)
 
 
-def city_key(city: Column) -> Column:
-    """The name of a city's folder: the hexadecimal MD5 digest of its UTF-8 name.
+def city_folder(city: str) -> str:
+    """The folder of a city's records, named by the MD5 digest of its UTF-8 name.
 
     City names hold slashes, spaces and accents, and some differ only in case or Unicode form. A
     digest is safe on every file system and in every URL, and any client can compute it.
     """
-    return F.md5(F.encode(city, "UTF-8"))
+    return f"city_key={md5(city.encode(), usedforsecurity=False).hexdigest()}"
 
 
-def write_json_by_city(report: DataFrame, folder: str, name: str) -> str:
-    """Publish a report with each city's records in ``folder/name/city_key=<key>``."""
-    keyed = report.withColumn("city_key", city_key(F.col("city")))
-    writer = keyed.write.format("json").options(**JSON_DIALECT).partitionBy("city_key")
-    return publish(report.sparkSession, writer, folder, name)
+def write_json_by_city(report: DataFrame, folder: str, name: str, city: str | None = None) -> str:
+    """Publish a report in ``folder/name`` with a subfolder per city, or replace only one city's."""
+    if city is not None:
+        write_json(report.where(F.col("city") == city), f"{folder}/{name}", city_folder(city))
+        return f"{folder}/{name}"
+    writer = report.withColumn("city_key", F.md5("city")).write.partitionBy("city_key")
+    return publish(report.sparkSession, writer.format("json").options(**JSON_DIALECT), folder, name)
 
 
 def read_json_by_city(
     spark: SparkSession, path: str, schema: StructType, city: str | None = None
 ) -> DataFrame:
     """Read an export of :func:`write_json_by_city`, whole or only one city's folder."""
-    records = read_json(spark, path, record(schema, city_key=TEXT))
     if city is not None:
-        records = records.where(F.col("city_key") == city_key(F.lit(city)))
-    return records.drop("city_key")
+        return read_json(spark, f"{path}/{city_folder(city)}", schema)
+    return read_json(spark, path, record(schema, city_key=TEXT)).drop("city_key")

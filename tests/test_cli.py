@@ -26,11 +26,14 @@ def test_from_files_to_forecast(run, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"rides.csv": csv_file(rides)})
     total = "|Avon|32400.00|"
 
+    assert "|rides.csv|240|||false|true|0|" in run("check", inbox)
     assert total in run("report", "revenue_by_city", "--files", inbox)
     assert "|Avon|240|240|" in run("daily", inbox)
     assert total in run("report", "revenue_by_city")
     assert "|Driver_1|Avon|240|" in run("report", "driver_performance", "--top-n", 1)
     assert "|Avon|6|2026-01-1105:00:00|1.0|" in run("forecast", tmp_path / "out", "--hours", 6)
+    assert "|Avon|hour_of_day|1|0.0|" in run("evaluate", "importances")
+    assert "|Avon|0|3|2|" in run("report", "demand_by_hour", "--days=all", "--week-start=monday")
 
     updates = [update(1, "2026-02-01 00:00:00", 0, city="Bree")]
     corrections = write_parquet(tmp_path / "updates.parquet", updates, RIDE_UPDATES)
@@ -56,7 +59,7 @@ def test_an_option_that_a_report_lacks_is_refused(run):
         run("report", "revenue_by_city", "--top-n", 3)
 
 
-@pytest.mark.parametrize("report", cli.REPORTS)
+@pytest.mark.parametrize("report", cli.catalog.REPORTS.values())
 def test_a_report_needs_only_tables_that_the_command_can_open(report):
     parameters = inspect.signature(report).parameters.values()
     required = {parameter.name for parameter in parameters if parameter.default is parameter.empty}
