@@ -10,6 +10,7 @@ from kerbflow.functions.grid import CELL, pickup_cell
 from kerbflow.functions.measures import NO_DRIVER, has_status, ride_count
 from kerbflow.functions.times import seconds_between, wall_clock
 from kerbflow.operators.filters import completed, in_city, lookback_start, recent
+from kerbflow.support.joins import join_lookup
 from kerbflow.support.ranking import first_rows, top_per_group
 
 
@@ -38,11 +39,9 @@ def demand_hotspots(
 
 def busy_cells(rides: DataFrame, share: Decimal) -> DataFrame:
     """The cells with at least ``share`` of their city's rides: at most ``1 / share`` per city."""
-    cells = cell_demand(rides)
-    cities = cells.groupBy("city").agg(F.sum("demand_count").alias("city_rides"))
-    return cells.join(cities, "city").where(
-        F.col("demand_count") >= F.col("city_rides") * F.lit(share)
-    )
+    cities = rides.groupBy("city").agg(ride_count("city_rides"))
+    cells = join_lookup(cell_demand(rides), cities, ["city"])
+    return cells.where(F.col("demand_count") >= F.col("city_rides") * F.lit(share))
 
 
 def hotspot_weekly_change(

@@ -33,7 +33,8 @@ def test_from_files_to_forecast(run, tmp_path):
     assert "|Driver_1|Avon|240|" in run("report", "driver_performance", "--top-n", 1)
     assert "|Avon|6|2026-01-1105:00:00|1.0|" in run("forecast", tmp_path / "out", "--hours", 6)
     assert "|Avon|hour_of_day|1|0.0|" in run("evaluate", "importances")
-    assert "|Avon|0|3|2|" in run("report", "demand_by_hour", "--days=all", "--week-start=monday")
+    week = run("report", "demand_by_hour", "--days=all", "--week-start=monday", "--show=168")
+    assert "|Avon|0|3|2|" in week
 
     updates = [update(1, "2026-02-01 00:00:00", 0, city="Bree")]
     corrections = write_parquet(tmp_path / "updates.parquet", updates, RIDE_UPDATES)
