@@ -134,7 +134,7 @@ def _town_rows(chance: random.Random) -> list[dict]:
 
 
 def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
-    """Write all input tables into the folder."""
+    """Write all input tables into the folder, each in random order and in several files."""
     chance = random.Random(seed)
     rides = [random_ride(chance, ride_id) for ride_id in range(-5, 2900)]
     rides += [chance.choice(rides[:20]) | {"ride_id": ride_id} for ride_id in range(2900, 3000)]
@@ -170,5 +170,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     }
     for name, rows in tables.items():
         chance.shuffle(rows)
-        write_parquet(folder / f"{name}.parquet", rows, TABLES[name])
+        for part in range(3):
+            path = folder / f"{name}.parquet" / f"part-{part}.parquet"
+            write_parquet(path, rows[part::3], TABLES[name])
     return str(folder)

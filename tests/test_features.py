@@ -38,6 +38,16 @@ def test_a_dropped_row_feeds_later_lags_but_an_absent_hour_does_not(spark):
     assert (len(by_clock), by_clock[181], by_clock[191]) == (32, 180, 0)
 
 
+def test_no_feature_depends_on_its_own_or_a_later_hour(spark):
+    plain, spiked = (
+        [[row[name] for name in FEATURES] for row in feature_rows(spark, series("Avon", demand))]
+        for demand in ([5] * 180, [5] * 175 + [900] * 5)
+    )
+    first_spike = 175 - 168
+    assert plain[: first_spike + 1] == spiked[: first_spike + 1]
+    assert plain[first_spike + 1] != spiked[first_spike + 1]
+
+
 def test_rolling_figures_stay_precise_after_a_huge_value_and_on_a_high_level(spark):
     demand = 10**7 + np.random.default_rng(1).integers(0, 3, 400)
     demand[5] = 10**15

@@ -1,6 +1,8 @@
 """The relational ride table, and falling back from one source to the next."""
 
 from datetime import datetime
+from itertools import chain, repeat
+from unittest import mock
 
 import pytest
 
@@ -29,6 +31,17 @@ def test_appending_again_adds_only_new_rides(spark, database):
     assert sorted_tuples(database.read_rides()) == sorted_tuples(frame(spark, rows))
 
 
+def test_an_append_that_meets_its_own_committed_rows_starts_over(spark, database, caplog):
+    database.create_table()
+    database.append_rides(frame(spark, [ride(1)]))
+    # The first attempt takes the table for empty, as does a task that is repeated after its commit.
+    ranges = chain([None], repeat((1, 1)))
+    with mock.patch.object(RideDatabase, "_id_range", side_effect=ranges):
+        database.append_rides(frame(spark, [ride(1), ride(2)]).coalesce(1))
+    assert "starting over" in caplog.text
+    assert sorted_tuples(database.read_rides(), "ride_id") == [(1,), (2,)]
+
+
 def test_filters_are_exact_values(spark, database):
     rows = [ride(n, city=city, request_ts="2026-01-05 12:00:00") for n, city in enumerate(CITIES)]
     database.create_table()

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbflow.queries import live
 from kerbflow.queries.fragments import WITHIN_LIMITS
-from kerbflow.schemas import RIDE_FEED, RIDE_UPDATES, RIDES
+from kerbflow.schemas import DRIVERS, RIDE_FEED, RIDE_UPDATES, RIDES
 from kerbflow.sources.dataset import TABLES, read_table, table_path, watch_parquet
 from kerbflow.sources.ride_files import watch_lines
 from kerbflow.sources.store import RideStore
@@ -19,7 +19,16 @@ from kerbflow.streaming.ingest import feed_ingest, file_ingest
 from kerbflow.streaming.job import STATE_SETTINGS, LiveJob
 from kerbflow.streaming.revenue import live_revenue_trend
 from kerbflow.streaming.shifts import live_shifts
-from tests.builders import csv_file, frame, ride, sorted_tuples, update, write_files, write_parquet
+from tests.builders import (
+    csv_file,
+    driver,
+    frame,
+    ride,
+    sorted_tuples,
+    update,
+    write_files,
+    write_parquet,
+)
 from tests.compare import assert_matches_sql
 from tests.failures import Crash, crash_before_commit
 
@@ -136,6 +145,23 @@ def test_a_correction_counts_once_if_the_trend_fails_to_commit(spark, tmp_path):
     assert sorted_tuples(job.catch_up(), "day", "revenue") == [("2026-01-06 00:00:00", "135.00")]
 
 
+def test_a_backlog_is_worked_off_in_batches(spark, awkward_dir, tmp_path):
+    feed = watch_parquet(spark, table_path(awkward_dir, "ride_feed"), RIDE_FEED, batch_bytes=1)
+    job = monitors.feed_health(feed, str(tmp_path))
+    assert_matches_sql(job.catch_up(), live.FEED_HEALTH_SQL, awkward_dir)
+    assert job.table.progress("batch") == 2
+
+
+def test_a_driver_who_is_registered_later_has_their_earlier_rides(spark, tmp_path):
+    for ride_id in (1, 2):
+        delivery = [ride(ride_id, driver_id=3 - ride_id)]
+        write_parquet(tmp_path / "inbox" / f"{ride_id}.parquet", delivery, RIDE_FEED)
+        feed = watch_parquet(spark, str(tmp_path / "inbox"), RIDE_FEED)
+        drivers = frame(spark, map(driver, range(1, ride_id + 1)), DRIVERS)
+        scorecard = monitors.live_scorecard(feed, drivers, str(tmp_path / "table")).catch_up()
+    assert sorted_tuples(scorecard, "driver_id", "total_rides") == [(1, 1), (2, 1)]
+
+
 def after_each_delivery(spark, tmp_path, job, deliveries, *columns: str) -> list[list[tuple]]:
     """The job's table after each delivery, all within one run of the stream."""
     (tmp_path / "inbox").mkdir()
