@@ -82,20 +82,22 @@ def _assign(pickups: DataFrame, centres: DataFrame, zones: int) -> DataFrame:
     )
 
 
+def _unpacked(point: str) -> str:
+    """SQL for a packed point's distance from the mean of its zone, and its coordinates."""
+    lat = f"(shiftright({point}, 31) - {_OFFSET}) / 1e6"
+    lng = f"({point} % {2**31} - {_OFFSET}) / 1e6"
+    return f"struct(hypot({lat} - lat, {lng} - lng) AS distance, {lat} AS lat, {lng} AS lng)"
+
+
 def _extra_centres(found: DataFrame, zones: int) -> DataFrame:
     """For cities with too few zones, an outermost point of zones that hold several points."""
     city = Window.partitionBy("city")
     divisible = F.col("lowest") < F.col("highest")
     turn = F.row_number().over(city.orderBy(~divisible, F.desc("rides"), "highest"))
-    return (
-        found.withColumn("wanted", divisible & (turn + F.count("rides").over(city) <= zones))
-        .where("wanted")
-        .selectExpr(
-            "city",
-            f"(shiftright(highest, 31) - {_OFFSET}) / 1e6 AS lat",
-            f"(highest % {2**31} - {_OFFSET}) / 1e6 AS lng",
-        )
-    )
+    wanted = divisible & (turn + F.count("rides").over(city) <= zones)
+    farther = f"greatest({_unpacked('lowest')}, {_unpacked('highest')}) AS point"
+    splitting = found.withColumn("wanted", wanted).where("wanted")
+    return splitting.selectExpr("city", farther).select("city", "point.lat", "point.lng")
 
 
 def pickup_zones(

@@ -26,9 +26,20 @@ CSV_DIALECT = {
 JSON_DIALECT = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def _claim(spark: SparkSession, folder: str, name: str) -> None:
+    """Note that ``folder/name`` is an export, refusing a name that something else has taken."""
+    note = f"{folder}/_exports/{name}"
+    if not files.exists(spark, note):
+        if files.exists(spark, f"{folder}/{name}"):
+            raise FileExistsError(f"{folder}/{name} exists and is not an earlier export")
+        files.create_text(spark, note, "")
+
+
 def publish(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> str:
-    """Run a prepared write as the export ``folder/name``, and return that path."""
-    target, attempt = f"{folder}/{name}", files.unique_name(name)
+    """Run a prepared write as ``folder/name``, an export or a part of one; return that path."""
+    export = name.partition("/")[0]
+    _claim(spark, folder, export)
+    target, attempt = f"{folder}/{name}", files.unique_name(export)
     writer.save(f"{folder}/_drafts/{attempt}")
     if files.exists(spark, target):
         files.move(spark, target, f"{folder}/_superseded/{attempt}")
@@ -71,7 +82,7 @@ def city_folder(city: str) -> str:
 def write_json_by_city(report: DataFrame, folder: str, name: str, city: str | None = None) -> str:
     """Publish a report in ``folder/name`` with a subfolder per city, or replace only one city's."""
     if city is not None:
-        write_json(report.where(F.col("city") == city), f"{folder}/{name}", city_folder(city))
+        write_json(report.where(F.col("city") == city), folder, f"{name}/{city_folder(city)}")
         return f"{folder}/{name}"
     writer = report.withColumn("city_key", F.md5("city")).write.partitionBy("city_key")
     return publish(report.sparkSession, writer.format("json").options(**JSON_DIALECT), folder, name)

@@ -1,5 +1,6 @@
 """The ride store: the fact table, its dimensions, the hourly rollup and the loaders' records."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,19 +66,24 @@ class RideStore:
     def growth_since(self, versions: dict[str, int]) -> DataFrame:
         """Each table's rows at the given version, its rows now, and the difference."""
 
-        def marks(name: str) -> list[DataFrame]:
-            table = self.tables[name]
-            # The first part counts for nothing, and keeps an empty table in the report.
-            parts = [
-                (self.spark.range(0, 1, 1, 1), "NULL"),
-                (table.read(version=versions[name]), "false"),
-                (table.read(), "true"),
-            ]
-            label = f"'{name}' AS table_name"
-            return [rows.selectExpr(label, f"boolean({now}) AS now") for rows, now in parts]
-
-        before, after = F.count_if(~F.col("now")), F.count_if("now")
-        rows = reduce(DataFrame.union, [part for name in versions for part in marks(name)])
+        def tallies(name: str) -> Iterator[DataFrame]:
+            table, version = self.tables[name], versions[name]
+
+            def counted(rows: DataFrame, before: int, after: int) -> DataFrame:
+                weights = f"{before} AS before", f"{after} AS after"
+                return rows.selectExpr(f"'{name}' AS table_name", *weights)
+
+            # This row counts for nothing, and keeps an empty table in the report.
+            yield counted(self.spark.range(1, numPartitions=1), 0, 0)
+            if table.only_appended_since(version):
+                yield counted(table.read(version=version), 1, 1)
+                yield counted(table.written_since(version), 0, 1)
+            else:
+                yield counted(table.read(version=version), 1, 0)
+                yield counted(table.read(), 0, 1)
+
+        before, after = F.sum("before"), F.sum("after")
+        rows = reduce(DataFrame.union, [part for name in versions for part in tallies(name)])
         return rows.groupBy("table_name").agg(
             before.alias("rows_before"),
             (after - before).alias("rows_added"),

@@ -109,6 +109,12 @@ class Table:
         """The current rows that were written after the given version."""
         return self._read(sorted({*self.version().folders} - {*self.version(version).folders}))
 
+    def only_appended_since(self, version: int) -> bool:
+        """Whether all rows of the given version are still in place."""
+        old, new = self.version(version), self.version()
+        origins = {(state.origin, *state.origin_days_replaced) for state in (old, new)}
+        return len(origins) == 1 and {*old.folders} <= {*new.folders}
+
     def days_changed_since(self, version: int) -> set[str]:
         """The days that gained, lost or changed rows after the given version."""
         old, new = self.version(version), self.version()

@@ -48,6 +48,13 @@ def test_an_export_replaces_the_earlier_one_unless_it_fails(spark, tmp_path):
     assert sorted_tuples(exports.read_ride_csv(spark, path), "ride_id") == [(2,)]
 
 
+def test_a_folder_that_is_no_export_is_never_replaced(spark, tmp_path):
+    (tmp_path / "rides").mkdir()
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        exports.write_ride_csv(frame(spark, [ride(1)]), str(tmp_path))
+    assert list(tmp_path.rglob("*")) == [tmp_path / "rides"]
+
+
 def test_reports_are_plain_json_with_nulls_and_zoneless_times(spark, tmp_path):
     rides = frame(spark, [ride(1), ride(2, city="Bree")])
     drivers = frame(spark, [driver(1)], DRIVERS)
