@@ -20,6 +20,7 @@ from kerbflow.plans.rollup import refresh_hourly_demand
 from kerbflow.schemas import ISSUED_ID_FLOOR
 from kerbflow.sources.ride_files import read_lines
 from kerbflow.sources.store import RideStore
+from kerbflow.sources.table import Table
 from kerbflow.support import files
 from kerbflow.support.joins import taken_keys
 from kerbflow.support.ranking import numbered
@@ -80,16 +81,19 @@ def sort_out_lines(store: RideStore, checked: DataFrame, stage: Stage) -> DataFr
     return own.unionByName(issued)
 
 
+def _append_unknown(table: Table, people: DataFrame, key: str) -> None:
+    with table.held():
+        table.append(people.join(table.read(), key, "left_anti"))
+
+
 def append_riders(store: RideStore, arrivals: DataFrame) -> None:
     """Add the riders of new rides that the rider table lacks."""
-    riders = derive_riders(arrivals)
-    store.riders.append(riders.join(store.riders.read(), "rider_id", "left_anti"))
+    _append_unknown(store.riders, derive_riders(arrivals), "rider_id")
 
 
 def append_drivers(store: RideStore, arrivals: DataFrame, order: Sequence[str] = LINE) -> None:
     """Add the drivers of new rides that the driver table lacks, each from their first ride."""
-    drivers = derive_drivers(arrivals, order)
-    store.drivers.append(drivers.join(store.drivers.read(), "driver_id", "left_anti"))
+    _append_unknown(store.drivers, derive_drivers(arrivals, order), "driver_id")
 
 
 def append_dimensions(store: RideStore, arrivals: DataFrame, order: Sequence[str] = LINE) -> None:
@@ -104,7 +108,7 @@ def append_dimensions(store: RideStore, arrivals: DataFrame, order: Sequence[str
 def load_rides(store: RideStore, rides: DataFrame) -> None:
     """Load typed rides from a source that enforces their key and limits, such as a database."""
     store.create()
-    with staging(store.spark) as stage:
+    with store.rides.held(), staging(store.spark) as stage:
         rides = stage(rides)
         taken = taken_keys(store.rides.read(), rides, "ride_id")
         arrivals = rides.join(taken, "ride_id", "left_anti")
@@ -116,7 +120,7 @@ def load_rides(store: RideStore, rides: DataFrame) -> None:
 def load_lines(store: RideStore, lines: DataFrame, until: LastStep = "rollup") -> None:
     """Load the valid lines and quarantine the rest, stopping after the step named in ``until``."""
     store.create()
-    with staging(store.spark) as stage:
+    with store.rides.held(), staging(store.spark) as stage:
         arrivals = sort_out_lines(store, stage(check_lines(lines)), stage)
         append_dimensions(store, arrivals)
         if until != "dimensions":
@@ -148,7 +152,7 @@ def load_whole_files(store: RideStore, lines: DataFrame) -> DataFrame:
     to its next refresh.
     """
     store.create()
-    with staging(store.spark) as stage:
+    with store.rides.held(), staging(store.spark) as stage:
         checked = stage(check_lines(lines))
         offered = _with_issued_ids(store, checked)
         verdicts = checkpointed(whole_file_verdicts(lines, offered, store.rides.read()))

@@ -33,11 +33,11 @@ def apply_corrections(store: RideStore, updates: DataFrame) -> DataFrame:
 
     logged = store.corrections.version().number
     backlog = store.corrections.written_since(store.rides.progress("corrections_version"))
-    replaced = broadcast_if_small(
-        stored_matches(store.rides.read(), backlog, "ride_id").select("ride_id", "request_ts")
-    )
     pending = latest_per_ride(backlog)
-    store.rides.merge(pending, ["ride_id"], stale=replaced, corrections_version=logged)
+    with store.rides.held():
+        stored = store.rides.read().select("ride_id", "request_ts")
+        replaced = broadcast_if_small(stored_matches(stored, backlog, "ride_id"))
+        store.rides.merge(pending, ["ride_id"], stale=replaced, corrections_version=logged)
 
     known = replaced.select("ride_id", F.lit("updated").alias("outcome"))
     applied = pending.select("ride_id", "update_id").join(known, "ride_id", "left")

@@ -13,7 +13,8 @@ moves on, and lost tasks recompute the same rows. Each table must have one write
 
 import dataclasses
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -28,6 +29,10 @@ from kerbflow.support import files
 PARTITION = "request_date"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote to a table at once, and this one's write was not made visible."""
+
+
 @dataclasses.dataclass(frozen=True)
 class Version:
     """What a table consists of after a write. Number 0 is the table before it is created."""
@@ -67,6 +72,7 @@ class Table:
         self.dated_by = dated_by
         self._small_days = small_days
         self._latest: Version | None = None
+        self._held = False
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, or else the latest."""
@@ -78,10 +84,24 @@ class Table:
             names = files.child_names(self.spark, f"{self.path}/_versions")
             numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
             self._latest = self.version(max(numbers, default=0))
-        while files.exists(self.spark, self._version_file(self._latest.number + 1)):
+        while not self._held and self._has_version(self._latest.number + 1):
             self._latest = self.version(self._latest.number + 1)
         return self._latest
 
+    @contextmanager
+    def held(self) -> Iterator[None]:
+        """Read and write from the current version on, blind to other writers, for one block.
+
+        If another writer gets in between, the block's write then fails, instead of acting on what
+        it read too early.
+        """
+        self.version()
+        self._held = True
+        try:
+            yield
+        finally:
+            self._held = False
+
     def exists(self) -> bool:
         """Whether the table has been created. One that has not reads as empty."""
         return self.version().number > 0
@@ -175,10 +195,15 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
+    def _has_version(self, number: int) -> bool:
+        return files.exists(self.spark, self._version_file(number))
+
     def _commit(self, base: Version, progress: dict[str, int], **content) -> None:
         new = dataclasses.replace(
             base, number=base.number + 1, progress=base.progress | progress, **content
         )
+        if self._has_version(new.number):
+            raise ConcurrentWriteError(f"another job has changed {self.path}; run this one again")
         text = json.dumps(dataclasses.asdict(new), indent=1)
         files.create_text(self.spark, self._version_file(new.number), text)
         self._latest = new

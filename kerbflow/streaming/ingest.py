@@ -29,7 +29,7 @@ def feed_ingest(feed: DataFrame, store: RideStore) -> LiveJob:
     """Append each ride of the feed once, however late; quarantine records that break a limit."""
 
     def sink(batch: DataFrame, _number: int) -> None:
-        with staging(store.spark) as stage:
+        with store.rides.held(), staging(store.spark) as stage:
             valid, invalid = split_by_limits(stage(batch))
             run_together(
                 store.spark,
@@ -45,7 +45,7 @@ def file_ingest(lines: DataFrame, store: RideStore) -> LiveJob:
 
     def sink(batch: DataFrame, number: int) -> None:
         batch = with_line_numbers(batch)
-        with staging(store.spark) as stage:
+        with store.rides.held(), staging(store.spark) as stage:
             checked = stage(check_lines(batch))
             arrivals = sort_out_lines(store, checked, stage)
 

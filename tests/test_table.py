@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.schemas import RIDES
-from kerbflow.sources.table import Table
+from kerbflow.sources.table import ConcurrentWriteError, Table
 from tests.builders import frame, ride, sorted_tuples, write_parquet
 
 
@@ -70,3 +70,12 @@ def test_another_handle_sees_new_rows_and_their_progress(spark, table):
     table.append(frame(spark, [on_day(4, 1)]), batch=7)
     table.append(frame(spark, []))
     assert (other.progress("batch"), ids(other.written_since(1))) == (7, [4])
+
+
+def test_a_write_based_on_an_outdated_read_is_refused(spark, table):
+    with table.held():
+        Table(spark, table.path, RIDES, "request_ts").append(frame(spark, [on_day(4, 1)]))
+        assert ids(table.read()) == [1, 2, 3]
+        with pytest.raises(ConcurrentWriteError):
+            table.append(frame(spark, [on_day(4, 1)]))
+    assert ids(table.read()) == [1, 2, 3, 4]
