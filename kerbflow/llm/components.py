@@ -35,8 +35,8 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     """Each ``node`` with the ``root`` that stands for its component; roots themselves have no row.
 
     ``links`` has two columns of nodes. Tasks contract their share of the links until no node has
-    two parents, and the trees are then flattened by pointer jumping. Links are dealt by child, which
-    gets at most one from each task, so even a giant component never gathers in one place.
+    two parents, and the trees are then flattened by pointer jumping. Links are dealt by child,
+    which gets at most one from each task, so even a giant component never gathers in one place.
     """
     links = stored(links.toDF("node", "parent"))
     while True:

@@ -80,4 +80,5 @@ def group_equal_texts(docs: DataFrame, first_digit_bytes: int = FIRST_DIGIT_BYTE
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``group_equal_texts`` keeps, unchanged."""
     groups = group_equal_texts(docs.select("doc_id", "text", row_key().alias("key")))
-    return repeat_rows(docs, row_key(), groups.where("kept").select("key", F.lit(1).alias("copies")))
+    kept = groups.where("kept").select("key", F.lit(1).alias("copies"))
+    return repeat_rows(docs, row_key(), kept)

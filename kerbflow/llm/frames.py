@@ -52,7 +52,8 @@ def with_computed(
             for rows in slices_of(measure(column).fill_null(0).to_numpy() + ROW_SIZE, SLICE_SIZE):
                 yield pa.record_batch([*batch[rows].columns, *compute(column[rows])], schema.names)
 
-    return frame.mapInArrow(add_columns, schema)
+    # By position, since ``mapInArrow`` cannot look up a name that holds a dot.
+    return frame.toDF(*map(str, range(len(frame.columns)))).mapInArrow(add_columns, schema)
 
 
 def salt(frame: DataFrame, *columns: str) -> Column:

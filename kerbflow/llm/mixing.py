@@ -36,7 +36,7 @@ class Mix:
     schedule: DataFrame
 
     def report(self) -> DataFrame:
-        """Per input row: ``size``, its source's ``source_size`` and ``target``, and words ``taken``."""
+        """Per input row: ``size``, ``source_size``, the source's ``target``, words ``taken``."""
         uses = self.schedule.groupBy("serial").agg(F.count("*").alias("copies"))
         lanes = self.rows.select("queue", "lane").distinct().join(self.sources, "queue")
         rows = self.rows.join(lanes, ["queue", "lane"]).join(uses, "serial", "left")
@@ -52,7 +52,7 @@ class Mix:
 
 
 def _lane(frame: DataFrame, draw: Column) -> Column:
-    """The stretch of the shuffled order that a 64-bit draw falls in. It never falls as they rise."""
+    """The stretch of the shuffled order that a 64-bit draw falls in; lanes are in that order."""
     bits = (LANES_PER_TASK * shuffle_partitions(frame)).bit_length()
     return F.shiftright(draw, 64 - bits)
 
@@ -105,7 +105,8 @@ def _finish_times(rows: DataFrame, sources: DataFrame, epochs: int, seed: int) -
     )
     in_lane = F.sum("size").over(Window.partitionBy(place).orderBy("draw", "key", "serial"))
     finish = (F.col("before") + in_lane) / F.col("weight")
-    return queued.join(lanes, place).select("key", "serial", "epoch", "size", finish.alias("finish"))
+    timed = queued.join(lanes, place).withColumn("finish", finish)
+    return timed.select("key", "serial", "epoch", "size", "finish")
 
 
 def plan_mix(

@@ -40,7 +40,7 @@ def _zones(free: int, count: int) -> list[int]:
 
 
 def _split_cells(cells: DataFrame, max_distance: int, pivots: int) -> DataFrame:
-    """Put each fingerprint into one smaller ``cell`` per zone of the bits that are still ``free``."""
+    """Put each fingerprint into one smaller ``cell`` per zone of the bits still ``free``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,8 +81,7 @@ def links_within_cells(fingerprints: np.ndarray, cells: np.ndarray, limit: int)
 
 
 def close_pairs(distinct: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """All pairs (``low``, ``high``) of a column ``fingerprint`` of distinct longs that differ in at
-    most ``max_distance`` bits."""
+    """All pairs (``low``, ``high``) of distinct ``fingerprint`` values within the distance."""
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be from 0 to 63 bits")
     cells = distinct.select("fingerprint", F.expr("0L AS cell"), F.expr("-1L AS free"))
@@ -95,7 +94,8 @@ def close_pairs(distinct: DataFrame, max_distance: int, cell_rows: int = CELL_RO
         cells = sized.where(crowded)
 
     def link(rows: pa.Table) -> pa.Table:
-        found = links_within_cells(rows["fingerprint"].to_numpy(), rows["cell"].to_numpy(), max_distance)
+        columns = rows["fingerprint"].to_numpy(), rows["cell"].to_numpy()
+        found = links_within_cells(*columns, max_distance)
         return pa.table({"low": found.min(axis=0), "high": found.max(axis=0)})
 
     members = reduce(DataFrame.union, levels)

@@ -64,7 +64,7 @@ STATISTICS = len(text_statistics(b""))
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and ``statistics``, stored, so that fitting and scoring read no text."""
+    """Each row's ``doc_id`` and ``statistics``, stored, so that texts are read only once."""
 
     def measure(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(map(text_statistics, byte_strings(texts)), pa.list_(pa.float64()))]

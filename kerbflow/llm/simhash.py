@@ -45,7 +45,7 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([simhash(text, shingle_words) for text in byte_strings(texts)], pa.int64())]
+        return [pa.array(map(simhash, byte_strings(texts), repeat(shingle_words)), pa.int64())]
 
     texts = spread_rows(docs.select(row_key().alias("key"), whole_text().alias("text")))
     rows = with_computed(texts, "text", "fingerprint long", lambda: compute)
@@ -72,9 +72,11 @@ def group_near_copies(
     """
     rows = _fingerprints(docs, shingle_words)
     smallest = {"component_id": F.min("first.key.doc_id")}
-    named = with_group_totals(stored(_rooted(rows, max_distance)), ["root"], smallest, ["fingerprint"])
+    rooted = stored(_rooted(rows, max_distance))
+    named = with_group_totals(rooted, ["root"], smallest, spread_by=["fingerprint"])
     per_salt = named.select("fingerprint", F.explode("salts").alias("salt"), "component_id")
-    return rows.join(per_salt, ["fingerprint", "salt"]).select("key.doc_id", "fingerprint", "component_id")
+    grouped = rows.join(per_salt, ["fingerprint", "salt"])
+    return grouped.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(
