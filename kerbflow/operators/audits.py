@@ -10,7 +10,7 @@ from kerbflow.functions.grid import DROP_REACH, PICKUP_REACH, near_centre
 from kerbflow.functions.measures import COMPLETED, fares, has_status, ride_count
 from kerbflow.functions.times import request_hour
 from kerbflow.schemas import FARE, RIDES
-from kerbflow.support.joins import join_lookup
+from kerbflow.support.joins import join_lookup, sieved, with_group_totals
 from kerbflow.support.scratch import checkpointed
 
 # Upstream systems price in floating point and may be off by a cent.
@@ -41,20 +41,18 @@ def orphan_ride_keys(rides: DataFrame, drivers: DataFrame, riders: DataFrame) ->
 def double_loaded_rides(rides: DataFrame) -> DataFrame:
     """Rides that equal a ride with a lower id in every other column.
 
-    Only an 8-byte fingerprint per ride is shuffled to find the suspects. These are then compared
-    in full, so a chance collision of fingerprints reports nothing.
+    Only an 8-byte fingerprint per ride is shuffled to find the suspects, which a second scan sieves
+    out. These are then compared in full, so a chance collision of fingerprints reports nothing.
     """
     content = [name for name in RIDES.names if name != "ride_id"]
     marked = rides.withColumn("fingerprint", F.xxhash64(*content))
     shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    suspects = join_lookup(marked, shared, ["fingerprint"], "left_semi")
+    suspects = sieved(marked, shared, "fingerprint")
     suspects = checkpointed(suspects.select("ride_id", F.struct(*content).alias("ride")))
-    groups = suspects.groupBy("ride").agg(
-        F.min("ride_id").alias("original_ride_id"), ride_count("copies")
-    )
+    totals = {"original_ride_id": F.min("ride_id"), "copies": F.count("*")}
     excess = F.when(has_status(COMPLETED), F.col("final_fare")).otherwise(0).cast(FARE)
     return (
-        join_lookup(suspects, groups, ["ride"])
+        with_group_totals(suspects, ["ride"], totals, spread_by=["ride_id"])
         .where(F.col("ride_id") > F.col("original_ride_id"))
         .select("ride_id", "original_ride_id", "copies", "ride.*")
         .withColumn("excess_revenue", excess)

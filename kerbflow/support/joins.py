@@ -1,9 +1,12 @@
-"""Joins that keep a large side from being shuffled when the other side proves to be small."""
+"""Joins that gather no hot key in one task, and shuffle or read as little as they can."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.support.scratch import checkpointed
+from kerbflow.support.spread import shuffle_partitions
 
 # The most rows that are broadcast. Such rows are keys or short records, under 200 MB in all.
 BROADCAST_ROWS_SETTING = "spark.kerbflow.broadcastRows"
@@ -12,6 +15,13 @@ DEFAULT_BROADCAST_ROWS = 500_000
 # With this many keys kept out of a shuffle, none in it holds a thousandth of the rows.
 HOT_KEYS = 1000
 
+# A batch's keys are summed up in at most this many blocks, and looked up in this many ranges.
+KEY_BLOCKS = 10_000
+KEY_RANGES = 32
+
+# A sieve has at most 2**22 words of 64 bits, which as broadcast rows take under 200 MB.
+SIEVE_WORD_BITS = 22
+
 
 def _broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
@@ -49,18 +59,68 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     return hot.unionByName(rows.join(frequent, on, "left_anti").join(lookup, on, how))
 
 
-def _within_range(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, bool]:
-    """The stored rows in the batch's key range, and whether its keys are few enough to broadcast.
+def salt(frame: DataFrame, *columns: str) -> Column:
+    """A number drawn from the columns, with as many values as a shuffle has tasks."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(frame))).cast("int")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: dict[str, Column], spread_by: Sequence[str]
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but never gather a group in one task.
 
-    Ids rise over time, so the range lets Parquet statistics skip most of a large table.
+    Groups are aggregated before the shuffle. Rows are salted by the columns ``spread_by``, and a
+    group's totals are sent once to each salt that its rows have. Keys must not be null.
+    """
+    salted = rows.withColumn("_salt", salt(rows, *spread_by))
+    named = [total.alias(name) for name, total in totals.items()]
+    groups = salted.groupBy(*keys).agg(*named, F.collect_set("_salt").alias("_salt"))
+    per_salt = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """The rows whose 64-bit ``hashed`` is in ``wanted``, and some others, without shuffling rows.
+
+    The wanted hashes set bits in a bitmap of bounded size. The more they are, the more others pass.
+    """
+    word = F.shiftrightunsigned(hashed, 64 - SIEVE_WORD_BITS)
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    passing = rows.withColumn("_word", word).join(F.broadcast(checkpointed(sieve)), "_word")
+    return passing.where(f"_bits & {bit} != 0").drop("_word", "_bits")
+
+
+def _key_ranges(batch: DataFrame, key: str) -> tuple[list[tuple[int, int]], int]:
+    """A few ranges that hold all the batch's keys and leave out its widest gaps, and its size."""
+    keyed, figures = batch.where(F.isnotnull(key)), [F.min(key), F.max(key), F.count(key)]
+    for block_bits in range(10, 64, 6):
+        blocks = keyed.groupBy(F.shiftright(key, block_bits)).agg(*figures).take(KEY_BLOCKS + 1)
+        if len(blocks) <= KEY_BLOCKS:
+            break
+    if not blocks:
+        return [], 0
+    _, lowest, highest, counts = zip(*sorted(blocks))
+    by_gap = sorted(range(1, len(blocks)), key=lambda block: highest[block - 1] - lowest[block])
+    starts = sorted([0, *by_gap[: KEY_RANGES - 1]])
+    ends = [*starts[1:], len(blocks)]
+    return [(lowest[start], highest[end - 1]) for start, end in zip(starts, ends)], sum(counts)
+
+
+def _near_keys(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """The stored rows in the batch's key ranges, and whether its keys are few enough to broadcast.
+
+    Ids rise over time, so the ranges let Parquet statistics skip most of a large table, even if a
+    few of the batch's keys are very old.
     """
-    count, lowest, highest = batch.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
-    return stored.where(F.col(key).between(lowest, highest)), count <= _broadcast_limit(batch)
+    ranges, count = _key_ranges(batch, key)
+    near = " OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges)
+    return stored.where(near or "false"), count <= _broadcast_limit(batch)
 
 
 def stored_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose ``key`` occurs in ``batch``, which is read twice."""
-    nearby, few = _within_range(stored, batch, key)
+    nearby, few = _near_keys(stored, batch, key)
     keys = batch.select(key)
     return nearby.join(F.broadcast(keys) if few else keys.distinct(), key, "left_semi")
 
@@ -69,10 +129,10 @@ def taken_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """What to anti-join rows of ``batch`` with, to drop those whose unique ``key`` is stored.
 
     For a small batch these are just its stored keys, broadcast, and neither side is shuffled. For a
-    large one they are all stored keys in its range; reduce the batch to one row per key before the
+    large one they are all stored keys near its own; reduce the batch to one row per key before the
     join, so that the copies of a hot key do not meet in one task.
     """
-    nearby, few = _within_range(stored.select(key), batch, key)
+    nearby, few = _near_keys(stored.select(key), batch, key)
     if not few:
         return nearby
     return F.broadcast(nearby.join(F.broadcast(batch.select(key)), key, "left_semi"))

@@ -41,6 +41,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Park a frame as Parquet until the application ends, for results that are read lazily."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'stored')}/rows"
+    frame.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that parks a frame as Parquet until the block ends.

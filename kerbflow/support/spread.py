@@ -14,11 +14,21 @@ def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_rows(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores. A larger one is not shuffled."""
     return scan.repartition(_cores(scan)) if scan.rdd.getNumPartitions() < _cores(scan) else scan
 
 
+def spread_keys(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` to as many tasks as there are cores, however small they are now."""
+    return frame.repartition(_cores(frame), *keys)
+
+
 def spread_groups(frame: DataFrame, *keys: str) -> GroupedData:
     """Group by ``keys`` in many tasks, which adaptive execution will not merge for being small.
 
@@ -29,5 +39,5 @@ def spread_groups(frame: DataFrame, *keys: str) -> GroupedData:
 
 def spread_pairs(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
     """Pair the groups of two frames by ``keys``, in as many tasks as there are cores."""
-    left, right = (side.repartition(_cores(side), *keys).groupBy(*keys) for side in (left, right))
+    left, right = (spread_keys(side, *keys).groupBy(*keys) for side in (left, right))
     return left.cogroup(right)

@@ -12,10 +12,10 @@ from kerbflow.sources.dataset import TABLES, table_path
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view of every table in the folder."""
+def connect(data_dir: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view of each of these tables in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         path = Path(table_path(data_dir, name))
         parts = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{parts}'")
