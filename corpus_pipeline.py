@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from kerbflow.llm.bpe import decode_documents, encode_documents
 from kerbflow.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from kerbflow.llm.exact_dedup import drop_exact_copies
-from kerbflow.llm.frames import stored
 from kerbflow.llm.language import fit_language_model, identify_language
 from kerbflow.llm.mixing import plan_mix
 from kerbflow.llm.queries import SOURCE_WEIGHTS, word_tokenizer_path
 from kerbflow.llm.simhash import drop_near_copies
+from kerbflow.support.scratch import stored
 
 LEAST_LANGUAGE_SCORE = 0.5
 

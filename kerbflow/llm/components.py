@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import scramble
-from kerbflow.llm.frames import salt, stored
+from kerbflow.support.joins import salt
+from kerbflow.support.scratch import stored
 
 LINKS_PER_TASK = 2**20
 

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import doc_id, evenly_spaced_text, row_key
-from kerbflow.llm.frames import repeat_rows, stored, with_group_totals
+from kerbflow.llm.frames import repeat_rows
+from kerbflow.support.joins import with_group_totals
+from kerbflow.support.scratch import stored
 
 FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 16

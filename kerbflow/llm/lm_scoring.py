@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm.arrays import binary_array, flat_bytes, segment_sums, slices_of, split_words
 from kerbflow.llm.blocks import Blocks
 from kerbflow.llm.context_mixing import LONGEST_STRETCH_BYTES, Contexts, MixingModel, OnlineLearner
-from kerbflow.llm.frames import stored
+from kerbflow.support.scratch import stored
 
 TRAINING_BLOCK_BYTES = 2**24
 SCORING_BLOCK_BYTES = 2**23

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import WORD, row_key, whole_text
-from kerbflow.llm.frames import repeat_rows, shuffle_partitions, stored, with_running_total
+from kerbflow.llm.frames import repeat_rows, with_running_total
 from kerbflow.support.ranking import numbered
+from kerbflow.support.scratch import stored
+from kerbflow.support.spread import shuffle_partitions
 
 Weights = Mapping[str | None, float] | Sequence[float]
 

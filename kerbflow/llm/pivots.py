@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import scramble
-from kerbflow.llm.frames import shuffle_partitions, stored, with_group_totals
+from kerbflow.support.joins import with_group_totals
+from kerbflow.support.scratch import stored
+from kerbflow.support.spread import shuffle_partitions
 
 PIVOTS = scramble(np.arange(1, 33))
 PIVOTS_PER_SPLIT = 4

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import byte_strings
 from kerbflow.llm.corpus import doc_id, whole_text
-from kerbflow.llm.frames import stored, with_computed
+from kerbflow.llm.frames import with_computed
+from kerbflow.support.scratch import stored
 from kerbflow.support.spread import spread_rows
 
 SENTENCE_MARKS = ".,"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kerbflow.llm.bpe import decode_documents, encode_documents
 from kerbflow.llm.corpus import evenly_spaced_text, in_fold, read_corpus_table
 from kerbflow.llm.exact_dedup import group_equal_texts
-from kerbflow.llm.frames import stored
 from kerbflow.llm.language import fit_language_model, identify_language
 from kerbflow.llm.lm_scoring import score_documents
 from kerbflow.llm.mixing import plan_mix
@@ -17,6 +16,7 @@ from kerbflow.llm.simhash import group_near_copies
 from kerbflow.llm.substring_dedup import remove_repeated_word_runs
 from kerbflow.llm.suffix_dedup import remove_repeated_bytes
 from kerbflow.llm.vector_search import integer_vectors, top_inner_products
+from kerbflow.support.scratch import stored
 
 GOOD_QUALITY_SCORE = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)

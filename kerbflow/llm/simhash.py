@@ -15,8 +15,10 @@ from xxhash import xxh64_digest
 from kerbflow.llm.arrays import byte_strings
 from kerbflow.llm.components import component_roots
 from kerbflow.llm.corpus import row_key, whole_text
-from kerbflow.llm.frames import repeat_rows, salt, stored, with_computed, with_group_totals
+from kerbflow.llm.frames import repeat_rows, with_computed
 from kerbflow.llm.pivots import close_pairs
+from kerbflow.support.joins import salt, with_group_totals
+from kerbflow.support.scratch import stored
 from kerbflow.support.spread import spread_rows
 
 SHINGLE_WORDS = 3

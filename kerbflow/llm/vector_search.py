@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.frames import stored
 from kerbflow.support.ranking import top_per_group
+from kerbflow.support.scratch import stored
 
 CELLS = 32
 BLOCK_VECTORS = 8192
