@@ -26,6 +26,8 @@ FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
 # The odd number next to 2**32 divided by the golden ratio, for multiplicative hashing.
 HASH_MULTIPLIER = 0x9E3779B1
+# Spark applies a limit up to this before the shuffle, so the largest language meets in no one task.
+SAMPLE_ROWS_PER_LANGUAGE = 1000
 # Every fifth sampled document of a language calibrates instead of training.
 CALIBRATION_STEP = 5
 TEMPERATURES = np.geomspace(0.05, 20, 121)
@@ -117,7 +119,8 @@ def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:
 def _balanced_sample(examples: DataFrame, rows: int) -> pa.Table:
     """The n-grams of at most ``rows`` distinct examples, drawn from the languages in turn."""
     drawn = examples.withColumn("draw", F.xxhash64("lang", "text"))
-    turns = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], rows)
+    distinct = drawn.select("lang", "draw").distinct()
+    turns = top_per_group(distinct, ["lang"], ["draw"], SAMPLE_ROWS_PER_LANGUAGE)
     chosen = turns.orderBy("position", "draw").limit(rows)
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
     table = _with_ngrams(sample).drop("text").toArrow()
@@ -158,12 +161,13 @@ def fit_temperature(margins: np.ndarray, labels: np.ndarray) -> float:
 
 
 def fit_language_model(
-    docs: DataFrame, sample_rows: int = 4000, settings: FtrlSettings = FtrlSettings()
+    docs: DataFrame, sample_rows: int = 8000, settings: FtrlSettings = FtrlSettings()
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    ``sample_rows`` bounds the examples whose vectors are collected to fit the weights. They are
-    chosen by content, so the model does not depend on partitioning, and copies count once.
+    ``sample_rows`` bounds the examples whose vectors are collected to fit the weights, of which a
+    language gives a thousand at most. They are chosen by content, so the model does not depend on
+    partitioning, and copies count once.
     """
     examples = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
