@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.support.ranking import top_per_group
-from kerbflow.support.scratch import stored
+from kerbflow.support.spread import shuffle_partitions
 
 CELLS = 32
 BLOCK_VECTORS = 8192
@@ -149,12 +149,12 @@ def top_inner_products(
     are separate candidates, and queries that share an id share one ranking.
     """
     blocks, file_count = _in_blocks(vectors, "block", block_vectors)
-    files = stored(blocks.groupBy("block").applyInArrow(_write_file, FILE_SCHEMA))
+    files = blocks.groupBy("block").applyInArrow(_write_file, FILE_SCHEMA)
     asked, batch_count = _in_blocks(queries, "batch", block_queries)
     batches = asked.groupBy("batch").agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("queries")
     )
-    tasks = min(file_count * batch_count, 8 * vectors.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(file_count * batch_count, 4 * shuffle_partitions(vectors))
 
     def for_each(side: DataFrame, name: str, count: int) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
