@@ -6,9 +6,8 @@ Beside a row's own text and ids, a task needs constant memory, and nothing is sh
 """
 
 import json
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import Any
 
@@ -34,7 +33,7 @@ LARGEST_TOKENIZER_BYTES = 2**26
 # The characters that are read, or the ids that are decoded, at a time.
 STEP = 2**12
 # A task remembers the ids of this many chunks, of up to this many characters.
-REMEMBERED_CHUNKS = 2**18
+REMEMBERED_CHUNKS = 2**19
 LONGEST_REMEMBERED_CHUNK = 64
 # No rule of a word splitter, such as that for 'll, looks further ahead than this.
 SPLIT_LOOKAHEAD = 4
@@ -42,6 +41,8 @@ SPLIT_LOOKAHEAD = 4
 # Neither normalising nor splitting reaches across the start of white space.
 CHUNK = regex.compile(r"\s*\S+|\s+")
 SPACE_AFTER_WORD = regex.compile(r"(?<=\S)\s")
+# The commonest chunk, which no normaliser changes and no splitter cuts.
+PLAIN_WORD = regex.compile(" [a-z]+")
 # All but marks and the Hangul vowels and finals, which NFC may join to what comes before them.
 NFC_STARTER = regex.compile(r"[^\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_Syllable_Type=T}]")
 
@@ -74,6 +75,21 @@ def _steps(text: str, boundary: "regex.Pattern[str]") -> Iterator[str]:
         start = end
 
 
+class _Memory(dict):
+    """The results of a function for short chunks. It starts afresh when it is full."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self.compute = compute
+
+    def __missing__(self, chunk: str) -> bytes:
+        result = self.compute(chunk)
+        if len(self) >= REMEMBERED_CHUNKS:
+            self.clear()
+        if len(chunk) <= LONGEST_REMEMBERED_CHUNK:
+            self[chunk] = result
+        return result
+
+
 class StreamingEncoder:
     """Encodes texts to the ids that the ``tokenizers`` library gives, adding no special tokens."""
 
@@ -87,17 +103,15 @@ class StreamingEncoder:
         bare = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
         self.normalise = bare.normalizer.normalize_str if bare.normalizer else str
         self.split = bare.pre_tokenizer.pre_tokenize_str
-        self.remembered = lru_cache(REMEMBERED_CHUNKS)(self._short_chunk)
+        self.blank_before_word = self.split(" a")[0][0].removesuffix("a")
+        self.packed_ids = _Memory(lambda chunk: array("i", self._chunk_ids(chunk)).tobytes())
 
     def _whole_words(self, normalised: str) -> list[str]:
         tokens: list[str] = []
         for symbols, _ in self.split(normalised):
-            tokens += self.merger.feed(symbols) + self.merger.end_word()
+            tokens += self.merger.end_word(symbols)
         return tokens
 
-    def _short_chunk(self, chunk: str) -> tuple[int, ...]:
-        return tuple(map(self.id_of, self._whole_words(self.normalise(chunk))))
-
     def _long_chunk(self, chunk: str) -> Iterator[str]:
         """Stream a chunk. The last characters of each step wait, since their word may go on."""
         waiting = ""
@@ -106,7 +120,7 @@ class StreamingEncoder:
             sure = max(len(text) - SPLIT_LOOKAHEAD, 0)
             for symbols, (start, end) in self.split(text):
                 if end <= sure:
-                    yield from self.merger.feed(symbols) + self.merger.end_word()
+                    yield from self.merger.end_word(symbols)
                 elif start + SPLIT_LOOKAHEAD >= sure:
                     sure = min(start, sure)
                     break
@@ -117,22 +131,27 @@ class StreamingEncoder:
             waiting = text[sure:]
         yield from self._whole_words(waiting)
 
-    def _chunk_ids(self, chunk: str) -> Iterator[int] | tuple[int, ...]:
-        if len(chunk) <= LONGEST_REMEMBERED_CHUNK:
-            return self.remembered(chunk)
-        return map(self.id_of, self._long_chunk(chunk))
-
-    def _runs_of_ids(self, text: str) -> Iterator[Iterator[int]]:
+    def _chunk_ids(self, chunk: str) -> Iterable[int]:
+        if PLAIN_WORD.fullmatch(chunk):
+            tokens = self.merger.end_word(self.blank_before_word + chunk[1:])
+        elif len(chunk) <= LONGEST_REMEMBERED_CHUNK:
+            tokens = self._whole_words(self.normalise(chunk))
+        else:
+            tokens = self._long_chunk(chunk)
+        return map(self.id_of, tokens)
+
+    def stream(self, text: str) -> Iterator[bytes]:
+        """The text's ids step by step, packed. A special token spelt out in it gets its own id."""
         for part in self.special.splititer(text) if self.special_ids else [text]:
             if part in self.special_ids:
-                yield iter([self.special_ids[part]])
+                yield array("i", [self.special_ids[part]]).tobytes()
             else:
                 for step in _steps(part, SPACE_AFTER_WORD):
-                    yield chain.from_iterable(map(self._chunk_ids, CHUNK.findall(step)))
+                    yield b"".join(map(self.packed_ids.__getitem__, CHUNK.findall(step)))
 
-    def encode(self, text: str) -> Iterator[int]:
-        """The text's ids, one by one. A special token that is spelt out in it gets its own id."""
-        return chain.from_iterable(self._runs_of_ids(text))
+    def encode(self, text: str) -> np.ndarray:
+        """All ids of the text."""
+        return np.frombuffer(b"".join(self.stream(text)), np.int32)
 
 
 def text_decoder(spec: dict[str, Any], readable: bool = False) -> TextDecoder:
@@ -167,7 +186,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = StreamingEncoder(shared.value, lookahead)
 
         def encode(texts: pa.Array) -> list[pa.Array]:
-            ids = [np.fromiter(encoder.encode(text), np.int32) for text in strings(texts)]
+            ids = [encoder.encode(text) for text in strings(texts)]
             return [pa.ListArray.from_arrays(offsets_of([*map(len, ids)]), np.concatenate(ids))]
 
         return encode

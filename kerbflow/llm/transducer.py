@@ -8,7 +8,7 @@ final. A word of any length is therefore encoded with a buffer of constant size.
 
 import codecs
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import repeat
+from heapq import heapify, heappop, heappush
 
 Merge = tuple[str, str]
 
@@ -44,19 +44,29 @@ class MergeTransducer:
         self.ranks, self.word_end, self.lookahead = ranks, word_end, lookahead
         self.pending = ""
 
-    def _merged(self, tokens: list[str]) -> list[str]:
-        """Apply the best merge, the leftmost of equals, until there is none."""
-        rank_of, never = self.ranks.get, len(self.ranks)
-        ranks = [*map(rank_of, zip(tokens, tokens[1:]), repeat(never)), never]
-        while (best := min(ranks)) < never:
-            at = ranks.index(best)
-            tokens[at] = token = tokens[at] + tokens.pop(at + 1)
-            del ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of((tokens[at - 1], token), never)
-            if at + 1 < len(tokens):
-                ranks[at] = rank_of((token, tokens[at + 1]), never)
-        return tokens
+    def _merged(self, symbols: list[str]) -> list[str]:
+        """Apply the best merge, the leftmost of equals, until there is none.
+
+        Tokens form a linked list. A place that was merged away, like that past the end, is empty.
+        """
+        rank_of, tokens = self.ranks.get, [*symbols, ""]
+        ranks = map(rank_of, zip(symbols, symbols[1:]))
+        queue = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
+        heapify(queue)
+        before, after = [*range(-1, len(tokens))], [*range(1, len(tokens))]
+        while queue:
+            rank, at = heappop(queue)
+            left, right = before[at], after[at]
+            if rank_of((tokens[at], tokens[right])) != rank:
+                continue
+            tokens[at] = token = tokens[at] + tokens[right]
+            tokens[right], right = "", after[right]
+            after[at], before[right] = right, at
+            if (rank := rank_of((tokens[left], token))) is not None:
+                heappush(queue, (rank, left))
+            if (rank := rank_of((token, tokens[right]))) is not None:
+                heappush(queue, (rank, at))
+        return list(filter(None, tokens))
 
     def feed(self, symbols: str) -> list[str]:
         """Read more of the word and emit the tokens that have become stable."""
@@ -71,12 +81,14 @@ class MergeTransducer:
                     self.pending = self.pending[len(token) :]
         return emitted
 
-    def end_word(self) -> list[str]:
-        """Emit the rest of the word."""
-        symbols, self.pending = list(self.pending), ""
-        if symbols:
-            symbols[-1] += self.word_end
-        return self._merged(symbols)
+    def end_word(self, symbols: str = "") -> list[str]:
+        """Read the word's last symbols and emit all tokens that are left."""
+        if len(self.pending) + len(symbols) >= 2 * self.lookahead and symbols:
+            return self.feed(symbols) + self.end_word()
+        rest, self.pending = list(self.pending + symbols), ""
+        if rest:
+            rest[-1] += self.word_end
+        return self._merged(rest)
 
 
 class TextDecoder:
