@@ -49,8 +49,6 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.run_correct, "input")
     add(commands.run_refresh).add_argument("--full", action="store_true", help="redo every day")
     add(commands.run_rate_drivers, "--as-of")
-    add(commands.run_compact)
-    add(commands.run_unused)
 
     report = add(commands.run_report, "--city", "--as-of")
     report.add_argument("name", choices=catalog.REPORTS)
@@ -72,7 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(commands.run_train, "--models", "--lags").add_argument("--tune", action="store_true")
     evaluate = add(commands.run_evaluate, "--models", "--lags")
-    evaluate.add_argument("what", choices=("runs", "importances", "baselines", "backtest"))
+    views = "runs", "history", "importances", "baselines", "backtest"
+    evaluate.add_argument("what", choices=views)
     forecast = add(commands.run_forecast, "output", "--models", "--city")
     forecast.add_argument("--hours", type=int, default=24, help="from 6 to 48")
     add(commands.run_daily, "input", "--models", "--lags")

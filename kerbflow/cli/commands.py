@@ -12,7 +12,7 @@ from kerbflow.forecasting.holdout import error_summary
 from kerbflow.forecasting.models import feature_importances
 from kerbflow.forecasting.registry import ModelRegistry
 from kerbflow.operators import ride_lines
-from kerbflow.plans import housekeeping, load, publish, training, upkeep
+from kerbflow.plans import load, publish, training, upkeep
 from kerbflow.plans.daily import load_and_retrain
 from kerbflow.plans.fallback import first_available
 from kerbflow.plans.rollup import rebuild_hourly_demand, refresh_hourly_demand
@@ -21,11 +21,15 @@ from kerbflow.sources.database import URL_SETTING, configured_database
 from kerbflow.sources.dataset import watch_parquet
 from kerbflow.sources.ride_files import read_lines, watch_lines
 from kerbflow.sources.store import RideStore
+from kerbflow.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 REPORT_OPTIONS = ("city", "days", "as_of", "top_n", "limit", "week_start", "half_even")
 
+# What the streams that build on stored rides need of them.
+HISTORY_COLUMNS = ("ride_id", "city", "request_ts", "final_fare", "ride_status")
+
 # A bound that was lifted, as opposed to one that was left at the report's default.
 UNLIMITED = object()
 
@@ -35,7 +39,7 @@ def _registry_path(store: RideStore, args: Namespace) -> str:
 
 
 def run_init(store: RideStore, args: Namespace) -> None:
-    """Create the store's tables, empty or from existing Parquet data that stays where it is."""
+    """Create the store's tables, empty or as copies of existing Parquet data."""
     store.create(rides=args.rides, drivers=args.drivers, riders=args.riders)
     refresh_hourly_demand(store)
 
@@ -50,22 +54,23 @@ def run_check(store: RideStore, args: Namespace) -> DataFrame:
 def run_load(store: RideStore, args: Namespace) -> DataFrame:
     """Load ride files, quarantining bad lines or, with --strict, refusing bad files."""
     if not args.strict:
-        return load.load_ride_files(store.spark, args.input, store.path)
+        before = store.folders()
+        load.load_ride_files(store.spark, args.input, store.path)
+        return store.growth_since(before)
     outcomes = load.load_whole_files(store, read_lines(store.spark, args.input))
     refresh_hourly_demand(store)
     return outcomes.orderBy("file_name")
 
 
 def run_database(store: RideStore, args: Namespace) -> None:
-    """Copy the rides that one side lacks between the store and spark.kerbflow.jdbc.url."""
+    """Copy the rows that one side lacks between the store and spark.kerbflow.jdbc.url."""
     database = configured_database(store.spark)
     if database is None:
         raise SystemExit(f"{URL_SETTING} is not set")
     if args.direction == "import":
-        load.load_rides(store, database.read_rides())
+        load.load_tables(store, *(table.read() for table in database.tables))
     else:
-        database.create_table()
-        database.append_rides(store.rides.read())
+        database.write(store.riders.read(), store.drivers.read(), store.rides.read())
 
 
 def run_correct(store: RideStore, args: Namespace) -> DataFrame:
@@ -86,17 +91,6 @@ def run_rate_drivers(store: RideStore, args: Namespace) -> DataFrame:
     return upkeep.refresh_driver_ratings(store, as_of=args.as_of).groupBy("changed").count()
 
 
-def run_compact(store: RideStore, _args: Namespace) -> None:
-    """Merge the small files that many loads or stream batches have left."""
-    housekeeping.compact_store(store)
-
-
-def run_unused(store: RideStore, _args: Namespace) -> None:
-    """List the data folders that no table needs any more."""
-    for folder in housekeeping.unused_folders(store.spark, store.path):
-        print(folder)
-
-
 def run_report(store: RideStore, args: Namespace) -> DataFrame | None:
     """Answer a report from the database if one is set, else the store, else --files."""
     spark = store.spark
@@ -151,12 +145,14 @@ def run_train(store: RideStore, args: Namespace) -> DataFrame:
 
 
 def run_evaluate(store: RideStore, args: Namespace) -> DataFrame:
-    """Show the run log, feature importances, naive baselines or a backtest of the forecast."""
+    """Show the run log, each city's history, feature importances, baselines or a backtest."""
     hourly = store.hourly_demand.read()
     registry = ModelRegistry(store.spark, _registry_path(store, args))
     match args.what:
         case "runs":
             return registry.runs.read().orderBy(["logged_at", "city"], ascending=[False, True])
+        case "history":
+            return registry.history(args.lags).orderBy("city", "run")
         case "importances":
             return feature_importances(registry.load(args.lags)).orderBy("city", "position")
         case "baselines":
@@ -183,14 +179,22 @@ def run_daily(store: RideStore, args: Namespace) -> DataFrame:
 
 def run_stream(store: RideStore, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --every, until it is stopped."""
-    spark, rides, batch = store.spark, store.rides, args.batch_bytes
+    spark, batch, path = store.spark, args.batch_bytes, f"{store.path}/live/{args.name}"
+
+    def history() -> DataFrame:
+        # A restarted stream must build on the same rides, though the store has gained its own.
+        rides = store.rides.read().select(*HISTORY_COLUMNS)
+        copy = Table(spark, f"{path}/_history", rides.schema)
+        copy.create(rides)
+        return copy.read()
+
     inputs = {
         "lines": lambda: watch_lines(spark, args.input, batch),
         "feed": lambda: watch_parquet(spark, args.input, schemas.RIDE_FEED, batch),
         "updates": lambda: watch_parquet(spark, args.input, schemas.RIDE_UPDATES, batch),
         "store": lambda: store,
-        "history": lambda: rides.read(version=housekeeping.pinned_version(rides, args.name)),
+        "history": history,
         "drivers": store.drivers.read,
-        "path": lambda: f"{store.path}/live/{args.name}",
+        "path": lambda: path,
     }
     catalog.call(catalog.STREAMS[args.name], inputs).start(args.every).awaitTermination()

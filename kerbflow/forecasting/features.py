@@ -4,8 +4,9 @@ Features are built on hourly series, not on rides. A series has at most 8,784 ro
 busy its city is, so a window per city stays small, and the cities spread over the cluster.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
-from math import cos, inf, sin, tau
+from math import cos, sin, tau
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.csv_fields import NUMBER
 from kerbflow.functions.measures import without_noise
 from kerbflow.functions.times import plus_hours
-from kerbflow.operators.demand import fill_gaps
+from kerbflow.operators.demand import clock_blocks, fill_gaps
 from kerbflow.schemas import TEXT
 from kerbflow.support.ranking import top_per_group
 
@@ -41,8 +42,6 @@ FEATURES = (*CALENDAR_FEATURES, *HISTORY_FEATURES)
 
 MEASURES = ("completed_rides", "avg_surge", "revenue")
 
-_IN_SERIES = "OVER (PARTITION BY city ORDER BY hour_bucket)"
-
 
 def with_target(hourly: DataFrame) -> DataFrame:
     """Add ``y``, the hour's requests as a double. A missing or unreadable count is 0."""
@@ -67,7 +66,7 @@ def with_calendar(hours: DataFrame) -> DataFrame:
     return hours.selectExpr("*", *named)
 
 
-def _with_rolling(series: DataFrame, span: int, block: int) -> DataFrame:
+def _with_rolling(series: DataFrame, span: int, block: int, in_series: str) -> DataFrame:
     """Add the mean and deviation of the ``span`` previous rows, null unless they all exist.
 
     Spark recomputes a sliding frame for every row, which for a week takes 168 steps. Instead, the
@@ -77,11 +76,11 @@ def _with_rolling(series: DataFrame, span: int, block: int) -> DataFrame:
     """
     offsets = range(0, span, block)
     means = [f"mean_{offset}" for offset in offsets]
-    within = " + ".join(f"lag(variance, {offset}) {_IN_SERIES}" for offset in offsets)
+    within = " + ".join(f"lag(variance, {offset}) {in_series}" for offset in offsets)
     between = " + ".join(f"pow({mean} - mean, 2)" for mean in means)
     blocks = series.selectExpr(
         "* EXCEPT (mean, variance)",
-        *[f"lag(mean, {offset}) {_IN_SERIES} AS mean_{offset}" for offset in offsets],
+        *[f"lag(mean, {offset}) {in_series} AS mean_{offset}" for offset in offsets],
         f"{within} AS variance_within",
     )
     pooled = blocks.selectExpr(
@@ -93,31 +92,36 @@ def _with_rolling(series: DataFrame, span: int, block: int) -> DataFrame:
     return pooled.withColumns({f"rolling_{f}_{span}h": without_noise(figures[f]) for f in figures})
 
 
-def with_features(series: DataFrame) -> DataFrame:
-    """Add all features to a series of ``city``, ``hour_bucket`` and ``y``.
+def with_features(series: DataFrame, keys: Sequence[str] = ("city",)) -> DataFrame:
+    """Add all features to the series of each key, with ``hour_bucket`` and ``y``.
 
     Lags and spans count rows, whatever the clock gaps, and never include the row itself.
     """
-    lags = [f"lag(y, {hours}) {_IN_SERIES} AS lag_{hours}h" for hours in LAGS]
+    in_series = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY hour_bucket)"
+    lags = [f"lag(y, {hours}) {in_series} AS lag_{hours}h" for hours in LAGS]
     rows = series.selectExpr("*", *lags).selectExpr("*", "lag_1h AS mean", "0D AS variance")
     for block, span in pairwise((1, *ROLLING_SPANS)):
-        rows = _with_rolling(rows, span, block)
+        rows = _with_rolling(rows, span, block, in_series)
     return with_calendar(rows).selectExpr(*series.columns, *FEATURES)
 
 
-def feature_frame(hourly: DataFrame) -> DataFrame:
-    """Training rows for the hours that a series has, with lags that count rows.
+def with_usable_features(hourly: DataFrame) -> DataFrame:
+    """Every hour that a series has, with lags that count rows, and whether it is ``usable``.
 
-    A row with a null or NaN feature or measure is dropped, but still feeds the rows after it.
+    A row with a null or NaN feature or measure is not, but still feeds the rows after it.
     """
     # All features are numbers if the weekly mean is finite. Testing them all in one predicate would
     # make Spark's constraint inference double its work with each feature.
-    return (
-        with_features(with_target(hourly))
-        .where(F.abs(f"rolling_mean_{HISTORY_HOURS}h") < inf)
-        .dropna(subset=MEASURES)
-        .selectExpr("city", "hour_bucket", "y AS ride_requests", *MEASURES, *FEATURES, "y")
-    )
+    tests = [f"abs(rolling_mean_{HISTORY_HOURS}h) < double('inf')"]
+    tests += [f"{name} IS NOT NULL AND NOT isnan({name})" for name in MEASURES]
+    columns = "city", "hour_bucket", "y AS ride_requests", *MEASURES, *FEATURES, "y"
+    rows = with_features(with_target(hourly))
+    return rows.selectExpr(*columns, f"{' AND '.join(tests)} AS usable")
+
+
+def feature_frame(hourly: DataFrame) -> DataFrame:
+    """Training rows: those of :func:`with_usable_features` that are usable."""
+    return with_usable_features(hourly).where("usable").drop("usable")
 
 
 def clock_series(hourly: DataFrame) -> DataFrame:
@@ -126,8 +130,14 @@ def clock_series(hourly: DataFrame) -> DataFrame:
 
 
 def clock_feature_frame(hourly: DataFrame) -> DataFrame:
-    """Training rows for every clock hour after a city's first week, so that lags mean hours."""
-    rows = with_features(clock_series(hourly)).dropna(subset=f"lag_{HISTORY_HOURS}h")
+    """Training rows for every clock hour after a city's first week, so that lags mean hours.
+
+    The windows run per block of time, on the block's own hours and the week before them.
+    """
+    blocks = with_target(clock_blocks(hourly, overlap=HISTORY_HOURS))
+    series = blocks.select("city", "block", "borrowed", "hour_bucket", "y")
+    rows = with_features(series, ["city", "block"])
+    rows = rows.where(f"NOT borrowed AND lag_{HISTORY_HOURS}h IS NOT NULL")
     return rows.select("city", "hour_bucket", *FEATURES, "y")
 
 

@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -10,7 +10,6 @@ from kerbflow.forecasting.features import FEATURES
 from kerbflow.forecasting.models import MODEL, SETTINGS, IncompatibleModelError
 from kerbflow.schemas import BIGINT, DOUBLE, INT, TEXT, record
 from kerbflow.sources.table import Table
-from kerbflow.support.files import unique_name
 
 # Whether a model's lags count the hours with rides, or all clock hours. The features have the same
 # names either way, so a city's two models are kept apart.
@@ -18,13 +17,18 @@ Lags = Literal["rows", "clock"]
 
 RUN_NAME_PREFIX = "demand_forecast_"
 
-# ``fold`` is null for a run that was judged on the holdout and whose model was saved.
+# ``fold`` is null for a run that was judged on the holdout and whose model was saved. A city whose
+# ``outcome`` is ``skipped`` has its row counts, but neither settings nor errors.
 RUNS = record(
-    run_id=TEXT,
+    run=INT,
     logged_at=TimestampType(),
     city=TEXT,
     run_name=TEXT,
     lags=TEXT,
+    outcome=TEXT,
+    stored_rides=BIGINT,
+    hourly_rows=BIGINT,
+    feature_rows=BIGINT,
     settings=SETTINGS,
     fold=INT,
     n_features=INT,
@@ -36,11 +40,12 @@ RUNS = record(
 
 
 class ModelRegistry:
-    """The current model of each city, and every run so far, as two tables under ``path``."""
+    """Under ``path``: each city's model, every run so far, and the cities last left unscored."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.models = Table(spark, f"{path}/models", record(record(city=TEXT, lags=TEXT), MODEL))
         self.runs = Table(spark, f"{path}/runs", RUNS)
+        self.unscored = Table(spark, f"{path}/unscored", record(city=TEXT))
 
     def save(self, models: DataFrame, lags: Lags) -> None:
         """Replace the models of these cities, all in one step. Other cities keep theirs."""
@@ -55,14 +60,24 @@ class ModelRegistry:
         return models
 
     def log(self, runs: DataFrame, lags: Lags) -> DataFrame:
-        """Append runs' settings and errors to the log, and return the new entries."""
-        before = self.runs.version().number
+        """Append entries to the log under the next ``run`` number, and return them as stored."""
+        number, trained = self.runs.progress("run") + 1, F.isnotnull("settings")
         details = {
-            "run_id": F.lit(unique_name("run")),
+            "run": F.lit(number),
             "logged_at": F.current_timestamp(),
             "run_name": F.concat(F.lit(RUN_NAME_PREFIX), "city"),
             "lags": F.lit(lags),
-            "n_features": F.lit(len(FEATURES)),
+            "outcome": F.when(trained, "trained").otherwise("skipped"),
+            "n_features": F.when(trained, len(FEATURES)),
         }
-        self.runs.append(runs.withColumns(details))
-        return self.runs.written_since(before)
+        return self.runs.read_folders(self.runs.append(runs.withColumns(details), run=number))
+
+    def history(self, lags: Lags) -> DataFrame:
+        """Each city's rows, settings and errors per run, with ``mae_change`` since its last run."""
+        before = F.lag("mae").over(Window.partitionBy("city").orderBy("run"))
+        runs = self.runs.read().where((F.col("lags") == lags) & F.isnull("fold"))
+        return runs.select(
+            *("run", "city", "stored_rides", "hourly_rows", "feature_rows", "outcome"),
+            *("settings.trees", "settings.learning_rate", "n_features", "test_hours"),
+            *("mae", "mape", (F.col("mae") - before).alias("mae_change")),
+        )

@@ -26,8 +26,13 @@ from kerbflow.functions.times import (
     plus_hours,
     request_hour,
     seconds_between,
+    wall_clock,
 )
 from kerbflow.operators.filters import in_city, recent
+from kerbflow.support.spread import spread_keys
+
+# Gapless series are built in blocks of half a year.
+BLOCK_HOURS = 26 * 168
 
 
 def hourly_demand(rides: DataFrame) -> DataFrame:
@@ -40,26 +45,46 @@ def hourly_demand(rides: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(hourly: DataFrame) -> DataFrame:
-    """Add a zero-demand row, marked ``is_gap``, for each hour missing inside a city's series."""
-    following = F.lead("hour_bucket").over(Window.partitionBy("city").orderBy("hour_bucket"))
-    hours_covered = (seconds_between(F.col("hour_bucket"), following) / 3600).cast("int")
-    observed = F.col("offset") == 0
+def clock_blocks(hourly: DataFrame, overlap: int = 0) -> DataFrame:
+    """Every clock hour of each city's series, with zero demand where it ``is_gap``.
+
+    Time is cut into blocks, and each city's ``block`` is filled by its own task, so even a gap of
+    centuries after a stray date is never built in one place. A block also gets the ``overlap``
+    hours before it, which are marked ``borrowed``.
+    """
+    hour = F.floor(seconds_between(wall_clock(datetime(1970, 1, 1)), F.col("hour_bucket")) / 3600)
+    following = F.lead("first").over(Window.partitionBy("city").orderBy("hour_bucket"))
+    blocks = f"sequence(floor(first / {BLOCK_HOURS}), floor((last + {overlap}) / {BLOCK_HOURS}))"
+    spans = (
+        hourly.withColumn("first", hour.cast("long"))
+        .withColumn("last", F.coalesce(following - 1, "first"))
+        .withColumn("block", F.explode(F.expr(blocks)))
+    )
+    start, end = f"block * {BLOCK_HOURS}", f"(block + 1) * {BLOCK_HOURS} - 1"
+    hours = f"sequence(greatest(first, {start} - {overlap}), least(last, {end}))"
+    observed = F.expr("hour = first")
     return (
-        hourly.withColumn("last_offset", F.coalesce(hours_covered - 1, F.lit(0)))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "last_offset")))
+        spread_keys(spans, "city", "block")
+        .withColumn("hour", F.explode(F.expr(hours)))
         .select(
             "city",
-            plus_hours("hour_bucket", F.col("offset")).alias("hour_bucket"),
+            plus_hours("hour_bucket", F.expr("hour - first")).alias("hour_bucket"),
             F.when(observed, F.col("ride_requests")).otherwise(0).alias("ride_requests"),
             F.when(observed, F.col("completed_rides")).otherwise(0).alias("completed_rides"),
             F.when(observed, F.col("avg_surge")).alias("avg_surge"),
             F.when(observed, F.col("revenue")).alias("revenue"),
             (~observed).alias("is_gap"),
+            "block",
+            F.expr(f"hour < {start} AS borrowed"),
         )
     )
 
 
+def fill_gaps(hourly: DataFrame) -> DataFrame:
+    """Add a zero-demand row, marked ``is_gap``, for each hour missing inside a city's series."""
+    return clock_blocks(hourly).drop("block", "borrowed")
+
+
 def operating_cities(rides: DataFrame) -> DataFrame:
     """The cities with rides, each with its number of rides and its first and last request."""
     first = F.min("request_ts").alias("first_request_ts")

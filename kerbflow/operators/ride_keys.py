@@ -35,11 +35,16 @@ def unstored_lines(rides: DataFrame, stored: DataFrame) -> DataFrame:
     return firsts.unionByName(without_id(rides))
 
 
-def highest_id(*tables: DataFrame, floor: int = 0) -> int:
-    """The highest ``ride_id`` in any of the tables, or ``floor`` if none is above that."""
+def repeated_lines(rides: DataFrame, stored: DataFrame) -> DataFrame:
+    """The file and number of each line whose id is stored, or is on an earlier line."""
+    ids = with_id(rides).select("ride_id", *LINE)
+    return ids.join(unstored_lines(ids, stored), LINE, "left_anti").select(LINE)
+
+
+def highest_id(*tables: DataFrame) -> int:
+    """The highest ``ride_id`` in any of the tables, or 0 if none is above that."""
     ids = reduce(DataFrame.union, [table.select("ride_id") for table in tables])
-    (highest,) = ids.where(F.col("ride_id") > floor).agg(F.max("ride_id")).first()
-    return floor if highest is None else highest
+    return ids.where("ride_id > 0").agg(F.max("ride_id")).first()[0] or 0
 
 
 def assign_ids(rides: DataFrame, stored: DataFrame) -> DataFrame:

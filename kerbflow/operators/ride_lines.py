@@ -26,19 +26,22 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header's line number and ``names``, and its number of data lines.
 
-    ``names`` is null if the header's quoting is broken.
+    ``names`` is null if the header's quoting is broken. Only line numbers are aggregated, and only
+    the lines up to the latest header's number are then looked at, so no text is sorted.
     """
-    header = F.min_by("line_text", "line_no")
-    filled_lines = F.count_if(F.col("line_text") != "")
+    sizes = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("line_no"), F.expr("count_if(line_text != '') AS filled_lines")
+    )
+    early_lines = lines.where(F.col("line_no") <= sizes.agg(F.max("line_no")).scalar())
     return (
-        lines.groupBy("file_name")
-        .agg(
-            F.min("line_no").alias("header_line_no"),
-            F.regexp_replace(header, f"^{BYTE_ORDER_MARK}", "").alias("header"),
-            (filled_lines - (header != "").cast("long")).alias("data_lines"),
+        early_lines.join(sizes, LINE)
+        .withColumn("header", F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", ""))
+        .selectExpr(
+            "file_name",
+            "line_no AS header_line_no",
+            "filled_lines - bigint(line_text != '') AS data_lines",
+            f"{csv_fields.split_fields('header')} AS names",
         )
-        .withColumn("names", F.expr(csv_fields.split_fields("header")))
-        .drop("header")
     )
 
 

@@ -4,10 +4,8 @@ Files take their ids in name order, and one that is refused frees its ids for la
 file's fate can depend on a whole chain of earlier ones, but only through the ids that they share.
 """
 
-from itertools import groupby
-
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.ride_keys import with_id
@@ -15,60 +13,49 @@ from kerbflow.operators.ride_lines import lines_per_file, valid_rides
 from kerbflow.support.joins import join_lookup, taken_keys
 from kerbflow.support.scratch import checkpointed, staging
 
-# Up to this many disputed claims are settled one by one, which takes no further pass over them.
-FEW_CLAIMS = 50_000
+# One task settles the disputes of this many files at a time.
+FILES_PER_TURN = 10_000
 
 
-def _disputed(claims: DataFrame) -> DataFrame:
-    """The claims to ids that several files hold, each with the id's earliest file as ``leader``.
+def _disputes(claims: DataFrame) -> DataFrame:
+    """Each file with the ``dispute`` of every set of files with which it shares an id.
 
-    Ids that the same two files share all decide alike, so one of them stands for the others.
+    All ids that the same files share decide alike, so the lowest stands for them. What is left has
+    the size of the overlaps between files, not that of their rides.
     """
-    shared = (
-        claims.groupBy("ride_id")
-        .agg(
-            F.min("file_name").alias("leader"),
-            F.max("file_name").alias("last"),
-            F.count("file_name").alias("holders"),
-        )
-        .where("holders > 1")
-        .groupBy("leader", "last", F.expr("if(holders > 2, ride_id, NULL)"))
-        .agg(F.min("ride_id").alias("ride_id"))
-    )
-    return claims.join(shared.select("ride_id", "leader"), "ride_id")
+    holders = claims.groupBy("ride_id").agg(F.sort_array(F.collect_set("file_name")).alias("files"))
+    shared = holders.where(F.size("files") > 1).groupBy("files")
+    disputes = shared.agg(F.min("ride_id").alias("dispute"))
+    return disputes.select(F.explode("files").alias("file_name"), "dispute")
 
 
-def _losers_in_turn(claims: list[Row]) -> list[str]:
-    taken, losers = set(), []
-    for name, own in groupby(sorted(claims), key=lambda claim: claim.file_name):
-        ids = {claim.ride_id for claim in own}
-        if taken.isdisjoint(ids):
-            taken |= ids
-        else:
-            losers.append(name)
-    return losers
+def _settle_in_turn(disputes: pa.Table) -> pa.Table:
+    """The ``winner`` of each dispute that one of these files wins, taking them in name order."""
+    by_file = disputes.group_by("file_name").aggregate([("dispute", "list")]).sort_by("file_name")
+    winners: dict[int, str] = {}
+    for name, own in zip(by_file["file_name"].to_pylist(), by_file["dispute_list"].to_pylist()):
+        if winners.keys().isdisjoint(own):
+            winners |= dict.fromkeys(own, name)
+    return pa.table({"dispute": list(winners), "winner": list(winners.values())})
 
 
 def _outrun_files(claims: DataFrame) -> DataFrame:
     """The files that lose one of their ids to an earlier file that is loaded.
 
-    While disputes are many, they are settled in passes: a file that comes first for all of its ids
-    wins, and all that share an id with it lose.
+    The earliest undecided files take their turns. Every file, however late, that is in a dispute
+    with one of the winners is then out, and the rest go on to the next turn.
     """
-    spark, losers = claims.sparkSession, claims.select("file_name").limit(0)
-    with staging(spark) as stage:
-        while True:
-            disputed = stage(_disputed(claims))
-            remaining = disputed.select("file_name", "ride_id").take(FEW_CLAIMS + 1)
-            if len(remaining) <= FEW_CLAIMS:
-                break
-            waiting = disputed.where("file_name != leader").select("file_name", "leader").distinct()
-            unsettled = waiting.select(F.col("file_name").alias("leader"))
-            beaten = waiting.join(unsettled, "leader", "left_anti").select("file_name")
-            losers = stage(losers.union(beaten).distinct())
-            claims = disputed.join(losers, "file_name", "left_anti").drop("leader")
-        last_losers = pa.table({"file_name": pa.array(_losers_in_turn(remaining), pa.string())})
-        return checkpointed(losers.union(spark.createDataFrame(last_losers)))
+    losers = claims.select("file_name").limit(0)
+    with staging(claims.sparkSession) as stage:
+        disputes = stage(_disputes(claims))
+        while not disputes.isEmpty():
+            waiting = disputes.select("file_name").distinct().orderBy("file_name")
+            in_turn = disputes.join(F.broadcast(waiting.limit(FILES_PER_TURN)), "file_name")
+            won = in_turn.groupBy().applyInArrow(_settle_in_turn, "dispute long, winner string")
+            decided = stage(disputes.join(won, "dispute"))
+            losers = losers.union(decided.where("file_name != winner").select("file_name"))
+            disputes = stage(disputes.join(decided, "file_name", "left_anti"))
+        return checkpointed(losers.distinct())
 
 
 def lines_of_loaded_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:

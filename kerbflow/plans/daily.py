@@ -16,19 +16,15 @@ def load_and_retrain(
 ) -> DataFrame:
     """Return, per trained city, its rides after the load and the new model's holdout errors."""
     store = RideStore(spark, store_path)
-    before = store.rides.version().number
-    load_ride_files(spark, input_path, store_path, until="rides")
+    before = store.folders()
+    load_ride_files(spark, input_path, store_path)
     # Also on a day without files, since streams and corrections may have changed the rides.
     refresh_hourly_demand(store)
     runs = train_from_store(spark, store_path, models_path, lags)
 
-    stored = (
-        store.hourly_demand.read()
-        .groupBy("city")
-        .agg(F.sum("ride_requests").alias("stored_rides"), F.max("hour_bucket").alias("last_hour"))
-    )
-    added = store.rides.written_since(before).groupBy("city").agg(ride_count("new_rides"))
-    report = runs.join(stored, "city").join(added, "city", "left").fillna(0, "new_rides")
+    latest = store.hourly_demand.read().groupBy("city").agg(F.max("hour_bucket").alias("last_hour"))
+    added = store.rides_added_since(before).groupBy("city").agg(ride_count("new_rides"))
+    report = runs.join(latest, "city").join(added, "city", "left").fillna(0, "new_rides")
     return report.select(
         "city", "stored_rides", "new_rides", "last_hour", "train_hours", "test_hours", "mae", "mape"
     )

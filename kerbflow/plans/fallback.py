@@ -55,7 +55,8 @@ def first_available(
     """
     if database is not None:
         if database.is_available():
-            return _from_rides("database", database.read_rides())
+            tables = (database.rides, database.drivers, database.riders)
+            return RideSource("database", *(table.read() for table in tables))
         log.warning("The database is unavailable")
     if store_path is not None:
         store = RideStore(spark, store_path)

@@ -16,24 +16,22 @@ from kerbflow.operators import ride_keys
 from kerbflow.operators.dimensions import derive_drivers, derive_riders
 from kerbflow.operators.ride_lines import LINE, check_lines, invalid_lines, valid_rides
 from kerbflow.operators.whole_files import lines_of_loaded_files, whole_file_verdicts
+from kerbflow.plans.fresh_ids import issue_ids, release_ids, with_issued_ids
 from kerbflow.plans.rollup import refresh_hourly_demand
 from kerbflow.schemas import ISSUED_ID_FLOOR
 from kerbflow.sources.ride_files import read_lines
 from kerbflow.sources.store import RideStore
 from kerbflow.sources.table import Table
 from kerbflow.support import files
-from kerbflow.support.joins import taken_keys
-from kerbflow.support.ranking import numbered
-from kerbflow.support.scratch import Stage, checkpointed, staging
+from kerbflow.support.joins import broadcast_if_small, taken_keys
+from kerbflow.support.reporting import report
+from kerbflow.support.scratch import checkpointed, staging
 from kerbflow.support.session import run_together
 
 log = logging.getLogger(__name__)
 
 LastStep = Literal["dimensions", "rides", "rollup"]
 
-# A line without an id is the same ride only if it has the same place and the same text.
-LINE_IDENTITY = [*LINE, "line_hash"]
-
 
 def quarantine_lines(store: RideStore, checked: DataFrame) -> None:
     """Keep the invalid lines, with their reasons, unless the quarantine has them already."""
@@ -41,108 +39,94 @@ def quarantine_lines(store: RideStore, checked: DataFrame) -> None:
     store.bad_lines.append(invalid_lines(checked).join(known, [*LINE, "line_text"], "left_anti"))
 
 
-def _issue_ids(store: RideStore, rides: DataFrame) -> None:
-    """Give ids to lines that have none, and record them before any ride is written.
+def sort_out_lines(store: RideStore, checked: DataFrame) -> DataFrame:
+    """Quarantine the invalid of some staged, checked lines, and return the new rides among them.
 
-    A line that comes again finds its id in the record, and is then skipped like any known ride.
+    Only ids and line numbers are shuffled to find the repeats.
     """
-    issued = store.issued_ids.read()
-    waiting = ride_keys.without_id(rides).select(*LINE_IDENTITY)
-    waiting = waiting.join(issued, LINE_IDENTITY, "left_anti")
-    if not waiting.isEmpty():
-        highest = ride_keys.highest_id(rides, issued, store.rides.read(), floor=ISSUED_ID_FLOOR)
-        store.issued_ids.append(numbered(waiting, LINE, "ride_id", after=highest))
-
-
-def _recall_ids(store: RideStore, lines: DataFrame) -> DataFrame:
-    """The lines without an id of their own, with the one issued to them if there is one."""
-    lacking = ride_keys.without_id(lines).drop("ride_id")
-    return lacking.join(store.issued_ids.read(), LINE_IDENTITY, "left")
-
-
-def _with_issued_ids(store: RideStore, lines: DataFrame) -> DataFrame:
-    return ride_keys.with_id(lines).unionByName(_recall_ids(store, lines))
-
-
-def sort_out_lines(store: RideStore, checked: DataFrame, stage: Stage) -> DataFrame:
-    """Quarantine the invalid lines and return the new rides, staged for the writes that follow."""
-    rides, stored = valid_rides(checked), store.rides.read()
+    rides = valid_rides(checked)
+    release_ids(store, rides)
+    stored = store.rides.read()
 
     def new_with_own_id() -> DataFrame:
-        return stage(ride_keys.unstored_lines(ride_keys.with_id(rides), stored))
+        repeats = broadcast_if_small(ride_keys.repeated_lines(rides, stored))
+        return ride_keys.with_id(rides).join(repeats, LINE, "left_anti")
 
     def new_with_issued_id() -> DataFrame:
-        _issue_ids(store, rides)
-        loaded = stored.where(f"ride_id > {ISSUED_ID_FLOOR}")
-        return stage(_recall_ids(store, rides).join(loaded, "ride_id", "left_anti"))
+        issue_ids(store, rides)
+        numbered = with_issued_ids(store, ride_keys.without_id(rides))
+        return numbered.join(stored.where(f"ride_id > {ISSUED_ID_FLOOR}"), "ride_id", "left_anti")
 
     quarantine = partial(quarantine_lines, store, checked)
     own, issued, _ = run_together(store.spark, new_with_own_id, new_with_issued_id, quarantine)
     return own.unionByName(issued)
 
 
-def _append_unknown(table: Table, people: DataFrame, key: str) -> None:
-    with table.held():
-        table.append(people.join(table.read(), key, "left_anti"))
-
+def _append_unknown(table: Table, people: DataFrame) -> list[str]:
+    return table.append(people.join(table.read(), table.schema.names[0], "left_anti"))
 
-def append_riders(store: RideStore, arrivals: DataFrame) -> None:
-    """Add the riders of new rides that the rider table lacks."""
-    _append_unknown(store.riders, derive_riders(arrivals), "rider_id")
 
-
-def append_drivers(store: RideStore, arrivals: DataFrame, order: Sequence[str] = LINE) -> None:
-    """Add the drivers of new rides that the driver table lacks, each from their first ride."""
-    _append_unknown(store.drivers, derive_drivers(arrivals, order), "driver_id")
+def append_drivers(store: RideStore, arrivals: DataFrame, order: Sequence[str] = LINE) -> DataFrame:
+    """Add and return the unknown drivers of new rides, each as their first ride describes them."""
+    written = _append_unknown(store.drivers, derive_drivers(arrivals, order))
+    return store.drivers.read_folders(written)
 
 
 def append_dimensions(store: RideStore, arrivals: DataFrame, order: Sequence[str] = LINE) -> None:
     """Add the unknown riders and drivers of new rides."""
     run_together(
         store.spark,
-        partial(append_riders, store, arrivals),
+        partial(_append_unknown, store.riders, derive_riders(arrivals)),
         partial(append_drivers, store, arrivals, order),
     )
 
 
-def load_rides(store: RideStore, rides: DataFrame) -> None:
-    """Load typed rides from a source that enforces their key and limits, such as a database."""
-    store.create()
-    with store.rides.held(), staging(store.spark) as stage:
+def load_tables(store: RideStore, riders: DataFrame, drivers: DataFrame, rides: DataFrame) -> None:
+    """Load typed tables from a source that enforces their keys and limits, such as a database."""
+    before = store.create().folders()
+    _append_unknown(store.riders, riders)
+    _append_unknown(store.drivers, drivers)
+    with staging(store.spark) as stage:
         rides = stage(rides)
         taken = taken_keys(store.rides.read(), rides, "ride_id")
         arrivals = rides.join(taken, "ride_id", "left_anti")
         append_dimensions(store, arrivals, ["ride_id"])
         store.rides.append(arrivals)
     refresh_hourly_demand(store)
+    report("Rows loaded", store.rows_added_since(before))
 
 
-def load_lines(store: RideStore, lines: DataFrame, until: LastStep = "rollup") -> None:
-    """Load the valid lines and quarantine the rest, stopping after the step named in ``until``."""
-    store.create()
-    with store.rides.held(), staging(store.spark) as stage:
-        arrivals = sort_out_lines(store, stage(check_lines(lines)), stage)
-        append_dimensions(store, arrivals)
-        if until != "dimensions":
-            store.rides.append(arrivals)
+def load_checked(store: RideStore, checked: DataFrame, until: LastStep = "rollup") -> DataFrame:
+    """Load staged, checked lines up to the step named in ``until``, and report the rows per table.
+
+    Returns the new rides, each with its file and line.
+    """
+    before = store.create().folders()
+    arrivals = sort_out_lines(store, checked)
+    append_dimensions(store, arrivals)
+    if until != "dimensions":
+        store.rides.append(arrivals)
     if until == "rollup":
         refresh_hourly_demand(store)
+    report("Rows loaded", store.rows_added_since(before))
+    return arrivals
+
+
+def load_lines(store: RideStore, lines: DataFrame, until: LastStep = "rollup") -> None:
+    """Parse the lines once, load the valid ones and quarantine the rest."""
+    with staging(store.spark) as stage:
+        load_checked(store, stage(check_lines(lines)), until)
 
 
-def load_ride_files(
-    spark: SparkSession, input_path: str, store_path: str, until: LastStep = "rollup"
-) -> DataFrame:
-    """Load the ride files at ``input_path`` and report the rows that each table gained.
+def load_ride_files(spark: SparkSession, input_path: str, store_path: str) -> None:
+    """Load the ride files at ``input_path``, and report the rows that each table gained.
 
     If there is nothing at ``input_path``, a warning is logged and the store stays as it is.
     """
-    store = RideStore(spark, store_path)
-    before = store.versions()
     if files.exists(spark, input_path):
-        load_lines(store, read_lines(spark, input_path), until)
+        load_lines(RideStore(spark, store_path), read_lines(spark, input_path))
     else:
         log.warning("No ride files at %s; nothing was loaded", input_path)
-    return store.growth_since(before)
 
 
 def load_whole_files(store: RideStore, lines: DataFrame) -> DataFrame:
@@ -152,13 +136,14 @@ def load_whole_files(store: RideStore, lines: DataFrame) -> DataFrame:
     to its next refresh.
     """
     store.create()
-    with store.rides.held(), staging(store.spark) as stage:
+    with staging(store.spark) as stage:
         checked = stage(check_lines(lines))
-        offered = _with_issued_ids(store, checked)
+        release_ids(store, valid_rides(checked))
+        offered = with_issued_ids(store, checked)
         verdicts = checkpointed(whole_file_verdicts(lines, offered, store.rides.read()))
         rides = lines_of_loaded_files(valid_rides(checked), verdicts)
-        _issue_ids(store, rides)
-        arrivals = _with_issued_ids(store, rides)
+        issue_ids(store, rides)
+        arrivals = with_issued_ids(store, rides)
         append_dimensions(store, arrivals)
         store.rides.append(arrivals)
     return verdicts

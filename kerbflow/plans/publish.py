@@ -1,9 +1,10 @@
 """Publishing reports as JSON records for API and dashboard clients."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbflow.operators import dashboard
 from kerbflow.operators.demand import demand_by_hour
@@ -28,6 +29,12 @@ def served_reports(
     }
 
 
+def as_one_table(reports: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all reports, each with the name of its ``report`` and null in others' columns."""
+    labelled = [rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+
+
 def export_reports(
     rides: DataFrame,
     drivers: DataFrame,

@@ -1,28 +1,24 @@
 """Keeping the stored hourly demand table in step with the stored rides."""
 
 from kerbflow.operators.demand import hourly_demand
+from kerbflow.sources.pointer import partition_of
 from kerbflow.sources.store import RideStore
 
 
 def rebuild_hourly_demand(store: RideStore) -> None:
     """Recompute the whole rollup. The earlier one stays in force until the new one is complete."""
-    version = store.rides.version().number
-    rollup = hourly_demand(store.rides.read(version=version))
-    store.hourly_demand.replace(rollup, rides_version=version)
+    folders = store.rides.folders()
+    rollup = hourly_demand(store.rides.read_folders(folders))
+    store.hourly_demand.replace(rollup, ride_folders=folders)
 
 
 def refresh_hourly_demand(store: RideStore) -> None:
     """Recompute only the days whose rides have changed since the rollup was last written.
 
-    The rollup records which version of the rides it reflects, so this catches up with any number
-    of loads and corrections, including those that stopped before their own refresh.
+    The rollup records which folders of rides it reflects, so this catches up with any number of
+    loads and corrections, including those that stopped before their own refresh.
     """
-    rolled_up = store.rides.version(store.hourly_demand.progress("rides_version"))
-    latest = store.rides.version()
-    if rolled_up.number == latest.number:
-        return
-    if rolled_up.number == 0 or rolled_up.origin != latest.origin:
-        rebuild_hourly_demand(store)
-    elif days := store.rides.days_changed_since(rolled_up.number):
-        rollup = hourly_demand(store.rides.read(days, latest.number))
-        store.hourly_demand.replace_days(rollup, days, rides_version=latest.number)
+    folders, rolled_up = store.rides.folders(), store.hourly_demand.progress("ride_folders", [])
+    if days := {partition_of(folder) for folder in {*folders} ^ {*rolled_up}}:
+        rollup = hourly_demand(store.rides.read(days))
+        store.hourly_demand.replace(rollup, days, ride_folders=folders)

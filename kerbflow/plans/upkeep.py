@@ -31,13 +31,12 @@ def apply_corrections(store: RideStore, updates: DataFrame) -> DataFrame:
         lambda: store.corrections.append(winners),
     )
 
-    logged = store.corrections.version().number
-    backlog = store.corrections.written_since(store.rides.progress("corrections_version"))
+    logged = store.corrections.folders()
+    backlog = store.corrections.read_folders(logged[store.rides.progress("corrections") :])
     pending = latest_per_ride(backlog)
-    with store.rides.held():
-        stored = store.rides.read().select("ride_id", "request_ts")
-        replaced = broadcast_if_small(stored_matches(stored, backlog, "ride_id"))
-        store.rides.merge(pending, ["ride_id"], stale=replaced, corrections_version=logged)
+    stored = store.rides.read().select("ride_id", "request_ts")
+    replaced = broadcast_if_small(stored_matches(stored, backlog, "ride_id"))
+    store.rides.merge(pending, ["ride_id"], stale=replaced, corrections=len(logged))
 
     known = replaced.select("ride_id", F.lit("updated").alias("outcome"))
     applied = pending.select("ride_id", "update_id").join(known, "ride_id", "left")

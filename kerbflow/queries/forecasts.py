@@ -7,14 +7,14 @@ from kerbflow.forecasting import baselines, features, models
 from kerbflow.forecasting.holdout import error_summary, with_holdout
 from kerbflow.forecasting.registry import ModelRegistry
 from kerbflow.operators.demand import hourly_demand
+from kerbflow.operators.filters import in_city
 from kerbflow.plans import training
 from kerbflow.plans.daily import load_and_retrain
-from kerbflow.plans.rollup import rebuild_hourly_demand
+from kerbflow.plans.rollup import refresh_hourly_demand
 from kerbflow.queries import fragments as sql
 from kerbflow.queries.demand import HOURLY_DEMAND_FILLED_SQL
 from kerbflow.queries.workspace import scratch_store
 from kerbflow.sources.dataset import read_table, read_tables, table_path
-from kerbflow.sources.table import Table
 from kerbflow.support.joins import unseen
 from kerbflow.support.scratch import checkpointed, scratch_folder
 
@@ -37,12 +37,13 @@ def _scratch_registry(spark: SparkSession) -> ModelRegistry:
     return ModelRegistry(spark, scratch_folder(spark, "models"))
 
 
-def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The towns' training rows. Each town's row counts before and after the drop are stored."""
+def feature_frame(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """The towns' training rows.
+
+    Each town's rows before and after the drop are logged, and kept as a table at ``report_path``.
+    """
     towns = read_table(spark, data_dir, "town_demand")
-    counts = features.feature_row_counts(towns)
-    Table(spark, scratch_folder(spark, "feature-row-counts"), counts.schema).replace(counts)
-    return features.feature_frame(towns)
+    return training.build_feature_frame(towns, report_path or scratch_folder(spark, "feature-rows"))
 
 
 FEATURE_FRAME_SQL = sql.feature_frame(TOWN_SERIES_SQL)
@@ -123,8 +124,8 @@ def autoregressive_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate, save and log one forecaster per city from the stored hourly rollup."""
-    store = scratch_store(spark, data_dir, "rides")
-    rebuild_hourly_demand(store)
+    store = scratch_store(spark, data_dir)
+    store.hourly_demand.replace(_ride_hours(spark, data_dir))
     runs = training.train_from_store(spark, store.path, scratch_folder(spark, "models"))
     return runs.select(*RUN_COLUMNS)
 
@@ -158,7 +159,8 @@ def demand_forecast(
     spark: SparkSession, data_dir: str, city: str | None = None, hours_ahead: int = 24
 ) -> DataFrame:
     """Train and save clock-hour models, then publish each city's coming hours from them as JSON."""
-    hourly, registry = checkpointed(_ride_hours(spark, data_dir)), _scratch_registry(spark)
+    hourly = checkpointed(in_city(_ride_hours(spark, data_dir), city))
+    registry = _scratch_registry(spark)
     training.train_models(hourly, registry, lags="clock")
     folder = scratch_folder(spark, "dashboard")
     return training.publish_forecast(hourly, registry, folder, city, hours_ahead)
@@ -185,7 +187,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare forecaster settings per city on chronological folds, and save each city's best."""
-    return training.tune_models(_ride_hours(spark, data_dir), _scratch_registry(spark))
+    hourly = checkpointed(_ride_hours(spark, data_dir))
+    return training.tune_models(hourly, _scratch_registry(spark))
 
 
 def daily_load_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +196,13 @@ def daily_load_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir, "rides", "drivers", "riders")
     ride_files = table_path(data_dir, "ride_csv_lines")
     return load_and_retrain(spark, ride_files, store.path, scratch_folder(spark, "models"))
+
+
+def training_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, load the ride files and train again; then compare both runs from the run log alone."""
+    store = scratch_store(spark, data_dir, "rides", "drivers", "riders")
+    models_path = scratch_folder(spark, "models")
+    refresh_hourly_demand(store)
+    training.train_from_store(spark, store.path, models_path)
+    load_and_retrain(spark, table_path(data_dir, "ride_csv_lines"), store.path, models_path)
+    return ModelRegistry(spark, models_path).history("rows")

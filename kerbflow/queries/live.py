@@ -36,9 +36,9 @@ LEFT JOIN (SELECT file_name, count(*) AS loaded FROM ({NEW_LINES_SQL}) GROUP BY
 def stream_ride_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the live feed to the stored rides exactly once, and return the rides it added."""
     store = scratch_store(spark, data_dir, "rides")
-    before = store.rides.version().number
+    before = store.folders()
     feed_ingest(watch_table(spark, data_dir, "ride_feed"), store).start().awaitTermination()
-    return store.rides.written_since(before).select(*RIDES.names)
+    return store.rides_added_since(before).select(*RIDES.names)
 
 
 NEW_FEED_RIDES_SQL = f"""

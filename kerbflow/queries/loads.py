@@ -1,11 +1,12 @@
 """Loading ride files into a store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.ride_keys import unstored_lines
 from kerbflow.operators.ride_lines import LINE, check_lines, valid_rides
 from kerbflow.plans import load
+from kerbflow.plans.fresh_ids import issued_ids, with_issued_ids
 from kerbflow.plans.rollup import rebuild_hourly_demand
 from kerbflow.queries import fragments as sql
 from kerbflow.queries.ride_files import (
@@ -15,29 +16,52 @@ from kerbflow.queries.ride_files import (
     NEW_LINES_SQL,
     RIDE_CSV_TYPED_SQL,
 )
-from kerbflow.queries.workspace import log_report, scratch_store
-from kerbflow.schemas import HOURLY_DEMAND
+from kerbflow.queries.workspace import scratch_store
+from kerbflow.schemas import HOURLY_DEMAND, RIDE_FILE
 from kerbflow.sources.dataset import read_table, table_path
+from kerbflow.sources.ride_files import unpack_archive
 from kerbflow.sources.store import RideStore
-from kerbflow.support.scratch import staging
+from kerbflow.support.scratch import scratch_folder, staging, stored
+
+# A file's day is the start of its name, such as ``rides_2026-04-06``.
+FILE_DAY = "left(file_name, 16)"
 
 
 def etl_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ride files into an empty store, and return its hourly rollup."""
     store = scratch_store(spark, data_dir)
-    growth = load.load_ride_files(spark, table_path(data_dir, "ride_csv_lines"), store.path)
-    log_report("Rows loaded", growth)
+    load.load_ride_files(spark, table_path(data_dir, "ride_csv_lines"), store.path)
     return store.hourly_demand.read().select(*HOURLY_DEMAND.names)
 
 
 FIRST_LOAD_ROLLUP_SQL = sql.hourly_rollup(f"({FIRST_LINES_SQL})")
 
 
+def etl_csv_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the ride files into a folder, load that into an empty store, and return its rides.
+
+    ``upstream_id`` is the ride's id, or null where the loader issued it.
+    """
+    inbox, store = scratch_folder(spark, "inbox"), scratch_store(spark, data_dir)
+    unpack_archive(read_table(spark, data_dir, "ride_csv_lines"), inbox)
+    load.load_ride_files(spark, inbox, store.path)
+    rides = store.rides.read().join(issued_ids(store), "ride_id", "left")
+    upstream_id = "if(line_no IS NULL, ride_id, NULL) AS upstream_id"
+    return rides.selectExpr(upstream_id, *RIDE_FILE.names[1:])
+
+
+FIRST_LOAD_RIDES_SQL = f"""
+SELECT ride_id AS upstream_id, {", ".join(RIDE_FILE.names[1:])} FROM ({FIRST_LINES_SQL})
+"""
+
+
 def etl_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the ride files to a store that holds the history, and report what each table gained."""
     store = scratch_store(spark, data_dir, "rides", "drivers", "riders")
     rebuild_hourly_demand(store)
-    return load.load_ride_files(spark, table_path(data_dir, "ride_csv_lines"), store.path)
+    before = store.folders()
+    load.load_ride_files(spark, table_path(data_dir, "ride_csv_lines"), store.path)
+    return store.growth_since(before)
 
 
 DAILY_LOAD_GROWTH_SQL = f"""
@@ -60,6 +84,37 @@ FROM (
 """
 
 
+def etl_next_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all days' files but the last in one run, and the last day's in another.
+
+    Returns each appended ride with its run, its line and the id that it has in the end. The second
+    run opens the store anew, and loses no ride whose id the first one had issued.
+    """
+    store = scratch_store(spark, data_dir, "rides", "drivers", "riders")
+    lines = read_table(spark, data_dir, "ride_csv_lines")
+    (last_day,) = lines.selectExpr(f"max({FILE_DAY})").first()
+
+    def run(number: int, wanted: Column) -> DataFrame:
+        checked = stored(check_lines(lines.where(wanted)))
+        arrivals = load.load_checked(RideStore(spark, store.path), checked)
+        upstream_id = "if(line_hash IS NULL, ride_id, NULL) AS upstream_id"
+        return arrivals.selectExpr(f"{number} AS run", *LINE, upstream_id, "line_hash")
+
+    appended = run(1, F.expr(FILE_DAY) < last_day).union(run(2, F.expr(FILE_DAY) == last_day))
+    appended = with_issued_ids(store, appended.withColumn("ride_id", F.col("upstream_id")))
+    return appended.join(store.rides.read(), "ride_id").select(
+        "run", *LINE, "upstream_id", "ride_id", "city", "request_ts", "final_fare"
+    )
+
+
+# Without ``ride_id``, which is the loader's choice where a line has none.
+RIDES_BY_RUN_SQL = f"""
+SELECT if({FILE_DAY} = (SELECT max({FILE_DAY}) FROM ride_csv_lines), 2, 1) AS run,
+    file_name, line_no, ride_id AS upstream_id, city, request_ts, final_fare
+FROM ({NEW_LINES_SQL})
+"""
+
+
 def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a daily load after the dimensions and again after the rides, then let it finish.
 
@@ -114,14 +169,14 @@ FROM files JOIN offers USING (turn)
 
 def driver_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the drivers first seen in the ride files, and return the table marking the new ones."""
-    store = scratch_store(spark, data_dir, "rides", "drivers")
-    before = store.drivers.version().number
+    store = scratch_store(spark, data_dir, "drivers")
+    known = store.drivers.read()
     rides = valid_rides(check_lines(read_table(spark, data_dir, "ride_csv_lines")))
     with staging(spark) as stage:
         rides = stage(rides.select(*LINE, "ride_id", "driver_id", "city", "vehicle_type"))
-        load.append_drivers(store, unstored_lines(rides, store.rides.read()))
-    known = store.drivers.read(version=before).withColumn("is_new", F.lit(False))
-    return known.union(store.drivers.written_since(before).withColumn("is_new", F.lit(True)))
+        arrivals = unstored_lines(rides, read_table(spark, data_dir, "rides"))
+        new = load.append_drivers(store, arrivals)
+    return known.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
 
 
 MERGED_DRIVERS_SQL = f"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators import dashboard
 from kerbflow.operators.demand import day_profile
+from kerbflow.operators.drivers import driver_performance
 from kerbflow.operators.revenue import daily_revenue
 from kerbflow.plans.fallback import first_available
-from kerbflow.plans.publish import export_by_city, export_reports
+from kerbflow.plans.publish import as_one_table, export_by_city, export_reports, served_reports
 from kerbflow.queries import REPORT_TIME
 from kerbflow.queries import fragments as sql
 from kerbflow.queries.demand import DEMAND_BY_HOUR_SQL
@@ -24,6 +25,8 @@ from kerbflow.sources.database import session_database
 from kerbflow.sources.dataset import read_table, read_tables, table_path
 from kerbflow.support.scratch import checkpointed, scratch_folder
 
+REQUESTED_CITY = "Kelvorra"
+
 
 def ride_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rides as CSV files in the loader's layout, and read them back."""
@@ -38,9 +41,8 @@ FILE_RIDES_SQL = f"SELECT {FILE_COLUMNS} FROM rides"
 def analytics_json_export(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
     """Publish the five served reports as JSON, and read all their records back as one table."""
     rides, drivers = read_tables(spark, data_dir, "rides", "drivers")
-    written = export_reports(rides, drivers, scratch_folder(spark, "export"), city, REPORT_TIME)
-    labelled = [rows.select(F.lit(name).alias("report"), "*") for name, rows in written.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    folder = scratch_folder(spark, "export")
+    return as_one_table(export_reports(rides, drivers, folder, city, REPORT_TIME))
 
 
 SERVED_REPORTS_SQL = f"""
@@ -52,6 +54,29 @@ UNION ALL BY NAME SELECT 'demand_hotspots' AS report, * FROM ({DEMAND_HOTSPOTS_S
 """
 
 
+def city_report_request(
+    spark: SparkSession, data_dir: str, city: str | None = REQUESTED_CITY
+) -> DataFrame:
+    """Answer a client's request for one city with all five served reports, as one table.
+
+    The city is picked before every limit. Drivers are picked by their home city, and their rides
+    count wherever they took place.
+    """
+    rides, drivers = read_tables(spark, data_dir, "rides", "drivers")
+    return as_one_table(served_reports(rides, drivers, city, REPORT_TIME))
+
+
+CITY_REPORTS_SQL = f"""
+FROM (
+    WITH rides AS (FROM main.rides WHERE city = '{REQUESTED_CITY}') {SERVED_REPORTS_SQL}
+) WHERE report <> 'driver_performance'
+UNION ALL
+FROM (
+    WITH drivers AS (FROM main.drivers WHERE city = '{REQUESTED_CITY}') {SERVED_REPORTS_SQL}
+) WHERE report = 'driver_performance'
+"""
+
+
 def csv_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with the store available, then with only the files, then with neither."""
     store = scratch_store(spark, data_dir, "rides")
@@ -80,8 +105,8 @@ def database_demand_report(
 ) -> DataFrame:
     """Append the rides to a relational table, and report recent demand by hour from it."""
     with session_database(spark) as database:
-        database.create_table()
-        database.append_rides(read_table(spark, data_dir, "rides"))
+        database.rides.create()
+        database.rides.append(read_table(spark, data_dir, "rides"))
         return checkpointed(day_profile(database.read_rides(city, days, REPORT_TIME)))
 
 
@@ -92,6 +117,16 @@ FROM rides WHERE request_ts >= {sql.days_back(30)} GROUP BY 1, 2
 """
 
 
+def database_driver_report(
+    spark: SparkSession, data_dir: str, city: str | None = None, top_n: int | None = None
+) -> DataFrame:
+    """Keep riders, drivers and rides in a relational database, and score every driver from it."""
+    with session_database(spark) as database:
+        database.write(*read_tables(spark, data_dir, "riders", "drivers", "rides"))
+        tables = database.drivers.read(), database.rides.read()
+        return checkpointed(driver_performance(*tables, city, top_n))
+
+
 def client_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each city's revenue chart and total as JSON."""
     panel = dashboard.revenue_chart(read_table(spark, data_dir, "rides"))

@@ -5,9 +5,10 @@ from pyspark.sql.types import StructField
 
 from kerbflow.operators import ride_keys, ride_lines
 from kerbflow.plans.load import quarantine_lines
-from kerbflow.queries.workspace import log_report, scratch_store
+from kerbflow.queries.workspace import scratch_store
 from kerbflow.schemas import BIGINT, OPTIONAL_COLUMNS, RIDE_FILE, TEXT, TEXT_LIMITS, WALL_CLOCK
 from kerbflow.sources.dataset import read_table
+from kerbflow.support.reporting import report
 from kerbflow.support.scratch import checkpointed
 
 FILE_COLUMNS = ", ".join(RIDE_FILE.names)
@@ -109,7 +110,7 @@ def ride_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir)
     quarantine_lines(store, _checked_lines(spark, data_dir))
     quarantine = store.bad_lines.read()
-    log_report("Faults per rule", ride_lines.faults_per_rule(quarantine))
+    report("Faults per rule", ride_lines.faults_per_rule(quarantine))
     return ride_lines.list_faults(quarantine)
 
 

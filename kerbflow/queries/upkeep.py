@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.operators.corrections import split_by_limits
+from kerbflow.operators.demand import hourly_demand
 from kerbflow.operators.dimensions import derive_drivers, derive_riders
 from kerbflow.operators.filters import in_city, recent
 from kerbflow.plans.rollup import rebuild_hourly_demand, refresh_hourly_demand
@@ -11,6 +13,7 @@ from kerbflow.queries import fragments as sql
 from kerbflow.queries.workspace import scratch_store
 from kerbflow.schemas import HOURLY_DEMAND, RIDES
 from kerbflow.sources.dataset import read_table
+from kerbflow.sources.store import RideStore
 from kerbflow.support.joins import broadcast_if_small
 
 LOOKBACK_CITY = "Kelvorra"
@@ -68,9 +71,7 @@ FROM (
 
 def ride_store_lookback(spark: SparkSession, data_dir: str, city: str = LOOKBACK_CITY) -> DataFrame:
     """Store all rides by request date, and fetch one city's last seven days from that table."""
-    table = scratch_store(spark, data_dir).rides
-    table.create()
-    table.append(read_table(spark, data_dir, "rides"))
+    table = scratch_store(spark, data_dir, "rides").rides
     return recent(in_city(table.read(), city), 7, REPORT_TIME).select(
         "ride_id", "request_date", "request_ts", "city", "driver_id", "ride_status", "final_fare"
     )
@@ -84,7 +85,7 @@ FROM rides WHERE city = '{LOOKBACK_CITY}' AND request_ts >= {sql.days_back(7)}
 
 
 def ride_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the corrections into the stored rides, and return all rides with their outcome."""
+    """Merge the corrections into a stored copy of the rides, and return all with their outcome."""
     store = scratch_store(spark, data_dir, "rides")
     applied = apply_corrections(store, read_table(spark, data_dir, "ride_updates"))
     merged = store.rides.read().select(*RIDES.names)
@@ -100,11 +101,52 @@ SELECT {sql.RIDE_COLUMNS}, NULL, 'kept' FROM rides ANTI JOIN {sql.WINNING_UPDATE
 """
 
 
+def ride_upsert_in_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the corrections with odd ids in one run and the others in a second.
+
+    Returns all rides with the update in force and what each run did to them. An update that is
+    older than one applied before is ``stale`` and changes nothing.
+    """
+    store = scratch_store(spark, data_dir, "rides")
+    updates = read_table(spark, data_dir, "ride_updates")
+
+    def run(name: str, own: DataFrame) -> DataFrame:
+        applied = apply_corrections(RideStore(spark, store.path), own)
+        offered = split_by_limits(own)[0].select("ride_id").distinct()
+        return offered.join(applied, "ride_id", "left").selectExpr(
+            "ride_id", f"update_id AS {name}_id", f"coalesce(outcome, 'stale') AS {name}_outcome"
+        )
+
+    first = run("first", updates.where("update_id % 2 != 0"))
+    second = run("second", updates.where("update_id % 2 = 0"))
+    outcomes = ["first_outcome", "second_outcome"]
+    both = first.join(second, "ride_id", "full")
+    both = both.selectExpr("ride_id", "coalesce(second_id, first_id) AS update_id", *outcomes)
+    merged = store.rides.read().select(*RIDES.names)
+    return merged.join(broadcast_if_small(both), "ride_id", "left").fillna("none", outcomes)
+
+
+TWICE_MERGED_RIDES_SQL = f"""
+SELECT * EXCLUDE (outcome, in_first, in_second),
+    if(in_first, outcome, 'none') AS first_outcome,
+    CASE
+        WHEN in_second IS NOT TRUE THEN 'none'
+        WHEN update_id % 2 <> 0 THEN 'stale'
+        WHEN in_first THEN 'updated'
+        ELSE outcome
+    END AS second_outcome
+FROM ({MERGED_RIDES_SQL}) LEFT JOIN (
+    SELECT ride_id, bool_or(update_id % 2 <> 0) AS in_first, bool_or(update_id % 2 = 0) AS in_second
+    FROM ride_updates WHERE {sql.WITHIN_LIMITS} GROUP BY ride_id
+) USING (ride_id)
+"""
+
+
 def hourly_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and store the hourly rollup of all rides."""
-    store = scratch_store(spark, data_dir, "rides")
-    rebuild_hourly_demand(store)
-    return store.hourly_demand.read().select(*HOURLY_DEMAND.names)
+    rollup = scratch_store(spark, data_dir).hourly_demand
+    rollup.replace(hourly_demand(read_table(spark, data_dir, "rides")))
+    return rollup.read().select(*HOURLY_DEMAND.names)
 
 
 HOURLY_DEMAND_SQL = sql.hourly_rollup("rides")

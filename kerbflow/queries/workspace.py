@@ -1,25 +1,21 @@
-"""Scratch stores for the ready-made runs, and logging of their short reports."""
+"""Scratch stores for the ready-made runs."""
 
-import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from kerbflow.sources.dataset import table_path
+from kerbflow.sources.dataset import read_table
 from kerbflow.sources.store import RideStore
 from kerbflow.support.scratch import scratch_folder
-
-log = logging.getLogger(__name__)
+from kerbflow.support.session import run_together
 
 
 def scratch_store(spark: SparkSession, data_dir: str, *tables: str) -> RideStore:
-    """A new store that starts with the named tables of ``data_dir``, which it never changes."""
+    """A new store that starts with copies of the named tables of ``data_dir``."""
     store = RideStore(spark, scratch_folder(spark, "store"))
-    for name in tables:
-        store.tables[name].create(origin=table_path(data_dir, name))
-    return store
 
+    def copy(name: str) -> None:
+        store.tables[name].create(read_table(spark, data_dir, name))
 
-def log_report(title: str, report: DataFrame) -> None:
-    """Log a report of a fixed, small number of rows."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s: %s", title, [row.asDict() for row in report.collect()])
+    run_together(spark, *(partial(copy, name) for name in tables))
+    return store

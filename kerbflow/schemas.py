@@ -75,7 +75,7 @@ OPTIONAL_COLUMNS = (
 TEXT_LIMITS = {"city": 50, "payment_type": 20, "vehicle_type": 20, "ride_status": 20}
 
 # The loader's own ids start here. If they followed the highest id seen so far, tomorrow's files
-# would bring the same ids for other rides, and those rides would be skipped as already stored.
+# would bring the same ids for other rides, and today's would have to move out of their way.
 ISSUED_ID_FLOOR = 2**62
 
 DRIVERS = record(

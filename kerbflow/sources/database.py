@@ -1,4 +1,4 @@
-"""The ride table in a relational database, reached over JDBC.
+"""Riders, drivers and rides in a relational database, reached over JDBC.
 
 The database's JDBC jar must be on the class path of the application and of its executors. JDBC
 passes times through the JVM's default zone, so run the JVMs in UTC, which has no clock changes.
@@ -8,20 +8,20 @@ import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
 from datetime import datetime
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
+from kerbflow import schemas
 from kerbflow.functions.times import seconds_between, wall_clock
 from kerbflow.operators.filters import EVERY_CITY, lookback_start, recent
-from kerbflow.schemas import ISSUED_ID_FLOOR, OPTIONAL_COLUMNS, RIDES, TEXT_LIMITS, WALL_CLOCK
 from kerbflow.support.files import qualified
 from kerbflow.support.joins import taken_keys
+from kerbflow.support.reporting import report_line
 from kerbflow.support.scratch import scratch_folder
 from kerbflow.support.session import is_local
 
@@ -31,73 +31,141 @@ URL_SETTING = "spark.kerbflow.jdbc.url"
 INSERT_BATCH_ROWS = 5000
 APPEND_ATTEMPTS = 3
 
+# SQL states for a server that cannot be reached, and for a database or table that is not there. A
+# refused login (08004, 28000) is not among them: that is a mistake to mend, not an outage.
+UNREACHABLE_STATES = {"08000", "08001", "08003", "08006", "08S01"}
+ABSENT_STATES = {"3D000", "42704", "42P01", "42S02", "42X05", "42Y07", "XJ004"}
 
-@dataclass(frozen=True)
-class RideDatabase:
-    """The ride table at a JDBC ``url``, used through at most ``connections`` at a time."""
 
-    spark: SparkSession
-    url: str = field(repr=False)
-    table: str = "rides"
-    properties: dict[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+class DatabaseTable:
+    """A typed table of a database, whose first column is its primary key."""
 
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", self.table, re.ASCII):
-            raise ValueError(f"{self.table!r} is not a table name")
+    def __init__(self, database: "RideDatabase", name: str, schema: StructType):
+        if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", name, re.ASCII):
+            raise ValueError(f"{name!r} is not a table name")
+        self.database, self.name, self.schema, self.key = database, name, schema, schema.names[0]
 
     def is_available(self) -> bool:
-        """Whether the database answers and has the table."""
+        """Whether the database answers and has the table. Any other failure is raised."""
         try:
-            self._execute(f"SELECT 1 FROM {self.table} WHERE 1 = 0")
+            with self.database.statement() as statement:
+                statement.execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
         except Py4JJavaError as error:
-            log.debug("Cannot read %s: %s", self.table, error.java_exception)
+            cause, gateway = error.java_exception, self.database.spark.sparkContext._gateway
+            state = is_instance_of(gateway, cause, "java.sql.SQLException") and cause.getSQLState()
+            if state not in UNREACHABLE_STATES | ABSENT_STATES:
+                raise
             return False
         return True
 
-    def create_table(self) -> None:
-        """Create the typed table, with ``ride_id`` as its primary key, unless it exists."""
+    def create(self) -> None:
+        """Create the table unless it exists."""
         if not self.is_available():
-            columns = ", ".join(map(self._column_definition, RIDES))
-            self._execute(f'CREATE TABLE {self.table} ({columns}, PRIMARY KEY ("ride_id"))')
+            columns = [*map(self._column_definition, self.schema), f'PRIMARY KEY ("{self.key}")']
+            with self.database.statement() as statement:
+                statement.execute(f"CREATE TABLE {self.name} ({', '.join(columns)})")
 
-    def append_rides(self, rides: DataFrame) -> None:
-        """Insert the rides whose id the table lacks.
+    def append(self, rows: DataFrame) -> None:
+        """Insert the rows whose key the table lacks, and report how many they were.
 
         Each task inserts in one transaction. If its executor is lost just after the commit, the
         repeated task breaks the primary key; the append then starts over with what is missing.
         """
+        before = self._count()
         for attempt in range(1, APPEND_ATTEMPTS + 1):
-            missing = rides.select(*RIDES.names)
-            if self._id_range() is not None:
-                taken = taken_keys(self.read_rides(), rides, "ride_id")
-                missing = missing.join(taken, "ride_id", "left_anti")
-            writer = missing.write.options(
-                batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections
-            )
             try:
-                return writer.jdbc(self.url, self.table, "append", self.properties)
+                self._insert_missing(rows.select(*self.schema.names))
+                break
             except Py4JJavaError:
                 if attempt == APPEND_ATTEMPTS:
                     raise
-                log.warning("Appending to %s failed; starting over", self.table)
+                log.warning("Appending to %s failed; starting over", self.name)
+        report_line("Rows written", table_name=self.name, rows_added=self._count() - before)
+
+    def read(self) -> DataFrame:
+        """All rows, read in parallel ranges of the key."""
+        database = self.database
+        keys = self._key_range(below=schemas.ISSUED_ID_FLOOR) or self._key_range() or (0, 0)
+        reader = database.spark.read.options(fetchsize=INSERT_BATCH_ROWS, preferTimestampNTZ=True)
+        ranges = self.key, *keys, database.connections
+        return reader.jdbc(database.url, self.name, *ranges, properties=database.properties)
+
+    def _insert_missing(self, rows: DataFrame) -> None:
+        database = self.database
+        if self._key_range() is not None:
+            rows = rows.join(taken_keys(self.read(), rows, self.key), self.key, "left_anti")
+        writer = rows.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=database.connections)
+        writer.jdbc(database.url, self.name, "append", database.properties)
+
+    def _column_definition(self, column: StructField) -> str:
+        name, of_rides = column.name, self.schema == schemas.RIDES
+        required = name == self.key or of_rides and name not in schemas.OPTIONAL_COLUMNS
+        limit = schemas.TEXT_LIMITS.get(name) if of_rides else None
+        if column.dataType != schemas.TEXT:
+            kind = column.dataType.simpleString().removesuffix("_ntz")
+        elif self.database.url.startswith("jdbc:derby:"):
+            # Derby counts UTF-16 units, and takes Spark's null texts only in a CLOB.
+            kind = f"VARCHAR({2 * limit})" if limit and required else "CLOB"
+        else:
+            kind = f"VARCHAR({limit})" if limit else "TEXT"
+        return f'"{name}" {kind}{" NOT NULL" if required else ""}'
+
+    def _first_row(self, sql: str, columns: int) -> tuple:
+        with self.database.statement() as statement:
+            row = statement.executeQuery(sql)
+            row.next()
+            return tuple(row.getObject(column + 1) for column in range(columns))
+
+    def _count(self) -> int:
+        return self._first_row(f"SELECT COUNT(*) FROM {self.name}", 1)[0]
+
+    def _key_range(self, below: int | None = None) -> tuple[int, int] | None:
+        sql = f'SELECT MIN("{self.key}"), MAX("{self.key}") FROM {self.name}'
+        bounds = self._first_row(f'{sql} WHERE "{self.key}" < {below}' if below else sql, 2)
+        return None if bounds[0] is None else bounds
+
+
+class RideDatabase:
+    """The three tables at a JDBC ``url``, used through at most ``connections`` at a time.
+
+    ``prefix``, such as ``"fleet."``, goes before each table's name.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        prefix: str = "",
+        properties: dict[str, str] | None = None,
+        connections: int = 8,
+    ):
+        self.spark, self.url = spark, url
+        self.properties, self.connections = properties or {}, connections
+        self.riders = DatabaseTable(self, f"{prefix}riders", schemas.RIDERS)
+        self.drivers = DatabaseTable(self, f"{prefix}drivers", schemas.DRIVERS)
+        self.rides = DatabaseTable(self, f"{prefix}rides", schemas.RIDES)
+        self.tables = self.riders, self.drivers, self.rides
+
+    def is_available(self) -> bool:
+        """Whether the database answers and has all three tables."""
+        return all(table.is_available() for table in self.tables)
+
+    def write(self, riders: DataFrame, drivers: DataFrame, rides: DataFrame) -> None:
+        """Create the tables that are absent, and append unseen riders and drivers, then rides."""
+        for table in self.tables:
+            table.create()
+        for table, rows in zip(self.tables, (riders, drivers, rides)):
+            table.append(rows)
 
     def read_rides(
         self, city: str | None = None, days: int | None = None, as_of: datetime | None = None
     ) -> DataFrame:
-        """The table's rides, optionally of one city and a lookback, read in parallel id ranges.
+        """The rides, optionally of one city and a lookback.
 
         The filters reach the database as values that Spark escapes. Spark then applies them again,
         exactly, since a database may ignore case and trailing spaces or assume a time zone.
         """
-        lowest, highest = self._id_range(below=ISSUED_ID_FLOOR) or self._id_range() or (0, 0)
-        rides = self._reader(
-            dbtable=self.table,
-            partitionColumn="ride_id",
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        ).load()
+        rides = self.rides.read()
         if city not in EVERY_CITY:
             same_bytes = F.col("city").cast("binary") == F.lit(city).cast("binary")
             rides = rides.where(F.col("city").between(city, city) & same_bytes)
@@ -107,33 +175,9 @@ class RideDatabase:
             rides = rides.where(seconds_between(start, F.col("request_ts")) >= 0)
         return rides
 
-    def _column_definition(self, column: StructField) -> str:
-        name, optional = column.name, column.name in OPTIONAL_COLUMNS
-        kind = "TIMESTAMP" if column.dataType == WALL_CLOCK else column.dataType.simpleString()
-        if name in TEXT_LIMITS and self.url.startswith("jdbc:derby:"):
-            # Derby counts UTF-16 units, and takes Spark's null texts only in a CLOB.
-            kind = f"{'CLOB' if optional else 'VARCHAR'}({2 * TEXT_LIMITS[name]})"
-        elif name in TEXT_LIMITS:
-            kind = f"VARCHAR({TEXT_LIMITS[name]})"
-        return f'"{name}" {kind}{"" if optional else " NOT NULL"}'
-
-    def _id_range(self, below: int | None = None) -> tuple[int, int] | None:
-        bounds = f'SELECT MIN("ride_id"), MAX("ride_id") FROM {self.table}'
-        with self._statement() as statement:
-            row = statement.executeQuery(f'{bounds} WHERE "ride_id" < {below}' if below else bounds)
-            row.next()
-            return None if row.getObject(1) is None else (row.getLong(1), row.getLong(2))
-
-    def _reader(self, **options) -> DataFrameReader:
-        shared = {"url": self.url, "fetchsize": INSERT_BATCH_ROWS, "preferTimestampNTZ": True}
-        return self.spark.read.format("jdbc").options(**shared | self.properties | options)
-
-    def _execute(self, sql: str) -> None:
-        with self._statement() as statement:
-            statement.execute(sql)
-
     @contextmanager
-    def _statement(self) -> Iterator[JavaObject]:
+    def statement(self) -> Iterator[JavaObject]:
+        """A JDBC statement on a connection of its own."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self.properties)

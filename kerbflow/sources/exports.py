@@ -1,16 +1,18 @@
 """Folders of files for other systems, written in parallel and readable without loss.
 
-An export is written beside its target and renamed into place, so clients never see half of one and
-a failed export leaves the earlier one as it was. The earlier one is kept under ``_superseded``.
+Each run writes a new edition inside the export's folder, and the pointer ``_current.json`` then
+lists the folders that clients should read. So they never see half an export, and a failed one
+leaves the earlier one in force.
 """
 
 from hashlib import md5
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbflow.schemas import RIDE_FILE, TEXT, record
+from kerbflow.schemas import RIDE_FILE
+from kerbflow.sources import pointer
 from kerbflow.support import files
 
 # Unlike Spark's defaults, and as the loader expects, quotes are doubled and outer spaces kept.
@@ -26,25 +28,29 @@ CSV_DIALECT = {
 JSON_DIALECT = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _claim(spark: SparkSession, folder: str, name: str) -> None:
-    """Note that ``folder/name`` is an export, refusing a name that something else has taken."""
-    note = f"{folder}/_exports/{name}"
-    if not files.exists(spark, note):
-        if files.exists(spark, f"{folder}/{name}"):
-            raise FileExistsError(f"{folder}/{name} exists and is not an earlier export")
-        files.create_text(spark, note, "")
+def _new_edition(spark: SparkSession, export: str) -> str:
+    """A name for the export's next edition, refusing a folder that holds something else."""
+    if pointer.read_pointer(spark, export) is None:
+        if files.exists(spark, export):
+            raise FileExistsError(f"{export} exists and is not an earlier export")
+        pointer.write_pointer(spark, export, [])
+    return files.unique_name("edition")
 
 
 def publish(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> str:
-    """Run a prepared write as ``folder/name``, an export or a part of one; return that path."""
-    export = name.partition("/")[0]
-    _claim(spark, folder, export)
-    target, attempt = f"{folder}/{name}", files.unique_name(export)
-    writer.save(f"{folder}/_drafts/{attempt}")
-    if files.exists(spark, target):
-        files.move(spark, target, f"{folder}/_superseded/{attempt}")
-    files.move(spark, f"{folder}/_drafts/{attempt}", target)
-    return target
+    """Run a prepared write as the export ``folder/name``, and return that path."""
+    export = f"{folder}/{name}"
+    edition = _new_edition(spark, export)
+    writer.save(f"{export}/{edition}")
+    pointer.write_pointer(spark, export, [edition])
+    return export
+
+
+def current_folders(spark: SparkSession, export: str) -> list[str]:
+    """The folders that hold an export's current files."""
+    if (current := pointer.read_pointer(spark, export)) is None:
+        raise FileNotFoundError(f"there is no export at {export}")
+    return [f"{export}/{folder}" for folder in current.folders]
 
 
 def write_ride_csv(rides: DataFrame, folder: str) -> str:
@@ -56,7 +62,7 @@ def write_ride_csv(rides: DataFrame, folder: str) -> str:
 def read_ride_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export of :func:`write_ride_csv`. Empty texts come back as null."""
     reader = spark.read.schema(RIDE_FILE).options(**CSV_DIALECT)
-    return reader.options(multiLine=True, mode="FAILFAST").csv(path)
+    return reader.options(multiLine=True, mode="FAILFAST").csv(current_folders(spark, path))
 
 
 def write_json(report: DataFrame, folder: str, name: str) -> str:
@@ -65,9 +71,13 @@ def write_json(report: DataFrame, folder: str, name: str) -> str:
     return publish(report.sparkSession, writer, folder, name)
 
 
+def _json_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.schema(schema).options(mode="FAILFAST", **JSON_DIALECT)
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export of :func:`write_json`."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **JSON_DIALECT).json(path)
+    return _json_reader(spark, schema).json(current_folders(spark, path))
 
 
 def city_folder(city: str) -> str:
@@ -80,18 +90,23 @@ def city_folder(city: str) -> str:
 
 
 def write_json_by_city(report: DataFrame, folder: str, name: str, city: str | None = None) -> str:
-    """Publish a report in ``folder/name`` with a subfolder per city, or replace only one city's."""
+    """Publish a report in ``folder/name`` with a folder per city, or replace only one city's."""
+    spark, export = report.sparkSession, f"{folder}/{name}"
+    edition, others = _new_edition(spark, export), []
     if city is not None:
-        write_json(report.where(F.col("city") == city), folder, f"{name}/{city_folder(city)}")
-        return f"{folder}/{name}"
+        report = report.where(F.col("city") == city)
+        earlier = pointer.read_pointer(spark, export).folders
+        others = [folder for folder in earlier if not folder.endswith(city_folder(city))]
     writer = report.withColumn("city_key", F.md5("city")).write.partitionBy("city_key")
-    return publish(report.sparkSession, writer.format("json").options(**JSON_DIALECT), folder, name)
+    writer.options(**JSON_DIALECT).json(f"{export}/{edition}")
+    pointer.write_pointer(spark, export, others + pointer.partition_folders(spark, export, edition))
+    return export
 
 
 def read_json_by_city(
     spark: SparkSession, path: str, schema: StructType, city: str | None = None
 ) -> DataFrame:
     """Read an export of :func:`write_json_by_city`, whole or only one city's folder."""
-    if city is not None:
-        return read_json(spark, f"{path}/{city_folder(city)}", schema)
-    return read_json(spark, path, record(schema, city_key=TEXT)).drop("city_key")
+    ending = "" if city is None else city_folder(city)
+    folders = [folder for folder in current_folders(spark, path) if folder.endswith(ending)]
+    return _json_reader(spark, schema).json(folders)

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from kerbflow.schemas import CSV_LINES
 from kerbflow.sources.dataset import BATCH_BYTES, stream_reader, watch_parquet
+from kerbflow.sources.pointer import partition_folders, partition_of
 from kerbflow.support import files
 from kerbflow.support.joins import join_lookup
+from kerbflow.support.ranking import numbered
 from kerbflow.support.scratch import checkpointed
 
 
@@ -75,3 +77,21 @@ def watch_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES)
     if _is_archive(path):
         return watch_parquet(spark, path, CSV_LINES, batch_bytes=None)
     return _raw_text(spark, stream_reader(spark, batch_bytes), path)
+
+
+def unpack_archive(lines: DataFrame, folder: str) -> None:
+    """Write archived lines back into real UTF-8 files in a new ``folder``, one task per file.
+
+    An archive's names need not be valid in a file system. Each file is therefore named by its place
+    in the load order, followed by the plain characters of its name.
+    """
+    spark, drafts = lines.sparkSession, f"{folder}/_drafts"
+    plain = F.regexp_replace("file_name", r"\.csv$|[^\w-]", "")
+    names = numbered(lines.select("file_name").distinct(), ["file_name"], "place")
+    names = names.withColumn("stem", F.format_string("%09d-%.100s", "place", plain))
+    named = join_lookup(lines, names, ["file_name"]).repartition("stem")
+    in_order = named.sortWithinPartitions("stem", "line_no").select("stem", "line_text")
+    in_order.write.partitionBy("stem").option("maxRecordsPerFile", 0).text(drafts, "none", "\n")
+    for draft in partition_folders(spark, folder, "_drafts"):
+        (part,) = files.child_names(spark, f"{folder}/{draft}")
+        files.move(spark, f"{folder}/{draft}/{part}", f"{folder}/{partition_of(draft)}.csv")

@@ -1,6 +1,6 @@
 """The ride store: the fact table, its dimensions, the hourly rollup and the loaders' records."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from kerbflow import schemas
 from kerbflow.schemas import BIGINT, FAULTS, TEXT, record
-from kerbflow.sources.table import Table
+from kerbflow.sources.table import Table, by_day
 
 MAIN_TABLES = ("riders", "drivers", "rides", "hourly_demand")
 
+Folders = Mapping[str, Collection[str]]
+
 ISSUED_IDS = record(file_name=TEXT, line_no=BIGINT, line_hash=BIGINT, ride_id=BIGINT)
 LOAD_LOG = record(
     file_name=TEXT,
@@ -32,12 +34,13 @@ class RideStore:
 
         self.riders = self._add("riders", schemas.RIDERS)
         self.drivers = self._add("drivers", schemas.DRIVERS)
-        self.rides = self._add("rides", schemas.RIDES, dated_by="request_ts")
+        self.rides = self._add("rides", schemas.RIDES, by_day("request_ts"))
         self.hourly_demand = self._add(
-            "hourly_demand", schemas.HOURLY_DEMAND, dated_by="hour_bucket", small_days=True
+            "hourly_demand", schemas.HOURLY_DEMAND, by_day("hour_bucket", small=True)
         )
 
         self.issued_ids = self._add("issued_ids", ISSUED_IDS)
+        self.moved_ids = self._add("moved_ids", record(ISSUED_IDS, former_id=BIGINT))
         self.load_log = self._add("load_log", LOAD_LOG)
         self.corrections = self._add("corrections", schemas.RIDE_UPDATES)
 
@@ -45,12 +48,13 @@ class RideStore:
         self.bad_records = self._add("bad_records", record(schemas.RIDE_FEED, faults=FAULTS))
         self.bad_updates = self._add("bad_updates", record(schemas.RIDE_UPDATES, faults=FAULTS))
 
-    def create(self, **origins: str | None) -> "RideStore":
-        """Create the main tables that are absent, empty or from the Parquet data named for them."""
-        if unknown := sorted({*origins} - {*MAIN_TABLES}):
+    def create(self, **sources: str | None) -> "RideStore":
+        """Create the absent main tables, empty or as copies of the Parquet data named for them."""
+        if unknown := sorted({*sources} - {*MAIN_TABLES}):
             raise ValueError(f"the store has no main table named {', '.join(unknown)}")
         for name in MAIN_TABLES:
-            self.tables[name].create(origins.get(name))
+            table, source = self.tables[name], sources.get(name)
+            table.create(self.spark.read.schema(table.schema).parquet(source) if source else None)
         return self
 
     def sql(self, statement: str, **values) -> DataFrame:
@@ -59,37 +63,44 @@ class RideStore:
             self.tables[name].read().createOrReplaceTempView(name)
         return self.spark.sql(statement, args=values)
 
-    def versions(self) -> dict[str, int]:
-        """The current version of each main table, to pass to :meth:`growth_since` later."""
-        return {name: self.tables[name].version().number for name in MAIN_TABLES}
-
-    def growth_since(self, versions: dict[str, int]) -> DataFrame:
-        """Each table's rows at the given version, its rows now, and the difference."""
-
-        def tallies(name: str) -> Iterator[DataFrame]:
-            table, version = self.tables[name], versions[name]
-
-            def counted(rows: DataFrame, before: int, after: int) -> DataFrame:
-                weights = f"{before} AS before", f"{after} AS after"
-                return rows.selectExpr(f"'{name}' AS table_name", *weights)
-
-            # This row counts for nothing, and keeps an empty table in the report.
-            yield counted(self.spark.range(1, numPartitions=1), 0, 0)
-            if table.only_appended_since(version):
-                yield counted(table.read(version=version), 1, 1)
-                yield counted(table.written_since(version), 0, 1)
-            else:
-                yield counted(table.read(version=version), 1, 0)
-                yield counted(table.read(), 0, 1)
-
-        before, after = F.sum("before"), F.sum("after")
-        rows = reduce(DataFrame.union, [part for name in versions for part in tallies(name)])
-        return rows.groupBy("table_name").agg(
-            before.alias("rows_before"),
-            (after - before).alias("rows_added"),
-            after.alias("rows_after"),
+    def folders(self) -> Folders:
+        """The current folders of each main table, against which a later state can be counted."""
+        return {name: self.tables[name].folders() for name in MAIN_TABLES}
+
+    def rides_added_since(self, earlier: Folders) -> DataFrame:
+        """The rides in folders that the store did not have then."""
+        return self.rides.read_folders({*self.rides.folders()} - {*earlier["rides"]})
+
+    def rows_added_since(self, earlier: Folders) -> DataFrame:
+        """Each table's gain in rows. Only the footers of folders that came or went are read."""
+        now = self.folders()
+        gone = {name: {*earlier[name]} - {*now[name]} for name in MAIN_TABLES}
+        new = {name: {*now[name]} - {*earlier[name]} for name in MAIN_TABLES}
+        return self._row_counts(gone, new).select("table_name", "rows_added")
+
+    def growth_since(self, earlier: Folders) -> DataFrame:
+        """Each table's rows then, its gain, and its rows now."""
+        return self._row_counts(earlier, self.folders())
+
+    def _row_counts(self, before: Folders, after: Folders) -> DataFrame:
+        def counted(name: str, folders: Collection[str], then: int, now: int) -> list[DataFrame]:
+            columns = f"'{name}'", str(then), str(now)
+            return [self.tables[name].read_folders(folders).selectExpr(*columns)] if folders else []
+
+        # These rows count for nothing, and keep empty tables in the report.
+        blank = ", ".join(f"('{name}', 0, 0)" for name in MAIN_TABLES)
+        parts = [self.spark.sql(f"VALUES {blank} AS tables (table_name, before, after)")]
+        for name in MAIN_TABLES:
+            old, new = {*before[name]}, {*after[name]}
+            parts += counted(name, old - new, 1, 0) + counted(name, new - old, 0, 1)
+            parts += counted(name, old & new, 1, 1)
+        tables = reduce(DataFrame.union, parts).groupBy("table_name")
+        return tables.agg(
+            F.expr("sum(before) AS rows_before"),
+            F.expr("sum(after - before) AS rows_added"),
+            F.expr("sum(after) AS rows_after"),
         )
 
-    def _add(self, name: str, *layout, **options) -> Table:
-        self.tables[name] = Table(self.spark, f"{self.path}/{name}", *layout, **options)
+    def _add(self, name: str, *layout) -> Table:
+        self.tables[name] = Table(self.spark, f"{self.path}/{name}", *layout)
         return self.tables[name]

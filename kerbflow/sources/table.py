@@ -1,61 +1,54 @@
-"""A Parquet table whose writes become visible all at once, or not at all.
+"""Partitioned Parquet whose writes become visible all at once, through a pointer::
 
-Plain Parquet folders give no such promise: an overwrite deletes the old files first, and an append
-can be cut off halfway. So Spark writes every change to a new folder, and a small JSON file then
-lists the folders that make up the table's next version::
+    rides/write=w-9f3c/request_date=2026-04-06/part-00000.parquet
+    rides/_current.json
 
-    rides/write=v2-9f3c/request_date=2026-04-06/part-00000.parquet
-    rides/_versions/0000000002.json
-
-No file is ever changed or deleted, so a DataFrame read from a table stays valid while the table
-moves on, and lost tasks recompute the same rows. Each table must have one writer at a time.
+Each table must have one writer at a time.
 """
 
-import dataclasses
-import json
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from kerbflow.functions.times import plus_hours
-from kerbflow.schemas import DATE, WALL_CLOCK, record
+from kerbflow.schemas import DATE, INT, record
+from kerbflow.sources import pointer
 from kerbflow.sources.dataset import no_rows
-from kerbflow.support import files
+from kerbflow.support.files import unique_name
+
+DAY = "request_date"
 
-PARTITION = "request_date"
 
+class Partitioning(NamedTuple):
+    """A partition ``column``, the SQL for its ``value``, and the ``order`` of rows in its files.
 
-class ConcurrentWriteError(RuntimeError):
-    """Two jobs wrote to a table at once, and this one's write was not made visible."""
+    ``small`` says that a partition always fits into one file, as a day of a rollup does.
+    """
 
+    column: str
+    kind: DataType
+    value: str
+    order: Sequence[str]
+    small: bool = False
 
-@dataclasses.dataclass(frozen=True)
-class Version:
-    """What a table consists of after a write. Number 0 is the table before it is created."""
 
-    number: int = 0
-    folders: Sequence[str] = ()
-    # Existing Parquet data that the table starts from, and its days that were rewritten since.
-    origin: str | None = None
-    origin_days_replaced: Sequence[str] = ()
-    # How far the writer has got in its own input, saved in the same step as the rows.
-    progress: dict[str, int] = dataclasses.field(default_factory=dict)
+def by_day(time: str, small: bool = False) -> Partitioning:
+    """Partitions for the dates of a time column."""
+    return Partitioning(DAY, DATE, f"date({time})", ["city", time], small)
 
 
-def day_of(folder: str) -> str:
-    """The day that a folder of a dated table holds."""
-    return folder.rpartition("=")[2]
+def by_bucket(key: str, buckets: int) -> Partitioning:
+    """Partitions for the hashes of a key."""
+    return Partitioning("bucket", INT, f"pmod(hash({key}), {buckets})", [key])
 
 
 class Table:
-    """The table at ``path``, partitioned by the date of the time column ``dated_by`` if given.
+    """The table at ``path``. Partitions are named by their values as text, such as ISO dates.
 
-    Days are ISO dates as text. ``small_days`` says that a day's rows always fit into one file, as
-    those of a rollup do.
+    Each write can save named ``progress``, such as a stream's batch number, in the same step.
     """
 
     def __init__(
@@ -63,193 +56,92 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        dated_by: str | None = None,
-        small_days: bool = False,
+        partitioning: Partitioning | None = None,
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema.toNullable()
-        self.dated_by = dated_by
-        self._small_days = small_days
-        self._latest: Version | None = None
-        self._held = False
-
-    def version(self, number: int | None = None) -> Version:
-        """The version with this number, or else the latest."""
-        if number is not None:
-            if number == 0:
-                return Version()
-            return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
-        if self._latest is None:
-            names = files.child_names(self.spark, f"{self.path}/_versions")
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._latest = self.version(max(numbers, default=0))
-        while not self._held and self._has_version(self._latest.number + 1):
-            self._latest = self.version(self._latest.number + 1)
-        return self._latest
-
-    @contextmanager
-    def held(self) -> Iterator[None]:
-        """Read and write from the current version on, blind to other writers, for one block.
-
-        If another writer gets in between, the block's write then fails, instead of acting on what
-        it read too early.
-        """
-        self.version()
-        self._held = True
-        try:
-            yield
-        finally:
-            self._held = False
+        self.spark, self.path = spark, path.rstrip("/")
+        self.schema, self.partitioning = schema.toNullable(), partitioning
 
     def exists(self) -> bool:
         """Whether the table has been created. One that has not reads as empty."""
-        return self.version().number > 0
+        return pointer.read_pointer(self.spark, self.path) is not None
+
+    def folders(self) -> Sequence[str]:
+        """The folders that hold the table's rows, oldest first."""
+        return self._pointer().folders
 
-    def progress(self, name: str, default: int = 0) -> int:
+    def progress(self, name: str, default: Any = 0) -> Any:
         """The value last saved under this name along with a write."""
-        return self.version().progress.get(name, default)
+        return self._pointer().progress.get(name, default)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now, of all partitions or the given ones."""
+        folders = self.folders()
+        if partitions is not None:
+            folders = [folder for folder in folders if pointer.partition_of(folder) in partitions]
+        return self.read_folders(folders)
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        by = self.partitioning
+        schema = record(self.schema, **{by.column: by.kind}) if by else self.schema
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("write")
 
-    def create(self, origin: str | None = None) -> None:
-        """Create the table unless it exists.
+    def partitions_of(self, *frames: DataFrame) -> set[str]:
+        """The partitions in which the rows of these frames belong."""
+        values = [frame.selectExpr(self.partitioning.value) for frame in frames]
+        return {str(value) for (value,) in reduce(DataFrame.union, values).distinct().collect()}
 
-        It starts empty, or with the rows of the Parquet data at ``origin``. That data is read
-        where it lies and is never changed; a day is copied only when it is first rewritten.
-        """
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Create the table, empty or as a copy of ``rows``, unless it exists."""
         if not self.exists():
-            self._commit(Version(), {}, origin=origin and files.qualified(self.spark, origin))
-
-    def read(self, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the given days and version; by default all rows of the latest."""
-        state = self.version(version)
-        rows = self._read([f for f in state.folders if days is None or day_of(f) in days])
-        return rows if state.origin is None else rows.unionByName(self._read_origin(state, days))
-
-    def written_since(self, version: int) -> DataFrame:
-        """The current rows that were written after the given version."""
-        return self._read(sorted({*self.version().folders} - {*self.version(version).folders}))
-
-    def only_appended_since(self, version: int) -> bool:
-        """Whether all rows of the given version are still in place."""
-        old, new = self.version(version), self.version()
-        origins = {(state.origin, *state.origin_days_replaced) for state in (old, new)}
-        return len(origins) == 1 and {*old.folders} <= {*new.folders}
-
-    def days_changed_since(self, version: int) -> set[str]:
-        """The days that gained, lost or changed rows after the given version."""
-        old, new = self.version(version), self.version()
-        rewritten = {*new.origin_days_replaced} - {*old.origin_days_replaced}
-        return rewritten | {day_of(folder) for folder in {*old.folders} ^ {*new.folders}}
-
-    def days_of(self, *frames: DataFrame) -> set[str]:
-        """The days under which the rows of these frames belong."""
-        dates = [frame.select(F.col(self.dated_by).cast(DATE)) for frame in frames]
-        return {date.isoformat() for (date,) in reduce(DataFrame.union, dates).distinct().collect()}
-
-    def day_folders(self, write: str) -> list[str]:
-        """The folder of each day that a write has rows for."""
-        children = files.child_names(self.spark, f"{self.path}/{write}")
-        return [f"{write}/{child}" for child in children if child.startswith(f"{PARTITION}=")]
-
-    def append(self, rows: DataFrame, **progress: int) -> None:
-        """Add the rows."""
-        base = self.version()
-        self._commit(base, progress, folders=[*base.folders, *self._write(rows, base)])
-
-    def replace(self, rows: DataFrame, **progress: int) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        base = self.version()
-        folders = self._write(rows, base)
-        self._commit(base, progress, folders=folders, origin=None, origin_days_replaced=())
-
-    def replace_days(self, rows: DataFrame, days: Collection[str], **progress: int) -> None:
-        """Make ``rows`` the content of the given days, leaving the files of other days alone."""
-        base = self.version()
-        kept = [folder for folder in base.folders if day_of(folder) not in days]
-        replaced = sorted({*base.origin_days_replaced, *days}) if base.origin else ()
-        folders = [*kept, *self._write(rows, base)]
-        self._commit(base, progress, folders=folders, origin_days_replaced=replaced)
+            self._point_to([] if rows is None else self._write(rows), {})
+
+    def append(self, rows: DataFrame, **progress: Any) -> list[str]:
+        """Add the rows, and return the folders that hold them."""
+        written = self._write(rows)
+        self._point_to([*self.folders(), *written], progress)
+        return written
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, **progress: Any
+    ) -> None:
+        """Make ``rows``, which may derive from the table, the content of all or some partitions."""
+        others = [] if partitions is None else self.folders()
+        kept = [folder for folder in others if pointer.partition_of(folder) not in partitions]
+        self._point_to([*kept, *self._write(rows)], progress)
 
     def merge(
-        self, rows: DataFrame, key: Sequence[str], stale: DataFrame | None = None, **progress: int
+        self, rows: DataFrame, key: Sequence[str], stale: DataFrame | None = None, **progress: Any
     ) -> None:
         """Drop the stored rows whose ``key`` is in ``stale``, by default in ``rows``; add ``rows``.
 
-        In a dated table ``stale`` also holds the time under which each row is stored, and only
-        the days involved are rewritten.
+        ``stale`` also tells each row's partition. Only the partitions involved are rewritten.
         """
-        outgoing = (rows if stale is None else stale).select(*key)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            kept = stored.join(outgoing, list(key), "left_anti")
-            return kept.to(self.schema).unionByName(rows.to(self.schema))
-
-        if not self.exists():
-            self.append(rows, **progress)
-        elif self.dated_by is None:
-            self.replace(merged(self.read()), **progress)
-        else:
-            days = self.days_of(rows) if stale is None else self.days_of(rows, stale)
-            self.replace_days(merged(self.read(days)), days, **progress)
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
-
-    def _has_version(self, number: int) -> bool:
-        return files.exists(self.spark, self._version_file(number))
-
-    def _commit(self, base: Version, progress: dict[str, int], **content) -> None:
-        new = dataclasses.replace(
-            base, number=base.number + 1, progress=base.progress | progress, **content
-        )
-        if self._has_version(new.number):
-            raise ConcurrentWriteError(f"another job has changed {self.path}; run this one again")
-        text = json.dumps(dataclasses.asdict(new), indent=1)
-        files.create_text(self.spark, self._version_file(new.number), text)
-        self._latest = new
-
-    def _write(self, rows: DataFrame, base: Version) -> list[str]:
-        name = files.unique_name(f"write=v{base.number + 1}")
-        self._writer(rows.to(self.schema)).parquet(f"{self.path}/{name}")
-        return self.day_folders(name) if self.dated_by else [name]
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.dated_by is None:
-            return rows.write
-        rows = self._with_date(rows)
-        if self._small_days:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, PARTITION)
+        involved = [rows] if stale is None else [rows, stale]
+        partitions = self.partitions_of(*involved) if self.partitioning and self.folders() else None
+        kept = self.read(partitions).join(involved[-1].select(*key), list(key), "left_anti")
+        self.replace(kept.to(self.schema).union(rows.to(self.schema)), partitions, **progress)
+
+    def _pointer(self) -> pointer.Pointer:
+        return pointer.read_pointer(self.spark, self.path) or pointer.Pointer([], {})
+
+    def _point_to(self, folders: Sequence[str], progress: dict[str, Any]) -> None:
+        pointer.write_pointer(self.spark, self.path, folders, **self._pointer().progress | progress)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        name, by, rows = unique_name("write=w"), self.partitioning, rows.to(self.schema)
+        if by is None:
+            rows.write.parquet(f"{self.path}/{name}")
+            return [name]
+        rows = rows.withColumn(by.column, F.expr(by.value))
+        if by.small:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, by.column)
         else:
-            # Rebalancing gathers each day into few files, and splits a day too large for one task.
-            rows = rows.hint("rebalance", PARTITION)
-        order = [column for column in (PARTITION, "city", self.dated_by) if column in rows.columns]
-        return rows.sortWithinPartitions(*order).write.partitionBy(PARTITION)
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = record(self.schema, **{PARTITION: DATE}) if self.dated_by else self.schema
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("write")
-
-    def _read_origin(self, state: Version, days: Collection[str] | None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(state.origin).to(self.schema)
-        if self.dated_by is None:
-            return rows
-        rows = self._with_date(rows)
-        if days is None:
-            return rows.where(f"NOT ({_date_in(state.origin_days_replaced)})")
-        wanted = sorted({*days} - {*state.origin_days_replaced})
-        if wanted:
-            # The range reaches the Parquet scan, which a list of derived dates cannot.
-            first, last = (F.lit(day).cast(WALL_CLOCK) for day in (wanted[0], wanted[-1]))
-            rows = rows.where(F.col(self.dated_by).between(first, plus_hours(last, 24)))
-        return rows.where(_date_in(wanted))
-
-    def _with_date(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, F.col(self.dated_by).cast(DATE))
-
-
-def _date_in(days: Collection[str]) -> str:
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return f"{PARTITION} IN ({listed})" if days else "false"
+            # Rebalancing gathers a partition into few files, and splits one too large for a task.
+            rows = rows.hint("rebalance", by.column)
+        order = [column for column in (by.column, *by.order) if column in rows.columns]
+        rows.sortWithinPartitions(order).write.partitionBy(by.column).parquet(f"{self.path}/{name}")
+        return pointer.partition_folders(self.spark, self.path, name)

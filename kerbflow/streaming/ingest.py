@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from kerbflow.functions.measures import ride_count
 from kerbflow.operators.corrections import split_by_limits
 from kerbflow.operators.ride_lines import check_lines, lines_per_file
+from kerbflow.plans.fresh_ids import release_ids
 from kerbflow.plans.load import append_dimensions, sort_out_lines
 from kerbflow.sources.ride_files import with_line_numbers
 from kerbflow.sources.store import RideStore
@@ -29,8 +30,9 @@ def feed_ingest(feed: DataFrame, store: RideStore) -> LiveJob:
     """Append each ride of the feed once, however late; quarantine records that break a limit."""
 
     def sink(batch: DataFrame, _number: int) -> None:
-        with store.rides.held(), staging(store.spark) as stage:
+        with staging(store.spark) as stage:
             valid, invalid = split_by_limits(stage(batch))
+            release_ids(store, valid)
             run_together(
                 store.spark,
                 partial(_append_unseen, store.bad_records, invalid),
@@ -45,9 +47,9 @@ def file_ingest(lines: DataFrame, store: RideStore) -> LiveJob:
 
     def sink(batch: DataFrame, number: int) -> None:
         batch = with_line_numbers(batch)
-        with store.rides.held(), staging(store.spark) as stage:
+        with staging(store.spark) as stage:
             checked = stage(check_lines(batch))
-            arrivals = sort_out_lines(store, checked, stage)
+            arrivals = sort_out_lines(store, checked)
 
             def write_log() -> None:
                 if number <= store.load_log.progress("batch", -1):

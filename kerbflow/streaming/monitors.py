@@ -17,7 +17,7 @@ from kerbflow.operators.drivers import driver_totals, scorecard_rows
 from kerbflow.operators.hotspots import busiest_first
 from kerbflow.operators.surge import HIGH_SURGE, surge_by_period
 from kerbflow.schemas import BIGINT, DOUBLE, FLAG, HOURLY_DEMAND, INT, TEXT, WALL_CLOCK, record
-from kerbflow.sources.table import Table
+from kerbflow.sources.table import Table, by_bucket, by_day
 from kerbflow.streaming.feed import first_deliveries
 from kerbflow.streaming.job import LiveJob, maintain
 from kerbflow.support.joins import taken_keys
@@ -28,10 +28,13 @@ LATE_AFTER_SECONDS = 2 * 3600
 PLACE_AND_TIME = ("city", "request_ts")
 OUTCOME = ("surge_multiplier", "final_fare", "ride_status")
 
+HOURS_BY_DAY = by_day("hour_bucket", small=True)
+WINDOWS_BY_DAY = by_day("window_start", small=True)
+
 
 def live_hourly_demand(feed: DataFrame, path: str) -> LiveJob:
     """The hourly rollup of the feed's rides; late rides correct the hours they belong to."""
-    table = Table(feed.sparkSession, path, HOURLY_DEMAND, "hour_bucket", small_days=True)
+    table = Table(feed.sparkSession, path, HOURLY_DEMAND, HOURS_BY_DAY)
 
     def apply(changed: DataFrame, batch: int) -> None:
         table.merge(changed, ["city", "hour_bucket"], batch=batch)
@@ -58,7 +61,7 @@ def surge_alerts(feed: DataFrame, path: str, threshold: Decimal = HIGH_SURGE) ->
             "double(cancel_rate_pct) AS cancel_rate_pct",
         )
 
-    table = Table(feed.sparkSession, path, alerts(quarters).schema, "window_start", small_days=True)
+    table = Table(feed.sparkSession, path, alerts(quarters).schema, WINDOWS_BY_DAY)
 
     def apply(changed: DataFrame, batch: int) -> None:
         table.merge(alerts(changed), ["city", "window_start"], stale=changed, batch=batch)
@@ -78,7 +81,7 @@ def live_hotspots(feed: DataFrame, path: str, limit: int = 5) -> LiveJob:
     schema = record(
         record(city=TEXT, window_start=WALL_CLOCK, position=INT), counts.drop(*window).schema
     )
-    table = Table(feed.sparkSession, path, schema, "window_start", small_days=True)
+    table = Table(feed.sparkSession, path, schema, WINDOWS_BY_DAY)
 
     def leaders(cells: DataFrame) -> DataFrame:
         latest = cells.groupBy(*window, *CELL).agg(F.max("demand_count").alias("demand_count"))
@@ -86,26 +89,37 @@ def live_hotspots(feed: DataFrame, path: str, limit: int = 5) -> LiveJob:
 
     def apply(changed: DataFrame, batch: int) -> None:
         # Counts only rise, so the new leaders are among the old ones and the cells that changed.
-        days = table.days_of(changed)
+        days = table.partitions_of(changed)
         contenders = table.read(days).select(*changed.columns).union(changed)
-        table.replace_days(leaders(contenders), days, batch=batch)
+        table.replace(leaders(contenders), days, batch=batch)
 
     return maintain(table, counts, apply)
 
 
-def live_scorecard(feed: DataFrame, drivers: DataFrame, path: str) -> LiveJob:
+def live_scorecard(feed: DataFrame, drivers: DataFrame, path: str, buckets: int = 16) -> LiveJob:
     """Every registered driver's scorecard over the feed's rides, idle drivers included.
 
-    Totals are kept for unknown drivers too, so one who is registered later has all their rides.
+    Drivers are hashed into ``buckets``, whose number must stay as it was at the first start, and a
+    batch rewrites only those of its drivers. Totals are kept for unknown drivers too. The first
+    batch of each run takes up changed registrations, so a new driver has all their earlier rides.
     """
     rides = first_deliveries(feed, ["driver_id"], ["driver_rating", "final_fare", "ride_status"])
-    running = driver_totals(rides)
-    totals = Table(feed.sparkSession, f"{path}/_totals", running.schema)
-    table = Table(feed.sparkSession, path, scorecard_rows(drivers, totals.read()).schema)
+    running, by_driver = driver_totals(rides), by_bucket("driver_id", buckets)
+    totals = Table(feed.sparkSession, f"{path}/_totals", running.schema, by_driver)
+    table = Table(feed.sparkSession, path, scorecard_rows(drivers, totals.read()).schema, by_driver)
+    last_batch_before = table.progress("batch", -1)
+
+    def reregistered() -> list[DataFrame]:
+        sides = drivers, table.read()
+        now, shown = (side.select("driver_id", "driver_name", "city") for side in sides)
+        return [now.subtract(shown), shown.subtract(now)]
 
     def apply(changed: DataFrame, batch: int) -> None:
         totals.merge(changed, ["driver_id"])
-        table.replace(scorecard_rows(drivers, totals.read()), batch=batch)
+        first_of_run = table.progress("batch", -1) == last_batch_before
+        touched = table.partitions_of(changed, *reregistered() if first_of_run else [])
+        their_drivers = drivers.where(F.expr(by_driver.value).isin(*map(int, touched)))
+        table.replace(scorecard_rows(their_drivers, totals.read(touched)), touched, batch=batch)
 
     return maintain(table, running, apply)
 
@@ -157,7 +171,7 @@ def demand_monitor(
         expected_requests=DOUBLE,
         is_spike=FLAG,
     )
-    table = Table(spark, path, schema, "hour_bucket", small_days=True)
+    table = Table(spark, path, schema, HOURS_BY_DAY)
     profile = usual_demand(history)
     usual = Table(spark, f"{path}/_usual_demand", profile.schema)
 
@@ -176,12 +190,12 @@ def demand_monitor(
     def apply(rides: DataFrame, batch: int) -> None:
         if not usual.exists():
             usual.append(profile)
-        days = table.days_of(rides)
+        days = table.partitions_of(rides)
         added = rides.join(taken_keys(history, rides, "ride_id"), "ride_id", "left_anti")
         added = added.selectExpr(*hour, "1L AS ride_requests")
         counts = table.read(days).select(*added.columns).union(added)
         counts = counts.groupBy(*hour).agg(F.sum("ride_requests").alias("ride_requests"))
-        table.replace_days(compared(counts), days, batch=batch)
+        table.replace(compared(counts), days, batch=batch)
 
     rides = first_deliveries(feed, PLACE_AND_TIME).select("ride_id", "city", request_hour())
     return maintain(table, rides, apply)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.shifts import join_pieces, longest_break, shift_pieces
 from kerbflow.schemas import BIGINT, MONEY, WALL_CLOCK, record
-from kerbflow.sources.table import PARTITION, Table
+from kerbflow.sources.table import DAY, Table, by_day
 from kerbflow.streaming.feed import first_deliveries
 from kerbflow.streaming.job import LiveJob, maintain
 from kerbflow.support.scratch import staging
@@ -31,7 +31,7 @@ def _within_reach(table: Table, rides: DataFrame) -> DataFrame:
     reach = rides.groupBy("driver_id").agg(earliest.alias("earliest"), latest.alias("latest"))
     return (
         table.read()
-        .where(F.col(PARTITION) >= first_day)
+        .where(F.col(DAY) >= first_day)
         .join(reach, "driver_id")
         .where("shift_end >= earliest AND shift_start <= latest")
         .select(*SHIFTS.names)
@@ -41,7 +41,7 @@ def _within_reach(table: Table, rides: DataFrame) -> DataFrame:
 def live_shifts(feed: DataFrame, path: str) -> LiveJob:
     """One row per driver and shift, open ones included."""
     # Shifts are filed under the day they end, so days before a batch's first ride need no reading.
-    table = Table(feed.sparkSession, path, SHIFTS, "shift_end")
+    table = Table(feed.sparkSession, path, SHIFTS, by_day("shift_end"))
 
     def apply(rides: DataFrame, batch: int) -> None:
         pieces = shift_pieces(rides)

@@ -5,6 +5,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Schemes of object stores, which show a new object only once it is complete.
+OBJECT_STORES = {"gs", "s3", "s3a"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path`` and the path's handle in it."""
@@ -64,13 +67,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all."""
-    draft = f"{path}.{unique_name('draft')}"
-    system, handle = locate(spark, draft)
-    stream = system.create(handle, False)
+def _write(system: JavaObject, handle: JavaObject, text: str) -> None:
+    stream = system.create(handle, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file such that readers find either all the old text or all the new."""
+    system, handle = locate(spark, path)
+    scheme, draft = system.getUri().getScheme(), handle.suffix(f".{unique_name('draft')}")
+    if scheme in OBJECT_STORES:
+        _write(system, handle, text)
+    elif scheme == "file":
+        # Without Hadoop's checksum file, which could not be replaced in the same step.
+        disk = system.getRawFileSystem()
+        _write(disk, draft, text)
+        if not disk.rename(draft, handle):
+            raise OSError(f"could not replace {path}")
+    else:
+        _write(system, draft, text)
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, handle, overwrite)

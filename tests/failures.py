@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+from kerbflow.sources.pointer import POINTER_FILE
 from kerbflow.support import files
 
 
@@ -9,13 +10,13 @@ class Crash(Exception):
     """Stands for the loss of the whole application."""
 
 
-def crash_before_commit(table_path: str):
-    """A context in which writes to the table fail after their data files are written."""
-    create_text = files.create_text
+def crash_before_commit(folder: str):
+    """A context in which writes to a table or export fail after their data files are written."""
+    replace_text = files.replace_text
 
     def failing(spark, path: str, text: str) -> None:
-        if path.startswith(f"{table_path}/_versions/"):
+        if path == f"{folder}/{POINTER_FILE}":
             raise Crash(path)
-        create_text(spark, path, text)
+        replace_text(spark, path, text)
 
-    return mock.patch.object(files, "create_text", failing)
+    return mock.patch.object(files, "replace_text", failing)

@@ -33,6 +33,7 @@ def test_from_files_to_forecast(run, tmp_path):
     assert "|Driver_1|Avon|240|" in run("report", "driver_performance", "--top-n", 1)
     assert "|Avon|6|2026-01-1105:00:00|1.0|" in run("forecast", tmp_path / "out", "--hours", 6)
     assert "|Avon|hour_of_day|1|0.0|" in run("evaluate", "importances")
+    assert "|1|Avon|240|240|72|trained|400|0.03|19|14|" in run("evaluate", "history")
     week = run("report", "demand_by_hour", "--days=all", "--week-start=monday", "--show=168")
     assert "|Avon|0|3|2|" in week
 
@@ -43,9 +44,10 @@ def test_from_files_to_forecast(run, tmp_path):
     assert "|239|" in run("sql", statement, "--value", "city=Avon")
 
     write_parquet(tmp_path / "feed" / "1.parquet", [ride(1), ride(500)], RIDE_FEED)
+    run("stream", "demand_monitor", tmp_path / "feed")
     run("stream", "feed_ingest", tmp_path / "feed")
     run("export", "rides", tmp_path / "out")
-    exported = [part.read_text().splitlines()[1:] for part in tmp_path.glob("out/rides/*.csv")]
+    exported = [part.read_text().splitlines()[1:] for part in tmp_path.glob("out/rides/*/*.csv")]
     assert sum(map(len, exported)) == 241
 
 

@@ -14,13 +14,17 @@ from kerbflow.schemas import DRIVERS, RIDE_FILE
 from kerbflow.sources import exports
 from kerbflow.sources.ride_files import read_lines
 from tests.builders import driver, frame, ride, sorted_tuples
+from tests.failures import Crash, crash_before_commit
 
 AS_OF = datetime(2026, 1, 6)
 ODD_TEXTS = [" a ", 'say "hi"', '"', "a,b", "a\\", "#a", "é", "e\u0301", "\U0001f695", "A/B", "a/b"]
 
 
-def records(folder: Path) -> list[dict]:
-    texts = [part.read_text(encoding="utf-8") for part in folder.glob("*.json")]
+def records(export: Path, ending: str = "") -> list[dict]:
+    """What a client finds in those of an export's current folders that have this ending."""
+    folders = json.loads((export / "_current.json").read_text())["folders"]
+    parts = [part for f in folders if f.endswith(ending) for part in (export / f).glob("*.json")]
+    texts = [part.read_text(encoding="utf-8") for part in parts]
     return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
@@ -45,6 +49,8 @@ def test_an_export_replaces_the_earlier_one_unless_it_fails(spark, tmp_path):
     broken = exports.read_ride_csv(spark, path).where(F.raise_error("disk full").isNull())
     with pytest.raises(Exception, match="disk full"):
         exports.write_ride_csv(broken, str(tmp_path))
+    with crash_before_commit(path), pytest.raises(Crash):
+        exports.write_ride_csv(frame(spark, [ride(3)]), str(tmp_path))
     assert sorted_tuples(exports.read_ride_csv(spark, path), "ride_id") == [(2,)]
 
 
@@ -71,7 +77,7 @@ def test_a_client_finds_a_city_by_the_digest_of_its_name(spark, tmp_path):
     rides = frame(spark, [ride(1, city=city) for city in cities])
     chart = export_dashboard(rides, frame(spark, [], DRIVERS), str(tmp_path), AS_OF)["revenue"]
     for city in cities:
-        folder = tmp_path / "revenue" / f"city_key={md5(city.encode()).hexdigest()}"
-        assert [record["city"] for record in records(folder)] == [city]
+        folder = f"city_key={md5(city.encode()).hexdigest()}"
+        assert [record["city"] for record in records(tmp_path / "revenue", folder)] == [city]
     one_city = exports.read_json_by_city(spark, str(tmp_path / "revenue"), chart.schema, "A/B")
     assert sorted_tuples(one_city, "city", "total_revenue") == [("A/B", 135.0)]

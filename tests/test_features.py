@@ -1,16 +1,19 @@
 """Features, the holdout and the cheap baselines."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kerbflow.forecasting import baselines, features, holdout
 from kerbflow.forecasting.features import FEATURES, HISTORY_FEATURES
 from kerbflow.forecasting.recursive import history_features
-from kerbflow.plans.training import benchmark_autoregression, write_training_sets
+from kerbflow.operators.demand import fill_gaps
+from kerbflow.plans import training
 from kerbflow.schemas import HOURLY_DEMAND
 from kerbflow.sources.dataset import read_table
+from kerbflow.sources.exports import current_folders
 from tests.builders import START, frame, series, sorted_tuples, tuples
 
 
@@ -38,6 +41,38 @@ def test_a_dropped_row_feeds_later_lags_but_an_absent_hour_does_not(spark):
     assert (len(by_clock), by_clock[181], by_clock[191]) == (32, 180, 0)
 
 
+def test_rows_before_and_after_the_drop_are_logged_and_kept(spark, tmp_path, caplog):
+    hours = series("Avon", range(200)) + series("Bree", range(5))
+    hours[180]["avg_surge"] = float("nan")
+    rows = training.build_feature_frame(frame(spark, hours, HOURLY_DEMAND), str(tmp_path))
+    assert rows.count() == 31 and str(tmp_path) in caplog.text
+    assert "Feature rows: city='Avon', hourly_rows=200, feature_rows=31" in caplog.messages
+    kept = spark.read.parquet(*current_folders(spark, str(tmp_path)))
+    assert sorted_tuples(kept) == [("Avon", 200, 31), ("Bree", 5, 0)]
+
+
+def test_the_gap_after_a_stray_date_is_filled_exactly_and_by_several_tasks(spark):
+    hours = series("Avon", [9, 1, 2])
+    hours[0]["hour_bucket"] = stray = datetime(1969, 12, 31, 20)
+    hourly, task = frame(spark, hours, HOURLY_DEMAND), "spark_partition_id() AS task"
+    clock = pd.date_range(stray, hours[-1]["hour_bucket"], freq="h")
+    demand = pd.Series([9] + [0] * (len(clock) - 3) + [1, 2])
+
+    filled = fill_gaps(hourly).selectExpr("hour_bucket", "ride_requests", "is_gap", task)
+    filled = filled.toArrow().sort_by("hour_bucket").to_pandas()
+    assert (filled["hour_bucket"] == clock).all() and (filled["ride_requests"] == demand).all()
+    assert (filled["is_gap"] == (demand == 0)).all()
+
+    columns = "hour_bucket", "y", "lag_1h", "lag_168h", "rolling_mean_168h"
+    rows = features.clock_feature_frame(hourly).selectExpr(*columns, task)
+    rows = rows.toArrow().sort_by("hour_bucket").to_pandas()
+    expected = [demand, demand.shift(1), demand.shift(168), demand.shift(1).rolling(168).mean()]
+    assert (rows["hour_bucket"] == clock[168:]).all()
+    np.testing.assert_allclose(rows[list(columns[1:])], np.transpose(expected)[168:], atol=1e-12)
+    for result in (filled, rows):
+        assert result["task"].nunique() >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_no_feature_depends_on_its_own_or_a_later_hour(spark):
     plain, spiked = (
         [[row[name] for name in FEATURES] for row in feature_rows(spark, series("Avon", demand))]
@@ -67,14 +102,15 @@ def test_the_coming_hour_has_the_features_that_its_row_will_have(spark):
 
 def test_the_gate_and_the_jump_of_the_split(spark, tmp_path):
     hours = [hour for size in (215, 216, 604, 605) for hour in series(str(size), range(size))]
-    summary = write_training_sets(frame(spark, hours, HOURLY_DEMAND), str(tmp_path))
+    summary = training.write_training_sets(frame(spark, hours, HOURLY_DEMAND), str(tmp_path))
     assert sorted_tuples(summary, "feature_rows", "trainable", "train_rows", "test_rows") == [
         (47, False, 0, 0),
         (48, True, 39, 9),
         (436, True, 349, 87),
         (437, True, 101, 336),
     ]
-    held_out = spark.read.parquet(str(tmp_path / "features" / "set=holdout")).where("city = '216'")
+    (edition,) = current_folders(spark, str(tmp_path / "features"))
+    held_out = spark.read.parquet(f"{edition}/set=holdout").where("city = '216'")
     assert sorted_tuples(held_out, "y") == [(y,) for y in range(207, 216)]
 
 
@@ -86,7 +122,8 @@ def test_the_relative_error_floors_both_values_at_one(spark):
 
 def test_autoregression_equals_least_squares_with_penalty_rows(spark, awkward_dir, tmp_path):
     towns = read_table(spark, awkward_dir, "town_demand")
-    found = {row.city: row for row in benchmark_autoregression(towns, str(tmp_path)).collect()}
+    fitted = training.benchmark_autoregression(towns, str(tmp_path))
+    found = {row.city: row for row in fitted.collect()}
     rows = holdout.with_holdout(features.feature_frame(towns)).toPandas()
     assert set(found) == set(rows["city"]) and len(found) == 2
     for city, town in rows.groupby("city"):

@@ -22,6 +22,7 @@ QUERIES = (
     forecasts.saved_model_scoring,
     forecasts.forecast_tuning,
     forecasts.daily_load_and_retrain,
+    forecasts.training_run_history,
 )
 
 
@@ -132,6 +133,25 @@ def test_the_daily_run_trains_on_old_and_new_rides(results, by_city):
     assert_same_rows((runs["train_hours"] + runs["test_hours"]).items(), sizes.itertuples())
 
 
+def test_the_history_holds_both_runs_with_all_their_cities(results, by_city):
+    history = results[forecasts.training_run_history]
+    runs = {
+        1: (forecasts.train_city_models, sql.hourly_rollup("rides")),
+        2: (forecasts.daily_load_and_retrain, DAILY_LOAD_ROLLUP_SQL),
+    }
+    for number, (query, rollup) in runs.items():
+        expected = by_city(
+            f"""SELECT city, sum(hours.ride_requests)::BIGINT, count(*), count(y)
+            FROM ({rollup}) hours
+            LEFT JOIN ({sql.feature_frame(sql.demand_series(rollup))}) USING (city, hour_bucket)
+            GROUP BY city"""
+        )
+        run = history[history["run"] == number]
+        counts = run[["stored_rides", "hourly_rows", "feature_rows"]]
+        assert_same_rows(counts.itertuples(), expected.itertuples())
+        np.testing.assert_allclose(run.query("outcome == 'trained'")["mae"], results[query]["mae"])
+
+
 def test_town_models_beat_the_linear_benchmark_overall(spark, sample_dir):
     boosted, linear = (
         dict(query(spark, sample_dir).select("city", "mae").collect())

@@ -3,12 +3,15 @@
 import pytest
 
 from kerbflow.plans.load import load_lines, load_ride_files, load_whole_files
-from kerbflow.schemas import DRIVERS, ISSUED_ID_FLOOR
+from kerbflow.queries.loads import etl_first_load
+from kerbflow.queries.ride_files import ride_validation
+from kerbflow.schemas import CSV_LINES, DRIVERS, ISSUED_ID_FLOOR
 from kerbflow.sources.store import RideStore
 from tests.builders import (
     csv_file,
     csv_without_ids,
     driver,
+    line_rows,
     lines_frame,
     ride,
     sorted_tuples,
@@ -47,7 +50,9 @@ def loaded(spark, tmp_path_factory):
     """A store after one uninterrupted load of the files, its inbox, and the load's report."""
     folder = tmp_path_factory.mktemp("load")
     store, inbox = new_store(spark, folder), write_files(folder / "inbox", FILES)
-    return store, inbox, sorted_tuples(load_ride_files(spark, inbox, store.path))
+    before = store.folders()
+    load_ride_files(spark, inbox, store.path)
+    return store, inbox, sorted_tuples(store.growth_since(before))
 
 
 def test_a_load_reports_what_each_table_gained(loaded):
@@ -81,10 +86,11 @@ def test_an_invalid_line_is_quarantined_unchanged(loaded):
     assert sorted_tuples(store.bad_lines.read()) == [expected]
 
 
-def test_loading_the_same_files_again_changes_nothing(spark, loaded):
+def test_loading_the_same_files_again_changes_nothing(spark, loaded, caplog):
     store, inbox, _ = loaded
     before = contents(store)
-    assert sorted_tuples(load_ride_files(spark, inbox, store.path), "rows_added") == [(0,)] * 4
+    load_ride_files(spark, inbox, store.path)
+    assert caplog.text.count("rows_added=0") == 4
     assert contents(store) == before
 
 
@@ -109,9 +115,62 @@ def test_issued_ids_never_block_later_rides(spark, tmp_path):
     assert requests == [("Avon", 1), ("Bree", 1), ("Cole", 1)]
 
 
+@pytest.mark.parametrize("load", [load_lines, load_whole_files])
+def test_the_largest_id_loads_beside_files_without_ids(spark, tmp_path, load):
+    store, nameless = RideStore(spark, str(tmp_path)), csv_without_ids([ride(None)])
+    load(store, lines_frame(spark, {"a": csv_file([ride(2**63 - 1)]), "b": nameless}))
+    load(store, lines_frame(spark, {"c": nameless, "d": csv_file([ride(-(2**63))])}))
+    ids = [-(2**63), ISSUED_ID_FLOOR + 1, ISSUED_ID_FLOOR + 2, 2**63 - 1]
+    assert sorted_tuples(store.rides.read(), "ride_id") == [(ride_id,) for ride_id in ids]
+
+
+CLASHING_FILES = {
+    "a": csv_without_ids([ride(None, city="Avon")]),
+    "b": csv_file([ride(ISSUED_ID_FLOOR + 1, city="Bree")]),
+    "c": csv_file([ride(ISSUED_ID_FLOOR + 2, city="Cole")]),
+}
+RIDES_AFTER_CLASHES = list(enumerate(["Bree", "Cole", "Avon"], ISSUED_ID_FLOOR + 1))
+
+
+def clashing_lines(spark, names: str):
+    return lines_frame(spark, {name: CLASHING_FILES[name] for name in names})
+
+
+@pytest.mark.parametrize(
+    "load, runs",
+    [(load_lines, ["abc"]), (load_lines, ["a", "bc"]), (load_whole_files, ["a", "bc"])],
+)
+def test_an_upstream_id_that_was_issued_loses_no_ride(spark, tmp_path, load, runs):
+    for names in runs:
+        load(RideStore(spark, str(tmp_path)), clashing_lines(spark, names))
+    rides = RideStore(spark, str(tmp_path)).rides.read()
+    assert sorted_tuples(rides, "ride_id", "city") == RIDES_AFTER_CLASHES
+
+
+def test_a_ride_that_moves_twice_through_a_crash_is_still_known_by_its_line(spark, tmp_path):
+    store = RideStore(spark, str(tmp_path))
+    load_lines(store, clashing_lines(spark, "a"))
+    with crash_before_commit(store.rides.path), pytest.raises(Crash):
+        load_lines(store, clashing_lines(spark, "b"))
+    load_lines(store, clashing_lines(spark, "abc"))
+    assert sorted_tuples(store.rides.read(), "ride_id", "city") == RIDES_AFTER_CLASHES
+
+
+def test_rows_and_faults_are_reported_at_the_default_log_level(spark, tmp_path, caplog):
+    write_parquet(tmp_path / "ride_csv_lines.parquet", line_rows(FILES), CSV_LINES)
+    etl_first_load(spark, str(tmp_path))
+    ride_validation(spark, str(tmp_path))
+    assert sorted(caplog.messages) == [
+        "Faults per rule: rule='missing', count=1",
+        "Rows loaded: table_name='drivers', rows_added=3",
+        "Rows loaded: table_name='hourly_demand', rows_added=2",
+        "Rows loaded: table_name='riders', rows_added=1",
+        "Rows loaded: table_name='rides', rows_added=5",
+    ]
+
+
 def test_missing_input_only_warns(spark, tmp_path, caplog):
-    report = load_ride_files(spark, str(tmp_path / "absent"), str(tmp_path / "store"))
-    assert sorted_tuples(report, "rows_after") == [(0,)] * 4
+    load_ride_files(spark, str(tmp_path / "absent"), str(tmp_path / "store"))
     assert "nothing was loaded" in caplog.text
     assert list(tmp_path.iterdir()) == []
 

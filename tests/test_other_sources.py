@@ -5,13 +5,16 @@ from itertools import chain, repeat
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from kerbflow.operators.drivers import driver_performance
 from kerbflow.plans.fallback import first_available
-from kerbflow.plans.load import load_rides
-from kerbflow.schemas import RIDES
-from kerbflow.sources.database import RideDatabase, session_database
+from kerbflow.plans.load import load_tables
+from kerbflow.schemas import DRIVERS, RIDERS, RIDES
+from kerbflow.sources.database import DatabaseTable, RideDatabase, session_database
+from kerbflow.sources.pointer import write_pointer
 from kerbflow.sources.store import RideStore
-from tests.builders import csv_file, frame, ride, sorted_tuples, write_files
+from tests.builders import csv_file, driver, frame, ride, sorted_tuples, write_files
 
 # The last name is a made-up injection attempt.
 CITIES = ["Avon", "Avon ", "avon", "O'Hare", "x' OR '1'='1"]
@@ -26,26 +29,26 @@ def database(spark):
 def test_appending_again_adds_only_new_rides(spark, database):
     rows = [ride(1, payment_type=None), ride(2, drop_ts="2026-03-08 02:30:00.000001")]
     for offered in (rows[:1], [ride(1, city="Changed"), rows[1]]):
-        database.create_table()
-        database.append_rides(frame(spark, offered))
+        database.rides.create()
+        database.rides.append(frame(spark, offered))
     assert sorted_tuples(database.read_rides()) == sorted_tuples(frame(spark, rows))
 
 
 def test_an_append_that_meets_its_own_committed_rows_starts_over(spark, database, caplog):
-    database.create_table()
-    database.append_rides(frame(spark, [ride(1)]))
+    database.rides.create()
+    database.rides.append(frame(spark, [ride(1)]))
     # The first attempt takes the table for empty, as does a task that is repeated after its commit.
     ranges = chain([None], repeat((1, 1)))
-    with mock.patch.object(RideDatabase, "_id_range", side_effect=ranges):
-        database.append_rides(frame(spark, [ride(1), ride(2)]).coalesce(1))
+    with mock.patch.object(DatabaseTable, "_key_range", side_effect=ranges):
+        database.rides.append(frame(spark, [ride(1), ride(2)]).coalesce(1))
     assert "starting over" in caplog.text
     assert sorted_tuples(database.read_rides(), "ride_id") == [(1,), (2,)]
 
 
 def test_filters_are_exact_values(spark, database):
     rows = [ride(n, city=city, request_ts="2026-01-05 12:00:00") for n, city in enumerate(CITIES)]
-    database.create_table()
-    database.append_rides(frame(spark, [*rows, ride(9, request_ts="2026-01-05 11:59:59.999999")]))
+    database.rides.create()
+    database.rides.append(frame(spark, [*rows, ride(9, request_ts="2026-01-05 11:59:59.999999")]))
     for number, city in enumerate(CITIES):
         found = database.read_rides(city, days=2, as_of=datetime(2026, 1, 7, 12))
         assert sorted_tuples(found, "ride_id") == [(number,)]
@@ -54,17 +57,38 @@ def test_filters_are_exact_values(spark, database):
 def test_a_store_takes_over_the_rides_that_only_the_database_has(spark, tmp_path, database):
     store = RideStore(spark, str(tmp_path))
     store.rides.append(frame(spark, [ride(1)]))
-    database.create_table()
-    database.append_rides(frame(spark, [ride(1, city="X"), ride(3), ride(2, city="Bree")]))
-    load_rides(store, database.read_rides())
+    rides = frame(spark, [ride(1, city="X"), ride(3), ride(2, city="Bree")])
+    database.write(frame(spark, [], RIDERS), frame(spark, [driver(7)], DRIVERS), rides)
+    load_tables(store, *(table.read() for table in database.tables))
     requests = sorted_tuples(store.hourly_demand.read(), "city", "ride_requests")
     assert requests == [("Avon", 2), ("Bree", 1)]
-    assert sorted_tuples(store.drivers.read(), "driver_id", "city") == [(1, "Bree")]
+    assert sorted_tuples(store.drivers.read(), "driver_id", "city") == [(1, "Bree"), (7, "Avon")]
+
+
+def test_the_driver_report_has_registered_names_homes_and_idle_drivers(spark, database, caplog):
+    registered = [driver(1, driver_name=" Zoë ", city="Bree "), driver(2, driver_name="x" * 300)]
+    rides = frame(spark, [ride(1), ride(2, driver_id=9), ride(3, driver_id=None)])
+    for _ in range(2):
+        database.write(frame(spark, [], RIDERS), frame(spark, registered, DRIVERS), rides)
+    assert [line.rpartition("=")[2] for line in caplog.messages] == list("023000")
+    source = first_available(spark, database=database)
+    assert sorted_tuples(driver_performance(source.drivers, source.rides)) == [
+        (1, " Zoë ", "Bree ", 1, "4.00", "135.00", "100.00"),
+        (2, "x" * 300, "Avon", 0, None, None, "0.00"),
+    ]
+
+
+def test_an_absent_database_is_unavailable_but_a_refused_login_is_an_error(spark, database):
+    assert not RideDatabase(spark, f"{database.url}-absent").is_available()
+    # A made-up user name, which is not even well-formed.
+    refused = RideDatabase(spark, database.url, properties={"user": "no such user!"})
+    with pytest.raises(Py4JJavaError):
+        first_available(spark, database=refused)
 
 
 def test_a_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="not a table name"):
-        RideDatabase(spark, "jdbc:none", table="rides; SELECT 1")
+        RideDatabase(spark, "jdbc:none", prefix="rides; SELECT 1 FROM ")
 
 
 def test_sources_are_tried_in_order_and_give_the_same_rides(spark, tmp_path, database):
@@ -80,8 +104,7 @@ def test_sources_are_tried_in_order_and_give_the_same_rides(spark, tmp_path, dat
     assert answer() == ("csv", sorted_tuples(rides))
     store.create()
     assert answer() == ("store", [])
-    database.create_table()
-    database.append_rides(rides)
+    database.write(frame(spark, [], RIDERS), frame(spark, [], DRIVERS), rides)
     assert answer() == ("database", sorted_tuples(rides))
 
 
@@ -91,6 +114,7 @@ def test_an_unreachable_store_is_passed_over(spark, caplog):
 
 
 def test_a_damaged_store_is_an_error_and_no_reason_to_fall_back(spark, tmp_path):
-    store = RideStore(spark, str(tmp_path / "store")).create(rides=str(tmp_path / "lost.parquet"))
-    with pytest.raises(Exception, match="lost.parquet"):
+    store = RideStore(spark, str(tmp_path / "store"))
+    write_pointer(spark, store.rides.path, ["write=lost"])
+    with pytest.raises(Exception, match="write=lost"):
         first_available(spark, store.path, write_files(tmp_path / "inbox", {"a.csv": csv_file([])}))

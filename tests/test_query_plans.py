@@ -5,8 +5,11 @@ from datetime import datetime
 
 import pytest
 
+from kerbflow.operators.audits import double_loaded_rides
 from kerbflow.operators.demand import demand_by_hour
+from kerbflow.operators.ride_lines import file_headers
 from kerbflow.queries import demand, drivers, forecasts, places, revenue, ride_files, surge
+from kerbflow.sources.dataset import read_table
 from kerbflow.sources.store import RideStore
 from kerbflow.support.joins import BROADCAST_ROWS_SETTING
 from tests.builders import frame, ride
@@ -33,7 +36,7 @@ def plan_of(capsys, setting):
         (revenue.revenue_trend, 3),
         (drivers.driver_performance, 1),
         (places.demand_hotspots, 1),
-        (forecasts.clock_feature_frame, 2),
+        (forecasts.clock_feature_frame, 3),
         (forecasts.baseline_forecast_metrics, 2),
         (forecasts.next_hour_features, 1),
     ],
@@ -64,6 +67,25 @@ def test_a_lookback_prunes_days_and_columns_of_the_store(spark, tmp_path, plan_o
     assert "ReadSchema: struct<city:string,request_ts:timestamp_ntz>" in plan
 
 
+def test_headers_are_found_without_sorting_or_shuffling_all_lines(spark, sample_dir, plan_of):
+    plan = plan_of(file_headers(read_table(spark, sample_dir, "ride_csv_lines")).drop("data_lines"))
+    assert "SortAggregate" not in plan
+    assert plan.count("line_text:string") == 1 and re.search(r"line_no#\d+L <= Subquery", plan)
+
+
+def test_double_loads_are_found_in_two_scans_however_many_they_are(spark, sample_dir, setting):
+    setting(BROADCAST_ROWS_SETTING, 0)
+    rides, rows_read = read_table(spark, sample_dir, "rides"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    assert double_loaded_rides(rides.mapInArrow(counted, rides.schema)).collect()
+    assert rows_read.value == 2 * rides.count()
+
+
 def test_a_line_is_split_only_once(spark, sample_dir, plan_of):
     assert plan_of(ride_files.ride_csv_typed(spark, sample_dir)).count("split(line_text") == 1
 

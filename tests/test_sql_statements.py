@@ -24,6 +24,7 @@ from tests.compare import assert_matches_sql
 STATEMENTS = {
     loads.etl_first_load: loads.FIRST_LOAD_ROLLUP_SQL,
     loads.etl_daily_load: loads.DAILY_LOAD_GROWTH_SQL,
+    loads.etl_csv_folder_load: loads.FIRST_LOAD_RIDES_SQL,
     loads.etl_restart: loads.DAILY_LOAD_ROLLUP_SQL,
     loads.etl_strict_load: loads.WHOLE_FILE_OUTCOMES_SQL,
     loads.driver_dimension_merge: loads.MERGED_DRIVERS_SQL,
@@ -38,12 +39,15 @@ STATEMENTS = {
     upkeep.driver_rating_refresh: upkeep.REFRESHED_DRIVERS_SQL,
     upkeep.ride_store_lookback: upkeep.RECENT_CITY_RIDES_SQL,
     upkeep.ride_upsert: upkeep.MERGED_RIDES_SQL,
+    upkeep.ride_upsert_in_two_runs: upkeep.TWICE_MERGED_RIDES_SQL,
     upkeep.hourly_demand_refresh: upkeep.HOURLY_DEMAND_SQL,
     upkeep.hourly_demand_incremental: upkeep.CORRECTED_HOURLY_DEMAND_SQL,
     publishing.ride_csv_export: publishing.FILE_RIDES_SQL,
     publishing.analytics_json_export: publishing.SERVED_REPORTS_SQL,
     publishing.csv_fallback_report: publishing.REVENUE_BY_SOURCE_SQL,
     publishing.database_demand_report: publishing.RECENT_DAY_PROFILE_SQL,
+    publishing.database_driver_report: drivers.DRIVER_SCORECARD_SQL,
+    publishing.city_report_request: publishing.CITY_REPORTS_SQL,
     publishing.client_revenue: publishing.REVENUE_CHART_SQL,
     publishing.client_surge: publishing.SURGE_POINTS_SQL,
     publishing.client_drivers: publishing.DRIVER_TAB_SQL,

@@ -100,11 +100,12 @@ def test_batches_and_restarts_do_not_matter(restarted, awkward_dir, job):
 def test_the_feed_is_stored_or_quarantined_exactly_once(spark, awkward_dir, tmp_path):
     inbox = tmp_path / "inbox"
     store = RideStore(spark, str(tmp_path / "store")).create(rides=table_path(awkward_dir, "rides"))
+    before = store.folders()
     run_in_three_parts(
         thirds(awkward_dir, "ride_feed", inbox),
         lambda: feed_ingest(watch_parquet(spark, str(inbox), RIDE_FEED), store),
     )
-    added = store.rides.written_since(1).select(*RIDES.names)
+    added = store.rides_added_since(before).select(*RIDES.names)
     assert_matches_sql(added, live.NEW_FEED_RIDES_SQL, awkward_dir)
     bad = f"{live.FEED_RIDES_SQL} WHERE ({WITHIN_LIMITS}) IS NOT TRUE"
     assert_matches_sql(store.bad_records.read().drop("faults"), bad, awkward_dir)
@@ -115,12 +116,13 @@ def test_arriving_csv_files_are_loaded_exactly_once(spark, awkward_dir, tmp_path
     files = list(lines.sort_values("line_no").groupby("file_name")["line_text"].agg(list).items())
     inbox, size = tmp_path / "inbox", len(files) // 3 + 1
     store = RideStore(spark, str(tmp_path / "store")).create(rides=table_path(awkward_dir, "rides"))
+    before = store.folders()
     log = run_in_three_parts(
         lambda part: write_files(inbox, dict(files[part * size : (part + 1) * size])),
         lambda: file_ingest(watch_lines(spark, str(inbox)), RideStore(spark, store.path)),
     )
     assert_matches_sql(log, live.LOAD_LOG_SQL, awkward_dir)
-    added = sorted_tuples(store.rides.written_since(1), "ride_id")
+    added = sorted_tuples(store.rides_added_since(before), "ride_id")
     assert len(added) == len(set(added)) == sum(row.rides_loaded for row in log.collect())
     assert store.bad_lines.read().count() == sum(row.invalid_lines for row in log.collect())
 
@@ -162,6 +164,18 @@ def test_a_driver_who_is_registered_later_has_their_earlier_rides(spark, tmp_pat
     assert sorted_tuples(scorecard, "driver_id", "total_rides") == [(1, 1), (2, 1)]
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_drivers(spark, tmp_path):
+    drivers, folders = frame(spark, map(driver, range(100)), DRIVERS), []
+    for ride_id in (1, 2):
+        write_parquet(tmp_path / "inbox" / f"{ride_id}.parquet", [ride(ride_id)], RIDE_FEED)
+        feed = watch_parquet(spark, str(tmp_path / "inbox"), RIDE_FEED)
+        job = monitors.live_scorecard(feed, drivers, str(tmp_path / "table"), buckets=8)
+        scorecard = job.catch_up()
+        folders.append({*job.table.folders()})
+    assert (len(folders[1]), len(folders[1] - folders[0])) == (8, 1)
+    assert sorted_tuples(scorecard, "total_rides") == [(0,)] * 99 + [(2,)]
+
+
 def after_each_delivery(spark, tmp_path, job, deliveries, *columns: str) -> list[list[tuple]]:
     """The job's table after each delivery, all within one run of the stream."""
     (tmp_path / "inbox").mkdir()

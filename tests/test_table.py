@@ -1,11 +1,11 @@
-"""Tables change atomically, by whole days, and without touching earlier files."""
+"""Tables change atomically, by whole partitions, and without touching earlier files."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.schemas import RIDES
-from kerbflow.sources.table import ConcurrentWriteError, Table
-from tests.builders import frame, ride, sorted_tuples, write_parquet
+from kerbflow.sources.table import Table, by_day
+from tests.builders import frame, ride, sorted_tuples
 
 
 def on_day(ride_id: int, day: int) -> dict:
@@ -16,15 +16,17 @@ def ids(rows) -> list[int]:
     return [ride_id for (ride_id,) in sorted_tuples(rows, "ride_id")]
 
 
-@pytest.fixture(params=["written", "adopted"])
+@pytest.fixture(params=["disk", "mounted"])
 def table(request, spark, tmp_path):
-    """Rides 1 to 3, each on that day of January, either written or taken over where they lie."""
-    table = Table(spark, str(tmp_path / "rides"), RIDES, "request_ts")
-    rows = [on_day(number, number) for number in (1, 2, 3)]
-    if request.param == "written":
-        table.append(frame(spark, rows))
-    else:
-        table.create(origin=write_parquet(tmp_path / "history.parquet", rows))
+    """Rides 1 to 3, each on that day of January, on disk or behind another Hadoop file system."""
+    folder = str(tmp_path)
+    if request.param == "mounted":
+        mount = f"m{abs(hash(folder))}"
+        link = f"fs.viewfs.mounttable.{mount}.link./data"
+        spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+        folder = f"viewfs://{mount}/data"
+    table = Table(spark, f"{folder}/rides", RIDES, by_day("request_ts"))
+    table.create(frame(spark, [on_day(number, number) for number in (1, 2, 3)]))
     return table
 
 
@@ -34,9 +36,9 @@ def test_an_absent_table_reads_as_empty(spark, tmp_path):
     assert (table.read().schema, table.read().count()) == (RIDES, 0)
 
 
-def test_creating_again_changes_nothing(table):
-    table.create()
-    assert (table.version().number, ids(table.read())) == (1, [1, 2, 3])
+def test_creating_again_changes_nothing(spark, table):
+    table.create(frame(spark, [on_day(4, 1)]))
+    assert ids(table.read()) == [1, 2, 3]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
@@ -60,22 +62,13 @@ def test_a_merge_rewrites_only_the_days_involved(spark, table):
         (3, "2026-01-03"),
     ]
     assert ids(table.read(["2026-01-01", "2026-01-02"])) == [2]
-    assert table.days_changed_since(1) == {"2026-01-01", "2026-01-03"}
     assert table.read(["2026-01-02"]).inputFiles() == untouched
 
 
 def test_another_handle_sees_new_rows_and_their_progress(spark, table):
-    other = Table(spark, table.path, RIDES, "request_ts")
+    other = Table(spark, table.path, RIDES, by_day("request_ts"))
     assert other.progress("batch", -1) == -1
-    table.append(frame(spark, [on_day(4, 1)]), batch=7)
+    written = table.append(frame(spark, [on_day(4, 1)]), batch=7)
     table.append(frame(spark, []))
-    assert (other.progress("batch"), ids(other.written_since(1))) == (7, [4])
-
-
-def test_a_write_based_on_an_outdated_read_is_refused(spark, table):
-    with table.held():
-        Table(spark, table.path, RIDES, "request_ts").append(frame(spark, [on_day(4, 1)]))
-        assert ids(table.read()) == [1, 2, 3]
-        with pytest.raises(ConcurrentWriteError):
-            table.append(frame(spark, [on_day(4, 1)]))
-    assert ids(table.read()) == [1, 2, 3, 4]
+    assert (other.progress("batch"), ids(other.read_folders(written))) == (7, [4])
+    assert ids(other.read()) == [1, 2, 3, 4]

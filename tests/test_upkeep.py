@@ -59,9 +59,9 @@ def test_the_rollup_follows_a_moved_ride_and_leaves_other_days_alone(store):
     assert store.hourly_demand.read(["2026-01-01"]).count() == 0
     assert store.hourly_demand.read(["2026-01-02"]).inputFiles() == untouched
 
-    version = store.hourly_demand.version()
+    folders = store.hourly_demand.folders()
     refresh_hourly_demand(store)
-    assert store.hourly_demand.version() == version
+    assert store.hourly_demand.folders() == folders
 
 
 def test_a_second_rating_refresh_changes_nothing(spark, store):
