@@ -10,7 +10,7 @@ broadcast. Only k rows per query and block leave that task.
 """
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ BLOCK_QUERIES = 4096
 SCAN_QUERIES = 128
 # Bounds are computed in doubles, and widened by this share of their magnitude against rounding.
 ROUNDING_MARGIN = 1e-9
+LONG = np.iinfo(np.int64)
 
 FILE_SCHEMA = "block long, dimensions int, ids binary, grid binary, cells binary, exact binary"
 HITS_SCHEMA = "query_id long, vec_id long, score long"
@@ -35,13 +36,12 @@ HITS_SCHEMA = "query_id long, vec_id long, score long"
 def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of ``embedding`` is floor(scale * x).
 
-    Left out are rows without an id, vectors that are null or hold a null, NaN or infinity, and
-    vectors so large (a squared length of 2**63) that their scores might not fit a long.
+    Left out are rows without an id, and vectors that are null or hold a null, NaN or infinity. A
+    component that does not fit a long becomes the nearest one.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    usable = embeddings.where(F.isnotnull("vec_id") & (squared_length < 2.0**63))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < inf)
+    usable = embeddings.where(F.isnotnull("vec_id") & finite)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -79,7 +79,14 @@ def score_bounds(
     for start in range(0, len(queries), SCAN_QUERIES):
         some = queries[start : start + SCAN_QUERIES].astype(float)
         middle, slack = some @ centres.T, np.abs(some) @ radii.T
-        yield from zip(middle - slack, middle + slack)
+        yield from zip(*np.clip([middle - slack, middle + slack], -(2.0**63), 2.0**63))
+
+
+def _inner_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact scores. Where a long could overflow, they are worked out in unbounded integers."""
+    if (np.fabs(rows) @ np.fabs(query)).max() < 2.0**62:
+        return rows @ query
+    return (rows.astype(object) @ query.astype(object)).clip(LONG.min, LONG.max).astype(np.int64)
 
 
 def refine(
@@ -95,8 +102,8 @@ def refine(
     best, scores, step = waiting[:0], np.zeros(0, np.int64), k
     while len(waiting) and (len(best) < k or upper[waiting[0]] >= scores[-1]):
         read, waiting, step = waiting[:step], waiting[step:], 2 * step
-        best, scores = np.append(best, read), np.append(scores, exact[read] @ query)
-        top = np.lexsort((best, -scores))[:k]
+        best, scores = np.append(best, read), np.append(scores, _inner_products(exact[read], query))
+        top = np.lexsort((best, ~scores))[:k]
         best, scores = best[top], scores[top]
     return best, scores
 
@@ -146,7 +153,8 @@ def top_inner_products(
 
     Both inputs are as ``integer_vectors`` gives them. A query never finds a vector with its own
     id, and ties go to the smaller id. A shorter vector is filled up with zeros. Repeated vectors
-    are separate candidates, and queries that share an id share one ranking.
+    are separate candidates, and queries that share an id share one ranking. A score that does not
+    fit a long becomes the nearest one.
     """
     blocks, file_count = _in_blocks(vectors, "block", block_vectors)
     files = blocks.groupBy("block").applyInArrow(_write_file, FILE_SCHEMA)

@@ -16,12 +16,16 @@ def embeddings_frame(spark, rows):
     return with_clashing_columns(embeddings)
 
 
+def nearest_long(number: int) -> int:
+    return min(max(number, -(2**63)), 2**63 - 1)
+
+
 def brute_force(rows: list[tuple], k: int) -> list[tuple]:
-    vectors = [(vec_id, [floor(256 * x) for x in vector]) for vec_id, vector in rows]
+    vectors = [(vec_id, [nearest_long(floor(256 * x)) for x in vector]) for vec_id, vector in rows]
     ranked = []
     for query_id in {vec_id for vec_id, _ in vectors if vec_id % 5 == 0}:
         scores = sorted(
-            (-sum(a * b for a, b in zip(query, vector)), vec_id)
+            (-nearest_long(sum(a * b for a, b in zip(query, vector))), vec_id)
             for own_id, query in vectors
             if own_id == query_id
             for vec_id, vector in vectors
@@ -39,7 +43,8 @@ def test_ties_clusters_and_odd_vectors_over_many_blocks(spark):
     usable = list(zip(rng.permutation(400).tolist(), points.tolist()))
     usable += [usable[0], (-5, [0.0] * 8), (405, []), (410, [1.0]), (415, [-0.3] * 12)]
     usable += [(420, [3e6] * 8), (421, [3e6] * 7 + [3e6 + 0.01]), (10, [0.5] * 8)]
-    unusable = [(500, None), (505, [1.0, None]), (510, [nan]), (515, [-inf]), (520, [1e300])]
+    usable += [(425, [1e300]), (426, [-1e300]), (430, [1e9, 1e9]), (431, [1e9, 1 - 1e9])]
+    unusable = [(500, None), (505, [1.0, None]), (510, [nan]), (515, [-inf])]
     vectors = integer_vectors(embeddings_frame(spark, [*usable, *unusable, (None, [9.0])]), 256)
     found = top_inner_products(vectors, vectors.where("vec_id % 5 = 0"), 5, 90, 30)
     assert_same_rows(found.collect(), brute_force(usable, 5))
