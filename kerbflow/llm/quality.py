@@ -133,7 +133,7 @@ def _class_moments(examples: DataFrame) -> dict[int, tuple[int, np.ndarray, np.n
 def fit_quality_model(
     statistics: DataFrame,
     labels: DataFrame,
-    pooling: float = 0.05,
+    pooling: float = 0.5,
     shrinkage: float = 0.05,
     least_variance: float = 1e-4,
 ) -> QualityModel:
