@@ -38,7 +38,7 @@ def in_fold(fold: int, folds: int) -> Column:
     return remainder.eqNullSafe(fold)
 
 
-def row_key(*more: str) -> Column:
+def row_key(*more: Column) -> Column:
     """A short key by which a decision finds its row again, even if ids are null or repeated.
 
     It depends on the row alone, so a task that runs again gives the same keys.

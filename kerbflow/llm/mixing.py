@@ -50,7 +50,11 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the planned ``docs``, unchanged, each as often as the mix uses it."""
         uses = self.schedule.groupBy("key").agg(F.count("*").alias("copies"))
-        return repeat_rows(docs, row_key("source"), uses)
+        return repeat_rows(docs, row_key(_source()), uses)
+
+
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
 
 
 def _lane(frame: DataFrame, draw: Column) -> Column:
@@ -126,9 +130,9 @@ def plan_mix(
         raise ValueError("a mix needs weights and at least one epoch")
     rows = stored(
         docs.select(
-            row_key("source").alias("key"),
+            row_key(_source()).alias("key"),
             F.monotonically_increasing_id().alias("serial"),
-            F.struct(F.isnull("source").alias("last"), "source").alias("queue"),
+            F.struct(F.isnull("source").alias("last"), _source()).alias("queue"),
             F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
         )
     )
