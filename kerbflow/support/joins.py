@@ -76,7 +76,8 @@ def with_group_totals(
     named = [total.alias(name) for name, total in totals.items()]
     groups = salted.groupBy(*keys).agg(*named, F.collect_set("_salt").alias("_salt"))
     per_salt = groups.withColumn("_salt", F.explode("_salt"))
-    return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
+    # Repetitive rows look tiny on disk, and Spark must not broadcast them for that.
+    return salted.join(per_salt.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
