@@ -12,6 +12,7 @@ from kerbflow.functions.times import seconds_between, wall_clock
 from kerbflow.operators.filters import completed, in_city, lookback_start, recent
 from kerbflow.support.joins import join_lookup
 from kerbflow.support.ranking import first_rows, top_per_group
+from kerbflow.support.scratch import checkpointed
 
 
 def cell_demand(rides: DataFrame, half_even: bool = False) -> DataFrame:
@@ -39,8 +40,9 @@ def demand_hotspots(
 
 def busy_cells(rides: DataFrame, share: Decimal) -> DataFrame:
     """The cells with at least ``share`` of their city's rides: at most ``1 / share`` per city."""
-    cities = rides.groupBy("city").agg(ride_count("city_rides"))
-    cells = join_lookup(cell_demand(rides), cities, ["city"])
+    cells = checkpointed(cell_demand(rides))
+    cities = cells.groupBy("city").agg(F.sum("demand_count").alias("city_rides"))
+    cells = join_lookup(cells, cities, ["city"])
     return cells.where(F.col("demand_count") >= F.col("city_rides") * F.lit(share))
 
 
