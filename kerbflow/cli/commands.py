@@ -88,7 +88,8 @@ def run_refresh(store: RideStore, args: Namespace) -> None:
 
 def run_rate_drivers(store: RideStore, args: Namespace) -> DataFrame:
     """Update the drivers' ratings and active flags from their rides."""
-    return upkeep.refresh_driver_ratings(store, as_of=args.as_of).groupBy("changed").count()
+    drivers = upkeep.refresh_driver_ratings(store.drivers, store.rides.read(), as_of=args.as_of)
+    return drivers.groupBy("changed").count()
 
 
 def run_report(store: RideStore, args: Namespace) -> DataFrame | None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.operators.corrections import latest_per_ride, newer_than, split_by_limits
 from kerbflow.operators.dimensions import refreshed_drivers
 from kerbflow.sources.store import RideStore
+from kerbflow.sources.table import Table
 from kerbflow.support.joins import broadcast_if_small, stored_matches
 from kerbflow.support.session import run_together
 
@@ -44,14 +45,14 @@ def apply_corrections(store: RideStore, updates: DataFrame) -> DataFrame:
 
 
 def refresh_driver_ratings(
-    store: RideStore, active_days: int = 30, as_of: datetime | None = None
+    drivers: Table, rides: DataFrame, active_days: int = 30, as_of: datetime | None = None
 ) -> DataFrame:
     """Update the stored drivers from their rides, and return them with a ``changed`` flag."""
-    before = store.drivers.read()
-    store.drivers.replace(refreshed_drivers(before, store.rides.read(), active_days, as_of))
+    before = drivers.read()
+    drivers.replace(refreshed_drivers(before, rides, active_days, as_of))
     standing = F.struct("rating", "is_active")
     return (
-        store.drivers.read()
+        drivers.read()
         .join(before.select("driver_id", standing.alias("before")), "driver_id")
         .withColumn("changed", standing != F.col("before"))
         .drop("before")

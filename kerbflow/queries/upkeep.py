@@ -50,8 +50,8 @@ WHERE ride_id IN (SELECT min(ride_id) FROM rides WHERE driver_id IS NOT NULL GRO
 
 def driver_rating_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update each stored driver's rating and active flag from the rides that they drove."""
-    store = scratch_store(spark, data_dir, "drivers", "rides")
-    return refresh_driver_ratings(store, as_of=REPORT_TIME)
+    drivers = scratch_store(spark, data_dir, "drivers").drivers
+    return refresh_driver_ratings(drivers, read_table(spark, data_dir, "rides"), as_of=REPORT_TIME)
 
 
 REFRESHED_DRIVERS_SQL = f"""

@@ -67,7 +67,8 @@ def test_the_rollup_follows_a_moved_ride_and_leaves_other_days_alone(store):
 def test_a_second_rating_refresh_changes_nothing(spark, store):
     store.drivers.append(frame(spark, [driver(1), driver(2, is_active=False)], DRIVERS))
     for changed in (True, False):
-        result = refresh_driver_ratings(store, as_of=datetime(2026, 2, 2, 8))
+        rides, as_of = store.rides.read(), datetime(2026, 2, 2, 8)
+        result = refresh_driver_ratings(store.drivers, rides, as_of=as_of)
         assert sorted_tuples(result, "driver_id", "rating", "is_active", "changed") == [
             (1, "4.0", True, changed),
             (2, None, False, False),
