@@ -47,6 +47,8 @@ class DatabaseTable:
 
     def is_available(self) -> bool:
         """Whether the database answers and has the table. Any other failure is raised."""
+        # Asked apart, since a missing jar has the same SQL state as a server that is down.
+        self.database.spark._jvm.java.sql.DriverManager.getDriver(self.database.url)
         try:
             with self.database.statement() as statement:
                 statement.execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")

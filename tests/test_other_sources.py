@@ -84,6 +84,8 @@ def test_an_absent_database_is_unavailable_but_a_refused_login_is_an_error(spark
     refused = RideDatabase(spark, database.url, properties={"user": "no such user!"})
     with pytest.raises(Py4JJavaError):
         first_available(spark, database=refused)
+    with pytest.raises(Py4JJavaError, match="No suitable"):
+        first_available(spark, database=RideDatabase(spark, "jdbc:none"))
 
 
 def test_a_table_name_cannot_carry_sql(spark):
