@@ -6,8 +6,9 @@ Beside a row's own text and ids, a task needs constant memory, and nothing is sh
 """
 
 import json
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+import re
+from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 from typing import Any
 
@@ -21,6 +22,9 @@ from tokenizers import Tokenizer
 from kerbflow.llm.arrays import offsets_of, strings
 from kerbflow.llm.frames import ColumnMaker, with_computed
 from kerbflow.llm.transducer import (
+    MARK,
+    MARK_ID,
+    WORD_END,
     MergeTransducer,
     TextDecoder,
     byte_alphabet,
@@ -32,17 +36,21 @@ from kerbflow.support.spread import spread_rows
 LARGEST_TOKENIZER_BYTES = 2**26
 # The characters that are read, or the ids that are decoded, at a time.
 STEP = 2**12
-# A task remembers the ids of this many chunks, of up to this many characters.
-REMEMBERED_CHUNKS = 2**19
-LONGEST_REMEMBERED_CHUNK = 64
+# The new chunks of this many steps go through the transducer together.
+STEPS_PER_BATCH = 256
+# A task remembers the ids of chunks with this many characters in all, and then starts afresh.
+REMEMBERED_CHARACTERS = 2**22
 # No rule of a word splitter, such as that for 'll, looks further ahead than this.
 SPLIT_LOOKAHEAD = 4
 
-# Neither normalising nor splitting reaches across the start of white space.
-CHUNK = regex.compile(r"\s*\S+|\s+")
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LATIN_LETTER = r"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]"
+# Neither normalising nor splitting reaches across the start of white space, or across the end of
+# letters before ASCII punctuation.
+CHUNK = re.compile(rf" {LATIN_LETTER}++(?=[ -/:-@])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|\s+")
 SPACE_AFTER_WORD = regex.compile(r"(?<=\S)\s")
-# The commonest chunk, which no normaliser changes and no splitter cuts.
-PLAIN_WORD = regex.compile(" [a-z]+")
+# The commonest chunk. It is one word, whose characters are normalised and spelt one by one.
+PLAIN_WORD = re.compile(f" {LATIN_LETTER}+")
 # All but marks and the Hangul vowels and finals, which NFC may join to what comes before them.
 NFC_STARTER = regex.compile(r"[^\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_Syllable_Type=T}]")
 
@@ -75,83 +83,86 @@ def _steps(text: str, boundary: "regex.Pattern[str]") -> Iterator[str]:
         start = end
 
 
-class _Memory(dict):
-    """The results of a function for short chunks. It starts afresh when it is full."""
+class _WordSplitter:
+    """Spells a chunk in the vocabulary's symbols, with a ``WORD_END`` after each of its words."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self.compute = compute
+    def __init__(self, spec: dict[str, Any]):
+        empty_model = spec["model"] | {"vocab": {}, "merges": []}
+        rules = Tokenizer.from_str(json.dumps(spec | {"model": empty_model}))
+        self.normalise = rules.normalizer.normalize_str if rules.normalizer else str
+        self.split = rules.pre_tokenizer.pre_tokenize_str
+        letters = re.findall(LATIN_LETTER, bytes(range(256)).decode("latin-1"))
+        self.spelling = {ord(one): self.split(self.normalise(one))[0][0] for one in letters}
+        self.spelling[ord(" ")] = self.split(" a")[0][0].removesuffix("a")
 
-    def __missing__(self, chunk: str) -> bytes:
-        result = self.compute(chunk)
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
-        if len(chunk) <= LONGEST_REMEMBERED_CHUNK:
-            self[chunk] = result
-        return result
-
-
-class StreamingEncoder:
-    """Encodes texts to the ids that the ``tokenizers`` library gives, adding no special tokens."""
-
-    def __init__(self, spec: dict[str, Any], lookahead: int):
-        model = spec["model"]
-        ranks = {tuple(merge): rank for rank, merge in enumerate(model["merges"])}
-        self.merger = MergeTransducer(ranks, model["end_of_word_suffix"] or "", lookahead)
-        self.id_of = model["vocab"].__getitem__
-        self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.special = regex.compile(r"(\L<tokens>)", tokens=self.special_ids)
-        bare = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
-        self.normalise = bare.normalizer.normalize_str if bare.normalizer else str
-        self.split = bare.pre_tokenizer.pre_tokenize_str
-        self.blank_before_word = self.split(" a")[0][0].removesuffix("a")
-        self.packed_ids = _Memory(lambda chunk: array("i", self._chunk_ids(chunk)).tobytes())
-
-    def _whole_words(self, normalised: str) -> list[str]:
-        tokens: list[str] = []
-        for symbols, _ in self.split(normalised):
-            tokens += self.merger.end_word(symbols)
-        return tokens
-
-    def _long_chunk(self, chunk: str) -> Iterator[str]:
-        """Stream a chunk. The last characters of each step wait, since their word may go on."""
-        waiting = ""
-        for step in _steps(chunk, NFC_STARTER):
-            text = waiting + self.normalise(step)
+    def _streamed(self, chunk: str) -> Iterator[str]:
+        """The last characters of each step wait for the next, since their word may go on."""
+        steps = map(self.normalise, _steps(chunk, NFC_STARTER))
+        text = next(steps)
+        for following in steps:
             sure = max(len(text) - SPLIT_LOOKAHEAD, 0)
             for symbols, (start, end) in self.split(text):
                 if end <= sure:
-                    yield from self.merger.end_word(symbols)
+                    yield symbols + WORD_END
                 elif start + SPLIT_LOOKAHEAD >= sure:
                     sure = min(start, sure)
                     break
                 else:
                     sure -= 1
-                    yield from self.merger.feed(symbols[: len(text[start:sure].encode())])
+                    yield symbols[: len(text[start:sure].encode())]
                     break
-            waiting = text[sure:]
-        yield from self._whole_words(waiting)
+            text = text[sure:] + following
+        yield from (symbols + WORD_END for symbols, _ in self.split(text))
 
-    def _chunk_ids(self, chunk: str) -> Iterable[int]:
+    def __call__(self, chunk: str) -> str:
         if PLAIN_WORD.fullmatch(chunk):
-            tokens = self.merger.end_word(self.blank_before_word + chunk[1:])
-        elif len(chunk) <= LONGEST_REMEMBERED_CHUNK:
-            tokens = self._whole_words(self.normalise(chunk))
-        else:
-            tokens = self._long_chunk(chunk)
-        return map(self.id_of, tokens)
-
-    def stream(self, text: str) -> Iterator[bytes]:
-        """The text's ids step by step, packed. A special token spelt out in it gets its own id."""
-        for part in self.special.splititer(text) if self.special_ids else [text]:
-            if part in self.special_ids:
-                yield array("i", [self.special_ids[part]]).tobytes()
-            else:
-                for step in _steps(part, SPACE_AFTER_WORD):
-                    yield b"".join(map(self.packed_ids.__getitem__, CHUNK.findall(step)))
+            return chunk.translate(self.spelling) + WORD_END
+        return "".join(self._streamed(chunk))
+
 
-    def encode(self, text: str) -> np.ndarray:
-        """All ids of the text."""
-        return np.frombuffer(b"".join(self.stream(text)), np.int32)
+class StreamingEncoder:
+    """Encodes texts to the ids that the ``tokenizers`` library gives, adding no special tokens.
+
+    Texts are read in steps and cut into chunks. A chunk that is not ``known`` from shortly before
+    is spelt and run through the transducer. A special token that a text spells out gets its own id.
+    """
+
+    def __init__(self, spec: dict[str, Any], lookahead: int):
+        model, self.spell = spec["model"], _WordSplitter(spec)
+        suffix = model["end_of_word_suffix"] or ""
+        self.merger = MergeTransducer(model["vocab"], model["merges"], suffix, lookahead)
+        added = spec["added_tokens"]
+        self.specials = {token["content"]: np.int32(token["id"]).tobytes() for token in added}
+        self.special = regex.compile(r"(\L<tokens>)", tokens=self.specials)
+        self.known, self.remembered = dict(self.specials), 0
+
+    def _chunks_by_step(self, text: str) -> Iterator[list[str]]:
+        for part in self.special.splititer(text) if self.specials else [text]:
+            if part in self.specials:
+                yield [part]
+            else:
+                yield from map(CHUNK.findall, _steps(part, SPACE_AFTER_WORD))
+
+    def _learn(self, chunks: set[str]) -> None:
+        if self.remembered > REMEMBERED_CHARACTERS:
+            self.known, self.remembered = dict(self.specials), 0
+        new = list(chunks.difference(self.known))
+        ids = self.merger.feed(MARK.join([*map(self.spell, new), ""]))
+        packed, start = ids.tobytes(), 0
+        for chunk, end in zip(new, (np.flatnonzero(ids == MARK_ID) * ids.itemsize).tolist()):
+            self.known[chunk], start = packed[start:end], end + ids.itemsize
+        self.remembered += sum(map(len, new))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        packed = [bytearray() for _ in texts]
+        by_text = zip(packed, map(self._chunks_by_step, texts))
+        steps = ((ids, chunks) for ids, own_steps in by_text for chunks in own_steps)
+        while batch := list(islice(steps, STEPS_PER_BATCH)):
+            self._learn(set().union(*(chunks for _, chunks in batch)))
+            for ids, chunks in batch:
+                ids += b"".join(map(self.known.__getitem__, chunks))
+        return [np.frombuffer(ids, np.int32) for ids in packed]
 
 
 def text_decoder(spec: dict[str, Any], readable: bool = False) -> TextDecoder:
@@ -186,7 +197,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encoder = StreamingEncoder(shared.value, lookahead)
 
         def encode(texts: pa.Array) -> list[pa.Array]:
-            ids = [encoder.encode(text) for text in strings(texts)]
+            ids = encoder.encode(strings(texts))
             return [pa.ListArray.from_arrays(offsets_of([*map(len, ids)]), np.concatenate(ids))]
 
         return encode

@@ -3,15 +3,26 @@
 Text that is yet to come can change earlier tokens only through a chain of merges of rising rank,
 each of which reaches one token further left (Berglund and van der Merwe, 2023). The longest such
 chain in the merge list is a lookahead: tokens that end that far before the last byte read are
-final. A word of any length is therefore encoded with a buffer of constant size.
+final, as are all tokens of a word that has ended. A stream of any length, even one endless word, is
+therefore encoded with a buffer of constant size.
 """
 
 import codecs
 from collections.abc import Iterable, Mapping, Sequence
-from heapq import heapify, heappop, heappush
+
+import numpy as np
+import pandas as pd
+
+from kerbflow.llm.arrays import ranges, runs
 
 Merge = tuple[str, str]
 
+# The symbols that are read into the buffer at a time.
+READ_SYMBOLS = 2**15
+# Two symbols that no vocabulary spells end a word. A mark also appears in the output.
+WORD_END, MARK = " ", "\n"
+MARK_ID, NO_ID = -1, -2
+
 
 def byte_alphabet() -> list[str]:
     """The printable character by which byte-level vocabularies spell each byte."""
@@ -38,57 +49,68 @@ def sufficient_lookahead(merges: Sequence[Merge]) -> int:
 
 
 class MergeTransducer:
-    """Turns the symbols of one word after another into tokens, holding back only unstable ones."""
+    """Turns a stream of symbols into token ids. Its state is the symbols still ``pending``.
 
-    def __init__(self, ranks: Mapping[Merge, int], word_end: str, lookahead: int):
-        self.ranks, self.word_end, self.lookahead = ranks, word_end, lookahead
-        self.pending = ""
-
-    def _merged(self, symbols: list[str]) -> list[str]:
-        """Apply the best merge, the leftmost of equals, until there is none.
+    ``suffix`` is what the vocabulary appends to the last symbol of a word.
+    """
 
-        Tokens form a linked list. A place that was merged away, like that past the end, is empty.
+    def __init__(
+        self, ids: Mapping[str, int], merges: Sequence[Merge], suffix: str, lookahead: int
+    ):
+        self.pairs = pd.Index([(ids[left] << 32) + ids[right] for left, right in merges])
+        self.products = np.array([ids[left + right] for left, right in merges], np.int64)
+        self.inner_ids, self.last_ids = np.full((2, 0x200), NO_ID)
+        for symbol in filter(ids.__contains__, byte_alphabet()):
+            self.inner_ids[ord(symbol)] = ids[symbol]
+            self.last_ids[ord(symbol)] = ids[symbol + suffix]
+        self.inner_ids[ord(MARK)] = self.last_ids[ord(MARK)] = MARK_ID
+        self.lookahead, self.pending = lookahead, ""
+
+    def _ranks(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of merging each of these tokens with the next, or one past the last rank."""
+        return self.pairs.get_indexer((tokens[at] << 32) + tokens[at + 1]) % (len(self.pairs) + 1)
+
+    def _merged(self, tokens: np.ndarray) -> np.ndarray:
+        """The id of the token that starts at each symbol of a buffer of words, if one does.
+
+        All words apply their best merge at once, from left to right, until none has one.
         """
-        rank_of, tokens = self.ranks.get, [*symbols, ""]
-        ranks = map(rank_of, zip(symbols, symbols[1:]))
-        queue = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
-        heapify(queue)
-        before, after = [*range(-1, len(tokens))], [*range(1, len(tokens))]
-        while queue:
-            rank, at = heappop(queue)
-            left, right = before[at], after[at]
-            if rank_of((tokens[at], tokens[right])) != rank:
-                continue
-            tokens[at] = token = tokens[at] + tokens[right]
-            tokens[right], right = "", after[right]
-            after[at], before[right] = right, at
-            if (rank := rank_of((tokens[left], token))) is not None:
-                heappush(queue, (rank, left))
-            if (rank := rank_of((token, tokens[right]))) is not None:
-                heappush(queue, (rank, at))
-        return list(filter(None, tokens))
-
-    def feed(self, symbols: str) -> list[str]:
-        """Read more of the word and emit the tokens that have become stable."""
-        emitted: list[str] = []
-        for start in range(0, len(symbols), self.lookahead):
-            self.pending += symbols[start : start + self.lookahead]
-            if len(self.pending) >= 2 * self.lookahead:
-                for token in self._merged(list(self.pending)):
-                    if len(self.pending) - len(token) < self.lookahead:
-                        break
-                    emitted.append(token)
-                    self.pending = self.pending[len(token) :]
-        return emitted
-
-    def end_word(self, symbols: str = "") -> list[str]:
-        """Read the word's last symbols and emit all tokens that are left."""
-        if len(self.pending) + len(symbols) >= 2 * self.lookahead and symbols:
-            return self.feed(symbols) + self.end_word()
-        rest, self.pending = list(self.pending + symbols), ""
-        if rest:
-            rest[-1] += self.word_end
-        return self._merged(rest)
+        result, place = tokens.copy(), np.arange(len(tokens))
+        rank = np.append(self._ranks(tokens, place[:-1]), len(self.pairs))
+        while len(tokens):
+            ends = np.flatnonzero(tokens < 0)
+            lengths = np.diff(ends, prepend=-1)
+            best = np.repeat(np.minimum.reduceat(rank, ends - lengths + 1), lengths)
+            unfinished = best < len(self.pairs)
+            at = np.flatnonzero(unfinished & (rank == best))
+            _, overlapping = runs(at - np.arange(len(at)))
+            at = at[ranges(0, overlapping) % 2 == 0]
+            result[place[at]] = tokens[at] = self.products[rank[at]]
+            result[place[at + 1]], unfinished[at + 1] = NO_ID, False
+            kept, at = np.flatnonzero(unfinished), np.cumsum(unfinished)[at] - 1
+            tokens, place, rank = tokens[kept], place[kept], rank[kept]
+            # Left of the very first token this wraps around to a word's end, which never merges.
+            changed = np.concatenate([at - 1, at])
+            rank[changed] = self._ranks(tokens, changed)
+        return result
+
+    def _advance(self, symbols: str) -> np.ndarray:
+        buffer = self.pending + symbols
+        points = np.frombuffer((buffer + WORD_END).encode("utf-16-le"), np.uint16)
+        tokens = self.inner_ids[points]
+        word_ends = np.flatnonzero(tokens[:-1] < 0)
+        tokens[word_ends - 1] = self.last_ids[points[word_ends - 1]]
+        tokens = self._merged(tokens)
+        ended = word_ends.max(initial=-1) + 1
+        far_back = tokens[: max(len(buffer) - self.lookahead + 1, 0)]
+        stable = np.flatnonzero(far_back != NO_ID).max(initial=ended)
+        self.pending = buffer[stable:]
+        return tokens[:stable][tokens[:stable] != NO_ID].astype(np.int32)
+
+    def feed(self, symbols: str) -> np.ndarray:
+        """Read more symbols, and emit the ids that have become stable."""
+        starts = range(0, max(len(symbols), 1), READ_SYMBOLS)
+        return np.concatenate([self._advance(symbols[at : at + READ_SYMBOLS]) for at in starts])
 
 
 class TextDecoder:
