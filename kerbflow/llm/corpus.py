@@ -43,4 +43,6 @@ def row_key(*more: Column) -> Column:
 
     It depends on the row alone, so a task that runs again gives the same keys.
     """
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_tag"), *more)
+    # A nullable tag gives the key the type that it has when read back, so joins need no cast.
+    text_tag = F.when(F.isnotnull("text"), F.xxhash64(whole_text()))
+    return F.struct(doc_id(), text_tag.alias("text_tag"), *more)

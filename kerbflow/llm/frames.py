@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.llm.arrays import slices_of
+from kerbflow.support.ranking import first_per_key
 from kerbflow.support.scratch import checkpointed
 
 # Python works on this many bytes or list items at a time, however large Spark's batches are.
@@ -63,10 +64,10 @@ def with_running_total(frame: DataFrame, order: Sequence[str], value: str, name:
 def repeat_rows(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as ``copies`` (one row per ``key``, with ``copies``) says.
 
-    A key that it lacks is dropped. Rows of ``docs`` with the same key stand for each other.
+    A key that it lacks is dropped. Rows of ``docs`` with the same key stand for each other, and
+    are reduced to one before the shuffle.
     """
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(copies, "key")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    distinct = rows.withColumn("place", place).where("place = 1")
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    distinct = first_per_key(keyed, "key", ["key"]).join(copies, "key")
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return distinct.select("row", repeats).select("row.*")
