@@ -11,13 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import offsets_of, runs, segment_sums, strings
 from kerbflow.llm.corpus import whole_text
 from kerbflow.llm.frames import ColumnMaker, with_computed
+from kerbflow.support.joins import with_group_totals
 from kerbflow.support.ranking import top_per_group
+from kerbflow.support.scratch import stored
 from kerbflow.support.spread import spread_rows
 
 UNDETERMINED = "und"
@@ -26,12 +29,13 @@ FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
 # The odd number next to 2**32 divided by the golden ratio, for multiplicative hashing.
 HASH_MULTIPLIER = 0x9E3779B1
-# Spark applies a limit up to this before the shuffle, so the largest language meets in no one task.
-SAMPLE_ROWS_PER_LANGUAGE = 1000
 # Every fifth sampled document of a language calibrates instead of training.
 CALIBRATION_STEP = 5
 TEMPERATURES = np.geomspace(0.05, 20, 121)
 
+# A text's features, their values and the number of its language.
+Example = tuple[np.ndarray, np.ndarray, int]
+
 
 class SparseRows(NamedTuple):
     """A sparse matrix: row ``i`` has the features and values from ``offsets[i]`` to the next."""
@@ -117,20 +121,24 @@ def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:
 
 
 def _balanced_sample(examples: DataFrame, rows: int) -> pa.Table:
-    """The n-grams of at most ``rows`` distinct examples, drawn from the languages in turn."""
-    drawn = examples.withColumn("draw", F.xxhash64("lang", "text"))
-    distinct = drawn.select("lang", "draw").distinct()
-    turns = top_per_group(distinct, ["lang"], ["draw"], SAMPLE_ROWS_PER_LANGUAGE)
-    chosen = turns.orderBy("position", "draw").limit(rows)
+    """The n-grams of at most ``rows`` distinct examples, drawn from the languages in turn.
+
+    Each language is first cut to about twice its share, so that the largest is never ranked whole.
+    """
+    drawn = examples.withColumn("draw", F.shiftrightunsigned(F.xxhash64("lang", "text"), 1))
+    distinct = stored(drawn.select("lang", "draw").distinct())
+    share = rows / max(distinct.select("lang").distinct().count(), 1) + 1
+    sized = with_group_totals(distinct, ["lang"], {"texts": F.count("*")}, spread_by=["draw"])
+    few = sized.where(F.col("draw") / 2.0**63 * F.col("texts") <= 2 * share)
+    chosen = top_per_group(few, ["lang"], ["draw"], rows).orderBy("position", "draw").limit(rows)
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-    table = _with_ngrams(sample).drop("text").toArrow()
-    return table.sort_by("draw").combine_chunks()
+    return _with_ngrams(sample).drop("text").toArrow()
 
 
 def _follow_regularised_leader(
-    examples: list[tuple[np.ndarray, np.ndarray, int]], shape: tuple[int, int], rule: FtrlSettings
+    examples: list[Example], shape: tuple[int, int], rule: FtrlSettings
 ) -> np.ndarray:
-    """Softmax weights from (features, values, label), updated after each example."""
+    """Softmax weights, updated after each example."""
     pulls, squares = np.zeros(shape), np.zeros(shape)
 
     def leader(features: np.ndarray | slice) -> np.ndarray:
@@ -149,25 +157,27 @@ def _follow_regularised_leader(
 
 
 def fit_temperature(margins: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature with the least log loss on unseen examples, or 1 if there are none.
+    """The temperature with the least log loss on unseen examples.
 
-    Labels are smoothed by one example per class, or a model without errors would get certainty.
+    Labels are smoothed by one example, or a model without errors would claim certainty. A weak
+    prior keeps the temperature near 1 if there are only a few examples, and at 1 if there are none.
     """
     count, classes = margins.shape
-    if count == 0:
-        return 1.0
-    targets = (count * np.eye(classes)[labels] + 1) / (count + classes)
-    return float(max(TEMPERATURES, key=lambda heat: (targets * _log_softmax(margins / heat)).sum()))
+    targets = (count * np.eye(classes)[labels] + 1 / classes) / (count + 1)
+
+    def loss(temperature: float) -> float:
+        return np.log(temperature) ** 2 - (targets * _log_softmax(margins / temperature)).sum()
+
+    return float(min(TEMPERATURES, key=loss))
 
 
 def fit_language_model(
-    docs: DataFrame, sample_rows: int = 8000, settings: FtrlSettings = FtrlSettings()
+    docs: DataFrame, sample_rows: int = 4000, settings: FtrlSettings = FtrlSettings()
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    ``sample_rows`` bounds the examples whose vectors are collected to fit the weights, of which a
-    language gives a thousand at most. They are chosen by content, so the model does not depend on
-    partitioning, and copies count once.
+    ``sample_rows`` bounds the examples whose vectors are collected to fit the weights. They are
+    chosen by content, so the model does not depend on partitioning, and copies count once.
     """
     examples = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
@@ -177,16 +187,20 @@ def fit_language_model(
         return LanguageModel([], idf, np.zeros(0, int), np.zeros((0, 0)), 1.0)
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    features, counts = sample["features"].chunk(0), sample["counts"].chunk(0)
-    offsets = features.offsets.to_numpy()
-    vectors = tf_idf(SparseRows(offsets, features.values.to_numpy(), counts.values.to_numpy()), idf)
-    seen, columns = np.unique(vectors.features, return_inverse=True)
-    set_aside = sample["position"].to_numpy() % CALIBRATION_STEP == 0
-    rows = zip(np.split(columns, offsets[1:-1]), np.split(vectors.values, offsets[1:-1]), labels)
-    training = [row for row, aside in zip(rows, set_aside) if not aside]
-    weights = _follow_regularised_leader(training, (len(seen), len(languages)), settings)
-    margins = vectors._replace(features=columns).times(weights)
-    temperature = fit_temperature(margins[set_aside], labels[set_aside])
+    seen = np.sort(pc.unique(pc.list_flatten(sample["features"])).to_numpy())
+
+    def example(row: int) -> Example:
+        features, counts = (sample[name][row].values.to_numpy() for name in ("features", "counts"))
+        values = tf_idf(SparseRows(np.array([0, len(counts)]), features, counts), idf).values
+        return seen.searchsorted(features).astype(np.int32), values.astype(np.float32), labels[row]
+
+    shuffled = np.argsort(sample["draw"].to_numpy())
+    set_aside = sample["position"].to_numpy()[shuffled] % CALIBRATION_STEP == 0
+    training, calibration = shuffled[~set_aside], shuffled[set_aside]
+    shape = len(seen), len(languages)
+    weights = _follow_regularised_leader([*map(example, training)], shape, settings)
+    margins = [values @ weights[columns] for columns, values, _ in map(example, calibration)]
+    temperature = fit_temperature(np.reshape(margins, (-1, len(languages))), labels[calibration])
     active = weights.any(axis=1)
     return LanguageModel(languages.tolist(), idf, seen[active], weights[active], temperature)
 

@@ -130,3 +130,7 @@ def test_the_temperature_undoes_overconfidence():
     margins = rng.normal(size=(5000, 3))
     labels = (margins + rng.gumbel(size=margins.shape)).argmax(axis=1)
     assert language.fit_temperature(4 * margins, labels) == pytest.approx(4, rel=0.1)
+
+
+def test_one_wrong_example_does_not_flatten_every_probability():
+    assert language.fit_temperature(np.array([[2.0, 0, 0, 0]]), np.array([1])) < 2
