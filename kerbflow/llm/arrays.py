@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_128_digest
 
 ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -72,6 +73,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def long_hashes(words: list[bytes]) -> np.ndarray:
+    """Each word's 128-bit hash, as a row of two numbers."""
+    return np.frombuffer(b"".join(map(xxh3_128_digest, words)), "<u8").reshape(-1, 2)
+
+
 def eight_byte_words(data: np.ndarray) -> np.ndarray:
     """For each place, the eight bytes from there as a little-endian number; zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

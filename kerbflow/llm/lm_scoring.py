@@ -5,7 +5,7 @@ are then added, and their mixers and maps averaged, in a tree of bounded fan-in.
 has a fixed size. It is frozen for scoring, so no score depends on which documents share a task.
 """
 
-from math import ceil
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import binary_array, flat_bytes, segment_sums, slices_of, split_words
-from kerbflow.llm.blocks import Blocks
+from kerbflow.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    long_hashes,
+    segment_sums,
+    slices_of,
+    split_words,
+)
+from kerbflow.llm.blocks import Blocks, Tally, census
 from kerbflow.llm.context_mixing import LONGEST_STRETCH_BYTES, Contexts, MixingModel, OnlineLearner
 from kerbflow.support.scratch import stored
 
-TRAINING_BLOCK_BYTES = 2**24
-SCORING_BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**23
+# Each learner sends a whole model, so it reads the text of several blocks.
+BLOCKS_PER_LEARNER = 2
 # Models are added up in pieces of this many numbers, this many models at a time.
 PIECE_NUMBERS = 2**13
 FAN_IN = 1024
@@ -27,9 +35,10 @@ FAN_IN = 1024
 SMOOTHING = 0.5
 
 LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-PIECE_SCHEMA = "block long, piece long, numbers array<double>"
+PIECE_SCHEMA = "block long, piece long, numbers array<float>"
 SCORE_SCHEMA = (
-    "doc_id long, n_tokens long, n_known long, base_score double, n_bytes long, total_bits double"
+    "doc_id long, training boolean, n_tokens long, n_known long, log_uses double, new_kinds long, "
+    "total_bits double, bits_per_byte double"
 )
 
 
@@ -49,13 +58,11 @@ def _as_rows(pieces: pa.Table) -> np.ndarray:
 
 
 def _add_pieces(pieces: pa.Table) -> pa.Table:
-    total = _as_rows(pieces).sum(axis=0, keepdims=True)
+    total = _as_rows(pieces).sum(axis=0, keepdims=True, dtype=float).astype(np.float32)
     return _pieces(pieces["block"][0], pieces["piece"].to_numpy()[:1], total)
 
 
-def fit_mixing_model(
-    docs: DataFrame, contexts: Contexts = Contexts(), block_bytes: int = TRAINING_BLOCK_BYTES
-) -> MixingModel:
+def fit_mixing_model(docs: DataFrame, contexts: Contexts, block_bytes: int) -> MixingModel:
     """Learn from every byte of every text. Without documents the model is the untrained one."""
     model = MixingModel.untrained(contexts)
     # A learner reports its counts, then its weights and its map times the bytes read, then those.
@@ -66,7 +73,7 @@ def fit_mixing_model(
         learner = OnlineLearner(contexts)
         for texts in _stretches(block):
             learner.read(texts)
-        rows = np.zeros(shape)
+        rows = np.zeros(shape, np.float32)
         np.concatenate([*map(np.ravel, learner.model), [1]], out=rows.ravel()[: ends[-1] + 1])
         rows.ravel()[ends[0] :] *= learner.bytes_read
         used = np.flatnonzero(rows.any(axis=1))
@@ -78,7 +85,7 @@ def fit_mixing_model(
         models = ceil(models / FAN_IN)
         grouped = pieces.withColumn("block", F.col("block") % models).groupBy("block", "piece")
         pieces = grouped.applyInArrow(_add_pieces, PIECE_SCHEMA)
-    merged = pieces.select("piece", F.col("numbers").cast("array<float>")).toArrow()
+    merged = pieces.toArrow()
     if merged.num_rows == 0:
         return model
     rows = np.zeros(shape, np.float32)
@@ -88,33 +95,45 @@ def fit_mixing_model(
     return MixingModel(counts.reshape(model.counts.shape), weights, corrections / bytes_read)
 
 
-def _coded_words(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A block's distinct lower-cased words, the number of each word in turn, and texts' offsets."""
-    data, offsets = flat_bytes(block["text"])
-    words, offsets = split_words(binary_array(LOWER_CASE[data], offsets))
-    coded = words.dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), offsets
-
-
-def _word_uses(block: pa.Table) -> pa.Table:
-    """Each word of a block with its uses in training texts. The empty word is the end of a text."""
-    distinct, numbers, offsets = _coded_words(block)
-    training = block["training"].to_numpy()
-    uses = np.bincount(numbers[np.repeat(training, np.diff(offsets))], minlength=len(distinct))
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(distinct) + 1),
-            "word": pa.concat_arrays([distinct, pa.array([b""])]),
-            "uses": np.append(uses, training.sum()),
+class _BlockTokens:
+    """A block's lower-cased words as ``numbers`` of their kinds. The last kind is a text's end."""
+
+    def __init__(self, block: pa.Table):
+        data, offsets = flat_bytes(block["text"])
+        words, self.offsets = split_words(binary_array(LOWER_CASE[data], offsets))
+        coded, training = words.dictionary_encode(), block["training"].to_numpy()
+        self.numbers, self.block = coded.indices.to_numpy(), block["block"][0].as_py()
+        kinds = [*coded.dictionary.to_pylist(), b""]
+        trained = self.numbers[np.repeat(training, np.diff(self.offsets))]
+        uses = np.bincount(trained, minlength=len(kinds))
+        uses[-1] = training.sum()
+        # The whole block acts as one document, and only uses in training texts are counted.
+        self.tally = Tally(long_hashes(kinds), np.full(len(kinds), self.block))
+        self.tally.count[self.tally.slot_of] = uses
+
+    def figures(self, replies: pa.Table) -> dict[str, np.ndarray]:
+        """Each text's token figures, given the census.
+
+        A kind of training token is ``new`` in the first block that has it, on its first row.
+        """
+        tally, offsets = self.tally.updated(replies), self.offsets
+        uses = tally.count[tally.slot_of]
+        logs = np.log10(uses + SMOOTHING)
+        new_kinds = np.zeros(len(offsets) - 1, np.int64)
+        new_kinds[0] = np.count_nonzero(tally.count[tally.first_doc == self.block])
+        return {
+            "n_tokens": np.diff(offsets) + 1,
+            "n_known": segment_sums(uses[self.numbers] > 0, offsets) + (uses[-1] > 0),
+            "log_uses": segment_sums(logs[self.numbers], offsets) + logs[-1],
+            "new_kinds": new_kinds,
         }
-    )
 
 
 def score_documents(
     docs: DataFrame,
     training: Column,
     contexts: Contexts = Contexts(),
-    block_bytes: int = SCORING_BLOCK_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Score every row with models learned from the rows for which ``training`` is true.
 
@@ -126,39 +145,34 @@ def score_documents(
 
     A null or empty text is just an end. Repeated rows are learned and scored each time. Without
     training rows every bit costs one bit and ``base_score`` is 0. The vocabulary grows with the
-    corpus and is never broadcast: each block is sent the counts of its own words.
+    corpus and is never broadcast: each block hears the counts of its own words in a census.
     """
-    model = fit_mixing_model(docs.where(training), contexts, 2 * block_bytes)
+    model = fit_mixing_model(docs.where(training), contexts, BLOCKS_PER_LEARNER * block_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    blocks = Blocks.of(docs, block_bytes, training.eqNullSafe(True).alias("training"))
-    in_blocks = stored(blocks.apply(_word_uses, "block long, word binary, uses long"))
-    trained_words = in_blocks.where("uses > 0").groupBy("word")
-    vocabulary = stored(trained_words.agg(F.sum("uses").alias("uses")))
-    train_tokens, kinds = vocabulary.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        distinct, numbers, offsets = _coded_words(block)
-        found = pc.index_in(pa.concat_arrays([distinct, pa.array([b""])]), known["word"])
-        uses = known["uses"].take(found).fill_null(0).to_numpy()
-        logs = np.log10((uses + SMOOTHING) / (train_tokens + SMOOTHING * (kinds + 1)))
+
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         mixer = MixingModel(*shared.value)
-        costs = [mixer.total_bits(contexts, texts) for texts in _stretches(block)]
+        bits = np.concatenate([mixer.total_bits(contexts, texts) for texts in _stretches(block)])
         return pa.table(
             {
                 "doc_id": block["doc_id"],
-                "n_tokens": np.diff(offsets) + 1,
-                "n_known": segment_sums(uses[numbers] > 0, offsets) + (uses[-1] > 0),
-                "base_score": segment_sums(logs[numbers], offsets) + logs[-1],
-                "n_bytes": pc.binary_length(block["text"]).cast(pa.int64()),
-                "total_bits": np.concatenate(costs),
+                "training": block["training"],
+                **_BlockTokens(block).figures(replies),
+                "total_bits": bits,
+                "bits_per_byte": bits / (pc.binary_length(block["text"]).to_numpy() + 1),
             }
         )
 
-    scored = blocks.apply(score, SCORE_SCHEMA, in_blocks.drop("uses").join(vocabulary, "word"))
-    return scored.withColumns(
-        {
-            "train_tokens": F.lit(train_tokens).cast("long"),
-            "score": -F.col("total_bits") * F.log10(F.lit(2)),
-            "bits_per_byte": F.col("total_bits") / (F.col("n_bytes") + 1),
-        }
-    )
+    blocks = Blocks.of(docs, block_bytes, training.eqNullSafe(True).alias("training"))
+    word_counts = census(blocks, lambda block: _BlockTokens(block).tally, 2)
+    scored = stored(blocks.apply(score, SCORE_SCHEMA, word_counts))
+    train_tokens, kinds = scored.selectExpr(
+        "zeroifnull(sum(n_tokens) FILTER (WHERE training))", "zeroifnull(sum(new_kinds))"
+    ).first()
+    log_mass = log10(train_tokens + SMOOTHING * (kinds + 1))
+    figures = {
+        "train_tokens": F.lit(train_tokens).cast("long"),
+        "base_score": F.least(F.col("log_uses") - F.col("n_tokens") * log_mass, F.lit(0.0)),
+        "score": -F.col("total_bits") * log10(2),
+    }
+    return scored.withColumns(figures).drop("training", "log_uses", "new_kinds")

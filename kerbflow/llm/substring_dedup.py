@@ -15,9 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from kerbflow.llm.arrays import covered, offsets_of, ranges, scramble, segment_sums, split_words
+from kerbflow.llm.arrays import (
+    covered,
+    long_hashes,
+    offsets_of,
+    ranges,
+    scramble,
+    segment_sums,
+    split_words,
+)
 from kerbflow.llm.blocks import BLOCK_BYTES, SHORT_HASH_MASK, Blocks, Tally, census, doc_order
 
 
@@ -47,8 +54,7 @@ class _BlockWords:
         position = ranges(0, counts)
         self.words_left = np.repeat(counts, counts) - position
         coded = self.words.dictionary_encode()
-        digests = b"".join(map(xxh3_128_digest, coded.dictionary.to_pylist()))
-        halves = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+        halves = long_hashes(coded.dictionary.to_pylist()).T
         self.word_hashes = [half[coded.indices.to_numpy()] for half in halves]
         # After the largest shift, the anchor must still end inside the window.
         self.anchor_words = window - self.period + 1
