@@ -15,10 +15,12 @@ streamed through the index, and so on within both halves. What is removed is dec
 matching statistics alone.
 """
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,15 @@ from kerbflow.llm.run_index import Pieces, RunIndex
 
 # Hashes read this many bytes at a time.
 WORD_BYTES = 8
+# Short seeds keep the census small. Within a task, longer ones rule out more.
+ROUTING_SEED_SHARE = 0.55
+FAMILY_SEED_SHARE = 0.75
 # A family holds about this many occurrences of one window at most.
 FAMILY_COPIES = 512
 BLOCKS_PER_SHARD = 8
 # Passages are indexed and streamed in overlapping pieces of this many windows.
 PIECE_WINDOWS = 400
-# The most text in one index, and the most that is streamed through it at once.
+# About this much text is in one index, and as much is streamed through it at once.
 INDEX_BYTES = 2**20
 
 PASSAGE_SCHEMA = "block long, start long, doc long, owner long, salts long, text binary"
@@ -61,12 +66,33 @@ def _word_shifts(length: int) -> list[int]:
     return [*range(0, length - WORD_BYTES, WORD_BYTES), length - WORD_BYTES]
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def _mixed_words(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the word at each place, and at a window's length of places past the end."""
+    return scramble(eight_byte_words(np.append(data, np.zeros(length, np.uint8))))
+
+
+def _seeds(words: np.ndarray, length: int, share: float) -> np.ndarray:
+    """For each window, the least hash of its substrings that have this share of its length."""
+    seed_bytes = max(int(length * share), WORD_BYTES)
+    choices, shifts = length - seed_bytes + 1, _word_shifts(seed_bytes)
+    least = np.zeros(len(words) - length + choices, np.uint64)
+    for shift, factor in zip(shifts, scramble(np.array(shifts) + 1) | 1):
+        least += words[shift:][: len(least)] * factor
     reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values, reach = np.minimum(values[:-step], values[step:]), reach + step
-    return values
+    while reach < choices:
+        step = min(reach, choices - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return least
+
+
+def _stretches(seeds: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """The start, number of windows and text of each stretch of windows that have the same seed."""
+    opens = np.concatenate([[True], seeds[1:] != seeds[:-1]])
+    opens[offsets] = True
+    bounds = np.flatnonzero(opens)
+    text = np.searchsorted(offsets, bounds[:-1], "right") - 1
+    windows = np.minimum(bounds[1:], offsets[text + 1] - length + 1) - bounds[:-1]
+    return np.stack([bounds[:-1], windows, text]).compress(windows > 0, axis=1)
 
 
 class _BlockWindows:
@@ -75,23 +101,10 @@ class _BlockWindows:
     def __init__(self, block: pa.Table, length: int, family_copies: int):
         self.length, self.family_copies, self.block = length, family_copies, block["block"][0]
         self.data, offsets = flat_bytes(block["text"])
-        self.words = scramble(eight_byte_words(np.append(self.data, np.zeros(length, np.uint8))))
-        seed_bytes = max(length * 11 // 20, WORD_BYTES)
-        choices = length - seed_bytes + 1
-        hashes = np.zeros(len(self.data) + choices, np.uint64)
-        shifts = _word_shifts(seed_bytes)
-        for shift, factor in zip(shifts, scramble(np.array(shifts) + 1) | 1):
-            hashes += self.words[shift:][: len(hashes)] * factor
-        seeds = _sliding_minimum(hashes, choices)
-
-        opens = np.concatenate([[True], seeds[1:] != seeds[:-1]])
-        opens[offsets] = True
-        bounds = np.flatnonzero(opens)
-        row = np.searchsorted(offsets, bounds[:-1], "right") - 1
-        windows = np.minimum(bounds[1:], offsets[row + 1] - length + 1) - bounds[:-1]
-        whole = windows > 0
-        self.starts, self.windows = bounds[:-1][whole], windows[whole]
-        self.doc = doc_order(block)[row[whole]]
+        self.words = _mixed_words(self.data, length)
+        seeds = _seeds(self.words, length, ROUTING_SEED_SHARE)
+        self.starts, self.windows, row = _stretches(seeds, offsets, length)
+        self.doc = doc_order(block)[row]
         self.seeds = Tally(scramble(seeds[self.starts, None]) & SHORT_HASH_MASK, self.doc)
 
     def crowded(self, seed_replies: pa.Table) -> tuple[np.ndarray, np.ndarray, Tally]:
@@ -136,17 +149,37 @@ class _BlockWindows:
         )
 
 
-def _long_matches(data: np.ndarray, earlier: Pieces, later: Pieces, length: int) -> np.ndarray:
-    """Where a later piece starts a string of this length that an earlier one of its part has."""
-    found = np.zeros(len(data), bool)
-    earlier = earlier.take(np.isin(earlier.part, later.part))
-    for indexed in map(earlier.take, slices_of(earlier.length, INDEX_BYTES)):
-        index = RunIndex(data, indexed, length)
-        related = later.take(np.isin(later.part, indexed.part))
+def _pieces(stretches: Pieces, length: int) -> Pieces:
+    """Join adjacent stretches of windows, and cut their text into pieces of bounded length."""
+    heads, _ = runs(stretches.start - offsets_of(stretches.length)[:-1])
+    starts, counts = stretches.start[heads], np.add.reduceat(stretches.length, heads)
+    cuts = -(-counts // PIECE_WINDOWS)
+    start = np.repeat(starts, cuts) + PIECE_WINDOWS * ranges(0, cuts)
+    windows = np.minimum(np.repeat(starts + counts, cuts) - start, PIECE_WINDOWS)
+    return Pieces(start, windows + length - 1, np.repeat(stretches.part[heads], cuts))
+
+
+def _long_matches(
+    data: np.ndarray, stretches: Pieces, seeds: np.ndarray, is_later: np.ndarray, length: int
+) -> Iterator[np.ndarray]:
+    """The windows of later stretches that an earlier stretch of their part has.
+
+    A stretch is neither indexed nor streamed in vain: the other side must have its seed.
+    """
+    seed = pc.dictionary_encode(seeds ^ scramble(stretches.part)).indices.to_numpy()
+
+    def sharing_a_seed(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return rows[np.isin(seed[rows], seed[others], kind="table")]
+
+    later = np.flatnonzero(is_later)
+    earlier = sharing_a_seed(np.flatnonzero(~is_later), later)
+    to_next = np.diff(stretches.start[earlier], append=len(data))
+    for some in slices_of(np.minimum(to_next, stretches.length[earlier] + length), INDEX_BYTES):
+        index = RunIndex(data, _pieces(stretches.take(earlier[some]), length), length)
+        related = _pieces(stretches.take(sharing_a_seed(later, earlier[some])), length)
         for streamed in map(related.take, slices_of(related.length, INDEX_BYTES)):
             long_enough = index.matching_statistics(data, streamed) >= length
-            found[ranges(streamed.start, streamed.length)[long_enough]] = True
-    return found
+            yield ranges(streamed.start, streamed.length)[long_enough]
 
 
 def _repeated_windows(
@@ -154,23 +187,24 @@ def _repeated_windows(
 ) -> np.ndarray:
     """Where a window starts that an earlier document of the family has, in passages so ordered.
 
-    A window that has matched is neither indexed nor streamed again: its source stands for it.
+    Each level halves the parts of the level before. A stretch of windows that has wholly matched
+    takes no further part, since its source stands for it.
     """
     doc_number = run_numbers(family, doc)
     firsts, members = runs(family)
     rank = doc_number - np.repeat(doc_number[firsts], members)
-    windows = covered(len(data), offsets[:-1], offsets[1:] - length + 1)
-    unmatched = windows.copy()
+    seeds = _seeds(_mixed_words(data, length), length, FAMILY_SEED_SHARE)
+    starts, windows, passage = _stretches(seeds, offsets, length)
+    matched = np.zeros(len(data), bool)
     for level in reversed(range(int(rank.max()).bit_length())):
-        starts, counts = true_runs(unmatched)
-        cuts = -(-counts // PIECE_WINDOWS)
-        start = np.repeat(starts, cuts) + PIECE_WINDOWS * ranges(0, cuts)
-        size = np.minimum(np.repeat(starts + counts, cuts) - start, PIECE_WINDOWS) + length - 1
-        passage = np.searchsorted(offsets, start, "right") - 1
-        pieces = Pieces(start, size, run_numbers(family, rank >> (level + 1))[passage])
+        stretches = Pieces(starts, windows, run_numbers(family, rank >> (level + 1))[passage])
         later = (rank[passage] >> level) % 2 == 1
-        unmatched &= ~_long_matches(data, pieces.take(~later), pieces.take(later), length)
-    return windows & ~unmatched
+        for found in _long_matches(data, stretches, seeds[starts], later, length):
+            matched[found] = True
+        bounds = np.column_stack([starts, starts + windows]).ravel()
+        is_open = ~np.logical_and.reduceat(matched, bounds)[::2]
+        starts, windows, passage = starts[is_open], windows[is_open], passage[is_open]
+    return matched
 
 
 def _match_families(passages: pa.Table, length: int) -> pa.Table:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbflow.llm import suffix_dedup
 from kerbflow.llm.arrays import offsets_of
 from kerbflow.llm.blocks import Tally
 from kerbflow.llm.run_index import Pieces, RunIndex
@@ -111,6 +112,15 @@ def test_repeated_bytes_match_brute_force(spark, length, family_copies):
     assert_same_rows(byte_results(found), without_bytes(rows, length))
 
 
+def test_documents_that_are_larger_than_an_index(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "INDEX_BYTES", 3000)
+    rng = random.Random(3)
+    paragraphs = [prose(rng, 30) for _ in range(60)]
+    rows = [(doc_id, " ".join(rng.sample(paragraphs, 50))) for doc_id in range(4)]
+    found = remove_repeated_bytes(texts_frame(spark, rows))
+    assert_same_rows(byte_results(found), without_bytes(rows, 50))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_any_text(spark, rows):
     docs = texts_frame(spark, rows)
