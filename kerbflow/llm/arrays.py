@@ -30,6 +30,16 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changed))
 
 
+def sorted_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the rows of hash words, and the starts and lengths of equal rows in it."""
+    order = np.argsort(hashes[:, 0])
+    starts, lengths = runs(*hashes[order].T)
+    if (np.diff(hashes[order[starts], 0]) == 0).any():
+        order = np.lexsort(hashes.T[::-1])
+        starts, lengths = runs(*hashes[order].T)
+    return order, starts, lengths
+
+
 def run_numbers(*columns: np.ndarray) -> np.ndarray:
     """For each row, the number of its stretch in ``runs``."""
     _, lengths = runs(*columns)

@@ -1,9 +1,9 @@
 """Blocks of documents, and a census of the hashes that occur in them.
 
 A corpus has about as many substring hashes as words, too many to shuffle one row each. Here the
-documents are dealt into blocks of bounded size. A block sends each of its distinct hashes once,
-packed, to the task that owns that range of hashes, and hears back only about those that other
-blocks have too. So even the commonest passage costs one record per block.
+documents are dealt into blocks of bounded size. A block sends each of its distinct hashes once, in
+a poll, and hears back only about those that other blocks have too. So even the commonest passage
+costs one record per block.
 
 All steps over the blocks belong to one query, in which Spark shuffles the texts only once. A
 block's content and order follow from the rows alone, so places in it stay valid if a task reruns.
@@ -18,20 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, runs
+from kerbflow.llm import polls
+from kerbflow.llm.arrays import sorted_groups
 from kerbflow.llm.corpus import doc_id, whole_text
+from kerbflow.llm.polls import Fields, Poll, Question, unpack
 
 BLOCK_BYTES = 2**21
 # What a row counts for beside its text, so that a block also has a bounded number of rows.
 ROW_BYTES = 32
-# A range of hashes receives about as many records as this many blocks send.
-BLOCKS_PER_RANGE = 4
 # Hashes that only nominate candidates keep 48 bits; a collision then costs work, but no error.
 SHORT_HASH_MASK = 0xFFFF_FFFF_FFFF_0000
 
-REQUEST_SCHEMA = "hash_range long, block long, first_slot long, records binary"
-REPLY_SCHEMA = "block long, records binary"
-REPLY = np.dtype([("slot", "<u4"), ("first_doc", "<i8"), ("count", "<i8")])
+CENSUS_REPLY = np.dtype([("slot", "<u4"), ("first_doc", "<i8"), ("count", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -66,6 +64,15 @@ class Blocks:
             merged = merged.unionByName(notes[kind].withColumn("kind", F.lit(kind)))
         return blocks.cogroup(merged.groupBy("block")).applyInArrow(with_notes, schema)
 
+    def poll(self, question: Question, ask: Callable[..., Fields], *notes: DataFrame) -> DataFrame:
+        """A note with the replies to each block's request; ``ask`` is called like a step for it."""
+        poll = Poll(question, self.count, polls.FAN_IN)
+
+        def send(block: pa.Table, *found: pa.Table) -> pa.Table:
+            return poll.requests(block["block"][0].as_py(), ask(block, *found))
+
+        return poll.replies(self.apply(send, polls.REQUEST_SCHEMA, *notes))
+
 
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -76,16 +83,6 @@ def doc_order(block: pa.Table) -> np.ndarray:
     return block["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
 
 
-def _sorted_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order of the rows of hash words, and the starts and lengths of equal rows in it."""
-    order = np.argsort(hashes[:, 0])
-    starts, lengths = runs(*hashes[order].T)
-    if (np.diff(hashes[order[starts], 0]) == 0).any():
-        order = np.lexsort(hashes.T[::-1])
-        starts, lengths = runs(*hashes[order].T)
-    return order, starts, lengths
-
-
 class Tally:
     """The distinct hashes of a block, from one row of 64-bit words and one id per occurrence.
 
@@ -95,7 +92,7 @@ class Tally:
     """
 
     def __init__(self, hashes: np.ndarray, docs: np.ndarray):
-        order, starts, self.count = _sorted_groups(hashes)
+        order, starts, self.count = sorted_groups(hashes)
         self.hashes = hashes[order[starts]]
         self.slot_of = np.empty_like(order)
         self.slot_of[order] = np.repeat(np.arange(len(starts)), self.count)
@@ -105,42 +102,12 @@ class Tally:
 
     def updated(self, replies: pa.Table) -> "Tally":
         """Make the figures those of the whole corpus, from this block's rows of the census."""
-        records, _ = _unpack(replies["records"], REPLY)
-        slots = records["slot"]
-        self.first_doc[slots], self.count[slots] = records["first_doc"], records["count"]
+        (slots, first_doc, count), _ = unpack(replies, CENSUS_REPLY)
+        self.first_doc[slots], self.count[slots] = first_doc, count
         self.shared[slots] = True
         return self
 
 
-def _pack(fields: list[np.ndarray], record: np.dtype, sizes: np.ndarray) -> pa.Array:
-    """One message per run of ``sizes`` records, which holds all first bytes, all second and so on.
-
-    Most of these planes are constant, and the shuffle's compression removes them.
-    """
-    records = np.empty(len(fields[0]), record)
-    for name, values in zip(record.names, fields):
-        records[name] = values
-    offsets = offsets_of(sizes) * record.itemsize
-    places, plane_size = ranges(offsets[:-1], sizes), np.repeat(sizes, sizes)
-    data = np.empty(offsets[-1], np.uint8)
-    for plane in records.view(np.uint8).reshape(-1, record.itemsize).T:
-        data[places] = plane
-        places += plane_size
-    return binary_array(data, offsets)
-
-
-def _unpack(messages: pa.ChunkedArray, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all messages, and how many each message has."""
-    data, offsets = flat_bytes(messages)
-    sizes = np.diff(offsets) // record.itemsize
-    places, plane_size = ranges(offsets[:-1], sizes), np.repeat(sizes, sizes)
-    planes = np.empty((record.itemsize, len(places)), np.uint8)
-    for plane in planes:
-        plane[:] = data[places]
-        places += plane_size
-    return planes.T.ravel().view(record), sizes
-
-
 def census(
     blocks: Blocks, tally: Callable[..., Tally], hash_words: int, *notes: DataFrame
 ) -> DataFrame:
@@ -148,36 +115,16 @@ def census(
 
     ``tally`` is called like a step of ``Blocks.apply``, and its hashes have ``hash_words`` words.
     """
-    request = np.dtype([("hash", "<u8", (hash_words,)), ("first_doc", "<i8"), ("count", "<u4")])
-    range_count = ceil(blocks.count / BLOCKS_PER_RANGE)
-
-    def ask(block: pa.Table, *found: pa.Table) -> pa.Table:
+    question = Question(
+        request=np.dtype([("hash", "<u8", (hash_words,)), ("first_doc", "<i8"), ("count", "<i8")]),
+        folds=[np.minimum, np.add],
+        reply=CENSUS_REPLY,
+        settle=lambda hashes, *figures: figures,
+        least_holders=2,
+    )
+
+    def ask(block: pa.Table, *found: pa.Table) -> Fields:
         own = tally(block, *found)
-        owners = ((own.hashes[:, 0] >> 32) * range_count >> 32).astype(np.int64)
-        starts, sizes = runs(owners)
-        return pa.table(
-            {
-                "hash_range": owners[starts],
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "first_slot": starts,
-                "records": _pack([own.hashes, own.first_doc, own.count], request, sizes),
-            }
-        )
-
-    def answer(messages: pa.Table) -> pa.Table:
-        records, sizes = _unpack(messages["records"], request)
-        order, starts, holders = _sorted_groups(records["hash"])
-        group = np.empty_like(order)
-        group[order] = np.repeat(np.arange(len(starts)), holders)
-        common = np.flatnonzero(holders[group] > 1)
-        replies = [
-            ranges(messages["first_slot"].to_numpy(), sizes)[common],
-            np.minimum.reduceat(records["first_doc"][order], starts)[group[common]],
-            np.add.reduceat(records["count"][order], starts, dtype=np.int64)[group[common]],
-        ]
-        senders = np.repeat(messages["block"].to_numpy(), sizes)[common]
-        firsts, reply_sizes = runs(senders)
-        return pa.table({"block": senders[firsts], "records": _pack(replies, REPLY, reply_sizes)})
-
-    requests = blocks.apply(ask, REQUEST_SCHEMA, *notes)
-    return requests.groupBy("hash_range").applyInArrow(answer, REPLY_SCHEMA)
+        return [own.hashes, own.first_doc, own.count]
+
+    return blocks.poll(question, ask, *notes)

@@ -33,6 +33,23 @@ EVENTS_PER_STEP = 1024
 # Counts catch up after each stretch of text. Stretches double in length between these sizes.
 FIRST_STRETCH_BYTES = 2**10
 LONGEST_STRETCH_BYTES = 2**21
+# The log odds that a bit's state can name. They lie closest where an error would cost most.
+STATE_LOG_ODDS = LOG_ODDS_LIMIT * np.linspace(-1, 1, 63) * np.abs(np.linspace(-1, 1, 63))
+
+
+def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
+
+
+def _familiarity(seen: np.ndarray) -> np.ndarray:
+    return sum((seen >= step).view(np.uint8) for step in FAMILIARITY_STEPS)
+
+
+def bit_states(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """All that the mixer needs of each pair of counts, in one byte: log odds and familiarity."""
+    borders = (STATE_LOG_ODDS[1:] + STATE_LOG_ODDS[:-1]) / 2
+    nearest = np.searchsorted(borders, _log_odds(zeros, ones)).astype(np.uint8)
+    return nearest * LEVELS + _familiarity(zeros + ones)
 
 
 @dataclass(frozen=True)
@@ -109,12 +126,13 @@ class MixingModel(NamedTuple):
         counts = np.zeros((2, contexts.slots), np.float32)
         return cls(counts, weights, np.zeros(256 * KNOTS, np.float32))
 
-    def predict(self, bits: Bits) -> Prediction:
-        """Predict, mix and refine."""
+    def predict(self, bits: Bits, states: np.ndarray | None = None) -> Prediction:
+        """Predict, mix and refine. The bits' ``states`` replace the longest context's table."""
         zeros, ones = self.counts[0][bits.slots], self.counts[1][bits.slots]
-        inputs = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
-        seen = zeros[-2:] + ones[-2:]
-        shorter, longer = sum((seen >= step).view(np.uint8) for step in FAMILIARITY_STEPS)
+        inputs = _log_odds(zeros, ones)
+        shorter, longer = _familiarity(zeros[-2:] + ones[-2:])
+        if states is not None:
+            inputs[-1], longer = STATE_LOG_ODDS[states // LEVELS], states % LEVELS
         gates = (np.arange(len(longer)) & 7) + 8 * (shorter * LEVELS + longer)
         mixed = (self.weights.take(gates, axis=1) * inputs).sum(axis=0)
         mixed = mixed.clip(-LOG_ODDS_LIMIT, LOG_ODDS_LIMIT)
@@ -124,17 +142,24 @@ class MixingModel(NamedTuple):
         refined = mixed + below + (mixed - whole) * (above - below)
         return Prediction(inputs, gates, mixed, knots, mixed - whole, refined)
 
+    def costs(
+        self, contexts: Contexts, events: np.ndarray, states: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The bits needed to code each event. ``states`` has a row of eight for each, if given."""
+        costs = np.empty(len(events))
+        for start in range(0, len(events), EVENTS_PER_STEP):
+            step = slice(start, start + EVENTS_PER_STEP)
+            bits = contexts.bits(events[step])
+            guess = self.predict(bits, None if states is None else states[step].ravel())
+            against = guess.refined * (1 - 2 * bits.values)
+            costs[step] = np.log2(1 + np.exp(against)).reshape(-1, 8).sum(axis=1)
+        return costs
+
     def total_bits(self, contexts: Contexts, texts: pa.Array) -> np.ndarray:
-        """The bits that the model, as it is, needs to code each text and its end."""
+        """The bits that the model, with its own tables, needs to code each text and its end."""
         events, offsets = contexts.events(texts)
         coded = pa.array(events).dictionary_encode()
-        distinct = coded.dictionary.to_numpy()
-        costs = np.empty(len(distinct))
-        for start in range(0, len(distinct), EVENTS_PER_STEP):
-            step = slice(start, start + EVENTS_PER_STEP)
-            bits = contexts.bits(distinct[step])
-            against = self.predict(bits).refined * (1 - 2 * bits.values)
-            costs[step] = np.log2(1 + np.exp(against)).reshape(-1, 8).sum(axis=1)
+        costs = self.costs(contexts, coded.dictionary.to_numpy())
         return segment_sums(costs[coded.indices.to_numpy()], offsets)
 
 

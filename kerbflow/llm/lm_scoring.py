@@ -1,8 +1,10 @@
 """Scoring documents with a context-mixing language model, and with word frequencies as a baseline.
 
 Every block of training documents is read once by an online learner of its own. The learners' counts
-are then added, and their mixers and maps averaged, in a tree of bounded fan-in. The merged model
-has a fixed size. It is frozen for scoring, so no score depends on which documents share a task.
+are then added, and their mixers and maps averaged, in a tree of bounded fan-in. That part of the
+model has a fixed size and is broadcast. The longest context is instead counted over all training
+texts in the sharded table of ``context_table``, which grows with them. The model is frozen for
+scoring, so no score depends on which documents share a task.
 """
 
 from math import ceil, log10
@@ -23,6 +25,8 @@ from kerbflow.llm.arrays import (
 )
 from kerbflow.llm.blocks import Blocks, Tally, census
 from kerbflow.llm.context_mixing import LONGEST_STRETCH_BYTES, Contexts, MixingModel, OnlineLearner
+from kerbflow.llm.context_table import BIT_STATES, BlockEvents
+from kerbflow.llm.polls import Fields
 from kerbflow.support.scratch import stored
 
 BLOCK_BYTES = 2**23
@@ -62,8 +66,13 @@ def _add_pieces(pieces: pa.Table) -> pa.Table:
     return _pieces(pieces["block"][0], pieces["piece"].to_numpy()[:1], total)
 
 
-def fit_mixing_model(docs: DataFrame, contexts: Contexts, block_bytes: int) -> MixingModel:
-    """Learn from every byte of every text. Without documents the model is the untrained one."""
+def fit_mixing_model(
+    docs: DataFrame, contexts: Contexts, block_bytes: int, longest_table: bool = True
+) -> MixingModel:
+    """Learn from every byte of every text. Without documents the model is the untrained one.
+
+    With its ``longest_table`` the model can score texts alone; without, it needs their bit states.
+    """
     model = MixingModel.untrained(contexts)
     # A learner reports its counts, then its weights and its map times the bytes read, then those.
     ends = np.cumsum([part.size for part in model])
@@ -73,6 +82,8 @@ def fit_mixing_model(docs: DataFrame, contexts: Contexts, block_bytes: int) -> M
         learner = OnlineLearner(contexts)
         for texts in _stretches(block):
             learner.read(texts)
+        if not longest_table:
+            learner.model.counts[:, -(2**contexts.table_bits) :] = 0
         rows = np.zeros(shape, np.float32)
         np.concatenate([*map(np.ravel, learner.model), [1]], out=rows.ravel()[: ends[-1] + 1])
         rows.ravel()[ends[0] :] *= learner.bytes_read
@@ -144,20 +155,24 @@ def score_documents(
       words, with A to Z lower-cased, and one end; ``n_known`` of them occur in training.
 
     A null or empty text is just an end. Repeated rows are learned and scored each time. Without
-    training rows every bit costs one bit and ``base_score`` is 0. The vocabulary grows with the
-    corpus and is never broadcast: each block hears the counts of its own words in a census.
+    training rows every bit costs one bit and ``base_score`` is 0. The vocabulary and the longest
+    contexts grow with the corpus and are never broadcast: each block hears only about its own.
     """
-    model = fit_mixing_model(docs.where(training), contexts, BLOCKS_PER_LEARNER * block_bytes)
+    learner_bytes = BLOCKS_PER_LEARNER * block_bytes
+    model = fit_mixing_model(docs.where(training), contexts, learner_bytes, longest_table=False)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
+    def count_events(block: pa.Table) -> Fields:
+        return BlockEvents(_stretches(block), contexts).request(block["training"].to_numpy())
+
+    def score(block: pa.Table, words: pa.Table, states: pa.Table) -> pa.Table:
         mixer = MixingModel(*shared.value)
-        bits = np.concatenate([mixer.total_bits(contexts, texts) for texts in _stretches(block)])
+        bits = BlockEvents(_stretches(block), contexts).total_bits(mixer, states)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "training": block["training"],
-                **_BlockTokens(block).figures(replies),
+                **_BlockTokens(block).figures(words),
                 "total_bits": bits,
                 "bits_per_byte": bits / (pc.binary_length(block["text"]).to_numpy() + 1),
             }
@@ -165,7 +180,8 @@ def score_documents(
 
     blocks = Blocks.of(docs, block_bytes, training.eqNullSafe(True).alias("training"))
     word_counts = census(blocks, lambda block: _BlockTokens(block).tally, 2)
-    scored = stored(blocks.apply(score, SCORE_SCHEMA, word_counts))
+    bit_states = blocks.poll(BIT_STATES, count_events)
+    scored = stored(blocks.apply(score, SCORE_SCHEMA, word_counts, bit_states))
     train_tokens, kinds = scored.selectExpr(
         "zeroifnull(sum(n_tokens) FILTER (WHERE training))", "zeroifnull(sum(new_kinds))"
     ).first()

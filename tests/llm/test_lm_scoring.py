@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.llm import lm_scoring
-from kerbflow.llm.context_mixing import Contexts, MixingModel, OnlineLearner
+from kerbflow.llm import lm_scoring, polls
+from kerbflow.llm.context_mixing import Contexts, MixingModel, OnlineLearner, bit_states
 from tests.compare import assert_same_rows
 from tests.llm.corpora import odd_texts, prose, texts_frame, with_clashing_columns
 
@@ -81,6 +81,45 @@ def test_the_baseline_matches_brute_force(spark):
     assert all(-np.inf < row.score < 0 < row.bits_per_byte for row in found)
 
 
+def decisions(text: str | None) -> list[tuple]:
+    """Each bit of a text and its end, after the four bytes and the bits that come before it."""
+    data = b"\xff" * 4 + (text or "").encode() + b"\xff"
+    return [
+        ((data[at - 4 : at], f"{data[at]:08b}"[:bit]), f"{data[at]:08b}"[bit])
+        for at in range(4, len(data))
+        for bit in range(8)
+    ]
+
+
+@pytest.mark.parametrize("fan_in", [polls.FAN_IN, 5])
+def test_the_longest_context_is_counted_over_exactly_the_training_texts(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(polls, "FAN_IN", fan_in)
+    rows = [row for row in odd_texts() if row[0] not in (6, 7)] + [*enumerate(made_up(4, 30), 100)]
+    learned = [text for doc_id, text in rows if doc_id and doc_id % 3]
+    counts = Counter(decision for text in learned for decision in decisions(text))
+    docs, training = texts_frame(spark, rows), F.expr("doc_id % 3 != 0")
+    learner_bytes = 4000 * lm_scoring.BLOCKS_PER_LEARNER
+    mixer = lm_scoring.fit_mixing_model(docs.where(training), SMALL, learner_bytes)
+
+    def total_bits(text: str | None) -> float:
+        seen = np.array([[counts[before, bit] for before, _ in decisions(text)] for bit in "01"])
+        events, _ = SMALL.events(pa.array([text], pa.string()))
+        return float(mixer.costs(SMALL, events, bit_states(*seen).reshape(-1, 8)).sum())
+
+    found = lm_scoring.score_documents(docs, training, SMALL, 4000).select("doc_id", "total_bits")
+    assert_same_rows(found.collect(), [(doc_id, total_bits(text)) for doc_id, text in rows])
+
+
+def test_a_corpus_that_overfills_the_fixed_tables_is_still_learned(spark):
+    tiny, unseen = Contexts(table_bits=8), made_up(2, 50)
+    docs = texts_frame(spark, list(enumerate(made_up(1, 300) + unseen)))
+    training = F.col("doc_id") < 300
+    fixed = lm_scoring.fit_mixing_model(docs.where(training), tiny, 2**20)
+    scored = lm_scoring.score_documents(docs, training, tiny).where(~training)
+    (growing,) = scored.agg(F.sum("total_bits")).first()
+    assert growing < 0.8 * fixed.total_bits(tiny, pa.array(unseen)).sum()
+
+
 def test_without_training_every_bit_is_a_coin_toss(spark):
     docs = texts_frame(spark, [(1, "a b"), (2, None)])
     found = lm_scoring.score_documents(docs, F.lit(False), SMALL)

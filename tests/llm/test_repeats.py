@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbflow.llm import suffix_dedup
+from kerbflow.llm import polls, suffix_dedup
 from kerbflow.llm.arrays import offsets_of
 from kerbflow.llm.blocks import Tally
 from kerbflow.llm.run_index import Pieces, RunIndex
@@ -90,6 +90,16 @@ def test_word_runs_match_brute_force(spark, window):
     assert_same_rows(found.collect(), without_word_runs(rows, window))
 
 
+def test_repeats_are_found_between_parties_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(polls, "FAN_IN", 6)
+    rows = overlapping_texts(99)
+    docs, block_bytes = texts_frame(spark, rows), sum(len(text) for _, text in rows) // 20
+    words = remove_repeated_word_runs(docs, 13, block_bytes)
+    assert_same_rows(words.collect(), without_word_runs(rows, 13))
+    found = remove_repeated_bytes(docs, 50, block_bytes, family_copies=5)
+    assert_same_rows(byte_results(found), without_bytes(rows, 50))
+
+
 def test_fifty_bytes_go_and_forty_nine_stay_and_no_match_crosses_documents(spark):
     passage = prose(random.Random(1), 40).encode("ascii", "ignore").decode()
     rows = [
