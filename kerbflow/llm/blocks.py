@@ -116,7 +116,7 @@ def census(
     ``tally`` is called like a step of ``Blocks.apply``, and its hashes have ``hash_words`` words.
     """
     question = Question(
-        request=np.dtype([("hash", "<u8", (hash_words,)), ("first_doc", "<i8"), ("count", "<i8")]),
+        request=np.dtype([("hash", "<u8", (hash_words,)), ("first_doc", "<i8"), ("count", "<u4")]),
         folds=[np.minimum, np.add],
         reply=CENSUS_REPLY,
         settle=lambda hashes, *figures: figures,

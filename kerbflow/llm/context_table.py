@@ -30,7 +30,7 @@ def _states(keys: np.ndarray, uses: np.ndarray) -> Fields:
 
 
 BIT_STATES = Question(
-    request=np.dtype([("key", "<u8", (1,)), ("uses", "<i8")]),
+    request=np.dtype([("key", "<u8", (1,)), ("uses", "<u4")]),
     folds=[np.add],
     reply=np.dtype([("slot", "<u4"), ("states", "u1", (8,))]),
     settle=_states,

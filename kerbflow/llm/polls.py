@@ -10,7 +10,7 @@ of one key, even if every block has it.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -80,14 +80,15 @@ class Question:
 class _Shard:
     """The messages of one owner, ``folded`` to one record per key."""
 
-    def __init__(self, question: Question, messages: pa.Table):
-        self.question, self.messages = question, messages
-        (keys, *figures), self.sizes = unpack(messages, question.request)
+    def __init__(self, poll: "Poll", messages: pa.Table):
+        self.question, self.messages = poll.question, messages
+        (keys, *figures), self.sizes = unpack(messages, poll.record)
         order, starts, self.holders = sorted_groups(keys)
         self.slot_of = np.empty_like(order)
         self.slot_of[order] = np.repeat(np.arange(len(starts)), self.holders)
-        totals = [fold.reduceat(own[order], starts) for fold, own in zip(question.folds, figures)]
-        self.folded = [keys[order[starts]], *totals]
+        self.folded = [keys[order[starts]]]
+        for fold, figure in zip(self.question.folds, figures):
+            self.folded.append(fold.reduceat(figure[order], starts, dtype=np.int64))
 
     def replies(self, heard: pa.Table | None = None) -> pa.Table:
         """One message per sender. What was ``heard`` from a wider party overrides own answers."""
@@ -116,6 +117,14 @@ class Poll:
     fan_in: int
     level: int = 1
 
+    @property
+    def record(self) -> np.dtype:
+        """A request at this level. Folded figures may outgrow the types that suffice in a block."""
+        request = self.question.request
+        key, *figures = request.names
+        folded = np.dtype([(key, request[key]), *((name, "<i8") for name in figures)])
+        return request if self.level == 1 else folded
+
     def requests(self, sender: int, fields: Fields) -> pa.Table:
         """The messages for a sender's records, whose keys are distinct and sorted.
 
@@ -131,22 +140,22 @@ class Poll:
                 "owner": owners[starts],
                 "block": np.full(len(starts), sender),
                 "first_slot": starts,
-                "records": pack(fields, self.question.request, sizes),
+                "records": pack(fields, self.record, sizes),
             }
         )
 
     def replies(self, requests: DataFrame) -> DataFrame:
         """The messages that answer all senders' requests for the whole corpus."""
-        question, shards = self.question, requests.groupBy("owner")
+        shards = requests.groupBy("owner")
         if self.fan_in**self.level >= self.block_count:
-            return shards.applyInArrow(lambda own: _Shard(question, own).replies(), REPLY_SCHEMA)
-        wider = Poll(question, self.block_count, self.fan_in, self.level + 1)
+            return shards.applyInArrow(lambda own: _Shard(self, own).replies(), REPLY_SCHEMA)
+        wider = replace(self, level=self.level + 1)
 
         def pass_on(own: pa.Table) -> pa.Table:
-            return wider.requests(own["owner"][0].as_py(), _Shard(question, own).folded)
+            return wider.requests(own["owner"][0].as_py(), _Shard(self, own).folded)
 
         def hand_down(own: pa.Table, heard: pa.Table) -> pa.Table:
-            return _Shard(question, own).replies(heard)
+            return _Shard(self, own).replies(heard)
 
         heard = wider.replies(shards.applyInArrow(pass_on, REQUEST_SCHEMA))
         return shards.cogroup(heard.groupBy("block")).applyInArrow(hand_down, REPLY_SCHEMA)

@@ -12,6 +12,9 @@ from kerbflow.llm.blocks import Blocks, Tally, census, doc_order
 from tests.compare import assert_same_rows
 from tests.llm.corpora import texts_frame
 
+# What one occurrence counts for, so that a block's counts fit 32 bits but their sums do not.
+WEIGHT = 2**27
+
 
 @pytest.mark.parametrize("fan_in", [3, 9, polls.FAN_IN])
 def test_a_census_gives_the_same_figures_at_every_depth(spark, monkeypatch, fan_in):
@@ -21,7 +24,9 @@ def test_a_census_gives_the_same_figures_at_every_depth(spark, monkeypatch, fan_
     assert 9 < blocks.count <= 27
 
     def tally(block: pa.Table) -> Tally:
-        return Tally(long_hashes(block["text"].to_pylist()), doc_order(block))
+        own = Tally(long_hashes(block["text"].to_pylist()), doc_order(block))
+        own.count *= WEIGHT
+        return own
 
     def report(block: pa.Table, replies: pa.Table) -> pa.Table:
         own = tally(block).updated(replies)
@@ -30,7 +35,7 @@ def test_a_census_gives_the_same_figures_at_every_depth(spark, monkeypatch, fan_
 
     schema = "doc_id long, first long, uses long, shared boolean"
     found, uses = blocks.apply(report, schema, census(blocks, tally, 2)), Counter(texts)
-    expected = [(n, texts.index(text), uses[text], uses[text] > 1) for n, text in enumerate(texts)]
+    expected = [(n, texts.index(t), uses[t] * WEIGHT, uses[t] > 1) for n, t in enumerate(texts)]
     assert_same_rows(found.collect(), expected)
 
 
