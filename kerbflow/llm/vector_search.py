@@ -6,10 +6,12 @@ then reads exact vectors from the most promising bound down until no unread one
 The distance here is the negated score, so its lower bound is the score's upper bound.
 
 Each block of queries meets each block of vectors in a task of bounded size, and nothing is
-broadcast. Only k rows per query and block leave that task.
+broadcast. Only k rows per query and block leave that task. A block is sent once for every block of
+the other side, so blocks are as large as a task can hold and are packed in the narrowest integers.
 """
 
 from collections.abc import Iterator
+from io import BytesIO
 from math import ceil, inf
 
 import numpy as np
@@ -21,15 +23,17 @@ from kerbflow.support.ranking import top_per_group
 from kerbflow.support.spread import shuffle_partitions
 
 CELLS = 32
-BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 4096
-# A task holds the bounds of this many queries at a time.
-SCAN_QUERIES = 128
+# A block has at most about this many vectors or queries, and this many components in all.
+BLOCK_ROWS = 2**16
+BLOCK_COMPONENTS = 2**22
+# A task holds the bounds of this many scores at a time.
+SCAN_BOUNDS = 2**21
 # Bounds are computed in doubles, and widened by this share of their magnitude against rounding.
 ROUNDING_MARGIN = 1e-9
 LONG = np.iinfo(np.int64)
 
-FILE_SCHEMA = "block long, dimensions int, ids binary, grid binary, cells binary, exact binary"
+FILE_SCHEMA = "block long, ids binary, grid binary, cells binary, exact binary"
+BATCH_SCHEMA = "batch long, query_ids binary, queries binary"
 HITS_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -45,12 +49,28 @@ def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def _matrix(vectors: pa.Array, least_width: int) -> np.ndarray:
-    """The vectors as rows, filled up with zeros."""
+def _ids_and_matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's rising ids, and its vectors as rows that are filled up with zeros."""
+    block = block.sort_by("vec_id")
+    vectors = block["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), least_width)), np.int64)
+    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    return block["vec_id"].to_numpy(), matrix
+
+
+def _packed(**arrays: np.ndarray) -> dict[str, list[bytes]]:
+    """Columns of one row, each with an array in the narrowest signed type that holds it."""
+    columns = {}
+    for name, values in arrays.items():
+        narrowest, file = np.min_scalar_type(min(values.min(), ~values.max())), BytesIO()
+        np.save(file, values.astype(narrowest))
+        columns[name] = [file.getvalue()]
+    return columns
+
+
+def _unpacked(row: pa.StructScalar, *names: str) -> list[np.ndarray]:
+    return [np.load(BytesIO(row[name].as_py())).astype(np.int64) for name in names]
 
 
 def approximate(exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,10 +96,11 @@ def score_bounds(
     least, greatest = grid[:, np.arange(cells.shape[1]), cells].astype(float)
     centres = (greatest + least) / 2
     radii = (greatest - least) / 2 + ROUNDING_MARGIN * np.maximum(greatest, -least)
-    for start in range(0, len(queries), SCAN_QUERIES):
-        some = queries[start : start + SCAN_QUERIES].astype(float)
-        middle, slack = some @ centres.T, np.abs(some) @ radii.T
-        yield from zip(*np.clip([middle - slack, middle + slack], -(2.0**63), 2.0**63))
+    step, limits = ceil(SCAN_BOUNDS / len(cells)), (-(2.0**63), 2.0**63)
+    for start in range(0, len(queries), step):
+        some = queries[start : start + step].astype(float)
+        for middle, slack in zip(some @ centres.T, np.abs(some) @ radii.T):
+            yield (middle - slack).clip(*limits), (middle + slack).clip(*limits)
 
 
 def _inner_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -108,27 +129,27 @@ def refine(
     return best, scores
 
 
-def _write_file(vectors: pa.Table) -> pa.Table:
-    vectors = vectors.sort_by("vec_id")
-    exact = _matrix(vectors["vector"].combine_chunks(), 1)
+def _write_file(block: pa.Table) -> pa.Table:
+    ids, exact = _ids_and_matrix(block)
     cells, grid = approximate(exact)
-    parts = {"ids": vectors["vec_id"].to_numpy(), "grid": grid, "cells": cells, "exact": exact}
-    head = {"block": vectors["block"][:1], "dimensions": pa.array([exact.shape[1]], pa.int32())}
-    return pa.table(head | {name: [part.tobytes()] for name, part in parts.items()})
+    parts = _packed(ids=ids, grid=grid, cells=cells, exact=exact)
+    return pa.table({"block": block["block"][:1], **parts})
+
+
+def _write_batch(block: pa.Table) -> pa.Table:
+    ids, queries = _ids_and_matrix(block)
+    return pa.table({"batch": block["batch"][:1], **_packed(query_ids=ids, queries=queries)})
 
 
 def _search_file(pairing: pa.StructScalar, k: int) -> pa.RecordBatch:
     """The hits of one block of queries in one file."""
-    width = pairing["dimensions"].as_py()
-    ids = np.frombuffer(pairing["ids"].as_buffer(), np.int64)
-    grid = np.frombuffer(pairing["grid"].as_buffer(), np.int64).reshape(2, width, CELLS)
-    cells = np.frombuffer(pairing["cells"].as_buffer(), np.uint8).reshape(-1, width)
-    exact = np.frombuffer(pairing["exact"].as_buffer(), np.int64).reshape(-1, width)
-    query_ids, vectors = pairing["queries"].values.flatten()
-    queries = _matrix(vectors, width)[:, :width]
+    ids, grid, cells, exact = _unpacked(pairing, "ids", "grid", "cells", "exact")
+    query_ids, queries = _unpacked(pairing, "query_ids", "queries")
+    width = min(exact.shape[1], queries.shape[1])
+    grid, cells, exact, queries = (part[:, :width] for part in (grid, cells, exact, queries))
     hits = []
     bounds = score_bounds(queries, cells, grid)
-    for query_id, query, (lower, upper) in zip(query_ids.to_numpy(), queries, bounds):
+    for query_id, query, (lower, upper) in zip(query_ids, queries, bounds):
         own = slice(np.searchsorted(ids, query_id), np.searchsorted(ids, query_id, "right"))
         lower[own] = upper[own] = -np.inf
         best, scores = refine(query, lower, upper, exact, k)
@@ -136,8 +157,10 @@ def _search_file(pairing: pa.StructScalar, k: int) -> pa.RecordBatch:
     return pa.record_batch(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
 
 
-def _in_blocks(vectors: DataFrame, name: str, rows: int) -> tuple[DataFrame, int]:
-    blocks = max(ceil(vectors.count() / rows), 1)
+def _in_blocks(vectors: DataFrame, name: str, rows: int, least: int) -> tuple[DataFrame, int]:
+    """The vectors, dealt to ``least`` blocks or as many as their size needs, and that number."""
+    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    blocks = max(ceil(count / rows), ceil(count * (width or 0) / BLOCK_COMPONENTS), least)
     block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks))
     return vectors.select("vec_id", "vector", block.alias(name)), blocks
 
@@ -146,8 +169,8 @@ def top_inner_products(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
-    block_vectors: int = BLOCK_VECTORS,
-    block_queries: int = BLOCK_QUERIES,
+    block_vectors: int = BLOCK_ROWS,
+    block_queries: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's k best vectors, or of all.
 
@@ -156,13 +179,12 @@ def top_inner_products(
     are separate candidates, and queries that share an id share one ranking. A score that does not
     fit a long becomes the nearest one.
     """
-    blocks, file_count = _in_blocks(vectors, "block", block_vectors)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    asked, batch_count = _in_blocks(queries, "batch", block_queries, 1)
+    blocks, file_count = _in_blocks(vectors, "block", block_vectors, ceil(cores / batch_count))
     files = blocks.groupBy("block").applyInArrow(_write_file, FILE_SCHEMA)
-    asked, batch_count = _in_blocks(queries, "batch", block_queries)
-    batches = asked.groupBy("batch").agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    )
-    tasks = min(file_count * batch_count, 4 * shuffle_partitions(vectors))
+    batches = asked.groupBy("batch").applyInArrow(_write_batch, BATCH_SCHEMA)
+    tasks = 4 * min(file_count * batch_count, shuffle_partitions(vectors))
 
     def for_each(side: DataFrame, name: str, count: int) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))

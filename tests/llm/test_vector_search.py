@@ -58,6 +58,15 @@ def test_fewer_vectors_than_places(spark, count):
     assert_same_rows(found.collect(), brute_force(rows, 5))
 
 
+def test_components_at_the_edge_of_each_packed_type_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_COMPONENTS", 1)
+    powers = [sign * 2**bits for bits in (7, 8, 15, 16, 31, 32) for sign in (1, -1)]
+    rows = list(enumerate([(power - less) / 256] for power in powers for less in (0, 1)))
+    vectors = integer_vectors(embeddings_frame(spark, rows), 256)
+    found = top_inner_products(vectors, vectors.where("vec_id % 5 = 0"), len(rows))
+    assert_same_rows(found.collect(), brute_force(rows, len(rows)))
+
+
 def test_bounds_hold_and_spare_nearly_all_exact_vectors():
     exact = np.random.default_rng(2).integers(-100, 100, (8000, 32))
     read = []
