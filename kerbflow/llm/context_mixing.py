@@ -128,7 +128,7 @@ class MixingModel(NamedTuple):
 
     def predict(self, bits: Bits, states: np.ndarray | None = None) -> Prediction:
         """Predict, mix and refine. The bits' ``states`` replace the longest context's table."""
-        zeros, ones = self.counts[0][bits.slots], self.counts[1][bits.slots]
+        zeros, ones = (side.take(bits.slots) for side in self.counts)
         inputs = _log_odds(zeros, ones)
         shorter, longer = _familiarity(zeros[-2:] + ones[-2:])
         if states is not None:
@@ -138,7 +138,7 @@ class MixingModel(NamedTuple):
         mixed = mixed.clip(-LOG_ODDS_LIMIT, LOG_ODDS_LIMIT)
         whole = np.floor(mixed)
         knots = bits.so_far * KNOTS + whole.astype(np.int64) + LOG_ODDS_LIMIT
-        below, above = self.corrections[knots], self.corrections[knots + 1]
+        below, above = self.corrections.take(knots), self.corrections.take(knots + 1)
         refined = mixed + below + (mixed - whole) * (above - below)
         return Prediction(inputs, gates, mixed, knots, mixed - whole, refined)
 

@@ -5,9 +5,10 @@ entry of its own, in shards that only ever exist inside the tasks of a poll. A b
 its training texts have each of its events, and hears the state of each of the event's eight bits.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from kerbflow.llm.arrays import offsets_of, runs, segment_sums
@@ -38,31 +39,40 @@ BIT_STATES = Question(
 )
 
 
-class BlockEvents:
-    """The distinct ``events`` of a block's stretches, and each byte's number among them."""
+def _keys(events: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of the context and then the byte, so a context's events sort together."""
+    return (events << 8) * HASH_MULTIPLIER | events >> 56
 
-    def __init__(self, stretches: Iterable[pa.Array], contexts: Contexts):
-        parts, sizes = [], []
-        for events, offsets in map(contexts.events, stretches):
-            parts.append(pa.array(events).dictionary_encode())
-            sizes.append(np.diff(offsets))
-        coded = pa.concat_arrays(parts)
-        self.contexts, self.sizes = contexts, np.concatenate(sizes)
-        self.events, self.numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        # A one-to-one hash of the context, then the byte: a context's events sort side by side.
-        self.keys = (self.events << 8) * HASH_MULTIPLIER | self.events >> 56
-        self.order = np.argsort(self.keys)
 
-    def request(self, training: np.ndarray) -> Fields:
-        """The block's part in ``BIT_STATES``, given which of its texts are learned from."""
-        learned = self.numbers[np.repeat(training, self.sizes)]
-        uses = np.bincount(learned, minlength=len(self.events))
-        return [self.keys[self.order, None], uses[self.order]]
+def event_request(
+    stretches: Sequence[pa.Array], training: np.ndarray, contexts: Contexts
+) -> Fields:
+    """A block's part in ``BIT_STATES``, given for each of its texts whether it is learned from."""
+    keys, uses = [], []
+    for texts, marks in zip(stretches, np.split(training, offsets_of([*map(len, stretches)])[1:])):
+        for learned in np.unique(marks):
+            events, _ = contexts.events(texts.filter(marks == learned))
+            distinct, counts = np.unique(events, return_counts=True)
+            keys.append(_keys(distinct))
+            uses.append(counts * learned)
+    distinct, slots = np.unique(np.concatenate(keys), return_inverse=True)
+    return [distinct[:, None], np.bincount(slots, np.concatenate(uses))]
 
-    def total_bits(self, model: MixingModel, replies: pa.Table) -> np.ndarray:
-        """The bits that each text and its end cost, given the replies to the request."""
-        (slots, states), _ = unpack(replies, BIT_STATES.reply)
-        costs = np.empty(len(self.events))
-        in_order = self.events[self.order], states[np.argsort(slots)]
-        costs[self.order] = model.costs(self.contexts, *in_order)
-        return segment_sums(costs[self.numbers], offsets_of(self.sizes))
+
+def total_bits(
+    stretches: Sequence[pa.Array], replies: pa.Table, model: MixingModel, contexts: Contexts
+) -> np.ndarray:
+    """The bits that each text of a block and its end cost, given the replies to its request."""
+    coded, found = [], []
+    for events, offsets in map(contexts.events, stretches):
+        # Few events are distinct, and a table that starts small stays in the processor's cache.
+        numbers, distinct = pd.factorize(events, size_hint=1)
+        coded.append((numbers.astype(np.int32) + sum(map(len, found)), offsets))
+        found.append(distinct)
+    events = np.concatenate(found)
+    keys, slot_of = np.unique(_keys(events), return_inverse=True)
+    by_slot = np.empty_like(keys)
+    by_slot[slot_of] = events
+    (slots, states), _ = unpack(replies, BIT_STATES.reply)
+    costs = model.costs(contexts, by_slot, states[np.argsort(slots)])[slot_of]
+    return np.concatenate([segment_sums(costs.take(own), offsets) for own, offsets in coded])

@@ -25,7 +25,7 @@ from kerbflow.llm.arrays import (
 )
 from kerbflow.llm.blocks import Blocks, Tally, census
 from kerbflow.llm.context_mixing import LONGEST_STRETCH_BYTES, Contexts, MixingModel, OnlineLearner
-from kerbflow.llm.context_table import BIT_STATES, BlockEvents
+from kerbflow.llm.context_table import BIT_STATES, event_request, total_bits
 from kerbflow.llm.polls import Fields
 from kerbflow.support.scratch import stored
 
@@ -163,11 +163,10 @@ def score_documents(
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def count_events(block: pa.Table) -> Fields:
-        return BlockEvents(_stretches(block), contexts).request(block["training"].to_numpy())
+        return event_request(_stretches(block), block["training"].to_numpy(), contexts)
 
     def score(block: pa.Table, words: pa.Table, states: pa.Table) -> pa.Table:
-        mixer = MixingModel(*shared.value)
-        bits = BlockEvents(_stretches(block), contexts).total_bits(mixer, states)
+        bits = total_bits(_stretches(block), states, MixingModel(*shared.value), contexts)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
