@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+SPACES = b" \t\n\v\f\r"
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -30,6 +30,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changed))
 
 
+def sort_and_count(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the values in place, and give the distinct ones with their frequencies."""
+    values.sort()
+    starts, lengths = runs(values)
+    return values[starts], lengths
+
+
 def sorted_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order of the rows of hash words, and the starts and lengths of equal rows in it."""
     order = np.argsort(hashes[:, 0])
@@ -122,13 +129,17 @@ def strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in byte_strings(texts)]
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space: the blank, and those from tab to carriage return."""
+    return (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space of all texts, and each text's offset among them."""
     data, offsets = flat_bytes(texts)
-    solid = ~ASCII_SPACE[data]
-    after_gap = np.concatenate([[True], ~solid])
-    after_gap[offsets] = True
-    opens = solid & after_gap[:-1]
-    letters = data[solid]
-    words = binary_array(letters, np.append(np.flatnonzero(opens[solid]), len(letters)))
-    return words, np.searchsorted(np.flatnonzero(opens), offsets)
+    blank = is_space(data)
+    after_gap, before_gap = np.append(True, blank), np.append(blank, True)
+    after_gap[offsets] = before_gap[offsets] = True
+    starts, lasts = np.flatnonzero(after_gap[:-1] > blank), np.flatnonzero(before_gap[1:] > blank)
+    letters = np.frombuffer(data.tobytes().translate(None, SPACES), np.uint8)
+    return binary_array(letters, offsets_of(lasts - starts + 1)), np.searchsorted(starts, offsets)

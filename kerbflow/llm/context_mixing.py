@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from kerbflow.llm.arrays import eight_byte_words, flat_bytes, ranges, scramble, segment_sums
+from kerbflow.llm.arrays import flat_bytes, runs, scramble, segment_sums, sort_and_count
 
 # This byte never occurs in UTF-8. It ends each text, and stands for what comes before its start.
 BOUNDARY = 0xFF
@@ -74,22 +74,28 @@ class Contexts:
         An event has its own byte at the top, and the bytes before it below.
         """
         data, offsets = flat_bytes(texts)
-        width = max(self.orders) + 1
-        spaced = np.insert(data, np.repeat(offsets, width), BOUNDARY)
-        rows = np.arange(len(offsets))
-        places = ranges((offsets + width * rows + 1)[:-1], np.diff(offsets) + 1)
-        return eight_byte_words(spaced)[places] << (64 - 8 * width), offsets + rows
-
-    def bits(self, events: np.ndarray) -> "Bits":
+        spaced = np.insert(data, np.append(np.zeros(6, np.int64), offsets), BOUNDARY)
+        offsets = offsets + np.arange(len(offsets))
+        in_reach = 2**64 - 2 ** (56 - 8 * max(self.orders))
+        events = np.ndarray(offsets[-1], "<u8", spaced, strides=(1,)) & in_reach
+        # A text's first events reach back into the text before it, which they must not see.
+        for place in range(max(self.orders)):
+            early = offsets[:-1][np.diff(offsets) > place] + place
+            events[early] |= in_reach & 2 ** (56 - 8 * place) - 1
+        return events, offsets
+
+    def bits(self, events: np.ndarray, only_table: int | None = None) -> "Bits":
         """The eight decisions of each event, from the highest bit down."""
+        tables = range(len(self.orders)) if only_table is None else [only_table]
         marked = (events >> 56).astype(np.int32)[:, None] | 0x100
         so_far = marked >> np.arange(8, 0, -1, dtype=np.int32)
-        slots = np.empty((len(self.orders), len(events), 8), np.int64)
-        for table, order in enumerate(self.orders):
-            context = scramble(events << 8 >> 8 >> (56 - 8 * order)) >> (64 - self.table_bits)
-            slots[table] = (context.astype(np.int32) | table << self.table_bits)[:, None] ^ so_far
+        slots = np.empty((len(tables), len(events), 8), np.int64)
+        for row, table in enumerate(tables):
+            before = events << 8 >> 8 >> (56 - 8 * self.orders[table])
+            context = scramble(before) >> (64 - self.table_bits)
+            slots[row] = (context.astype(np.int32) | table << self.table_bits)[:, None] ^ so_far
         values = marked >> np.arange(7, -1, -1, dtype=np.int32) & 1
-        return Bits(values.ravel(), so_far.ravel(), slots.reshape(len(self.orders), -1))
+        return Bits(values.ravel(), so_far.ravel(), slots.reshape(len(tables), -1))
 
 
 class Bits(NamedTuple):
@@ -185,14 +191,14 @@ class OnlineLearner:
             events = events[size:]
 
     def _learn_stretch(self, events: np.ndarray) -> None:
-        distinct, frequencies = np.unique(events, return_counts=True)
+        distinct, frequencies = sort_and_count(events)
+        frequencies = frequencies.astype(np.float32)
         # Each step takes every n-th event, and so a fair share of frequent and rare ones.
         step_count = -(-len(distinct) // EVENTS_PER_STEP)
-        steps = [slice(first, None, step_count) for first in range(step_count)]
-        frequencies = frequencies.astype(np.float32)
-        for update in (self._adapt, self._count):
-            for step in steps:
-                update(self.contexts.bits(distinct[step]), frequencies[step].repeat(8))
+        for first in range(step_count):
+            step = slice(first, None, step_count)
+            self._adapt(self.contexts.bits(distinct[step]), frequencies[step].repeat(8))
+        self._count(distinct, frequencies)
 
     def _adapt(self, bits: Bits, frequencies: np.ndarray) -> None:
         def misses(log_odds: np.ndarray) -> np.ndarray:
@@ -210,6 +216,14 @@ class OnlineLearner:
         self.correction_squares += gradient**2
         model.corrections[:] += MAP_RATE * gradient / np.sqrt(self.correction_squares)
 
-    def _count(self, bits: Bits, frequencies: np.ndarray) -> None:
-        for slots in bits.slots + bits.values * self.contexts.slots:
-            np.add.at(self.model.counts.reshape(-1), slots, frequencies)
+    def _count(self, events: np.ndarray, frequencies: np.ndarray) -> None:
+        """Count sorted events. Those that a table cannot tell apart are neighbours, and merge."""
+        counts = self.model.counts.reshape(-1)
+        for table, order in enumerate(self.contexts.orders):
+            starts, _ = runs(events >> (56 - 8 * order))
+            merged = np.add.reduceat(frequencies, starts)
+            for first in range(0, len(starts), EVENTS_PER_STEP):
+                step = slice(first, first + EVENTS_PER_STEP)
+                bits = self.contexts.bits(events[starts[step]], table)
+                slots = bits.slots[0] + bits.values * self.contexts.slots
+                np.add.at(counts, slots, merged[step].repeat(8))

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from kerbflow.llm.arrays import offsets_of, runs, segment_sums
+from kerbflow.llm.arrays import offsets_of, runs, segment_sums, sort_and_count
 from kerbflow.llm.context_mixing import Contexts, MixingModel, bit_states
 from kerbflow.llm.polls import Fields, Question, unpack
 
@@ -52,7 +52,7 @@ def event_request(
     for texts, marks in zip(stretches, np.split(training, offsets_of([*map(len, stretches)])[1:])):
         for learned in np.unique(marks):
             events, _ = contexts.events(texts.filter(marks == learned))
-            distinct, counts = np.unique(events, return_counts=True)
+            distinct, counts = sort_and_count(events)
             keys.append(_keys(distinct))
             uses.append(counts * learned)
     distinct, slots = np.unique(np.concatenate(keys), return_inverse=True)

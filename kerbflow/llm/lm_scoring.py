@@ -15,14 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    long_hashes,
-    segment_sums,
-    slices_of,
-    split_words,
-)
+from kerbflow.llm.arrays import long_hashes, segment_sums, slices_of, split_words
 from kerbflow.llm.blocks import Blocks, Tally, census
 from kerbflow.llm.context_mixing import LONGEST_STRETCH_BYTES, Contexts, MixingModel, OnlineLearner
 from kerbflow.llm.context_table import BIT_STATES, event_request, total_bits
@@ -38,7 +31,6 @@ FAN_IN = 1024
 # What the baseline adds to each word's count.
 SMOOTHING = 0.5
 
-LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 PIECE_SCHEMA = "block long, piece long, numbers array<float>"
 SCORE_SCHEMA = (
     "doc_id long, training boolean, n_tokens long, n_known long, log_uses double, new_kinds long, "
@@ -110,8 +102,8 @@ class _BlockTokens:
     """A block's lower-cased words as ``numbers`` of their kinds. The last kind is a text's end."""
 
     def __init__(self, block: pa.Table):
-        data, offsets = flat_bytes(block["text"])
-        words, self.offsets = split_words(binary_array(LOWER_CASE[data], offsets))
+        lower = pc.ascii_lower(block["text"].cast(pa.large_string(), safe=False))
+        words, self.offsets = split_words(lower)
         coded, training = words.dictionary_encode(), block["training"].to_numpy()
         self.numbers, self.block = coded.indices.to_numpy(), block["block"][0].as_py()
         kinds = [*coded.dictionary.to_pylist(), b""]
