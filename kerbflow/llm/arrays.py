@@ -121,7 +121,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def byte_strings(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8. A null is empty."""
-    return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def strings(texts: pa.Array) -> list[str]:

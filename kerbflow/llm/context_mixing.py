@@ -35,6 +35,9 @@ FIRST_STRETCH_BYTES = 2**10
 LONGEST_STRETCH_BYTES = 2**21
 # The log odds that a bit's state can name. They lie closest where an error would cost most.
 STATE_LOG_ODDS = LOG_ODDS_LIMIT * np.linspace(-1, 1, 63) * np.abs(np.linspace(-1, 1, 63))
+# Per byte its bits from the highest down, and the bits above each of them under a leading 1.
+BYTE_BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1).astype(np.int8)
+BITS_SO_FAR = np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)
 
 
 def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -87,15 +90,15 @@ class Contexts:
     def bits(self, events: np.ndarray, only_table: int | None = None) -> "Bits":
         """The eight decisions of each event, from the highest bit down."""
         tables = range(len(self.orders)) if only_table is None else [only_table]
-        marked = (events >> 56).astype(np.int32)[:, None] | 0x100
-        so_far = marked >> np.arange(8, 0, -1, dtype=np.int32)
-        slots = np.empty((len(tables), len(events), 8), np.int64)
+        own = (events >> 56).view(np.int64)
+        values, so_far = (table.take(own, axis=0).ravel() for table in (BYTE_BITS, BITS_SO_FAR))
+        slots = np.empty((len(tables), len(so_far)), np.int64)
         for row, table in enumerate(tables):
             before = events << 8 >> 8 >> (56 - 8 * self.orders[table])
             context = scramble(before) >> (64 - self.table_bits)
-            slots[row] = (context.astype(np.int32) | table << self.table_bits)[:, None] ^ so_far
-        values = marked >> np.arange(7, -1, -1, dtype=np.int32) & 1
-        return Bits(values.ravel(), so_far.ravel(), slots.reshape(len(tables), -1))
+            in_table = context.view(np.int64) | table << self.table_bits
+            np.bitwise_xor(in_table.repeat(8), so_far, out=slots[row])
+        return Bits(values, so_far, slots)
 
 
 class Bits(NamedTuple):
@@ -129,12 +132,12 @@ class MixingModel(NamedTuple):
         """The model to which every bit is a toss of a coin."""
         inputs = len(contexts.orders)
         weights = np.full((inputs, GATES), 1 / inputs, np.float32)
-        counts = np.zeros((2, contexts.slots), np.float32)
+        counts = np.zeros((contexts.slots, 2), np.float32)
         return cls(counts, weights, np.zeros(256 * KNOTS, np.float32))
 
     def predict(self, bits: Bits, states: np.ndarray | None = None) -> Prediction:
         """Predict, mix and refine. The bits' ``states`` replace the longest context's table."""
-        zeros, ones = (side.take(bits.slots) for side in self.counts)
+        zeros, ones = self.counts.take(bits.slots, axis=0).transpose(2, 0, 1)
         inputs = _log_odds(zeros, ones)
         shorter, longer = _familiarity(zeros[-2:] + ones[-2:])
         if states is not None:
@@ -225,5 +228,4 @@ class OnlineLearner:
             for first in range(0, len(starts), EVENTS_PER_STEP):
                 step = slice(first, first + EVENTS_PER_STEP)
                 bits = self.contexts.bits(events[starts[step]], table)
-                slots = bits.slots[0] + bits.values * self.contexts.slots
-                np.add.at(counts, slots, merged[step].repeat(8))
+                np.add.at(counts, 2 * bits.slots[0] + bits.values, merged[step].repeat(8))

@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import long_hashes, segment_sums, slices_of, split_words
+from kerbflow.llm.arrays import (
+    byte_strings,
+    long_hashes,
+    offsets_of,
+    segment_sums,
+    slices_of,
+    split_words,
+)
 from kerbflow.llm.blocks import Blocks, Tally, census
 from kerbflow.llm.context_mixing import LONGEST_STRETCH_BYTES, Contexts, MixingModel, OnlineLearner
 from kerbflow.llm.context_table import BIT_STATES, event_request, total_bits
@@ -28,6 +35,8 @@ BLOCKS_PER_LEARNER = 2
 # Models are added up in pieces of this many numbers, this many models at a time.
 PIECE_NUMBERS = 2**13
 FAN_IN = 1024
+# Words are split in slices of this much text, which fit the processor's cache.
+SPLIT_BYTES = 2**17
 # What the baseline adds to each word's count.
 SMOOTHING = 0.5
 
@@ -38,10 +47,9 @@ SCORE_SCHEMA = (
 )
 
 
-def _stretches(block: pa.Table) -> list[pa.Array]:
-    texts = block["text"].combine_chunks()
-    sizes = pc.binary_length(texts).to_numpy() + 1
-    return [texts[rows] for rows in slices_of(sizes, LONGEST_STRETCH_BYTES)]
+def _stretches(block: pa.Table, size: int = LONGEST_STRETCH_BYTES) -> list[pa.ChunkedArray]:
+    texts = block["text"]
+    return [texts[rows] for rows in slices_of(pc.binary_length(texts).to_numpy() + 1, size)]
 
 
 def _pieces(block: pa.Scalar, numbers: np.ndarray, rows: np.ndarray) -> pa.Table:
@@ -75,7 +83,7 @@ def fit_mixing_model(
         for texts in _stretches(block):
             learner.read(texts)
         if not longest_table:
-            learner.model.counts[:, -(2**contexts.table_bits) :] = 0
+            learner.model.counts[-(2**contexts.table_bits) :] = 0
         rows = np.zeros(shape, np.float32)
         np.concatenate([*map(np.ravel, learner.model), [1]], out=rows.ravel()[: ends[-1] + 1])
         rows.ravel()[ends[0] :] *= learner.bytes_read
@@ -102,11 +110,14 @@ class _BlockTokens:
     """A block's lower-cased words as ``numbers`` of their kinds. The last kind is a text's end."""
 
     def __init__(self, block: pa.Table):
-        lower = pc.ascii_lower(block["text"].cast(pa.large_string(), safe=False))
-        words, self.offsets = split_words(lower)
-        coded, training = words.dictionary_encode(), block["training"].to_numpy()
+        split = [
+            split_words(pc.ascii_lower(texts.cast(pa.string(), safe=False)))
+            for texts in _stretches(block, SPLIT_BYTES)
+        ]
+        self.offsets = offsets_of(np.concatenate([np.diff(offsets) for _, offsets in split]))
+        coded = pa.concat_arrays([words for words, _ in split]).dictionary_encode()
         self.numbers, self.block = coded.indices.to_numpy(), block["block"][0].as_py()
-        kinds = [*coded.dictionary.to_pylist(), b""]
+        kinds, training = [*byte_strings(coded.dictionary), b""], block["training"].to_numpy()
         trained = self.numbers[np.repeat(training, np.diff(self.offsets))]
         uses = np.bincount(trained, minlength=len(kinds))
         uses[-1] = training.sum()

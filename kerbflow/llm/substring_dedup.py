@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import (
+    byte_strings,
     covered,
     long_hashes,
     offsets_of,
@@ -54,7 +55,7 @@ class _BlockWords:
         position = ranges(0, counts)
         self.words_left = np.repeat(counts, counts) - position
         coded = self.words.dictionary_encode()
-        halves = long_hashes(coded.dictionary.to_pylist()).T
+        halves = long_hashes(byte_strings(coded.dictionary)).T
         self.word_hashes = [half[coded.indices.to_numpy()] for half in halves]
         # After the largest shift, the anchor must still end inside the window.
         self.anchor_words = window - self.period + 1

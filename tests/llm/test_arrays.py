@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbflow.llm.arrays import is_space, sort_and_count, split_words
+from kerbflow.llm.arrays import byte_strings, is_space, sort_and_count, split_words
 from kerbflow.llm.context_mixing import Contexts, OnlineLearner
 
 # Made up for the test: white space, its neighbours in ASCII, and bytes that are no UTF-8.
@@ -34,6 +34,13 @@ def test_words_never_run_from_one_text_into_the_next(texts):
     assert per_text(words.to_pylist(), offsets) == [(text or b"").split() for text in texts]
 
 
+@repeatable
+@given(st.lists(st.none() | st.text()))
+def test_texts_become_their_bytes_and_nulls_become_empty(texts):
+    found = byte_strings(pa.array(["skipped", *texts], pa.string())[1:])
+    assert found == [(text or "").encode() for text in texts]
+
+
 @repeatable
 @given(st.lists(st.integers(0, 5)))
 def test_sorting_counts_every_value(values):
@@ -59,7 +66,7 @@ def test_a_learner_counts_every_bit_once_in_every_table(texts, orders):
     contexts, texts = Contexts(orders, table_bits=9), pa.array(texts, pa.binary())
     learner = OnlineLearner(contexts)
     learner.read(texts)
-    bits, expected = contexts.bits(contexts.events(texts)[0]), np.zeros((2, contexts.slots))
+    bits, expected = contexts.bits(contexts.events(texts)[0]), np.zeros((contexts.slots, 2))
     for value, slots in zip(bits.values, bits.slots.T):
-        expected[value, slots] += 1
+        expected[slots, value] += 1
     assert (learner.model.counts == expected).all()
