@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kerbflow.llm import polls
 from kerbflow.llm.arrays import sorted_groups
 from kerbflow.llm.corpus import doc_id, whole_text
+from kerbflow.llm.memory import reuse_freed_memory
 from kerbflow.llm.polls import Fields, Poll, Question, unpack
 
 BLOCK_BYTES = 2**21
@@ -52,12 +53,12 @@ class Blocks:
         """Call ``step`` with each block, in order of ids, and with its rows of each note."""
         blocks = self.rows.groupBy("block")
         if not notes:
-            return blocks.applyInArrow(lambda block: step(_in_order(block)), schema)
+            return blocks.applyInArrow(lambda block: _run(step, block), schema)
         kinds = range(len(notes))
 
         def with_notes(block: pa.Table, found: pa.Table) -> pa.Table:
             kind_of = found["kind"].to_numpy()
-            return step(_in_order(block), *(found.filter(kind_of == kind) for kind in kinds))
+            return _run(step, block, *(found.filter(kind_of == kind) for kind in kinds))
 
         merged = notes[0].withColumn("kind", F.lit(0))
         for kind in kinds[1:]:
@@ -74,8 +75,9 @@ class Blocks:
         return poll.replies(self.apply(send, polls.REQUEST_SCHEMA, *notes))
 
 
-def _in_order(block: pa.Table) -> pa.Table:
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+def _run(step: Callable[..., pa.Table], block: pa.Table, *notes: pa.Table) -> pa.Table:
+    reuse_freed_memory()
+    return step(block.sort_by([("doc_id", "ascending"), ("text", "ascending")]), *notes)
 
 
 def doc_order(block: pa.Table) -> np.ndarray:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbflow.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, runs, sorted_groups
+from kerbflow.llm.memory import reuse_freed_memory
 
 FAN_IN = 2**15
 # An owner receives about as many records as this many blocks send.
@@ -81,6 +82,7 @@ class _Shard:
     """The messages of one owner, ``folded`` to one record per key."""
 
     def __init__(self, poll: "Poll", messages: pa.Table):
+        reuse_freed_memory()
         self.question, self.messages = poll.question, messages
         (keys, *figures), self.sizes = unpack(messages, poll.record)
         order, starts, self.holders = sorted_groups(keys)
